@@ -1,0 +1,79 @@
+"""Filling missing dates from neighbouring rows, across a whole table in row order.
+
+One window over the table would put every row in one task. Instead the unique order key is cut into
+blocks of consecutive integers, which bounds a block's rows however the keys are distributed. Each
+block is filled on its own, starting from the value that is carried into it. Finding those values
+is the same problem on a table with one row per block, so it is solved the same way until that
+table fits in a block.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tillsight.frames import aggregate, with_columns
+from tillsight.functions.sql import Sql, quoted
+from tillsight.storage import checkpoint
+
+BLOCK_BITS = 12
+
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+
+def fill_dates(
+    df: DataFrame, columns: Sequence[str], order: str, block_bits: int = BLOCK_BITS
+) -> DataFrame:
+    """Give each gap the value of the nearest earlier row; leading gaps take the first value.
+
+    ``order`` is a unique integer column. A column without any value stays null.
+    """
+    if not columns:
+        return df
+    values = [quoted(name) for name in columns]
+    key = f"bigint({quoted(order)})"
+    filled = {
+        name: f"coalesce({value}, {_earlier_in_block(value, key)}, _carried_{n})"
+        for n, (name, value) in enumerate(zip(columns, values, strict=True))
+    }
+    blocked = _with_carried(df, key, values, values, block_bits)
+    return with_columns(blocked, filled).selectExpr(*map(quoted, df.columns))
+
+
+def _with_carried(
+    df: DataFrame, key: Sql, firsts: Sequence[Sql], lasts: Sequence[Sql], block_bits: int
+) -> DataFrame:
+    """Add each row's ``_block`` and the values ``_carried_<n>`` into that block.
+
+    ``firsts`` and ``lasts`` give the first and last known value of what a row stands for.
+    """
+    slots = range(len(firsts))
+    blocked = df.selectExpr("*", f"shiftright({key}, {block_bits}) AS _block")
+    ends = checkpoint(
+        aggregate(
+            blocked,
+            ["_block AS _key"],
+            *(f"{_known('min_by', firsts[n], key)} AS _first_{n}" for n in slots),
+            *(f"{_known('max_by', lasts[n], key)} AS _last_{n}" for n in slots),
+        )
+    )
+    if ends.count() <= 2**block_bits:
+        carried = [
+            f"coalesce(last(_last_{n}, true) OVER (ORDER BY _key {_EARLIER_ROWS}), "
+            f"first(_first_{n}, true) OVER (ORDER BY _key {_ALL_ROWS}))"
+            for n in slots
+        ]
+    else:
+        firsts, lasts = [f"_first_{n}" for n in slots], [f"_last_{n}" for n in slots]
+        ends = _with_carried(ends, "_key", firsts, lasts, block_bits)
+        carried = [f"coalesce({_earlier_in_block(lasts[n], '_key')}, _carried_{n})" for n in slots]
+    openings = ends.selectExpr("_key AS _block", *(f"{carried[n]} AS _carried_{n}" for n in slots))
+    return blocked.join(openings, "_block", "left")
+
+
+def _known(pick: str, value: Sql, key: Sql) -> Sql:
+    return f"{pick}({value}, if({value} IS NULL, NULL, {key}))"
+
+
+def _earlier_in_block(value: Sql, key: Sql) -> Sql:
+    return f"last({value}, true) OVER (PARTITION BY _block ORDER BY {key} {_EARLIER_ROWS})"

@@ -1,0 +1,45 @@
+"""Numbering the records of a set of files in the order in which they were written."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillsight.frames import aggregate
+from tillsight.functions.sql import quoted
+from tillsight.storage import checkpoint, stage
+
+_MAX_BROADCAST_SPLITS = 1_000_000
+
+
+def number_in_file_order(scan: DataFrame, order: str) -> DataFrame:
+    """Store a file scan with three more columns: ``order``, ``_file`` and ``_record_no``.
+
+    ``order`` counts from 1 through all files, taken by path; ``_record_no`` counts from 1 within a
+    file. Spark reads splits in no particular order but each one front to back. So a record's number
+    is its place in its split plus the sizes of the splits before, and only the table of splits is
+    ever sorted. That table is no longer than the list of tasks.
+    """
+    records = stage(
+        scan.selectExpr(
+            "*",
+            "_metadata.file_path AS _file",
+            "_metadata.file_block_start AS _split",
+            "monotonically_increasing_id() AS _serial",
+        )
+    )
+    splits = aggregate(records, ["_file", "_split"], "max(_serial) AS last", "count(*) AS size")
+    offsets = checkpoint(
+        splits.selectExpr(
+            "_file",
+            "_split",
+            "sum(size) OVER (ORDER BY _file, _split) - last AS _in_all",
+            "sum(size) OVER (PARTITION BY _file ORDER BY _split) - last AS _in_file",
+        )
+    )
+    if offsets.count() <= _MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    return records.join(offsets, ["_file", "_split"]).selectExpr(
+        f"_serial + _in_all AS {quoted(order)}",
+        "_file",
+        "_serial + _in_file AS _record_no",
+        *map(quoted, scan.columns),
+    )

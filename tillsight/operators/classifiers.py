@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
@@ -113,9 +114,12 @@ def fit_logistic_regression(
         standardization=False,
         maxIter=max_iterations,
         tol=_TOLERANCE,
+        weightCol="weight",
     )
-    tasks = math.ceil(documents / _DOCUMENTS_PER_TASK)
-    model = estimator.fit(_numbered(train, label, labels).coalesce(tasks))
+    examples = _numbered(train, label, labels).selectExpr("*", "1D AS weight")
+    if len(labels) == 2:
+        examples = _with_variance_floor(examples, width)
+    model = estimator.fit(examples.coalesce(math.ceil(documents / _DOCUMENTS_PER_TASK)))
     weights, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
     if len(labels) == 2:
         weights, intercepts = np.vstack([np.zeros(width), weights]), np.append(0.0, intercepts)
@@ -136,6 +140,19 @@ def _numbered(train: DataFrame, label: str, labels: list[str]) -> DataFrame:
     )
 
 
+def _with_variance_floor(examples: DataFrame, width: int) -> DataFrame:
+    """Add a row that is too light to move the optimum but keeps every feature's variance up.
+
+    MLlib always solves on features divided by their deviation. That blows up the penalty on rare
+    terms, and a fit that needs twenty iterations takes hundreds. Only the binary loss is computed
+    stably enough for the row's huge margin.
+    """
+    floor = examples.sparkSession.range(1, numPartitions=1).select(
+        F.lit(0), array_to_vector(F.expr(f"array_repeat(4e12, {width})")), F.lit(1e-24)
+    )
+    return examples.union(floor)
+
+
 def _softmax_scores(features: pa.Array, weights: np.ndarray, intercepts: np.ndarray) -> pa.Array:
     indices = features.field("indices")
     documents, positions = pc.list_parent_indices(indices).to_numpy(), indices.flatten().to_numpy()

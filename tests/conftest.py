@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from tests.odd_tables import write_empty_tables, write_odd_tables
+from tillsight.frames import local_table
 from tillsight.session import session_builder
 
 
@@ -36,3 +38,29 @@ def small_tables(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_tables(data_root) -> str:
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_tables(small_tables, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(small_tables, folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(small_tables, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(small_tables, folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def table(spark):
+    """Build a table from a schema and rows."""
+    return lambda schema, rows: local_table(spark, rows, schema)
+
+
+@pytest.fixture(scope="session")
+def series(table):
+    """Build a table of values in the column ``x``, numbered by ``n``."""
+    return lambda data_type, values: table(f"n bigint, x {data_type}", enumerate(values))

@@ -2,10 +2,11 @@
 
 import csv
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.sources.tables import SCHEMAS, table_path
 
@@ -54,6 +55,19 @@ def written_rows(folder: Path) -> list[dict[str, str]]:
     return records
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

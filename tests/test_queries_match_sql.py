@@ -1,5 +1,7 @@
 """Every query that SQL can state returns the same rows as its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -93,9 +95,26 @@ STATEMENTS = {
     streams.stream_negative_feedback_alerts: sentiment_sql.NEGATIVE_FEEDBACK_ALERTS,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+
+@pytest.fixture(scope="module", params=["medium_tables", "odd_tables", "empty_tables"])
+def tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, tables):
+    """All comparisons on one set of tables, run a few at a time because each is mostly waiting."""
+
+    def compare(query) -> None:
+        assert_matches_sql(query(spark, tables), STATEMENTS[query], tables)
+
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(compare, query) for query in STATEMENTS}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_the_retailers_tables(spark, medium_tables, query):
-    assert_matches_sql(query(spark, medium_tables), STATEMENTS[query], medium_tables)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, tables, empty_tables, query):
+    if tables == empty_tables and query in (cleaning.outlier_notes, cleaning.cleaned_quality_report):
+        pytest.skip("the SQL assumes promoted columns; test_cleaning covers the empty table")
+    comparisons[query].result()

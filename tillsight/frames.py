@@ -12,9 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from tillsight.functions.sql import Sql, quoted
+from tillsight.storage import file_size
 
+MAX_BROADCAST_ROWS = 1_000_000
 MAX_CONCURRENT_JOBS = 8
 
+_MIN_SPREAD_BYTES = 256 * 2**10
+_SPLIT_BYTES = 128 * 2**20
+
 
 class TooManyRowsError(ValueError):
     """A table that has to fit in one process is larger than its bound."""
@@ -47,10 +52,23 @@ def aggregate(df: DataFrame, keys: Sequence[Sql], *measures: Sql) -> DataFrame:
     return df.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
 
 
-def stacked(rows: Sequence[Sequence[Sql]], names: Sequence[str]) -> Sql:
-    """A generator that turns each input row into the given output rows."""
-    cells = ", ".join(cell for row in rows for cell in row)
-    return f"stack({len(rows)}, {cells}) AS ({', '.join(map(quoted, names))})"
+def stacked(rows: Sequence[Sequence[Sql]], /, **types: str) -> Sql:
+    """A generator that turns each input row into the given rows, with columns of the given types."""
+    if not rows:
+        fields = ", ".join(f"{quoted(name)}: {kind}" for name, kind in types.items())
+        return f"inline(cast(array() AS ARRAY<STRUCT<{fields}>>))"
+    cells = (
+        f"cast({cell} AS {kind})"
+        for row in rows
+        for cell, kind in zip(row, types.values(), strict=True)
+    )
+    return f"stack({len(rows)}, {', '.join(cells)}) AS ({', '.join(map(quoted, types))})"
+
+
+def unpivot(df: DataFrame, values: Iterable[Sql], data_type: str) -> DataFrame:
+    """One row per input row and expression, with the expression's ``position`` and ``value``."""
+    rows = [(str(position), value) for position, value in enumerate(values)]
+    return df.selectExpr(stacked(rows, position="int", value=data_type))
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
@@ -68,6 +86,16 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of short rows for broadcasting if it has few enough of them."""
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored.hint("merge")
+
+
+def sort_small(df: DataFrame, *order: Sql) -> DataFrame:
+    """Put a report of bounded size in reading order, without the two extra stages of ``orderBy``."""
+    return df.coalesce(1).sortWithinPartitions(*map(F.expr, order))
+
+
 def conform(df: DataFrame, schema: str) -> DataFrame:
     """Fit a table whose types depend on its data to a fixed schema; misfit columns become null."""
     found = dict(df.dtypes)
@@ -81,15 +109,17 @@ def conform(df: DataFrame, schema: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Share a scan of a few small files among all cores, ahead of costly work on each row.
+    """Share the rows of a few medium-sized files among all cores, ahead of costly work on each.
 
-    A scan that already has more tasks than there are cores is left alone, so large inputs are
-    never shuffled for this.
+    Such files often have too few row groups to keep the cores busy. Inputs of many files or many
+    splits do not, and are never shuffled for this.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or not 0 < len(df.inputFiles()) < cores:
+    files = [] if df.isStreaming else df.inputFiles()
+    if len(files) > cores // 2:
         return df
-    return df if df.rdd.getNumPartitions() > cores else df.repartition(cores)
+    size = sum(file_size(df.sparkSession, file) for file in files)
+    return df.repartition(cores) if _MIN_SPREAD_BYTES < size < cores * _SPLIT_BYTES else df
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,5 +1,6 @@
 """Strict parsing of dates into timestamps without a zone."""
 
+import itertools
 import re
 from collections.abc import Sequence
 
@@ -34,10 +35,12 @@ def parsed_timestamp(text: Sql, formats: Sequence[str] = STANDARD_FORMATS) -> Sq
 
     Formats are Spark datetime patterns without a zone. The session's time zone has no influence.
     """
-    attempts = (
-        _cast_standard(text, form) if form in STANDARD_FORMATS else _parse_pattern(text, form)
-        for form in formats
-    )
+    attempts = []
+    for is_standard, run in itertools.groupby(formats, STANDARD_FORMATS.__contains__):
+        if is_standard:
+            attempts.append(_cast_standard(text, list(run)))
+        else:
+            attempts.extend(_parse_pattern(text, form) for form in run)
     return f"coalesce({', '.join(attempts)})"
 
 
@@ -46,15 +49,22 @@ def month_label(timestamp: Sql) -> Sql:
     return f"coalesce(left(string(date({timestamp})), 7), {literal(UNDATED_MONTH)})"
 
 
-def _cast_standard(text: Sql, form: str) -> Sql:
+def _cast_standard(text: Sql, formats: Sequence[str]) -> Sql:
     """Check the shape, then cast: several times faster than a pattern parser that throws."""
-    shape = re.sub("[yMdHms]", r"\\d", form.replace("yyyy", "(?!0000)yyyy"))
-    iso_text = text
-    if form in (MONTH_FIRST_DATE, MONTH_FIRST_TIME):
-        year, month, day = f"substr({text}, 7, 4)", f"left({text}, 2)", f"substr({text}, 4, 2)"
-        iso_text = f"concat({year}, '-', {month}, '-', {day}, substr({text}, 11))"
-    exact_shape = literal(rf"^{shape}\z")
-    return f"if({text} RLIKE {exact_shape}, try_cast({iso_text} AS TIMESTAMP_NTZ), NULL)"
+    year, month, day = f"substr({text}, 7, 4)", f"substr({text}, 1, 2)", f"substr({text}, 4, 2)"
+    reordered = f"concat({year}, '-', {month}, '-', {day}, substr({text}, 11))"
+    as_iso = {(ISO_DATE, ISO_TIME): text, (MONTH_FIRST_DATE, MONTH_FIRST_TIME): reordered}
+    branches = [f"WHEN {text} < '0' OR {text} >= ':' THEN NULL"]
+    for family, iso_text in as_iso.items():
+        if shapes := "|".join(_shape(form) for form in formats if form in family):
+            exact_shape = literal(rf"^(?:{shapes})\z")
+            branches.append(f"WHEN {text} RLIKE {exact_shape} THEN {iso_text}")
+    return f"try_cast(CASE {' '.join(branches)} END AS TIMESTAMP_NTZ)"
+
+
+def _shape(form: str) -> str:
+    """A fixed-width format as a regular expression. There is no year 0."""
+    return re.sub("[yMdHms]", r"\\d", form.replace("yyyy", "(?!0000)yyyy"))
 
 
 def _parse_pattern(text: Sql, form: str) -> Sql:

@@ -1,7 +1,7 @@
 """Parsing, rounding and clipping of numbers."""
 
 from tillsight.functions.sql import Sql, literal
-from tillsight.functions.strings import stripped
+from tillsight.functions.strings import WHITE_SPACE
 
 # Plain decimal or exponent form. Spark's own cast also accepts '2f', '0x1p3', 'nan' and 'inf'.
 NUMBER_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
@@ -13,12 +13,16 @@ def is_finite(number: Sql) -> Sql:
 
 
 def parsed_number(text: Sql, ignore: str = "") -> Sql:
-    """The finite double that the text spells, or null. Characters in ``ignore`` are deleted."""
-    for character in ignore:
-        text = f"replace({text}, {literal(character)})"
-    well_formed = literal(rf"^\p{{IsWhite_Space}}*+{NUMBER_PATTERN}\p{{IsWhite_Space}}*+\z")
-    number = f"if({text} RLIKE {well_formed}, try_cast({stripped(text)} AS DOUBLE), NULL)"
-    return f"if({is_finite(number)}, {number}, NULL)"
+    """The finite double that the text spells, or null. The symbols in ``ignore`` are deleted first."""
+    bare = text
+    for symbol in ignore:
+        bare = f"replace({bare}, {literal(symbol)})"
+    padding = r"\p{IsWhite_Space}*+"
+    well_formed = literal(rf"^{padding}{NUMBER_PATTERN}{padding}\z")
+    number = f"""CASE
+        WHEN {text} >= 'A' AND {text} < 'z' THEN NULL
+        WHEN {bare} RLIKE {well_formed} THEN double(btrim({bare}, {literal(WHITE_SPACE)})) END"""
+    return f"if({number} > double('-inf') AND {number} < double('inf'), {number}, NULL)"
 
 
 def two_places(number: Sql) -> Sql:

@@ -29,7 +29,7 @@ def stripped(text: Sql) -> Sql:
 
     Most values start and end with a visible ASCII character and so skip the costly trim.
     """
-    unpadded = f"{text} >= '!' AND {text} < '~' AND right({text}, 1) BETWEEN '!' AND '~'"
+    unpadded = " AND ".join(f"{end} >= '!' AND {end} < '~'" for end in (text, f"substr({text}, -1)"))
     return f"if({unpadded}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
@@ -40,7 +40,8 @@ def unless_blank(text: Sql) -> Sql:
 
 def tidied(text: Sql) -> Sql:
     """Stripped text, or null if nothing or only the word ``nan`` is left."""
-    return f"if({stripped(text)} IN ('', 'nan'), NULL, {stripped(text)})"
+    value = stripped(text)
+    return f"if({value} = '' OR {value} = 'nan', NULL, {value})"
 
 
 def title_cased(text: Sql) -> Sql:
@@ -52,11 +53,13 @@ def title_cased(text: Sql) -> Sql:
 
 def standard_gender(text: Sql) -> Sql:
     """``Male`` or ``Female`` for their known spellings, null for blanks, else title case."""
+    lowered = standard_label(text)
     known = " ".join(
-        f"WHEN {standard_label(text)} IN ({literals(spellings)}) THEN {literal(gender)}"
+        f"WHEN {lowered} IN ({literals(spellings)}) THEN {literal(gender)}"
         for gender, spellings in GENDER_SPELLINGS.items()
     )
-    return f"CASE {known} WHEN {stripped(text)} != '' THEN {title_cased(stripped(text))} END"
+    is_blank = f"{lowered} IS NULL OR {lowered} = ''"
+    return f"CASE WHEN {is_blank} THEN NULL {known} ELSE {title_cased(stripped(text))} END"
 
 
 def standard_label(text: Sql) -> Sql:

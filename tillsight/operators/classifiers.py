@@ -3,6 +3,7 @@
 Both are linear in the features, so both fit to the same kind of model and share one way of scoring.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ from tillsight.functions.sql import Sql, literals, quoted
 from tillsight.operators.text import MAX_CLASSES
 from tillsight.operators.tfidf import feature_entries
 
+logger = logging.getLogger(__name__)
+
 SMOOTHING = 1.0
 INVERSE_PENALTY = 1.0
 MAX_ITERATIONS = 1_000
@@ -120,6 +123,8 @@ def fit_logistic_regression(
     if len(labels) == 2:
         examples = _with_variance_floor(examples, width)
     model = estimator.fit(examples.coalesce(math.ceil(documents / _DOCUMENTS_PER_TASK)))
+    if model.summary.totalIterations >= max_iterations:
+        logger.warning("Logistic regression did not converge in %d iterations.", max_iterations)
     weights, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
     if len(labels) == 2:
         weights, intercepts = np.vstack([np.zeros(width), weights]), np.append(0.0, intercepts)

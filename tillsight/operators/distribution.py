@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tillsight.frames import aggregate, local_table
+from tillsight.frames import aggregate, local_table, sort_small
 from tillsight.functions.numbers import is_finite
 from tillsight.functions.sql import Sql, literal, quoted
 from tillsight.operators.columns import is_kind
@@ -62,7 +62,7 @@ def histogram(df: DataFrame, column: str, bins: int = BINS) -> DataFrame:
     counts = aggregate(
         _finite_values(df, column), [f"{fitted.number_of('value')} AS bin"], "count(*) AS row_count"
     )
-    return grid.join(F.broadcast(counts), "bin", "left").fillna({"row_count": 0})
+    return sort_small(grid.join(F.broadcast(counts), "bin", "left").fillna(0), "bin")
 
 
 def density_curve(
@@ -89,7 +89,7 @@ def density_curve(
         "value", "weight", f"explode(sequence(0, {points - 1})) AS point_no"
     )
     density = f"sum(weight * exp(-{z} * {z} / 2)) / {literal(area)} AS density"
-    return aggregate(kernels, ["point_no"], density).selectExpr(
+    return sort_small(aggregate(kernels, ["point_no"], density), "point_no").selectExpr(
         "point_no",
         f"{grid_value} AS {quoted(column)}",
         "density",

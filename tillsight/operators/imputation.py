@@ -54,8 +54,6 @@ def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def fit_modes(df: DataFrame, columns: Sequence[str], default: str = UNKNOWN_TEXT) -> Fills:
     """Each column's most frequent value, spelled as text; ``default`` for text without values."""
-    if not columns:
-        return {}
     modes = column_modes(df.selectExpr(*map(quoted, columns))).collect()
     fallbacks = {name: default for name in columns if is_kind(df, name, TEXT)}
     return {
@@ -76,8 +74,6 @@ def fit_median_fills(df: DataFrame, columns: Sequence[str]) -> dict[str, MedianF
     filled column either lies in that run or is a known rank of the column as it is.
     """
     fills = dict.fromkeys(columns, MedianFill())
-    if not columns:
-        return fills
     statistics = column_statistics(df, columns)
     sizes = {n: (count, statistics.missing[n]) for n, count in statistics.counts.items() if count}
     origins = {n: _quartile_origins(count, gaps) for n, (count, gaps) in sizes.items()}
@@ -101,15 +97,21 @@ def imputation_notes(df: DataFrame, fills: Fills) -> DataFrame:
     def treatment(name: str) -> tuple[Sql, Sql, Sql]:
         fill = literal(fills.get(name))
         if is_kind(df, name, NUMERIC):
-            return literal(MEDIAN_STRATEGY), f"double({fill})", "string(NULL)"
+            return literal(MEDIAN_STRATEGY), fill, "NULL"
         strategy = NEIGHBOUR_STRATEGY if is_kind(df, name, TEMPORAL) else MODE_STRATEGY
-        return literal(strategy), "double(NULL)", f"string({fill})"
+        return literal(strategy), "NULL", fill
 
     gaps = ", ".join(f"count_if({value_of(df, name)} IS NULL)" for name in df.columns)
     rows = [(literal(name), f"gaps[{n}]", *treatment(name)) for n, name in enumerate(df.columns)]
-    names = ["column_name", "missing_before", "strategy", "fill_number", "fill_text"]
-    notes = df.selectExpr(f"array({gaps}) AS gaps").selectExpr(stacked(rows, names))
-    return notes.where("missing_before > 0")
+    notes = stacked(
+        rows,
+        column_name="string",
+        missing_before="long",
+        strategy="string",
+        fill_number="double",
+        fill_text="string",
+    )
+    return df.selectExpr(f"array({gaps}) AS gaps").selectExpr(notes).where("missing_before > 0")
 
 
 def _quartile_origins(count: int, gaps: int) -> dict[int, int | None]:

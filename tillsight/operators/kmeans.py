@@ -56,12 +56,12 @@ class Clustering:
     inertia: float
 
     def cluster_of(self, features: Sequence[Sql]) -> Sql:
-        """The number of the nearest centre; null if a feature is null."""
-        distances = ", ".join(
-            " + ".join(f"power({x} - {literal(c)}, 2)" for x, c in zip(features, centre, strict=True))
-            for centre in self.centres.tolist()
-        )
-        return f"int(array_position(array({distances}), array_min(array({distances})))) - 1"
+        """The number of the centre that is nearest to a point."""
+        choices = []
+        for number, centre in enumerate(self.centres.tolist()):
+            squares = (f"power({x} - {literal(c)}, 2)" for x, c in zip(features, centre, strict=True))
+            choices.append(f"struct({' + '.join(squares)} AS distance, {number} AS cluster)")
+        return f"array_min(array({', '.join(choices)})).cluster"
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,7 @@ def _summarize(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     occupied = aggregate(
         points.selectExpr("*", f"explode({widths}) AS _width"),
         ["_width"],
-        f"hll_sketch_estimate(hll_sketch_agg(xxhash64({', '.join(cell('_width'))}))) AS cells",
+        f"approx_count_distinct(xxhash64({', '.join(cell('_width'))}), 0.1) AS cells",
     ).collect()
     width = min((width for width, cells in occupied if cells <= _MAX_CELLS), default=1.0)
     means = (f"round(avg({feature}), 10) AS {feature}" for feature in features)

@@ -6,9 +6,8 @@ Scores cover the classes that are actual or predicted for some row, and a zero d
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillsight.frames import aggregate, local_table, stacked
+from tillsight.frames import aggregate, local_table, sort_small, stacked
 from tillsight.functions.sql import literals, quoted
 from tillsight.operators.ranking import top_rows
 
@@ -23,25 +22,27 @@ def confusion_matrix(predictions: DataFrame, labels: Sequence[str]) -> DataFrame
         "actual", f"explode(cast(array({literals(labels)}) AS ARRAY<STRING>)) AS predicted"
     )
     counts = aggregate(predictions, ["actual", "predicted"], "count(*) AS documents")
-    return grid.join(counts, ["actual", "predicted"], "left").fillna({"documents": 0})
+    cells = grid.join(counts, ["actual", "predicted"], "left").fillna(0)
+    return sort_small(cells, "actual", "predicted")
 
 
 def classification_report(predictions: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support of each class, and their plain and weighted means."""
     report_rows = [
-        ("'class'", "class", "1L"),
+        ("'class'", "name", "1L"),
         ("'average'", "'macro avg'", "1L"),
         ("'average'", "'weighted avg'", "support"),
     ]
     contributions = _class_scores(predictions, by=[]).selectExpr(
-        stacked(report_rows, ["row_kind", "label", "weight"]), *_SCORES, "support"
+        stacked(report_rows, row_kind="string", label="string", weight="long"), *_SCORES, "support"
     )
-    return aggregate(
+    report = aggregate(
         contributions,
         ["row_kind", "label"],
         *(f"sum(weight * {score}) / sum(weight) AS {score}" for score in _SCORES),
         "sum(support) AS support",
     )
+    return sort_small(report, "row_kind = 'average'", "label")
 
 
 def model_scores(predictions: DataFrame) -> DataFrame:
@@ -68,9 +69,10 @@ def misclassified_examples(predictions: DataFrame, order: str, n: int = ERROR_EX
 def _class_scores(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count each row once for its actual class and once for its predicted class."""
     sides = [("actual", "1", "0", "int(actual = predicted)"), ("predicted", "0", "1", "0")]
+    tallies = stacked(sides, name="string", support="int", guesses="int", correct="int")
     counts = aggregate(
-        predictions.selectExpr(*by, stacked(sides, ["class", "support", "guesses", "correct"])),
-        [*by, "class"],
+        predictions.selectExpr(*by, tallies),
+        [*by, "name"],
         "sum(support) AS support",
         "sum(guesses) AS guesses",
         "sum(correct) AS correct",

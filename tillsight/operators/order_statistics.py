@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.frames import aggregate, collect_bounded, local_table, stacked
+from tillsight.frames import aggregate, collect_bounded, local_table, unpivot
 from tillsight.operators.columns import number_in
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -141,8 +141,8 @@ def _count_buckets(values: DataFrame, owner: str, bucket: str) -> dict[Hashable,
 
 def column_statistics(df: DataFrame, columns: Sequence[str]) -> OrderStatistics:
     """Order statistics of numeric columns, as doubles. A group is a position in ``columns``."""
-    rows = [(str(index), number_in(df, name)) for index, name in enumerate(columns)]
-    return OrderStatistics(df.selectExpr(stacked(rows, ["group", "value"])))
+    cells = unpivot(df, (number_in(df, name) for name in columns), "double")
+    return OrderStatistics(cells.withColumnRenamed("position", "group"))
 
 
 def neighbour_ranks(count: int, probability: float) -> tuple[int, int]:
@@ -167,8 +167,6 @@ def exact_quantiles(
     quantiles: dict[str, list[float | None]] = {
         name: [None] * len(probabilities) for name in columns
     }
-    if not columns:
-        return quantiles
     statistics = column_statistics(df, columns)
     counts = {index: count for index, count in statistics.counts.items() if count}
     values = statistics.values_at(

@@ -1,4 +1,4 @@
-"""Filling missing dates from neighbouring rows, across a whole table in row order.
+"""Filling missing values, such as dates, from neighbouring rows, across a whole table.
 
 One window over the table would put every row in one task. Instead the unique order key is cut into
 blocks of consecutive integers, which bounds a block's rows however the keys are distributed. Each
@@ -21,7 +21,7 @@ _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def fill_dates(
+def fill_in_order(
     df: DataFrame, columns: Sequence[str], order: str, block_bits: int = BLOCK_BITS
 ) -> DataFrame:
     """Give each gap the value of the nearest earlier row; leading gaps take the first value.

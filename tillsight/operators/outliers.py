@@ -84,14 +84,11 @@ def capping_report(df: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
         "lower_limit double, upper_limit double",
     )
     rows = [
-        (str(n), number_in(df, name), f"double({literal(f.lower)})", f"double({literal(f.upper)})")
-        for n, (name, f) in enumerate(fences.items())
+        (str(n), number_in(df, name), literal(limits.lower), literal(limits.upper))
+        for n, (name, limits) in enumerate(fences.items())
     ]
-    cells = local_table(df.sparkSession, [], "position int, value double, low double, high double")
-    if rows:
-        cells = df.selectExpr(stacked(rows, cells.columns))
     effect = aggregate(
-        cells,
+        df.selectExpr(stacked(rows, position="int", value="double", low="double", high="double")),
         ["position"],
         "count(value) AS value_count",
         "count_if(value < low OR value > high) AS values_capped",

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.frames import aggregate, local_table, stacked, value_of
+from tillsight.frames import aggregate, local_table, sort_small, stacked, unpivot, value_of
 from tillsight.functions.numbers import percent
 from tillsight.functions.sql import Sql, literal, literals, quoted
 from tillsight.operators.columns import NUMERIC, columns_of, drop_missing, is_kind, number_in
@@ -20,13 +20,6 @@ from tillsight.operators.ranking import with_rank
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
 
-_DESCRIPTION_SCHEMA = (
-    "column_name string, value_count bigint, mean double, std double, min_value double, "
-    "q1 double, median double, q3 double, max_value double"
-)
-_MODES_SCHEMA = "column_name string, mode_number double, mode_text string, occurrences bigint"
-_CORRELATION_SCHEMA = "column_a string, column_b string, pair_count bigint, correlation double"
-
 
 def table_overview(df: DataFrame) -> DataFrame:
     """One row per column: its position, type and missing values, beside the table's shape."""
@@ -36,7 +29,7 @@ def table_overview(df: DataFrame) -> DataFrame:
         for index, (name, kind) in enumerate(df.dtypes)
     ]
     return df.selectExpr("count(*) AS row_count", f"array({counts}) AS filled").selectExpr(
-        stacked(rows, ["column_name", "ordinal", "data_type", "null_count"]),
+        stacked(rows, column_name="string", ordinal="int", data_type="string", null_count="long"),
         "row_count",
         f"{len(rows)} AS column_count",
     )
@@ -53,30 +46,28 @@ def quality_report(df: DataFrame, copies: str | None = None) -> DataFrame:
     ``copies`` names a column that tells how many equal rows each row stands for.
     """
     columns = [name for name in df.columns if name != copies]
-    tallies, slots = _value_tallies(df, columns, "1L" if copies is None else quoted(copies))
-    is_missing = " AND ".join(f"{slot} IS NULL" for slot in slots)
+    tallies, _ = _value_tallies(df, columns, "1L" if copies is None else quoted(copies))
     measured = aggregate(
         tallies,
         ["position"],
         "sum(occurrences) AS row_count",
-        f"sum(if({is_missing}, occurrences, 0)) AS null_count",
-        f"count_if(NOT ({is_missing})) AS unique_values",
+        "sum(if(is_missing, occurrences, 0)) AS null_count",
+        "count_if(NOT is_missing) AS unique_values",
     )
     return _quality_rows(_by_column(df, columns, measured))
 
 
 def approx_quality_report(df: DataFrame) -> DataFrame:
     """The quality report with distinct values estimated by sketches, so no value is shuffled."""
-    rows = [
-        (str(index), f"if({value_of(df, name)} IS NULL, NULL, xxhash64({quoted(name)}))")
-        for index, name in enumerate(df.columns)
-    ]
+    fingerprints = (
+        f"if({value_of(df, name)} IS NULL, NULL, xxhash64({quoted(name)}))" for name in df.columns
+    )
     measured = aggregate(
-        df.selectExpr(stacked(rows, ["position", "fingerprint"])),
+        unpivot(df, fingerprints, "long"),
         ["position"],
         "count(*) AS row_count",
-        "count(*) - count(fingerprint) AS null_count",
-        f"hll_sketch_estimate(hll_sketch_agg(fingerprint, {_SKETCH_BITS})) AS unique_values",
+        "count(*) - count(value) AS null_count",
+        f"hll_sketch_estimate(hll_sketch_agg(value, {_SKETCH_BITS})) AS unique_values",
     )
     return _quality_rows(_by_column(df, df.columns, measured))
 
@@ -86,13 +77,9 @@ def column_modes(df: DataFrame) -> DataFrame:
 
     The mode of a numeric column is in ``mode_number``; any other is spelled in ``mode_text``.
     """
-    if not df.columns:
-        return local_table(df.sparkSession, [], _MODES_SCHEMA)
     tallies, slots = _value_tallies(df, df.columns, "1L")
-    present = tallies.where(" OR ".join(f"{slot} IS NOT NULL" for slot in slots))
-    best = aggregate(
-        present, ["position"], f"min(struct(-occurrences AS rarity, {', '.join(slots)})) AS best"
-    )
+    ranking = ", ".join(["-occurrences AS rarity", *slots])
+    best = aggregate(tallies.where("NOT is_missing"), ["position"], f"min(struct({ranking})) AS best")
     numbers = [f"double(best.{slot})" for slot, numeric in slots.items() if numeric]
     texts = [f"string(best.{slot})" for slot, numeric in slots.items() if not numeric]
     return _by_column(df, df.columns, best).selectExpr(
@@ -116,16 +103,13 @@ def describe_numeric(df: DataFrame, exact: bool = True) -> DataFrame:
     With ``exact=False`` the quartiles come from a sketch, and the table is read only once.
     """
     columns = columns_of(df, NUMERIC)
-    if not columns:
-        return local_table(df.sparkSession, [], _DESCRIPTION_SCHEMA)
     if exact:
         known = (f"array({literals(found)})" for found in exact_quantiles(df, columns).values())
-        quartiles = f"cast(array({', '.join(known)})[position] AS ARRAY<DOUBLE>)"
+        quartiles = f"cast(array({', '.join(known)}) AS ARRAY<ARRAY<DOUBLE>>)[position]"
     else:
         quartiles = f"approx_percentile(value, array({literals(QUARTILES)}), {QUANTILE_ACCURACY})"
-    rows = [(str(index), number_in(df, name)) for index, name in enumerate(columns)]
     measured = aggregate(
-        df.selectExpr(stacked(rows, ["position", "value"])),
+        unpivot(df, (number_in(df, name) for name in columns), "double"),
         ["position"],
         "count(value) AS value_count",
         "avg(value) AS mean",
@@ -154,11 +138,9 @@ def correlation_matrix(df: DataFrame) -> DataFrame:
     column is constant over those rows.
     """
     columns = columns_of(df, NUMERIC)
-    if not columns:
-        return local_table(df.sparkSession, [], _CORRELATION_SCHEMA)
     pairs = list(itertools.combinations_with_replacement(columns, 2))
     rows = [(str(number), number_in(df, a), number_in(df, b)) for number, (a, b) in enumerate(pairs)]
-    complete = df.selectExpr(stacked(rows, ["pair", "x", "y"])).where(
+    complete = df.selectExpr(stacked(rows, pair="int", x="double", y="double")).where(
         "x IS NOT NULL AND y IS NOT NULL"
     )
     coefficient = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
@@ -170,7 +152,8 @@ def correlation_matrix(df: DataFrame) -> DataFrame:
     )
     cells = {(number, *cell) for number, (a, b) in enumerate(pairs) for cell in [(a, b), (b, a)]}
     grid = local_table(df.sparkSession, sorted(cells), "pair int, column_a string, column_b string")
-    return grid.join(measured, "pair", "left").selectExpr(
+    matrix = sort_small(grid.join(F.broadcast(measured), "pair", "left"), "column_a", "column_b")
+    return matrix.selectExpr(
         "column_a",
         "column_b",
         "coalesce(pair_count, 0) AS pair_count",
@@ -187,14 +170,19 @@ def _value_tallies(
     names, each with whether it is numeric.
     """
     types = dict(df.dtypes)
-    examples = {types[name]: name for name in columns}
-    slots = {f"slot_{n}": is_kind(df, name, NUMERIC) for n, name in enumerate(examples.values())}
+    owners = {f"slot_{n}": name for n, name in enumerate({types[c]: c for c in columns}.values())}
+    slots = {slot: types[name] for slot, name in owners.items()}
     rows = [
-        (str(index), *(value_of(df, name) if kind == types[name] else "NULL" for kind in examples))
-        for index, name in enumerate(columns)
+        (str(n), *(value_of(df, name) if kind == types[name] else "NULL" for kind in slots.values()))
+        for n, name in enumerate(columns)
     ]
-    cells = df.selectExpr(stacked(rows, ["position", *slots]), f"{weight} AS weight")
-    return aggregate(cells, ["position", *slots], "sum(weight) AS occurrences"), slots
+    tallies = aggregate(
+        df.selectExpr(stacked(rows, position="int", **slots), f"{weight} AS weight"),
+        ["position", *slots],
+        "sum(weight) AS occurrences",
+        " AND ".join(["true", *(f"{slot} IS NULL" for slot in slots)]) + " AS is_missing",
+    )
+    return tallies, {slot: is_kind(df, name, NUMERIC) for slot, name in owners.items()}
 
 
 def _by_column(df: DataFrame, columns: Sequence[str], measured: DataFrame) -> DataFrame:
@@ -205,7 +193,7 @@ def _by_column(df: DataFrame, columns: Sequence[str], measured: DataFrame) -> Da
         [(index, name, types[name]) for index, name in enumerate(columns)],
         "position int, column_name string, data_type string",
     )
-    return listed.join(F.broadcast(measured), "position", "left")
+    return sort_small(listed.join(F.broadcast(measured), "position", "left"), "position")
 
 
 def _quality_rows(measured: DataFrame) -> DataFrame:

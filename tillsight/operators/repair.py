@@ -1,14 +1,15 @@
 """Repair of text columns: blanks, padding, gender spellings, and dates or numbers held as text."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillsight.frames import local_table, stacked, with_columns
+from tillsight.frames import aggregate, stacked, unpivot, with_columns
 from tillsight.functions.dates import STANDARD_FORMATS, parsed_timestamp
 from tillsight.functions.numbers import parsed_number
-from tillsight.functions.sql import Sql, literal, quoted
+from tillsight.functions.sql import Sql, literal, literals, quoted
 from tillsight.functions.strings import standard_gender, stripped, tidied, unless_blank
 from tillsight.operators.columns import TEXT, columns_of
 
@@ -22,16 +23,16 @@ MIN_DATE_SHARE = 0.5
 MIN_NUMBER_SHARE = 0.7
 
 
-class Candidate(NamedTuple):
-    """A way to read a text column, and the share of rows for which it has to work."""
+class Reading(NamedTuple):
+    """A way to parse text, the columns to try it on, and the share of rows it has to work for."""
 
-    column: str
-    parsed: Sql
+    parse: Callable[[Sql], Sql]
+    columns: Sequence[str]
     min_share: float
 
 
 class Promotion(NamedTuple):
-    """A way to read a text column, and the share of rows for which it does work."""
+    """A text column in its new type, and the share of rows that could be parsed."""
 
     parsed: Sql
     share: float
@@ -57,45 +58,40 @@ def standardize_gender(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_columns(df, {name: standard_gender(quoted(name)) for name in columns})
 
 
-def tidy_text(df: DataFrame) -> DataFrame:
-    """Standardise the gender columns and trim all other text columns."""
-    genders = gender_columns(df)
-    return trim_text(standardize_gender(df, genders), columns_of(df, TEXT, exclude=genders))
-
-
-def padded_timestamp(column: str, formats: Sequence[str] = STANDARD_FORMATS) -> Sql:
-    """A hand-typed date, which may be padded, as a timestamp."""
-    return parsed_timestamp(stripped(quoted(column)), formats)
-
-
-def date_candidates(
+def as_dates(
     df: DataFrame, formats: Sequence[str] = STANDARD_FORMATS, min_share: float = MIN_DATE_SHARE
-) -> list[Candidate]:
-    """Read as timestamps the text columns that are named like a date or time."""
-    return [
-        Candidate(name, padded_timestamp(name, formats), min_share)
-        for name in _text_columns_named(df, DATE_WORDS)
-    ]
+) -> Reading:
+    """Read the text columns that are named like a date or time as timestamps, ignoring padding."""
+    return Reading(
+        lambda text: parsed_timestamp(stripped(text), formats),
+        _text_columns_named(df, DATE_WORDS),
+        min_share,
+    )
 
 
-def number_candidates(df: DataFrame, min_share: float = MIN_NUMBER_SHARE) -> list[Candidate]:
-    """Read as doubles all text columns."""
-    return [
-        Candidate(name, parsed_number(quoted(name), NUMBER_DECORATION), min_share)
-        for name in columns_of(df, TEXT)
-    ]
+def as_numbers(df: DataFrame, min_share: float = MIN_NUMBER_SHARE) -> Reading:
+    """Read all text columns as doubles, ignoring commas and dollar signs."""
+    return Reading(partial(parsed_number, ignore=NUMBER_DECORATION), columns_of(df, TEXT), min_share)
 
 
-def find_promotions(df: DataFrame, candidates: Sequence[Candidate]) -> dict[str, Promotion]:
-    """For each column, the first of its candidates that reads enough rows. Takes one scan."""
-    if not candidates:
+def find_promotions(df: DataFrame, *readings: Reading) -> dict[str, Promotion]:
+    """For each column, the first of the readings that works for enough rows. Takes one scan."""
+    columns = [name for name in df.columns if any(name in way.columns for way in readings)]
+    if not columns:
         return {}
-    counts = ", ".join(f"count({candidate.parsed})" for candidate in candidates)
-    rows, readable = df.selectExpr("count(*)", f"array({counts}) AS readable").first()
+
+    def share(reading: Reading) -> Sql:
+        applies = f"array({literals(name in reading.columns for name in columns)})[position]"
+        return f"count({reading.parse(f'if({applies}, value, NULL)')}) / count(*)"
+
+    cells = unpivot(df, map(quoted, columns), "string")
+    measured = aggregate(cells, ["position"], f"array({', '.join(map(share, readings))}) AS shares")
     promotions: dict[str, Promotion] = {}
-    for candidate, count in zip(candidates, readable, strict=True):
-        if rows and count / rows >= candidate.min_share:
-            promotions.setdefault(candidate.column, Promotion(candidate.parsed, count / rows))
+    for position, shares in sorted(measured.collect()):
+        name = columns[position]
+        for reading, found in zip(readings, shares, strict=True):
+            if name in reading.columns and found >= reading.min_share:
+                promotions.setdefault(name, Promotion(reading.parse(quoted(name)), found))
     return promotions
 
 
@@ -108,23 +104,33 @@ def promote_dates(
     df: DataFrame, formats: Sequence[str] = STANDARD_FORMATS, min_share: float = MIN_DATE_SHARE
 ) -> DataFrame:
     """Turn text columns named like dates into timestamps if enough of their rows parse."""
-    return promote(df, find_promotions(df, date_candidates(df, formats, min_share)))
+    return promote(df, find_promotions(df, as_dates(df, formats, min_share)))
 
 
 def promote_numbers(df: DataFrame, min_share: float = MIN_NUMBER_SHARE) -> DataFrame:
     """Turn text columns into doubles if enough of their rows parse."""
-    return promote(df, find_promotions(df, number_candidates(df, min_share)))
+    return promote(df, find_promotions(df, as_numbers(df, min_share)))
+
+
+def repair_text(
+    df: DataFrame, exclude: Collection[str] = (), date_formats: Sequence[str] = STANDARD_FORMATS
+) -> DataFrame:
+    """Promote dates and then numbers, standardise the genders and trim all other text."""
+    data = df.drop(*exclude)
+    promotions = find_promotions(data, as_dates(data, date_formats), as_numbers(data))
+    remaining = data.drop(*promotions)
+    genders = gender_columns(remaining)
+    repaired = standardize_gender(promote(df, promotions), genders)
+    return trim_text(repaired, columns_of(remaining, TEXT, exclude=genders))
 
 
 def promoted_cells(
     df: DataFrame, order: str, promotions: dict[str, Promotion], value: str, value_type: str
 ) -> DataFrame:
     """One row per row and promoted column of a promoted table, in a schema the data cannot change."""
-    if not promotions:
-        schema = f"{quoted(order)} bigint, column_name string, {quoted(value)} {value_type}"
-        return local_table(df.sparkSession, [], f"{schema}, parsed_share double")
-    rows = [(literal(name), quoted(name), literal(found.share)) for name, found in promotions.items()]
-    return df.selectExpr(quoted(order), stacked(rows, ["column_name", value, "parsed_share"]))
+    rows = [(literal(name), quoted(name), literal(share)) for name, (_, share) in promotions.items()]
+    cells = stacked(rows, column_name="string", **{value: value_type}, parsed_share="double")
+    return df.selectExpr(quoted(order), cells)
 
 
 def _text_columns_named(df: DataFrame, words: Sequence[str]) -> list[str]:

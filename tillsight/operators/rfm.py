@@ -69,10 +69,11 @@ def rfm_from_totals(totals: DataFrame, customer: str) -> DataFrame:
 
     Recency counts whole 24-hour periods up to one day after anyone's latest purchase.
     """
-    dated = totals.withColumn("_latest", totals.selectExpr("max(last_purchase_at)").scalar())
-    features = dated.selectExpr(
+    (latest,) = totals.selectExpr("string(max(last_purchase_at))").first()
+    snapshot = f"cast({literal(latest)} AS TIMESTAMP_NTZ) + INTERVAL 1 DAY"
+    features = totals.selectExpr(
         quoted(customer),
-        "timestampdiff(DAY, last_purchase_at, _latest) + 1 AS recency",
+        f"timestampdiff(DAY, last_purchase_at, {snapshot}) AS recency",
         "frequency",
         "monetary",
     )

@@ -60,7 +60,7 @@ def role_report(df: DataFrame, bindings: Mapping[str, Binding]) -> DataFrame:
         (
             literal(workflow),
             literal(role),
-            f"string({literal(name)})",
+            literal(name),
             "0L" if name is None else f"filled[{df.columns.index(name)}]",
         )
         for workflow, binding in bindings.items()
@@ -69,5 +69,5 @@ def role_report(df: DataFrame, bindings: Mapping[str, Binding]) -> DataFrame:
     bound = {name for binding in bindings.values() for name in binding.values()}
     counts = (f"count({value_of(df, name) if name in bound else 'NULL'})" for name in df.columns)
     return df.selectExpr(f"array({', '.join(counts)}) AS filled").selectExpr(
-        stacked(rows, ["workflow", "role_name", "column_name", "filled_rows"])
+        stacked(rows, workflow="string", role_name="string", column_name="string", filled_rows="long")
     )

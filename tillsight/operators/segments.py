@@ -6,16 +6,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillsight.frames import aggregate, local_table, with_columns
+from tillsight.frames import aggregate, local_table, sort_small, with_columns
 from tillsight.functions.numbers import is_finite, two_places
 from tillsight.functions.sql import Sql, literal, quoted
 from tillsight.operators.columns import drop_missing
 from tillsight.operators.distribution import fit_bins
 from tillsight.operators.kmeans import RESTARTS, SEED, Clustering, fit_kmeans
+from tillsight.storage import checkpoint
 
 CLUSTERS = 4
 ELBOW_CLUSTER_COUNTS = range(1, 11)
 
+# Points are few bytes but much work, so Spark's own sizing would leave most cores idle.
+_POINTS_PER_TASK = 10_000
 # A feature whose spread is this small a share of its mean varies only by rounding.
 _ROUNDING_NOISE = 1e-14
 
@@ -42,7 +45,7 @@ class Scaler:
         for (name, value), (mean, deviation) in zip(values.items(), measured, strict=True):
             varies = row_count and math.inf > deviation > _ROUNDING_NOISE * abs(mean)
             scaled = f"({value} - {literal(mean)}) / {literal(deviation)}"
-            z_scores[f"{name}_z"] = f"if({is_complete}, {scaled if varies else '0D'}, NULL)"
+            z_scores[f"{name}_z"] = scaled if varies else "0D"
         return cls(is_complete, row_count, z_scores)
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -72,15 +75,19 @@ class Segmentation:
             raise ValueError("K-means needs at least one cluster and one start.")
         scaler = Scaler.fit(df, features)
         points = scaler.transform(df).selectExpr(*map(quoted, scaler.z_scores))
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = min(scaler.row_count // _POINTS_PER_TASK, cores)
+        if points.rdd.getNumPartitions() < tasks:
+            points = checkpoint(points.repartition(tasks))
         return cls(df, scaler, fit_kmeans(points, sorted(cluster_counts), restarts, seed))
 
     def segments(self, k: int) -> DataFrame:
         """The table with each row's ``cluster``, which is null if one of its features is."""
         cluster = "int(NULL)"
         if self.clusterings:
-            cluster = self.clusterings[k].cluster_of([quoted(z) for z in self.scaler.z_scores])
-        scaled = with_columns(self.table, self.scaler.z_scores)
-        return with_columns(scaled, {"cluster": cluster}).drop(*self.scaler.z_scores)
+            nearest = self.clusterings[k].cluster_of(list(self.scaler.z_scores.values()))
+            cluster = f"if({self.scaler.is_complete}, {nearest}, NULL)"
+        return with_columns(self.table, {"cluster": cluster})
 
     def elbow_curve(self) -> DataFrame:
         """The inertia for each fitted cluster count that does not exceed the number of points."""
@@ -123,7 +130,7 @@ def cluster_profile(segments: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Each cluster's number of customers and its means of the measures, to two places."""
     means = (f"{two_places(f'avg({quoted(name)})')} AS {quoted(name)}" for name in measures)
     members = drop_missing(segments, ["cluster"])
-    return aggregate(members, ["cluster"], "count(*) AS customers", *means)
+    return sort_small(aggregate(members, ["cluster"], "count(*) AS customers", *means), "cluster")
 
 
 def cluster_sizes(segments: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.frames import aggregate, require_columns, run_together, stacked
 from tillsight.functions.dates import STANDARD_FORMATS
@@ -16,11 +17,11 @@ from tillsight.operators.columns import (
     normalize_column_names,
     tidy_name,
 )
-from tillsight.operators.date_fill import fill_dates
+from tillsight.operators.ordered_fill import fill_in_order
 from tillsight.operators.duplicates import drop_duplicate_rows
 from tillsight.operators.profile import quality_report
 from tillsight.sources.csv_output import Tables, write_report
-from tillsight.sources.inputs import Location, open_input
+from tillsight.sources.inputs import ROW_ORDER, Location, open_input
 from tillsight.storage import checkpoint, stage
 
 _COPIES = "_copies"
@@ -39,6 +40,7 @@ class Cleaning:
     original_names: list[str]
     distinct: DataFrame
     repaired: DataFrame
+    dates: list[str]
     fills: imputation.Fills
     fences: dict[str, outliers.Fences]
 
@@ -48,39 +50,34 @@ class Cleaning:
         df: DataFrame,
         order: str,
         *,
-        uncapped: Collection[str] = (),
+        exclude: Collection[str] = (),
         date_formats: Sequence[str] = STANDARD_FORMATS,
     ) -> "Cleaning":
         """Measure a table whose rows are ordered by the unique integer column ``order``.
 
-        ``uncapped`` names numeric columns, such as identifiers, whose extremes are not outliers.
+        The columns in ``exclude``, such as identifiers, count when rows are compared, but their
+        values are left as they are.
         """
-        require_columns(df, [order, *uncapped])
+        require_columns(df, [order, *exclude])
         original_names = [name for name in df.columns if name != order]
-        order = tidy_name(order)
-        distinct = stage(drop_duplicate_rows(normalize_column_names(df), order, _COPIES))
-        rows = distinct.drop(_COPIES)
-        candidates = repair.date_candidates(rows, date_formats) + repair.number_candidates(rows)
-        repaired = repair.tidy_text(repair.promote(rows, repair.find_promotions(rows, candidates)))
-
-        numeric = columns_of(repaired, NUMERIC, exclude=[order])
-        categorical = repaired.drop(*columns_of(repaired, NUMERIC + TEMPORAL)).columns
+        order, untouched = tidy_name(order), [tidy_name(name) for name in (order, *exclude)]
+        distinct = checkpoint(drop_duplicate_rows(normalize_column_names(df), order, _COPIES))
+        repaired = stage(repair.repair_text(distinct.drop(_COPIES), untouched, date_formats))
+
+        data = repaired.drop(*untouched)
+        numeric, dates = columns_of(data, NUMERIC), columns_of(data, TEMPORAL)
         medians, modes = run_together(
             df.sparkSession,
-            lambda: imputation.fit_median_fills(repaired, numeric),
-            lambda: imputation.fit_modes(repaired, categorical),
+            lambda: imputation.fit_median_fills(data, numeric),
+            lambda: imputation.fit_modes(data, data.drop(*numeric, *dates).columns),
         )
         fills = {name: fill.median for name, fill in medians.items()} | modes
-        fences = {
-            name: outliers.Fences.around(fill.q1, fill.q3)
-            for name, fill in medians.items()
-            if name not in map(tidy_name, uncapped)
-        }
-        return cls(order, original_names, distinct, repaired, fills, fences)
+        fences = {name: outliers.Fences.around(fill.q1, fill.q3) for name, fill in medians.items()}
+        return cls(order, original_names, distinct, repaired, dates, fills, fences)
 
     def cleaned(self) -> DataFrame:
         """The cleaned table, with its order column."""
-        dated = fill_dates(self.repaired, columns_of(self.repaired, TEMPORAL), self.order)
+        dated = fill_in_order(self.repaired, self.dates, self.order)
         return outliers.clip(imputation.fill_gaps(dated, self.fills), self.fences)
 
     def quality_before(self) -> DataFrame:
@@ -94,7 +91,8 @@ class Cleaning:
 
     def imputation_notes(self) -> DataFrame:
         """For each column that had gaps, how many and what filled them."""
-        return imputation.imputation_notes(self.repaired.drop(self.order), self.fills)
+        treated = [name for name in self.repaired.columns if name in {*self.dates, *self.fills}]
+        return imputation.imputation_notes(self.repaired.selectExpr(*map(quoted, treated)), self.fills)
 
     def outlier_notes(self) -> DataFrame:
         """For each capped column, its fences and how many values lay beyond them."""
@@ -105,7 +103,7 @@ class Cleaning:
         data = [quoted(name) for name in cleaned.columns if name != self.order]
         before = _health(self.distinct, data, "before_value")
         after = _health(aggregate(cleaned, data, f"count(*) AS {_COPIES}"), data, "after_value")
-        return before.join(after, "metric")
+        return before.join(F.broadcast(after), "metric")
 
 
 def clean_table(
@@ -114,41 +112,31 @@ def clean_table(
     output_dir: str,
     *,
     order: str | None = None,
-    uncapped: Collection[str] = (),
+    exclude: Collection[str] = (),
     date_formats: Sequence[str] = STANDARD_FORMATS,
 ) -> Tables:
     """Clean any flat table, and write it together with five audit tables.
 
-    The returned ``cleaned_table`` keeps the order column; the written one has the data columns
-    only, in row order.
+    Rows are ordered by the unique integer column ``order``. Without one they are taken as they are
+    stored, and written in that order again.
     """
     opened = open_input(spark, source, order).ordered()
-    cleaning = Cleaning.fit(opened.rows, opened.order, uncapped=uncapped, date_formats=date_formats)
-
-    def audit() -> Tables:
-        tables = {
-            "quality_before": cleaning.quality_before(),
-            "imputation_notes": cleaning.imputation_notes(),
-            "outlier_notes": cleaning.outlier_notes(),
-        }
-        return write_report(spark, opened.notes | tables, output_dir)
-
-    def clean() -> Tables:
-        cleaned = checkpoint(cleaning.cleaned())
-        tables = {
-            "cleaned_table": cleaned.orderBy(quoted(cleaning.order)).drop(cleaning.order),
-            "quality_after": cleaning.quality_after(cleaned),
-            "cleaning_summary": cleaning.summary(cleaned),
-        }
-        return write_report(spark, tables, output_dir) | {"cleaned_table": cleaned}
-
-    outcome, audit_trail = run_together(spark, clean, audit)
-    return outcome | audit_trail
+    cleaning = Cleaning.fit(opened.rows, opened.order, exclude=exclude, date_formats=date_formats)
+    cleaned = checkpoint(cleaning.cleaned())
+    tables = {
+        "cleaned_table": cleaned if order else cleaned.orderBy(ROW_ORDER).drop(ROW_ORDER),
+        "cleaning_summary": cleaning.summary(cleaned),
+        "quality_before": cleaning.quality_before(),
+        "quality_after": cleaning.quality_after(cleaned),
+        "imputation_notes": cleaning.imputation_notes(),
+        "outlier_notes": cleaning.outlier_notes(),
+    }
+    return write_report(spark, tables | opened.notes, output_dir) | {"cleaned_table": cleaned}
 
 
 def _health(counted: DataFrame, data: Sequence[str], name: str) -> DataFrame:
     """The four metrics of a table, given its distinct rows and how many copies each has."""
-    gaps = " + ".join(f"int({column} IS NULL)" for column in data)
+    gaps = " + ".join(f"int({column} IS NULL)" for column in data) or "0"
     totals = counted.selectExpr(
         f"coalesce(sum({_COPIES}), 0) AS all_rows",
         "count(*) AS distinct_rows",
@@ -160,4 +148,4 @@ def _health(counted: DataFrame, data: Sequence[str], name: str) -> DataFrame:
         ("'total_null_count'", "gaps"),
         ("'columns'", f"{len(data)}L"),
     ]
-    return totals.selectExpr(stacked(metrics, ["metric", name]))
+    return totals.selectExpr(stacked(metrics, metric="string", **{name: "long"}))

@@ -1,12 +1,12 @@
 """Sales exploration: profile a table of order lines and break its revenue down."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.frames import TooManyRowsError, aggregate, local_table, run_together
+from tillsight.frames import TooManyRowsError, aggregate, local_table
 from tillsight.functions.sql import literal
 from tillsight.operators import distribution, profile, revenue
 from tillsight.operators.columns import (
@@ -18,7 +18,7 @@ from tillsight.operators.columns import (
     timestamp_in,
 )
 from tillsight.operators.roles import SALES_ROLES, Binding, bind_roles, role_report, select_roles
-from tillsight.sources.csv_output import Tables, write_report
+from tillsight.sources.csv_output import Tables, deliver, write_report
 from tillsight.sources.inputs import Input, Location, open_input
 from tillsight.storage import checkpoint, list_folder
 
@@ -66,18 +66,16 @@ def explore_sales(
     opened = open_input(spark, source, order)
     binding = bind_roles(opened.data, SALES_ROLES, roles)
     sales = select_roles(opened.data, binding)
-    analyses: list[Callable[[], Tables]] = [
-        lambda: _profile(opened, binding),
+    tables = deliver(
+        spark,
+        output_dir,
         lambda: _revenue_breakdown(sales, date_formats),
+        lambda: {"numeric_statistics": profile.describe_numeric(opened.data)},
+        lambda: _profile(opened, binding),
         lambda: _best_sellers(sales),
         lambda: _genders(sales),
         lambda: _ages(sales),
-    ]
-
-    def deliver(analysis: Callable[[], Tables]) -> Callable[[], Tables]:
-        return lambda: write_report(spark, analysis(), output_dir)
-
-    tables = reduce(dict.__or__, run_together(spark, *map(deliver, analyses)))
+    )
     return tables | _report_skipped(spark, tables, binding, output_dir)
 
 
@@ -107,7 +105,6 @@ def _profile(opened: Input, binding: Binding) -> Tables:
         "overview": profile.table_overview(opened.data),
         "preview": opened.preview(),
         "column_roles": role_report(opened.data, {"sales": binding}),
-        "numeric_statistics": profile.describe_numeric(numbers),
         "numeric_modes": profile.column_modes(numbers).drop("mode_text"),
         "correlations": profile.correlation_matrix(numbers),
     }

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.frames import run_together
 from tillsight.operators import rfm
 from tillsight.operators.columns import detect_date_format, drop_missing
 from tillsight.operators.duplicates import distinct_rows
@@ -20,7 +19,7 @@ from tillsight.operators.segments import (
     cluster_sizes,
     kmeans_segments,
 )
-from tillsight.sources.csv_output import Tables, write_report
+from tillsight.sources.csv_output import Tables, deliver
 from tillsight.sources.inputs import Location, open_input
 from tillsight.storage import checkpoint
 
@@ -28,14 +27,14 @@ from tillsight.storage import checkpoint
 def customer_features(
     lines: DataFrame, roles: Binding | None = None, date_formats: Sequence[str] | None = None
 ) -> DataFrame:
-    """RFM per customer from any transaction table; the first column is the customer.
+    """RFM per customer from any transaction table; the result is cheap to read again.
 
     Columns are matched to roles by name unless ``roles`` names them. A total column is preferred to
     quantity times price, and a date is optional. Without ``date_formats`` its format is detected.
     """
     binding = bind_roles(lines, SEGMENTATION_ROLES, roles)
     if binding["date"] is None:
-        return rfm.rfm_undated(rfm.valid_purchases(lines, binding), binding["customer"])
+        return checkpoint(rfm.rfm_undated(rfm.valid_purchases(lines, binding), binding["customer"]))
     formats = date_formats or [detect_date_format(lines, binding["date"])]
     return rfm.rfm(rfm.valid_purchases(lines, binding, formats), binding["customer"])
 
@@ -51,31 +50,15 @@ def segment_customers(
 ) -> Tables:
     """Divide the buyers into clusters, and write the segments with the tables that explain them."""
     opened = open_input(spark, source)
-    customers = checkpoint(customer_features(opened.data, roles, date_formats))
-
-    def inspect() -> Tables:
-        tables = {"overview": table_overview(opened.data), "preview": opened.preview()}
-        return write_report(spark, opened.notes | tables, output_dir)
-
-    def summarize() -> Tables:
-        summary = describe_numeric(customers.selectExpr(*rfm.MEASURES))
-        return write_report(spark, {"rfm_summary": summary}, output_dir)
-
-    def divide() -> Tables:
-        fitted = Segmentation.fit(customers, rfm.FEATURES, {*ELBOW_CLUSTER_COUNTS, clusters})
-        segments = fitted.segments(clusters)
-        tables = {
-            "customer_segments": segments,
-            "elbow_curve": fitted.elbow_curve(),
-            "cluster_sizes": cluster_sizes(segments),
-            "cluster_profile": cluster_profile(segments, rfm.MEASURES),
-            "recency_vs_monetary": cluster_scatter(segments, "recency", "monetary"),
-            "frequency_vs_monetary": cluster_scatter(segments, "frequency", "monetary"),
-        }
-        return write_report(spark, tables, output_dir)
-
-    inspection, summary, division = run_together(spark, inspect, summarize, divide)
-    return inspection | summary | division
+    customers = customer_features(opened.data, roles, date_formats)
+    return deliver(
+        spark,
+        output_dir,
+        lambda: _divide(customers, clusters),
+        lambda: {"rfm_summary": describe_numeric(customers.selectExpr(*rfm.MEASURES))},
+        lambda: {"overview": table_overview(opened.data), "preview": opened.preview()},
+        lambda: opened.notes,
+    )
 
 
 def robust_segments(
@@ -86,5 +69,18 @@ def robust_segments(
 ) -> DataFrame:
     """Cluster without repeated lines and with capped features, so no huge account dominates."""
     features = customer_features(distinct_rows(lines), roles, date_formats)
-    customers = checkpoint(drop_missing(features, ["recency"]).drop("average_purchase_value"))
+    customers = drop_missing(features, ["recency"]).drop("average_purchase_value")
     return kmeans_segments(cap_outliers(customers, rfm.FEATURES), rfm.FEATURES, clusters)
+
+
+def _divide(customers: DataFrame, clusters: int) -> Tables:
+    fitted = Segmentation.fit(customers, rfm.FEATURES, {*ELBOW_CLUSTER_COUNTS, clusters})
+    segments = checkpoint(fitted.segments(clusters))
+    return {
+        "customer_segments": segments,
+        "elbow_curve": fitted.elbow_curve(),
+        "cluster_sizes": cluster_sizes(segments),
+        "cluster_profile": cluster_profile(segments, rfm.MEASURES),
+        "recency_vs_monetary": cluster_scatter(segments, "recency", "monetary"),
+        "frequency_vs_monetary": cluster_scatter(segments, "frequency", "monetary"),
+    }

@@ -6,7 +6,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.frames import aggregate, run_together
+from tillsight.frames import aggregate, require_columns, run_together
 from tillsight.functions.sql import literal, quoted
 from tillsight.operators import metrics, text
 from tillsight.operators.classifiers import (
@@ -108,7 +108,9 @@ def read_labelled_text(
     if isinstance(source, str) and has_extension(spark, source, "txt"):
         source, order = read_labelled_lines(spark, source), "line_id"
         text_column, label_column = "review_text", "sentiment"
-    opened = open_input(spark, source, order).ordered()
+    opened = open_input(spark, source, order)
+    require_columns(opened.data, [text_column, label_column])
+    opened = opened.ordered()
     documents = text.labelled_documents(opened.rows, text_column, label_column).selectExpr(
         f"{quoted(opened.order)} AS document_id", f"string({quoted(text_column)}) AS text", "label"
     )
@@ -138,22 +140,22 @@ def classify_sentiment(
     stop_words = english_stop_words() if stop_words is None else stop_words
     key = opened.order
     documents = checkpoint(text.clean_documents(opened.rows, key, "text", stop_words, lexicon))
-
-    def describe() -> Tables:
-        tables = {
-            "class_distribution": text.label_distribution(documents, "label"),
-            "top_words": text.label_top_words(documents, "label", "clean_text"),
-        }
-        return write_report(spark, opened.notes | tables, output_dir)
+    split = stratified_split(documents, key, "label")
 
     def compare() -> Tables:
         labels = text.distinct_labels(documents, "label")
-        split = stratified_split(documents, key, "label")
         models = SentimentModels.fit(split.where("NOT is_test"), "label")
         evaluation = models.evaluate(split.where("is_test"), key, "label")
         written = write_report(spark, _findings(evaluation, labels), output_dir)
         return written | {"documents": _outcomes(split, evaluation)}
 
+    def describe() -> Tables:
+        tables = {
+            "class_distribution": text.label_distribution(documents, "label"),
+            "top_words": text.label_top_words(documents, "label", "clean_text"),
+        }
+        return write_report(spark, tables | opened.notes, output_dir)
+
     findings, description = run_together(spark, compare, describe)
     return description | findings
 

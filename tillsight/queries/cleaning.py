@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.frames import conform, with_columns
-from tillsight.operators import date_fill, duplicates, imputation, outliers, repair
+from tillsight.functions.dates import parsed_timestamp
+from tillsight.functions.strings import stripped
+from tillsight.operators import duplicates, imputation, outliers, repair
 from tillsight.operators.columns import NUMERIC, TEXT, columns_of, select_by_type
+from tillsight.operators.ordered_fill import fill_in_order
 from tillsight.plans import cleaning
 from tillsight.queries.files import shop_export
 from tillsight.sources.inputs import ROW_ORDER
@@ -54,15 +57,15 @@ def drop_duplicate_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def promote_dates(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the forms with their mostly-date columns as timestamps; returns those columns' cells."""
     members = _members(spark, sf_dir)
-    candidates = repair.date_candidates(members)
-    return _deliver_promoted(members, candidates, "time_value", "timestamp_ntz", output_dir)
+    dates = repair.as_dates(members)
+    return _deliver_promoted(members, dates, "time_value", "timestamp_ntz", output_dir)
 
 
 def promote_numbers(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the forms with their mostly-number columns as doubles; returns those columns' cells."""
     members = _members(spark, sf_dir)
-    candidates = repair.number_candidates(members)
-    return _deliver_promoted(members, candidates, "number_value", "double", output_dir)
+    numbers = repair.as_numbers(members)
+    return _deliver_promoted(members, numbers, "number_value", "double", output_dir)
 
 
 def tidy_text_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,8 +84,8 @@ def standardize_gender(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fill_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each form's sign-up and visit times, with gaps filled from the forms before it."""
     typed = _members(spark, sf_dir).selectExpr(_ORDER, *_DATES)
-    dates = with_columns(typed, {name: repair.padded_timestamp(name) for name in _DATES})
-    return date_fill.fill_dates(dates, _DATES, _ORDER)
+    dates = with_columns(typed, {name: parsed_timestamp(stripped(name)) for name in _DATES})
+    return fill_in_order(dates, _DATES, _ORDER)
 
 
 def impute_median(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -145,13 +148,9 @@ def _fit_cleaning(spark: SparkSession, sf_dir: str) -> cleaning.Cleaning:
 
 
 def _deliver_promoted(
-    members: DataFrame,
-    candidates: list[repair.Candidate],
-    value: str,
-    value_type: str,
-    output_dir: str | None,
+    members: DataFrame, reading: repair.Reading, value: str, value_type: str, output_dir: str | None
 ) -> DataFrame:
-    promotions = repair.find_promotions(members, candidates)
+    promotions = repair.find_promotions(members, reading)
     promoted = repair.promote(members, promotions)
     path = f"{output_dir or new_folder(members.sparkSession, 'promotion')}/promoted_table"
     promoted.write.parquet(path, mode="overwrite")

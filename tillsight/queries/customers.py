@@ -8,7 +8,7 @@ from tillsight.operators.profile import describe_numeric
 from tillsight.operators.roles import SEGMENTATION_ROLES, bind_roles
 from tillsight.plans import segmentation
 from tillsight.sources.tables import read_table
-from tillsight.storage import checkpoint, new_folder
+from tillsight.storage import new_folder
 
 
 def invoice_purchases(lines: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def customer_rfm_undated(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rfm_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How recency, frequency, spend and average purchase are distributed over all customers."""
-    summary = describe_numeric(_stored_rfm(spark, sf_dir).selectExpr(*rfm.MEASURES))
+    summary = describe_numeric(customer_rfm(spark, sf_dir).selectExpr(*rfm.MEASURES))
     return summary.withColumnRenamed("column_name", "feature")
 
 
@@ -48,12 +48,12 @@ def standardize_rfm(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def marketing_actions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The campaign that suits each customer: reward, win back, upsell, onboard or none."""
-    return rfm.marketing_actions(_stored_rfm(spark, sf_dir)).drop("average_purchase_value")
+    return rfm.marketing_actions(customer_rfm(spark, sf_dir)).drop("average_purchase_value")
 
 
 def elbow_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The inertia of one to ten clusters, for judging how many customer segments there are."""
-    return segments.elbow_curve(_stored_rfm(spark, sf_dir), rfm.FEATURES)
+    return segments.elbow_curve(customer_rfm(spark, sf_dir), rfm.FEATURES)
 
 
 def cluster_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def cluster_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cluster_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many card holders fall in each of the four till segments."""
-    customers = checkpoint(customer_rfm_undated(spark, sf_dir))
+    customers = customer_rfm_undated(spark, sf_dir)
     return segments.cluster_sizes(segments.kmeans_segments(customers, rfm.FEATURES))
 
 
@@ -101,9 +101,5 @@ def segment_customers_after_cleaning(spark: SparkSession, sf_dir: str) -> DataFr
     return segmentation.robust_segments(lines, date_formats=[ISO_TIME])
 
 
-def _stored_rfm(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return checkpoint(customer_rfm(spark, sf_dir))
-
-
 def _online_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return segments.kmeans_segments(_stored_rfm(spark, sf_dir), rfm.FEATURES)
+    return segments.kmeans_segments(customer_rfm(spark, sf_dir), rfm.FEATURES)

@@ -24,7 +24,7 @@ def shop_export(spark: SparkSession, sf_dir: str) -> CsvDelivery:
 
 def read_csv_lenient(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """The web shop's export as a typed table with tidy names; writes the list of rejected records."""
-    export = shop_export(spark, sf_dir)
+    export = shop_export(spark, sf_dir).stored()
     folder = output_dir or new_folder(spark, "csv")
     table, _ = run_together(
         spark,

@@ -6,7 +6,7 @@ from tillsight.frames import aggregate
 from tillsight.functions.dates import ISO_DATE
 from tillsight.operators import distribution, revenue
 from tillsight.operators.columns import coerce_timestamp
-from tillsight.operators.date_fill import fill_dates
+from tillsight.operators.ordered_fill import fill_in_order
 from tillsight.operators.duplicates import drop_duplicate_rows
 from tillsight.operators.imputation import fill_gaps, fit_median_fills
 from tillsight.operators.outliers import Fences, clip
@@ -115,7 +115,7 @@ def monthly_sales_after_cleaning(spark: SparkSession, sf_dir: str) -> DataFrame:
     distinct = drop_duplicate_rows(read_table(spark, sf_dir, "retail_orders"), "row_id")
     lines = checkpoint(with_order_time(distinct.selectExpr("row_id", "order_date", "sales_amount")))
     fill = fit_median_fills(lines, ["sales_amount"])["sales_amount"]
-    filled = fill_gaps(fill_dates(lines, ["order_date"], "row_id"), {"sales_amount": fill.median})
+    filled = fill_gaps(fill_in_order(lines, ["order_date"], "row_id"), {"sales_amount": fill.median})
     cleaned = clip(filled, {"sales_amount": Fences.around(fill.q1, fill.q3)})
     after = aggregate(
         cleaned,

@@ -8,17 +8,19 @@ import csv
 import io
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.frames import local_table, spread
+from tillsight.frames import aggregate, local_table, spread, unpivot
 from tillsight.functions.numbers import NUMBER_PATTERN
 from tillsight.functions.sql import Sql, literal, literals, quoted
 from tillsight.functions.strings import valid_utf8_text
 from tillsight.operators.columns import require_distinct_names, tidy_name
-from tillsight.sources.file_order import number_in_file_order
+from tillsight.sources.csv_records import read_records
+from tillsight.storage import stage
 
 logger = logging.getLogger(__name__)
 
@@ -48,6 +50,8 @@ NULL_MARKERS = (
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
 DIALECT = {"quote": '"', "escape": '"'}
 
+_PARSER_OPTIONS = {**DIALECT, "columnNameOfCorruptRecord": "ragged"}
+_POSITION = ("record_id", "file_name", "record_no")
 # One bit for each type that a value can have, in order of preference.
 _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -61,21 +65,19 @@ class CsvColumn(NamedTuple):
     null_count: int
 
 
+@dataclass(frozen=True)
 class CsvDelivery:
     """The records of one or more CSV files with the same columns, which the first header names.
 
     Empty records are skipped, short ones are padded with nulls, and those with more fields than the
     header are rejected. Bytes that are not valid UTF-8 are dropped.
-    """
 
-    def __init__(self, header: Sequence[str], records: DataFrame):
-        """Use ``from_files`` or ``from_records``.
+    ``records`` has each record's position, the flags ``is_data``, ``invalid_utf8`` and
+    ``extra_fields``, and a text column ``value_<n>`` for each header field.
+    """
 
-        ``records`` has each record's position, its text ``fields`` as a struct, and the flags
-        ``is_data``, ``invalid_utf8`` and ``extra_fields``.
-        """
-        self.header = [name or f"Unnamed: {index}" for index, name in enumerate(header)]
-        self._records = records
+    header: list[str]
+    records: DataFrame
 
     @classmethod
     def from_records(cls, raw: DataFrame) -> "CsvDelivery":
@@ -85,47 +87,36 @@ class CsvDelivery:
         """
         first = raw.where("record_no = 0").orderBy("record_id").first()
         header = [] if first is None else _split_header(first.raw_bytes)
-        text = valid_utf8_text("raw_bytes")
-        options = literals(part for option in DIALECT.items() for part in option)
-        records = spread(raw).selectExpr(
-            "record_id",
-            "file_name",
-            "record_no",
-            f"from_csv({text}, '{_text_schema(header)}', map({options})) AS fields",
-            f"{literal(bool(header))} AND record_no != 0 AND {text} != '' AS is_data",
-            "NOT is_valid_utf8(string(raw_bytes)) AS invalid_utf8",
-            f"{_has_extra_fields('string(raw_bytes)', len(header))} AS extra_fields",
+        options = literals(part for option in _PARSER_OPTIONS.items() for part in option)
+        decoded = spread(raw).selectExpr("*", f"{valid_utf8_text('raw_bytes')} AS text")
+        # Filters are not pushed through a generator, so each record is decoded and parsed once.
+        parsed = decoded.selectExpr(
+            *_POSITION,
+            f"""inline(array(struct(
+                from_csv(text, '{_text_schema(header)}', map({options})) AS fields,
+                {literal(bool(header))} AND record_no != 0 AND text != '' AS is_data,
+                octet_length(text) < octet_length(raw_bytes) AS invalid_utf8)))""",
         )
-        return cls(header, records)
+        # The parser tells only that a record is ragged, so its commas outside quotes are counted.
+        commas = """length(regexp_replace(fields.ragged, '"[^"]*"|[^,"]+', ''))"""
+        too_long = f"coalesce({commas} >= {len(header)}, false)" if header else "false"
+        records = parsed.selectExpr(
+            *_POSITION,
+            "is_data",
+            "invalid_utf8",
+            f"{too_long} AS extra_fields",
+            *(f"{_unless_marker(f'fields.field_{n}')} AS value_{n}" for n in range(len(header))),
+        )
+        return cls([name or f"Unnamed: {n}" for n, name in enumerate(header)], records)
 
     @classmethod
-    def from_files(cls, spark: SparkSession, path: str, multi_line: bool = True) -> "CsvDelivery":
-        """Read a file, folder or glob of files that each start with a header.
+    def from_files(cls, spark: SparkSession, path: str) -> "CsvDelivery":
+        """Read a file, folder or glob of files that each start with a header."""
+        return cls.from_records(read_records(spark, path))
 
-        Allowing line breaks inside quotes limits Spark to one task per file. If there are none,
-        pass ``multi_line=False`` to let it split large files.
-        """
-        options = {**DIALECT, "multiLine": multi_line}
-        header = _first_header(spark, path, options)
-        # Latin-1 maps each byte to one character, so invalid UTF-8 reaches the checks unchanged.
-        scan = (
-            spark.read.options(**options, header=True, encoding="ISO-8859-1")
-            .option("columnNameOfCorruptRecord", "ragged")
-            .schema(f"{_text_schema(header)}, ragged string")
-            .csv(path)
-        )
-        fields = ", ".join(f"{_from_latin1(name)} AS {name}" for name in scan.columns[:-1])
-        whole_record = f"concat_ws(',', {', '.join(scan.columns)})"
-        records = number_in_file_order(scan, "record_id").selectExpr(
-            "record_id",
-            "_file AS file_name",
-            "_record_no AS record_no",
-            f"struct({fields}) AS fields",
-            "true AS is_data",
-            f"NOT is_valid_utf8(string(encode({whole_record}, 'ISO-8859-1'))) AS invalid_utf8",
-            f"coalesce({_has_extra_fields('ragged', len(header))}, false) AS extra_fields",
-        )
-        return cls(header, records)
+    def stored(self) -> "CsvDelivery":
+        """This delivery with its records parsed once, for callers that scan it several times."""
+        return CsvDelivery(self.header, stage(self.records))
 
     @cached_property
     def columns(self) -> list[CsvColumn]:
@@ -134,32 +125,30 @@ class CsvDelivery:
         It is the first of bigint, double and boolean that fits them all, else string. Dates stay
         text, and a column without any value is double.
         """
-        values = [f"value_{index}" for index in range(len(self.header))]
-        if not values:
-            return []
-        fits = ", ".join(f"bit_and({_fitting_types(value)})" for value in values)
-        nulls = ", ".join(f"count_if({value} IS NULL)" for value in values)
-        found = self._values().selectExpr(f"array({fits}) AS fits", f"array({nulls}) AS nulls")
-        return [
-            CsvColumn(name, _preferred_type(bits), null_count)
-            for name, bits, null_count in zip(self.header, *found.first(), strict=True)
-        ]
+        measured = aggregate(
+            unpivot(self._accepted(), (f"value_{n}" for n in range(len(self.header))), "string"),
+            ["position"],
+            f"bit_and({_fitting_types('value')}) AS bits",
+            "count_if(value IS NULL) AS nulls",
+        )
+        found = {n: (_preferred_type(bits), nulls) for n, bits, nulls in measured.collect()}
+        return [CsvColumn(name, *found.get(n, ("double", 0))) for n, name in enumerate(self.header)]
 
     def table(self, order: str) -> DataFrame:
         """The accepted records: their position as ``order``, then their typed, named fields."""
         require_distinct_names([order, *self.header])
-        return self._values().selectExpr(
+        return self._accepted().selectExpr(
             f"record_id AS {quoted(order)}",
             *(
-                f"try_cast(value_{index} AS {column.data_type}) AS {quoted(column.header_name)}"
-                for index, column in enumerate(self.columns)
+                f"try_cast(value_{n} AS {column.data_type}) AS {quoted(column.header_name)}"
+                for n, column in enumerate(self.columns)
             ),
         )
 
     def schema_report(self) -> DataFrame:
         """One row per header field, with its tidy name, inferred type and number of nulls."""
         return local_table(
-            self._records.sparkSession,
+            self.records.sparkSession,
             [
                 (ordinal, name, tidy_name(name), data_type, null_count)
                 for ordinal, (name, data_type, null_count) in enumerate(self.columns, start=1)
@@ -171,7 +160,7 @@ class CsvDelivery:
     def problems(self) -> DataFrame:
         """One row for each record and reason why a strict read would refuse it."""
         reasons = "if(invalid_utf8, 'invalid_utf8', NULL), if(extra_fields, 'extra_fields', NULL)"
-        return self._records.where("invalid_utf8 OR extra_fields").selectExpr(
+        return self.records.where("invalid_utf8 OR extra_fields").selectExpr(
             "record_id",
             f"explode(array_compact(array({reasons}))) AS problem",
             "file_name",
@@ -180,23 +169,15 @@ class CsvDelivery:
 
     def rejected(self) -> DataFrame:
         """Where to find the records that ``table`` leaves out for having too many fields."""
-        rejected = self._records.where("is_data AND extra_fields")
-        return rejected.selectExpr("record_id", "file_name", "record_no")
+        return self.records.where("is_data AND extra_fields").selectExpr(*_POSITION)
 
-    def _values(self) -> DataFrame:
-        markers = literals(NULL_MARKERS)
-        return self._records.where("is_data AND NOT extra_fields").selectExpr(
-            "record_id",
-            *(
-                f"if(fields.field_{n} IN ({markers}), NULL, fields.field_{n}) AS value_{n}"
-                for n in range(len(self.header))
-            ),
-        )
+    def _accepted(self) -> DataFrame:
+        return self.records.where("is_data AND NOT extra_fields")
 
 
 def read_csv(spark: SparkSession, path: str, order: str = "record_id") -> DataFrame:
     """A typed table from CSV files; fails if any record has invalid bytes or too many fields."""
-    delivery = CsvDelivery.from_files(spark, path)
+    delivery = CsvDelivery.from_files(spark, path).stored()
     first = delivery.problems().orderBy("record_id").first()
     if first is not None:
         raise ValueError(f"Record {first.record_no} of {first.file_name}: {first.problem}.")
@@ -205,7 +186,7 @@ def read_csv(spark: SparkSession, path: str, order: str = "record_id") -> DataFr
 
 def read_csv_lenient(spark: SparkSession, path: str, order: str = "record_id") -> DataFrame:
     """A typed table from CSV files, without invalid bytes and records with too many fields."""
-    delivery = CsvDelivery.from_files(spark, path)
+    delivery = CsvDelivery.from_files(spark, path).stored()
     if rejected := delivery.rejected().count():
         logger.warning("%d records of %s have more fields than the header.", rejected, path)
     return delivery.table(order)
@@ -216,32 +197,13 @@ def _split_header(raw_bytes: bytes) -> list[str]:
     return next(csv.reader(io.StringIO(text, newline="")), [""])
 
 
-def _first_header(spark: SparkSession, path: str, options: dict) -> list[str]:
-    """The header of the first file that has one."""
-    for file in sorted(spark.read.text(path).inputFiles()):
-        first = spark.read.options(**options).csv(file).first()
-        if first is not None:
-            return [(name or "").replace("\N{REPLACEMENT CHARACTER}", "") for name in first]
-    return []
-
-
 def _text_schema(header: Sequence[str]) -> str:
-    return ", ".join(f"field_{index} string" for index in range(max(len(header), 1)))
-
-
-def _from_latin1(field: Sql) -> Sql:
-    decoded = valid_utf8_text(f"encode({field}, 'ISO-8859-1')")
-    return f"if(octet_length({field}) = length({field}), {field}, {decoded})"
-
-
-def _has_extra_fields(record: Sql, width: int) -> Sql:
-    """Count the commas outside quotes, but only in records that have enough commas at all."""
+    """Every field as text, and the whole record if it has another number of fields."""
+    return "".join(f"field_{n} string, " for n in range(max(len(header), 1))) + "ragged string"
 
-    def commas(text: Sql) -> Sql:
-        return f"octet_length({text}) - octet_length(replace({text}, ','))"
 
-    unquoted = f"""regexp_replace({record}, '"[^"]*"', '')"""
-    return f"({width} > 0 AND {commas(record)} >= {width} AND {commas(unquoted)} >= {width})"
+def _unless_marker(field: Sql) -> Sql:
+    return f"if({field} IN ({literals(NULL_MARKERS)}), NULL, {field})"
 
 
 def _fitting_types(value: Sql) -> Sql:

@@ -1,5 +1,6 @@
 """Results as CSV: each table is a folder of UTF-8 files that all start with a header."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,3 +38,13 @@ def write_report(spark: SparkSession, tables: Tables, output_dir: str) -> Tables
         spark, *(partial(write_csv, df, f"{output_dir}/{name}") for name, df in tables.items())
     )
     return tables
+
+
+def deliver(spark: SparkSession, output_dir: str, *analyses: Callable[[], Tables]) -> Tables:
+    """Run independent analyses side by side, writing each one's tables as soon as it has them."""
+
+    def run(analysis: Callable[[], Tables]) -> Tables:
+        return write_report(spark, analysis(), output_dir)
+
+    results = run_together(spark, *(partial(run, analysis) for analysis in analyses))
+    return {name: table for tables in results for name, table in tables.items()}

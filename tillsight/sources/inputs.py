@@ -5,9 +5,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
 
-from tillsight.frames import require_columns
+from tillsight.frames import broadcast_if_small, require_columns
+from tillsight.functions.sql import quoted
 from tillsight.operators.columns import is_kind
-from tillsight.operators.ranking import first_rows
+from tillsight.operators.ranking import first_rows, with_rank
 from tillsight.sources.csv_input import CsvDelivery
 from tillsight.storage import stage
 
@@ -16,6 +17,8 @@ PREVIEW_ROWS = 5
 # The order column given to inputs that bring none of their own.
 ROW_ORDER = "_row_order"
 
+_ROW_INDEX_BITS = 36
+
 Location = str | DataFrame | CsvDelivery
 
 
@@ -24,8 +27,9 @@ class Input:
     """A table, the unique integer column that orders its rows if it has one, and reading notes."""
 
     rows: DataFrame
-    order: str | None
+    order: str | None = None
     notes: dict[str, DataFrame] = field(default_factory=dict)
+    is_parquet_scan: bool = False
 
     @property
     def data(self) -> DataFrame:
@@ -39,11 +43,13 @@ class Input:
         return first_rows(self.rows, self.order, PREVIEW_ROWS).drop(self.order)
 
     def ordered(self) -> "Input":
-        """This input with an order column. A table without one is numbered as it is scanned."""
+        """This input with an order column: its own, or else the order in which it is stored."""
         if self.order is not None:
             return self
+        if self.is_parquet_scan:
+            return Input(_in_file_order(self.rows), ROW_ORDER)
         numbered = self.rows.selectExpr(f"monotonically_increasing_id() AS {ROW_ORDER}", "*")
-        return Input(stage(numbered), ROW_ORDER, self.notes)
+        return Input(stage(numbered), ROW_ORDER)
 
 
 def open_input(spark: SparkSession, source: Location, order: str | None = None) -> Input:
@@ -52,20 +58,22 @@ def open_input(spark: SparkSession, source: Location, order: str | None = None)
     CSV is read leniently, in file order unless ``order`` names a column; its notes hold the table
     ``rejected_records``.
     """
-    if isinstance(source, str):
-        source = _read(spark, source)
-    notes = {}
-    if isinstance(source, CsvDelivery):
-        notes = {"rejected_records": source.rejected()}
-        source = source.table(ROW_ORDER)
-        if order is None:
-            return Input(source, ROW_ORDER, notes)
-        source = source.drop(ROW_ORDER)
-    if order is not None:
-        require_columns(source, [order])
-        if not is_kind(source, order, (IntegralType,)):
-            raise ValueError(f"The order column {order!r} must hold integers.")
-    return Input(source, order, notes)
+    if isinstance(source, DataFrame):
+        opened = Input(source)
+    elif isinstance(source, CsvDelivery):
+        opened = _open_csv(source)
+    elif source.startswith(CATALOG_PREFIX):
+        opened = Input(spark.table(source.removeprefix(CATALOG_PREFIX)))
+    elif has_extension(spark, source, "parquet"):
+        opened = Input(spark.read.parquet(source), is_parquet_scan=True)
+    else:
+        opened = _open_csv(CsvDelivery.from_files(spark, source))
+    if order is None:
+        return opened
+    require_columns(opened.data, [order])
+    if not is_kind(opened.data, order, (IntegralType,)):
+        raise ValueError(f"The order column {order!r} must hold integers.")
+    return Input(opened.data, order, opened.notes)
 
 
 def has_extension(spark: SparkSession, path: str, extension: str) -> bool:
@@ -76,9 +84,15 @@ def has_extension(spark: SparkSession, path: str, extension: str) -> bool:
     return bool(names) and all(extension in name.split(".")[1:][-2:] for name in names)
 
 
-def _read(spark: SparkSession, location: str) -> DataFrame | CsvDelivery:
-    if location.startswith(CATALOG_PREFIX):
-        return spark.table(location.removeprefix(CATALOG_PREFIX))
-    if has_extension(spark, location, "parquet"):
-        return spark.read.parquet(location)
-    return CsvDelivery.from_files(spark, location)
+def _open_csv(delivery: CsvDelivery) -> Input:
+    stored = delivery.stored()
+    return Input(stored.table(ROW_ORDER), ROW_ORDER, {"rejected_records": stored.rejected()})
+
+
+def _in_file_order(scan: DataFrame) -> DataFrame:
+    """Number the rows of Parquet files by their file's path and their index in that file."""
+    rows = scan.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
+    files = with_rank(rows.selectExpr("_file").distinct(), ["_file"], "_file_no")
+    return rows.join(broadcast_if_small(files), "_file").selectExpr(
+        f"shiftleft(_file_no, {_ROW_INDEX_BITS}) + _row AS {ROW_ORDER}", *map(quoted, scan.columns)
+    )

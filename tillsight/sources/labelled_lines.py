@@ -6,7 +6,7 @@ from tillsight.frames import with_columns
 from tillsight.functions.sql import literal, quoted
 from tillsight.functions.strings import stripped, valid_utf8_text
 from tillsight.operators.feedback import NEGATIVE, POSITIVE
-from tillsight.sources.file_order import number_in_file_order
+from tillsight.sources.lines import read_lines
 
 # How every label starts, and the only label that marks a happy review.
 LABEL_PREFIX = "__label__"
@@ -34,7 +34,7 @@ def parse_labelled_lines(lines: DataFrame, line: str = "line_text") -> DataFrame
 
 def read_labelled_lines(spark: SparkSession, path: str) -> DataFrame:
     """The reviews in a text file, folder or glob, with a ``line_id`` that rises in file order."""
-    lines = number_in_file_order(spark.read.text(path), "line_id").selectExpr(
-        "line_id", "_file AS file_name", f"{valid_utf8_text('binary(value)')} AS line_text"
+    lines = read_lines(spark, path).selectExpr(
+        "line_id", "file_name", f"{valid_utf8_text('binary(line)')} AS line_text"
     )
     return parse_labelled_lines(lines)

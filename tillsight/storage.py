@@ -5,6 +5,7 @@ Everything is kept below the folder that the cluster names in ``spark.checkpoint
 
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +51,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file that ``DataFrame.inputFiles`` lists."""
+    file_system, path = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(path).getLen()
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if it does not exist."""
     file_system, path = _resolve(spark, folder)

@@ -93,7 +93,8 @@ def naive_bayes(train: Sparse, labels: list[str], test: Sparse) -> np.ndarray:
     """The test rows' probabilities for each class in sorted order."""
     totals = train.transposed().times(one_hot(labels))
     counts, sizes = totals[:-1] + 1, totals[-1]
-    return softmax(test.times(np.log(np.vstack([counts / counts.sum(axis=0), sizes / len(labels)]))))
+    parameters = np.vstack([counts / counts.sum(axis=0), sizes / len(labels)])
+    return softmax(test.times(np.log(parameters)))
 
 
 def logistic_regression(train: Sparse, labels: list[str], test: Sparse) -> np.ndarray:

@@ -15,7 +15,7 @@ _NEVER_NULL = {"batch_no", "invoice_no", "receipt_id", "file_name", "line_text",
 
 _TEXTS = ["", " ", "\t nan\n", "NaN", "\N{IDEOGRAPHIC SPACE}Été ", "a,\"b\"\\", "${x}'", "x\r\ny\r"]
 _DATES = ["2024-02-30", "2024-02-29", "2024-1-05", "0000-01-01", "2024-03-01\n", "02/29/2023"]
-_TIMES = ["2024-02-29 24:00:00", "2024-02-29T10:00:00", "2024-05-05 10:00:60", "2024-05-05 10:00:0Z"]
+_TIMES = [f"2024-02-29{time}" for time in (" 24:00:00", "T10:00:00", " 10:00:60", " 10:00:0Z")]
 _NUMBERS = ["1e999", "0x1p3", "-.5", "3.", " +7\t", "$,", "1 000", "\N{FULLWIDTH DIGIT ONE}2"]
 _PROSE = ["The 100!", "http", "seewww.x.example mice", "Axes,\tleaves and boxes", "good " * 3000]
 

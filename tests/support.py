@@ -23,8 +23,7 @@ def column(df: DataFrame, name: str, order: str) -> list:
 
 def assert_same_rows(actual, expected) -> None:
     """Compare rows regardless of their order, and doubles up to rounding."""
-    actual = rows(actual) if isinstance(actual, DataFrame) else sorted(actual, key=_sort_key)
-    expected = rows(expected) if isinstance(expected, DataFrame) else sorted(expected, key=_sort_key)
+    actual, expected = _in_fixed_order(actual), _in_fixed_order(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):
         assert len(got) == len(wanted) and all(map(_is_same, got, wanted)), f"{got} != {wanted}"
@@ -72,6 +71,10 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _in_fixed_order(table) -> list[tuple]:
+    return rows(table) if isinstance(table, DataFrame) else sorted(table, key=_sort_key)
+
+
 def _is_same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float | int):
         both_nan = math.isnan(got) and math.isnan(wanted)

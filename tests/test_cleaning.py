@@ -92,7 +92,8 @@ def test_dates_are_filled_across_blocks_holes_and_long_gaps(table, block_bits):
 
     records = [(key, sometimes(0.5), sometimes(0.01), None) for key in keys]
     df = table("n bigint, often timestamp_ntz, rare timestamp_ntz, never timestamp_ntz", records)
-    filled = fill_in_order(df.repartition(5), df.columns[1:], "n", block_bits).orderBy("n").toPandas()
+    scattered = df.repartition(5)
+    filled = fill_in_order(scattered, df.columns[1:], "n", block_bits).orderBy("n").toPandas()
     expected = pd.DataFrame(records, columns=df.columns)[["often", "rare"]].ffill().bfill()
     pd.testing.assert_frame_equal(filled[["often", "rare"]], expected)
     assert filled.never.isna().all() and filled.n.tolist() == keys

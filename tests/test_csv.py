@@ -38,7 +38,8 @@ def in_order(df) -> list[tuple]:
 
 def random_fields(count: int) -> list[list[str]]:
     rng = random.Random(9)
-    return [["".join(rng.choices(AWKWARD, k=rng.randrange(5))) for _ in "abc"] for _ in range(count)]
+    fields = ["".join(rng.choices(AWKWARD, k=rng.randrange(5))) for _ in range(3 * count)]
+    return [fields[start : start + 3] for start in range(0, len(fields), 3)]
 
 
 def encoded(fields: list[str]) -> bytes:
@@ -141,6 +142,17 @@ def test_written_tables_read_back_without_loss(spark, table, tmp_path):
     assert [(r["a"], r["b"], r["c"]) for r in as_text] == [(a, b, c) for a, _, _, b, c in records]
 
 
+def test_only_an_earlier_table_is_ever_replaced(table, tmp_path):
+    df, folder = table("a int", [(1,)]), tmp_path / "out [1]"
+    write_csv(df, str(folder))
+    write_csv(df, str(folder))
+    (folder / "notes.txt").write_text("keep me")
+    for taken in (folder, folder / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_csv(df, str(taken))
+    assert (folder / "notes.txt").read_text() == "keep me"
+
+
 def test_a_column_of_an_unexpected_type_is_returned_as_nulls(table):
     fitted = conform(table("a string, b bigint", [("x", 1)]), "b bigint, a double, c boolean")
     assert fitted.dtypes == [("b", "bigint"), ("a", "double"), ("c", "boolean")]

@@ -90,7 +90,8 @@ def test_only_plain_finite_numbers_parse(check):
 
 
 def test_currency_symbols_can_be_ignored(check):
-    check(numbers.parsed_number("x", ",$"), {"$1,204.50": 1204.5, "$ 5": 5.0, "€5": None, "$": None})
+    cases = {"$1,204.50": 1204.5, "$ 5": 5.0, "€5": None, "$": None}
+    check(numbers.parsed_number("x", ",$"), cases)
 
 
 def test_rounding_takes_halves_to_even(check):

@@ -1,4 +1,4 @@
-"""The whole jobs from files to files, through the command line. All input is made up for the tests."""
+"""The whole jobs, run through the command line. All input is made up for the tests."""
 
 import pytest
 
@@ -29,7 +29,7 @@ def run(spark, tmp_path):
 
     def run_job(job: str, name: str, content: str | bytes, *options: str):
         (tmp_path / name).write_bytes(content.encode() if isinstance(content, str) else content)
-        main([job, "--input", str(tmp_path / name), "--output-dir", str(tmp_path / "out"), *options])
+        main([job, f"--input={tmp_path / name}", f"--output-dir={tmp_path / 'out'}", *options])
         return lambda table: [list(row.values()) for row in written_rows(tmp_path / "out" / table)]
 
     return run_job
@@ -100,8 +100,8 @@ def test_classification_learns_from_lines_and_from_tables(run, tmp_path, kind):
         content = "\n".join(f"__label__{label} {text}" for label, text in texts)
         read = run("classify-sentiment", "reviews.txt", content, *options)
     else:
-        content = "\n".join(["Stars,The Text", *map(",".join, texts)])
-        options += ["--text-column", "The Text", "--label-column", "Stars"]
+        content = "\n".join(["Label,The Text", *map(",".join, texts)])
+        options += ["--text-column", "The Text", "--label-column", "Label"]
         read = run("classify-sentiment", "reviews.csv", content, *options)
     assert [row[1] for row in read("class_distribution")] == ["15", "15"]
     assert {row[1] for row in read("top_words")} == {"lovely", "sturdy", "awful", "flimsy", "box"}

@@ -138,7 +138,9 @@ def test_the_multinomial_model_reaches_the_exact_minimiser(spark, request, table
     np.testing.assert_allclose(chosen, exact.max(axis=1), atol=0.006)
 
 
-def test_the_better_model_ranks_first_and_shows_its_errors(spark, medium_tables, review_trial, tmp_path):
+def test_the_better_model_ranks_first_and_shows_its_errors(
+    spark, medium_tables, review_trial, tmp_path
+):
     test, exact = review_trial
     scores = {name: macro_f1(test.label, found.idxmax(axis=1)) for name, found in exact.items()}
     ranking = sorted(scores, key=lambda name: (-scores[name], name))
@@ -158,7 +160,7 @@ def test_the_better_model_ranks_first_and_shows_its_errors(spark, medium_tables,
     [(sentiment.classify_review_lines, REVIEWS), (sentiment.classify_feedback_posts, POSTS)],
     ids=["reviews", "posts"],
 )
-def test_whole_studies_learn_from_training_documents_only(spark, odd_tables, tmp_path, query, source):
+def test_studies_learn_from_training_documents_only(spark, odd_tables, tmp_path, query, source):
     result = query(spark, odd_tables, str(tmp_path)).toPandas()
     result = result.set_index(result.columns[0]).sort_index()
     expected = cleaned(source, odd_tables).dropna(subset="label")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import column, settings
-from tillsight.operators.order_statistics import OrderStatistics, exact_quantiles
+from tillsight.operators.order_statistics import OrderStatistics, column_quantiles
 from tillsight.operators.ranking import first_rows, top_rows, with_rank
 
 RNG = np.random.default_rng(3)
@@ -27,17 +27,26 @@ SAMPLES = {
 def test_quantiles_equal_those_of_the_sorted_values(series, name):
     values = series("double", [*SAMPLES[name], None, math.nan]).repartition(5)
     expected = np.quantile(SAMPLES[name], PROBABILITIES)
-    assert exact_quantiles(values, ["x"], PROBABILITIES)["x"] == pytest.approx(expected, 1e-14, 0)
+    assert column_quantiles(values, ["x"], PROBABILITIES)["x"] == pytest.approx(expected, 1e-14, 0)
+
+
+@pytest.mark.parametrize("name", ["both signs", "a third equal", "far from zero"])
+def test_estimates_are_ordered_and_within_their_rank_error(series, name):
+    sample = SAMPLES[name]
+    estimates = column_quantiles(series("double", sample), ["x"], PROBABILITIES, 0.01)["x"]
+    assert estimates == sorted(estimates)
+    for p, estimate in zip(PROBABILITIES, estimates, strict=True):
+        assert (sample < estimate).mean() - 0.011 <= p <= (sample <= estimate).mean() + 0.011
 
 
 def test_infinite_values_take_the_outer_ranks(series):
     values = series("double", [math.inf, 1.0, -math.inf, 2.0, 3.0])
-    assert exact_quantiles(values, ["x"], [0, 0.5, 1]) == {"x": [-math.inf, 2.0, math.inf]}
+    assert column_quantiles(values, ["x"], [0, 0.5, 1]) == {"x": [-math.inf, 2.0, math.inf]}
 
 
 @pytest.mark.parametrize("values", [[], [None, math.nan]])
 def test_a_column_without_values_has_no_quantiles(series, values):
-    assert exact_quantiles(series("double", values), ["x"]) == {"x": [None, None, None]}
+    assert column_quantiles(series("double", values), ["x"], [0.5]) == {"x": [None]}
 
 
 def test_integers_too_large_for_a_double_keep_their_ranks(series):

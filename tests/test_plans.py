@@ -9,6 +9,8 @@ from tillsight import storage
 from tillsight.frames import TooManyRowsError, collect_bounded, spread
 from tillsight.queries import cleaning, customers, profiling, sales, sentiment, text
 
+UNSCALABLE = ("Cartesian", "NestedLoop", "BatchEvalPython", "percentile(", "mode(", "Window")
+
 
 @pytest.mark.parametrize(
     "query",
@@ -29,7 +31,7 @@ from tillsight.queries import cleaning, customers, profiling, sales, sentiment,
 )
 def test_plans_avoid_what_does_not_scale(spark, small_tables, query):
     plan = physical_plan(query(spark, small_tables))
-    for operator in ("Cartesian", "NestedLoop", "BatchEvalPython", "percentile(", "mode(", "Window"):
+    for operator in UNSCALABLE:
         assert operator not in plan
 
 
@@ -41,7 +43,8 @@ def test_purchases_are_filtered_and_pruned_in_the_scan(spark, small_tables):
 
 @pytest.mark.parametrize("query", [text.label_top_words, sales.top_products_per_category])
 def test_leaders_of_a_group_are_chosen_before_the_shuffle(spark, small_tables, query):
-    limits = [line for line in physical_plan(query(spark, small_tables)).splitlines() if "GroupLimit" in line]
+    plan = physical_plan(query(spark, small_tables))
+    limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
     assert any(line.endswith("Partial") for line in limits)
 
 
@@ -50,7 +53,7 @@ def test_only_a_scan_of_few_files_is_shuffled_for_balance(spark, tmp_path):
     for count in (1, cores):
         folder = str(tmp_path / str(count))
         spark.range(0, 200_000, numPartitions=count).write.parquet(folder)
-        is_shuffled = "Exchange" in physical_plan(spread(spark.read.parquet(folder)))
+        is_shuffled = "Exchange" in physical_plan(spread(spark.read.parquet(folder), "id"))
         assert is_shuffled == (count < cores)
 
 

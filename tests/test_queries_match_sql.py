@@ -26,6 +26,7 @@ from tillsight.queries import (
 STATEMENTS = {
     profiling.bind_column_roles: profiling_sql.COLUMN_ROLES,
     profiling.table_overview: profiling_sql.TABLE_OVERVIEW,
+    profiling.null_counts: profiling_sql.NULL_COUNTS,
     profiling.preview_rows: profiling_sql.PREVIEW_ROWS,
     profiling.describe_numeric: profiling_sql.DESCRIBE_NUMERIC,
     profiling.column_modes: profiling_sql.COLUMN_MODES,
@@ -34,6 +35,7 @@ STATEMENTS = {
     profiling.duplicate_count: profiling_sql.DUPLICATE_COUNT,
     sales.explore_sales: sales_sql.SHOP_DIGEST,
     sales.explore_sales_export: sales_sql.EXPORT_DIGEST,
+    sales.select_roles: sales_sql.LINES_BY_ROLE,
     sales.age_histogram: sales_sql.AGE_HISTOGRAM,
     sales.age_density_curve: sales_sql.AGE_DENSITY_CURVE,
     sales.gender_breakdown: sales_sql.GENDER_BREAKDOWN,
@@ -95,6 +97,8 @@ STATEMENTS = {
     streams.stream_negative_feedback_alerts: sentiment_sql.NEGATIVE_FEEDBACK_ALERTS,
 }
 
+ASSUME_PROMOTED_COLUMNS = (cleaning.outlier_notes, cleaning.cleaned_quality_report)
+
 
 @pytest.fixture(scope="module", params=["medium_tables", "odd_tables", "empty_tables"])
 def tables(request) -> str:
@@ -115,6 +119,6 @@ def comparisons(spark, tables):
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(comparisons, tables, empty_tables, query):
-    if tables == empty_tables and query in (cleaning.outlier_notes, cleaning.cleaned_quality_report):
+    if tables == empty_tables and query in ASSUME_PROMOTED_COLUMNS:
         pytest.skip("the SQL assumes promoted columns; test_cleaning covers the empty table")
     comparisons[query].result()

@@ -21,7 +21,8 @@ def sales(table):
         ("2024-07-15", math.nan, "mug", "home"),
         ("oops", 7.0, None, "office"),
     ]
-    return coerce_timestamp(table("day string, amount double, item string, kind string", lines), "day")
+    schema = "day string, amount double, item string, kind string"
+    return coerce_timestamp(table(schema, lines), "day")
 
 
 @pytest.fixture(scope="module")
@@ -65,14 +66,13 @@ def test_rankings_keep_undated_rows_and_groups_without_amounts(sales):
 
 def test_revenues_equal_to_the_cent_are_ranked_by_name(table):
     df = table("item string, amount double", [("b", 0.1), ("b", 0.2), ("a", 0.3), ("B", 0.301)])
-    assert column(revenue.top_products(df, "item", "amount", 2), "item", "revenue_rank") == ["B", "a"]
+    best = revenue.top_products(df, "item", "amount", 2)
+    assert column(best, "item", "revenue_rank") == ["B", "a"]
 
 
 def test_a_share_of_nothing_is_null(table):
-    df = table(
-        "kind string, item string, amount double, day timestamp_ntz",
-        [("k", item, amount, datetime(2024, 1, 1)) for item, amount in [("a", 0.1), ("a", 0.2), (None, -0.3)]],
-    )
+    lines = table("item string, amount double", [("a", 0.1), ("a", 0.2), (None, -0.3)])
+    df = lines.selectExpr("*", "'k' AS kind", "DATE '2024-01-01' AS day")
     leaders = revenue.top_products_per_category(df, "kind", "item", "amount")
     assert column(leaders, "category_share", "item") == [None]
     peaks = revenue.seasonal_peaks(revenue.monthly_sales(df, "day", "amount"))
@@ -98,7 +98,8 @@ def test_categories_that_differ_only_in_case_get_their_own_columns(table):
 
 
 def test_too_many_categories_leave_out_only_the_wide_table(spark):
-    cells = spark.range(revenue.MAX_PIVOT_COLUMNS + 1).selectExpr("'m' order_month", "id", "1 revenue")
+    categories = spark.range(revenue.MAX_PIVOT_COLUMNS + 1)
+    cells = categories.selectExpr("'m' AS order_month", "id", "1 AS revenue")
     assert exploration.cross_table(cells, "id") == {}
     assert revenue.monthly_category_grid(cells, "id").count() == cells.count()
 
@@ -130,7 +131,14 @@ def test_features_need_a_customer_and_an_amount(invoices, missing, message):
 def test_each_customer_gets_the_first_campaign_that_fits(table):
     customers = table(
         "id int, recency bigint, frequency bigint, monetary double",
-        [(1, 1, 9, 90), (2, 9, 1, 99), (3, 9, 9, 50.004), (4, 5, 5, 50), (5, 1, 1, 9), (6, None, 0, 1)],
+        [
+            (1, 1, 9, 90),
+            (2, 9, 1, 99),
+            (3, 9, 9, 50.004),
+            (4, 5, 5, 50),
+            (5, 1, 1, 9),
+            (6, None, 0, 1),
+        ],
     )
     actions = column(rfm.marketing_actions(customers), "action", "id")
     assert actions == ["reward", "win_back", "upsell", "onboard", "onboard"]

@@ -107,7 +107,8 @@ def test_profile_scatter_and_sizes_describe_the_segments(spark, small_tables):
     members = customers.segment_customers(spark, small_tables).toPandas().groupby("cluster")
     profile = customers.cluster_profile(spark, small_tables).orderBy("cluster").toPandas()
     assert profile.customers.tolist() == members.size().tolist()
-    np.testing.assert_allclose(profile[list(MEASURES)], members[list(MEASURES)].mean(), atol=0.00501)
+    means = members[list(MEASURES)].mean()
+    np.testing.assert_allclose(profile[list(MEASURES)], means, atol=0.00501)
 
     dots = customers.cluster_scatter(spark, small_tables).toPandas()
     spend = (dots.customers * dots.monetary).groupby(dots.cluster).sum()

@@ -95,7 +95,11 @@ def test_deliveries_count_once_in_any_order(spark, table, tmp_path):
     for number in (2, 1, 2):
         totals = CustomerTotals(spark, str(tmp_path), "client", "string")
         totals.merge(deliveries[number], number)
-    assert rows(totals.read()) == [("a", late, 2, 7, 2), ("b", early, 1, 1, 1), ("c", None, 0, 3, 2)]
+    assert rows(totals.read()) == [
+        ("a", late, 2, 7, 2),
+        ("b", early, 1, 1, 1),
+        ("c", None, 0, 3, 2),
+    ]
     assert rows(totals.rfm().select("client", "recency")) == [("a", 1), ("b", 11), ("c", None)]
 
 

@@ -81,7 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
     for job in (explore, clean, classify):
         job.add_argument("--order", metavar="COLUMN", help="unique integer column that orders rows")
     segment.add_argument("--clusters", type=int, help=f"number of segments (default {CLUSTERS})")
-    clean.add_argument("--exclude", nargs="+", metavar="COLUMN", help="columns to leave as they are")
+    clean.add_argument("--exclude", nargs="+", metavar="COLUMN", help="columns to leave unchanged")
     classify.add_argument("--text-column", help="not needed for .txt files of labelled lines")
     classify.add_argument("--label-column", help="not needed for .txt files of labelled lines")
     classify.add_argument("--limit", type=int, help="use only the first documents, for a trial")

@@ -41,10 +41,7 @@ def value_of(df: DataFrame, name: str) -> Sql:
 
 def with_columns(df: DataFrame, expressions: Mapping[str, Sql]) -> DataFrame:
     """Replace columns in place and append new ones, all in one projection."""
-    if not expressions:
-        return df
-    projection = {name: quoted(name) for name in df.columns} | dict(expressions)
-    return df.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in projection.items()))
+    return df.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
 def aggregate(df: DataFrame, keys: Sequence[Sql], *measures: Sql) -> DataFrame:
@@ -53,7 +50,7 @@ def aggregate(df: DataFrame, keys: Sequence[Sql], *measures: Sql) -> DataFrame:
 
 
 def stacked(rows: Sequence[Sequence[Sql]], /, **types: str) -> Sql:
-    """A generator that turns each input row into the given rows, with columns of the given types."""
+    """A generator that turns each input row into the given rows of the given typed columns."""
     if not rows:
         fields = ", ".join(f"{quoted(name)}: {kind}" for name, kind in types.items())
         return f"inline(cast(array() AS ARRAY<STRUCT<{fields}>>))"
@@ -92,7 +89,7 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 def sort_small(df: DataFrame, *order: Sql) -> DataFrame:
-    """Put a report of bounded size in reading order, without the two extra stages of ``orderBy``."""
+    """Put a report of bounded size in reading order, without the extra stages of ``orderBy``."""
     return df.coalesce(1).sortWithinPartitions(*map(F.expr, order))
 
 
@@ -108,18 +105,19 @@ def conform(df: DataFrame, schema: str) -> DataFrame:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Share the rows of a few medium-sized files among all cores, ahead of costly work on each.
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Share the rows of a few medium-sized files among all cores by a unique key.
 
-    Such files often have too few row groups to keep the cores busy. Inputs of many files or many
-    splits do not, and are never shuffled for this.
+    Such files often have too few row groups to keep the cores busy with costly work on each row.
+    Inputs of many files or many splits do not, and are never shuffled for this.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     files = [] if df.isStreaming else df.inputFiles()
     if len(files) > cores // 2:
         return df
     size = sum(file_size(df.sparkSession, file) for file in files)
-    return df.repartition(cores) if _MIN_SPREAD_BYTES < size < cores * _SPLIT_BYTES else df
+    is_medium = _MIN_SPREAD_BYTES < size < cores * _SPLIT_BYTES
+    return df.repartition(cores, quoted(key)) if is_medium else df
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

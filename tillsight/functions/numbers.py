@@ -13,7 +13,7 @@ def is_finite(number: Sql) -> Sql:
 
 
 def parsed_number(text: Sql, ignore: str = "") -> Sql:
-    """The finite double that the text spells, or null. The symbols in ``ignore`` are deleted first."""
+    """The finite double that the text spells without the symbols in ``ignore``, or null."""
     bare = text
     for symbol in ignore:
         bare = f"replace({bare}, {literal(symbol)})"

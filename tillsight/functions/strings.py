@@ -25,12 +25,8 @@ _UTF8_SEQUENCE = (
 
 
 def stripped(text: Sql) -> Sql:
-    """Text without outer Unicode white space.
-
-    Most values start and end with a visible ASCII character and so skip the costly trim.
-    """
-    unpadded = " AND ".join(f"{end} >= '!' AND {end} < '~'" for end in (text, f"substr({text}, -1)"))
-    return f"if({unpadded}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
+    """Text without outer Unicode white space. Spark's plain ``trim`` removes only U+0020."""
+    return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
 def unless_blank(text: Sql) -> Sql:

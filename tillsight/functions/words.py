@@ -1,12 +1,14 @@
 """Normalisation and tokenisation of free text."""
 
+import re
+import string
 from collections.abc import Collection
 
 from tillsight.functions.sql import Sql, literal, literals
 
 # A link runs from 'http' or 'www' to the next white space, and may start inside a word.
 _LINK = r"(?U)(?:http|www)\S+"
-_ASCII_PUNCTUATION = r"\p{Punct}+"
+_ASCII_PUNCTUATION = f"[{re.escape(string.punctuation)}]"
 # A whole run of non-space characters that holds something other than digits.
 _TOKEN = r"(?U)(?<!\S)\d*+\S+"
 # Two or more letters, numbers or underscores.

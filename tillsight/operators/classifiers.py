@@ -80,7 +80,7 @@ def fit_naive_bayes(
 ) -> LinearClassifier:
     """Fit on vectors of length ``width`` with one grouped sum.
 
-    The likelihoods are smoothed but the priors are not, whereas MLlib's ``NaiveBayes`` smooths both.
+    Likelihoods are smoothed but priors are not, whereas MLlib's ``NaiveBayes`` smooths both.
     """
     sizes = _class_sizes(train, label)
     labels = list(sizes)

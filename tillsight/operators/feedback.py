@@ -17,7 +17,8 @@ _IS_NEGATIVE = f"label = {literal(NEGATIVE)}"
 
 def daily_sentiment(posts: DataFrame, time: str) -> DataFrame:
     """The number and share of negative posts on each day that has posts. Also works on a stream."""
-    return _negative_share(drop_missing(posts, [time]), f"date({quoted(time)}) AS post_day", "posts")
+    day = f"date({quoted(time)}) AS post_day"
+    return _negative_share(drop_missing(posts, [time]), day, "posts")
 
 
 def product_revenue_and_sentiment(revenue: DataFrame, posts: DataFrame, product: str) -> DataFrame:

@@ -9,8 +9,8 @@ from tillsight.frames import stacked, value_of, with_columns
 from tillsight.functions.sql import Sql, literal, quoted
 from tillsight.operators.columns import NUMERIC, TEMPORAL, TEXT, is_kind, number_in
 from tillsight.operators.order_statistics import (
+    column_quantiles,
     column_statistics,
-    exact_quantiles,
     interpolate,
     neighbour_ranks,
 )
@@ -48,7 +48,7 @@ def fill_gaps(df: DataFrame, fills: Fills) -> DataFrame:
 
 def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill the gaps of numeric columns with their exact medians."""
-    medians = exact_quantiles(df, columns, [0.5])
+    medians = column_quantiles(df, columns, [0.5])
     return fill_gaps(df, {name: median for name, (median,) in medians.items()})
 
 

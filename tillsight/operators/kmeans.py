@@ -15,8 +15,8 @@ The grid assumes a few standardised features. Every point takes part in every st
 
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -35,6 +35,8 @@ _MAX_CELLS = 4096
 _FINEST_GRID, _COARSEST_GRID = -20, 12
 # A run has settled when at most this share of the points is nearer to another cluster's mean.
 _SETTLED_SHARE = 0.002
+# Inertia has settled when moving the centres to their means lowers it by at most this share.
+_SETTLED_GAIN = 1e-4
 # Points nearer than this squared distance differ only by rounding.
 _SAME_POINT = 1e-18
 
@@ -59,7 +61,8 @@ class Clustering:
         """The number of the centre that is nearest to a point."""
         choices = []
         for number, centre in enumerate(self.centres.tolist()):
-            squares = (f"power({x} - {literal(c)}, 2)" for x, c in zip(features, centre, strict=True))
+            axes = zip(features, centre, strict=True)
+            squares = (f"power({x} - {literal(c)}, 2)" for x, c in axes)
             choices.append(f"struct({' + '.join(squares)} AS distance, {number} AS cluster)")
         return f"array_min(array({', '.join(choices)})).cluster"
 
@@ -70,33 +73,41 @@ class _Run:
 
     k: int
     centres: np.ndarray
-    previous: Clustering | None = None
+    division: Clustering | None = None
+    is_done: bool = False
 
 
 def fit_kmeans(
-    points: DataFrame, cluster_counts: Iterable[int], restarts: int = RESTARTS, seed: int = SEED
+    points: DataFrame,
+    cluster_counts: Collection[int],
+    inertia_only: Collection[int] = (),
+    restarts: int = RESTARTS,
+    seed: int = SEED,
 ) -> dict[int, Clustering]:
     """The best division found for each cluster count; none if there are no points.
 
     All columns of ``points`` are features: finite, standardised doubles. It is read several times.
+    The further counts in ``inertia_only`` stop as soon as their inertia has settled, although
+    points may still drift between neighbouring clusters.
     """
     cells, weights = _summarize(points)
-    if not len(cells):
-        return {}
     runs = [
         _Run(k, centres)
-        for k in cluster_counts
+        for k in sorted({*cluster_counts, *inertia_only} if len(cells) else [])
         for centres in _distinct_starts(cells, weights, k, restarts, seed)
     ]
-    fitted: dict[int, Clustering] = {}
+    best: dict[int, _Run] = {}
     for _ in range(MAX_ITERATIONS):
         if not runs:
             break
-        steps = [_advance(run, sums) for run, sums in zip(runs, _lloyd_pass(points, runs))]
-        worst_first = sorted(filter(None, steps), key=lambda run: -run.previous.inertia)
-        runs = list({run.k: run for run in worst_first}.values())
-        fitted |= {run.k: run.previous for run in runs}
-    return fitted
+        stepped = [
+            _advance(run, sums, run.k not in cluster_counts)
+            for run, sums in zip(runs, _lloyd_pass(points, runs), strict=True)
+        ]
+        for k, rivals in itertools.groupby(stepped, key=lambda run: run.k):
+            best[k] = min(rivals, key=lambda run: run.division.inertia)
+        runs = [run for run in best.values() if not run.is_done]
+    return {k: run.division for k, run in best.items()}
 
 
 def _summarize(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +158,7 @@ def _settle(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.n
     """Move the centres to the weighted means of their cells until they stay."""
     moments = cells.T * weights
     for _ in range(MAX_ITERATIONS):
-        labels = _squared_distances(cells, centres).argmin(axis=0)
+        labels, _ = _nearest(cells, centres)
         sizes = np.bincount(labels, weights)
         sums = np.column_stack([np.bincount(labels, moment) for moment in moments])
         means = sums[sizes > 0] / sizes[sizes > 0, None]
@@ -184,11 +195,8 @@ def _cluster_sums(
         points = _matrix(batch)
         for number, run in enumerate(runs):
             k = len(run.centres)
-            distances = _squared_distances(points, run.centres)
-            labels, costs = distances.argmin(axis=0), distances.min(axis=0)
-            before = labels
-            if run.previous is not None:
-                before = _squared_distances(points, run.previous.centres).argmin(axis=0)
+            labels, costs = _nearest(points, run.centres)
+            before = labels if run.division is None else _nearest(points, run.division.centres)[0]
             offsets = points - run.centres[labels]
             sizes = np.bincount(labels, minlength=k)
             sums = {
@@ -204,8 +212,8 @@ def _cluster_sums(
             yield pa.record_batch(sums).filter(sizes > 0)
 
 
-def _advance(run: _Run, sums: Sequence[Row]) -> _Run | None:
-    """The run after one Lloyd step, or None if the step confirmed its previous division.
+def _advance(run: _Run, sums: Sequence[Row], inertia_only: bool) -> _Run:
+    """The run after one Lloyd step, unless the step confirmed the division that it had.
 
     A run that is short of clusters starts another at the point farthest from its centre.
     """
@@ -213,23 +221,32 @@ def _advance(run: _Run, sums: Sequence[Row]) -> _Run | None:
     reach, farthest = max(row.outlier for row in sums)
     is_short = len(sums) < run.k and reach > _SAME_POINT
     is_confirmed = (
-        run.previous is not None
-        and len(run.previous.centres) == len(sums)
+        run.division is not None
+        and len(run.division.centres) == len(sums)
         and sum(row.moved for row in sums) <= _SETTLED_SHARE * sizes.sum()
     )
     if is_confirmed and not is_short:
-        return None
+        return replace(run, is_done=True)
     centres = run.centres[[row.cluster for row in sums]]
     shifts = np.array([row.pull for row in sums]) / sizes[:, None]
-    inertia = sum(row.cost for row in sums) - float(sizes @ (shifts**2).sum(axis=1))
-    means = centres + shifts
-    following = np.vstack([means, farthest]) if is_short else means
-    return _Run(run.k, following, Clustering(centres, max(inertia, 0.0)))
+    cost, gain = sum(row.cost for row in sums), float(sizes @ (shifts**2).sum(axis=1))
+    division = Clustering(centres, max(cost - gain, 0.0))
+    if is_short:
+        return _Run(run.k, np.vstack([centres + shifts, farthest]), division)
+    return _Run(run.k, centres + shifts, division, inertia_only and gain <= _SETTLED_GAIN * cost)
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre, and its squared distance from it."""
+    distances = _squared_distances(points, centres)
+    least = distances.min(axis=0)
+    return (distances == least).argmax(axis=0), least
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """A row per centre and a column per point."""
-    return sum((x - c[:, None]) ** 2 for x, c in zip(points.T, centres.T, strict=True))
+    offsets = points.T[:, None, :] - centres.T[:, :, None]
+    return np.einsum("fcp,fcp->cp", offsets, offsets)
 
 
 def _matrix(table: pa.Table | pa.RecordBatch) -> np.ndarray:

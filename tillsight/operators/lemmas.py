@@ -101,7 +101,9 @@ def _lemmatize_by_lookup(df: DataFrame, tokens: str, lemmas: pa.Table) -> DataFr
 
 def _lemmatize_by_join(df: DataFrame, key: str, tokens: str, lemmas: DataFrame) -> DataFrame:
     """Join on the token. Adaptive execution splits the partitions of very frequent words."""
-    words = df.selectExpr(f"{quoted(key)} AS _key", f"posexplode({quoted(tokens)}) AS (place, token)")
+    words = df.selectExpr(
+        f"{quoted(key)} AS _key", f"posexplode({quoted(tokens)}) AS (place, token)"
+    )
     rebuilt = aggregate(
         words.join(lemmas, "token", "left"),
         ["_key"],

@@ -61,7 +61,9 @@ def rank_models(scores: DataFrame) -> DataFrame:
     return scores.selectExpr("*", f"{rank} AS model_rank")
 
 
-def misclassified_examples(predictions: DataFrame, order: str, n: int = ERROR_EXAMPLES) -> DataFrame:
+def misclassified_examples(
+    predictions: DataFrame, order: str, n: int = ERROR_EXAMPLES
+) -> DataFrame:
     """The first ``n`` wrong predictions, numbered in ``example_no``."""
     return top_rows(predictions.where("actual != predicted"), [quoted(order)], n, "example_no")
 

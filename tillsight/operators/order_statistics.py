@@ -22,13 +22,14 @@ from tillsight.frames import aggregate, collect_bounded, local_table, unpivot
 from tillsight.operators.columns import number_in
 
 QUARTILES = (0.25, 0.5, 0.75)
-# Where a sketch is asked for instead, its quantiles are within 1/2000 of their true rank.
-QUANTILE_ACCURACY = 2000
+# Where estimates are asked for: how far from its true rank a quantile may be, as a share of the
+# values. It is usually met by the second scan, however many different values there are.
+RANK_ERROR = 0.0005
 
 # Buckets per factor e of magnitude in the first scan, and parts per bucket in each later one.
 _BUCKETS_PER_E = 128
 _PARTS_PER_BUCKET = 4096
-# More than the negated logarithm of the smallest double, so that only the sign makes a key negative.
+# Lifts the logarithm of even the smallest double above 0, so only a sign makes a key negative.
 _LOG_OFFSET = 746
 _MAX_BUCKETS = 5_000_000
 
@@ -42,11 +43,20 @@ class _Bucket(NamedTuple):
     first_rank: int
     last_rank: int
 
-    def value_at(self, rank: int) -> Number | None:
-        """The value of a rank in this bucket, or None if the bucket must be split to tell."""
-        if rank == self.first_rank or self.low == self.high:
-            return self.low
-        return self.high if rank == self.last_rank else None
+    def value_at(self, rank: int, slack: float) -> Number | None:
+        """The value within ``slack`` places of a rank; None if the bucket must be split first."""
+        if rank == self.last_rank or self.low == self.high:
+            return self.high
+        return self.low if rank - self.first_rank <= slack else None
+
+
+class Moments(NamedTuple):
+    """The mean, sample standard deviation and extremes of some values."""
+
+    mean: float | None = None
+    std: float | None = None
+    least: Number | None = None
+    greatest: Number | None = None
 
 
 class _Histogram:
@@ -64,6 +74,15 @@ class _Histogram:
         first, following = self._starts[index : index + 2].tolist()
         return _Bucket(self._group, low, high, first, following - 1)
 
+    def moments(self) -> Moments:
+        if not self.size:
+            return Moments()
+        rows, means, variances = map(np.asarray, self._buckets.select(["rows", "mean", "var"]))
+        mean = float(np.average(means, weights=rows))
+        squares = float(rows @ (variances + (means - mean) ** 2))
+        std = math.sqrt(squares / (self.size - 1)) if self.size > 1 else None
+        return Moments(mean, std, self.bucket_of(0).low, self.bucket_of(self.size - 1).high)
+
 
 class OrderStatistics:
     """Looks up values by their rank within each of a few groups.
@@ -85,23 +104,39 @@ class OrderStatistics:
             self.missing[group] = pc.sum(buckets["rows"]).as_py() - histogram.size
         self.counts = {group: histogram.size for group, histogram in self._histograms.items()}
 
+    def moments(self, group: Hashable) -> Moments:
+        """A group's exact moments, which the first scan has measured too."""
+        return self._histograms[group].moments() if group in self._histograms else Moments()
+
     def values_at(
-        self, ranks: Mapping[Hashable, Iterable[int]]
+        self, ranks: Mapping[Hashable, Iterable[int]], rank_error: float = 0.0
     ) -> dict[Hashable, dict[int, Number]]:
         """For each group, the value at each of its given ranks, counted from 0."""
-        located = {
-            (group, rank): self._histograms[group].bucket_of(rank)
-            for group, wanted in ranks.items()
-            for rank in wanted
-        }
-        while unsettled := [key for key, at in located.items() if at.value_at(key[1]) is None]:
-            parts = self._split(sorted({located[key] for key in unsettled}))
-            for group, rank in unsettled:
-                located[group, rank] = parts[located[group, rank]].bucket_of(rank)
         found: dict[Hashable, dict[int, Number]] = {group: {} for group in ranks}
-        for (group, rank), bucket in located.items():
-            found[group][rank] = bucket.value_at(rank)
-        return found
+        pending = [(rank, self._histograms[g].bucket_of(rank)) for g in ranks for rank in ranks[g]]
+        while True:
+            for rank, at in pending:
+                found[at.group][rank] = at.value_at(rank, rank_error * self.counts[at.group])
+            pending = [(rank, at) for rank, at in pending if found[at.group][rank] is None]
+            if not pending:
+                return found
+            parts = self._split(sorted({at for _, at in pending}))
+            pending = [(rank, parts[at].bucket_of(rank)) for rank, at in pending]
+
+    def quantiles(
+        self, groups: Iterable[Hashable], probabilities: Sequence[float], rank_error: float = 0.0
+    ) -> list[list[float | None]]:
+        """Each group's linearly interpolated quantiles; None for a group without values."""
+        counts = {group: self.counts.get(group, 0) for group in groups}
+        ranks = {
+            group: [rank for p in probabilities for rank in neighbour_ranks(count, p) if count]
+            for group, count in counts.items()
+        }
+        values = self.values_at(ranks, rank_error)
+        return [
+            [interpolate(values[group], count, p) if count else None for p in probabilities]
+            for group, count in counts.items()
+        ]
 
     def _split(self, buckets: Sequence[_Bucket]) -> dict[_Bucket, _Histogram]:
         types = dict(self._values.dtypes)
@@ -129,6 +164,8 @@ def _count_buckets(values: DataFrame, owner: str, bucket: str) -> dict[Hashable,
         "count(*) AS rows",
         "min(value) AS low",
         "max(value) AS high",
+        "avg(value) AS mean",
+        "if(min(value) = max(value), 0, var_pop(value)) AS var",
     )
     table = collect_bounded(counted.drop("bucket"), _MAX_BUCKETS, "histogram buckets")
     table = table.sort_by([(owner, "ascending"), ("low", "ascending")])
@@ -160,21 +197,9 @@ def interpolate(values: Mapping[int, float], count: int, probability: float) ->
     return below * (1 - share) + above * share
 
 
-def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float] = QUARTILES
+def column_quantiles(
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float = 0.0
 ) -> dict[str, list[float | None]]:
-    """Linearly interpolated quantiles of each column's values; None for a column without any."""
-    quantiles: dict[str, list[float | None]] = {
-        name: [None] * len(probabilities) for name in columns
-    }
-    statistics = column_statistics(df, columns)
-    counts = {index: count for index, count in statistics.counts.items() if count}
-    values = statistics.values_at(
-        {
-            index: [rank for p in probabilities for rank in neighbour_ranks(count, p)]
-            for index, count in counts.items()
-        }
-    )
-    for index, count in counts.items():
-        quantiles[columns[index]] = [interpolate(values[index], count, p) for p in probabilities]
-    return quantiles
+    """Quantiles of each column's values, exact unless a ``rank_error`` is allowed."""
+    found = column_statistics(df, columns).quantiles(range(len(columns)), probabilities, rank_error)
+    return dict(zip(columns, found, strict=True))

@@ -10,7 +10,7 @@ from tillsight.frames import aggregate, local_table, stacked, with_columns
 from tillsight.functions.numbers import clipped
 from tillsight.functions.sql import literal
 from tillsight.operators.columns import number_in
-from tillsight.operators.order_statistics import QUANTILE_ACCURACY, exact_quantiles
+from tillsight.operators.order_statistics import column_quantiles
 
 # How many interquartile ranges the fences lie beyond the quartiles.
 FENCE_FACTOR = 1.5
@@ -37,28 +37,13 @@ class Fences:
 
 
 def fit_fences(
-    df: DataFrame, columns: Sequence[str], factor: float = FENCE_FACTOR
+    df: DataFrame, columns: Sequence[str], factor: float = FENCE_FACTOR, rank_error: float = 0.0
 ) -> dict[str, Fences]:
-    """Each column's fences from its exact quartiles."""
-    quartiles = exact_quantiles(df, columns, [0.25, 0.75])
+    """Each column's fences, from quartiles that are exact unless a ``rank_error`` is allowed."""
+    quartiles = column_quantiles(df, columns, [0.25, 0.75], rank_error)
     return {name: Fences.around(*quartiles[name], factor) for name in columns}
 
 
-def fit_approx_fences(
-    df: DataFrame, columns: Sequence[str], factor: float = FENCE_FACTOR
-) -> dict[str, Fences]:
-    """Each column's fences from quartiles that a sketch estimates in one scan."""
-    sketches = (
-        f"approx_percentile({number_in(df, name)}, array(0.25D, 0.75D), {QUANTILE_ACCURACY})"
-        for name in columns
-    )
-    estimates = df.selectExpr(*sketches).first() if columns else []
-    return {
-        name: Fences.around(*quartiles, factor) if quartiles else Fences()
-        for name, quartiles in zip(columns, estimates, strict=True)
-    }
-
-
 def clip(df: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
     """Move values beyond a fence onto it, as doubles. No row is dropped, and gaps stay gaps."""
     return with_columns(

@@ -1,7 +1,7 @@
 """Profiles of whole tables: gaps, distinct values, modes, statistics and correlations.
 
-Each profile unpivots the columns and groups once, so all columns share one scan and the generated
-code stays small however wide the table is.
+All columns share each scan. Exact tallies unpivot the table and group by column and value, so they
+combine before the shuffle and no task ever holds all the values of a column.
 """
 
 import itertools
@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.frames import aggregate, local_table, sort_small, stacked, unpivot, value_of
+from tillsight.frames import aggregate, local_table, sort_small, stacked, value_of
 from tillsight.functions.numbers import percent
-from tillsight.functions.sql import Sql, literal, literals, quoted
+from tillsight.functions.sql import Sql, literal, quoted
 from tillsight.operators.columns import NUMERIC, columns_of, drop_missing, is_kind, number_in
-from tillsight.operators.order_statistics import QUANTILE_ACCURACY, QUARTILES, exact_quantiles
+from tillsight.operators.order_statistics import QUARTILES, column_statistics
 from tillsight.operators.ranking import with_rank
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
@@ -59,17 +59,18 @@ def quality_report(df: DataFrame, copies: str | None = None) -> DataFrame:
 
 def approx_quality_report(df: DataFrame) -> DataFrame:
     """The quality report with distinct values estimated by sketches, so no value is shuffled."""
-    fingerprints = (
-        f"if({value_of(df, name)} IS NULL, NULL, xxhash64({quoted(name)}))" for name in df.columns
-    )
-    measured = aggregate(
-        unpivot(df, fingerprints, "long"),
-        ["position"],
-        "count(*) AS row_count",
-        "count(*) - count(value) AS null_count",
-        f"hll_sketch_estimate(hll_sketch_agg(value, {_SKETCH_BITS})) AS unique_values",
-    )
-    return _quality_rows(_by_column(df, df.columns, measured))
+
+    def measures(name: str, data_type: str) -> Sql:
+        value = value_of(df, name)
+        fingerprint = f"if({value} IS NULL, NULL, xxhash64({value}))"
+        return f"""struct(
+            {literal(name)} AS column_name, {literal(data_type)} AS data_type,
+            count(*) AS row_count, count_if({value} IS NULL) AS null_count,
+            hll_sketch_estimate(hll_sketch_agg({fingerprint}, {_SKETCH_BITS})) AS unique_values)"""
+
+    columns = ", ".join(itertools.starmap(measures, df.dtypes))
+    measured = df.selectExpr(f"array({columns}) AS columns")
+    return _quality_rows(measured.selectExpr("inline(columns)"))
 
 
 def column_modes(df: DataFrame) -> DataFrame:
@@ -79,7 +80,8 @@ def column_modes(df: DataFrame) -> DataFrame:
     """
     tallies, slots = _value_tallies(df, df.columns, "1L")
     ranking = ", ".join(["-occurrences AS rarity", *slots])
-    best = aggregate(tallies.where("NOT is_missing"), ["position"], f"min(struct({ranking})) AS best")
+    present = tallies.where("NOT is_missing")
+    best = aggregate(present, ["position"], f"min(struct({ranking})) AS best")
     numbers = [f"double(best.{slot})" for slot, numeric in slots.items() if numeric]
     texts = [f"string(best.{slot})" for slot, numeric in slots.items() if not numeric]
     return _by_column(df, df.columns, best).selectExpr(
@@ -97,37 +99,24 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     return ranked.selectExpr(quoted(column), "row_count", "int(count_rank) AS count_rank")
 
 
-def describe_numeric(df: DataFrame, exact: bool = True) -> DataFrame:
+def describe_numeric(df: DataFrame, rank_error: float = 0.0) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of each numeric column.
 
-    With ``exact=False`` the quartiles come from a sketch, and the table is read only once.
+    All are exact, except that the quartiles may be off by ``rank_error``, which saves scans.
     """
     columns = columns_of(df, NUMERIC)
-    if exact:
-        known = (f"array({literals(found)})" for found in exact_quantiles(df, columns).values())
-        quartiles = f"cast(array({', '.join(known)}) AS ARRAY<ARRAY<DOUBLE>>)[position]"
-    else:
-        quartiles = f"approx_percentile(value, array({literals(QUARTILES)}), {QUANTILE_ACCURACY})"
-    measured = aggregate(
-        unpivot(df, (number_in(df, name) for name in columns), "double"),
-        ["position"],
-        "count(value) AS value_count",
-        "avg(value) AS mean",
-        "stddev_samp(value) AS std",
-        "min(value) AS min_value",
-        "max(value) AS max_value",
-        f"{quartiles} AS quartiles",
-    )
-    return _by_column(df, columns, measured).selectExpr(
-        "column_name",
-        "coalesce(value_count, 0) AS value_count",
-        "mean",
-        "std",
-        "min_value",
-        "quartiles[0] AS q1",
-        "quartiles[1] AS median",
-        "quartiles[2] AS q3",
-        "max_value",
+    statistics = column_statistics(df, columns)
+    quartiles = statistics.quantiles(range(len(columns)), QUARTILES, rank_error)
+
+    def description(n: int) -> tuple:
+        mean, std, least, greatest = statistics.moments(n)
+        return columns[n], statistics.counts.get(n, 0), mean, std, least, *quartiles[n], greatest
+
+    return local_table(
+        df.sparkSession,
+        map(description, range(len(columns))),
+        "column_name string, value_count bigint, mean double, std double, min_value double, "
+        "q1 double, median double, q3 double, max_value double",
     )
 
 
@@ -139,7 +128,7 @@ def correlation_matrix(df: DataFrame) -> DataFrame:
     """
     columns = columns_of(df, NUMERIC)
     pairs = list(itertools.combinations_with_replacement(columns, 2))
-    rows = [(str(number), number_in(df, a), number_in(df, b)) for number, (a, b) in enumerate(pairs)]
+    rows = [(str(n), number_in(df, a), number_in(df, b)) for n, (a, b) in enumerate(pairs)]
     complete = df.selectExpr(stacked(rows, pair="int", x="double", y="double")).where(
         "x IS NOT NULL AND y IS NOT NULL"
     )
@@ -173,8 +162,8 @@ def _value_tallies(
     owners = {f"slot_{n}": name for n, name in enumerate({types[c]: c for c in columns}.values())}
     slots = {slot: types[name] for slot, name in owners.items()}
     rows = [
-        (str(n), *(value_of(df, name) if kind == types[name] else "NULL" for kind in slots.values()))
-        for n, name in enumerate(columns)
+        (str(n), *(value_of(df, c) if kind == types[c] else "NULL" for kind in slots.values()))
+        for n, c in enumerate(columns)
     ]
     tallies = aggregate(
         df.selectExpr(stacked(rows, position="int", **slots), f"{weight} AS weight"),

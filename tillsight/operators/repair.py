@@ -71,7 +71,8 @@ def as_dates(
 
 def as_numbers(df: DataFrame, min_share: float = MIN_NUMBER_SHARE) -> Reading:
     """Read all text columns as doubles, ignoring commas and dollar signs."""
-    return Reading(partial(parsed_number, ignore=NUMBER_DECORATION), columns_of(df, TEXT), min_share)
+    parse = partial(parsed_number, ignore=NUMBER_DECORATION)
+    return Reading(parse, columns_of(df, TEXT), min_share)
 
 
 def find_promotions(df: DataFrame, *readings: Reading) -> dict[str, Promotion]:
@@ -127,8 +128,8 @@ def repair_text(
 def promoted_cells(
     df: DataFrame, order: str, promotions: dict[str, Promotion], value: str, value_type: str
 ) -> DataFrame:
-    """One row per row and promoted column of a promoted table, in a schema the data cannot change."""
-    rows = [(literal(name), quoted(name), literal(share)) for name, (_, share) in promotions.items()]
+    """A promoted table in a schema that the data cannot change: a row per promoted cell."""
+    rows = [(literal(name), quoted(name), literal(promotions[name].share)) for name in promotions]
     cells = stacked(rows, column_name="string", **{value: value_type}, parsed_share="double")
     return df.selectExpr(quoted(order), cells)
 

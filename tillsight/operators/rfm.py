@@ -9,7 +9,7 @@ from tillsight.functions.dates import STANDARD_FORMATS
 from tillsight.functions.numbers import two_places
 from tillsight.functions.sql import Sql, literal, quoted
 from tillsight.operators.columns import drop_missing, number_in, timestamp_in
-from tillsight.operators.order_statistics import exact_quantiles
+from tillsight.operators.order_statistics import column_quantiles
 from tillsight.operators.roles import Binding
 from tillsight.storage import checkpoint
 
@@ -73,7 +73,7 @@ def rfm_from_totals(totals: DataFrame, customer: str) -> DataFrame:
     snapshot = f"cast({literal(latest)} AS TIMESTAMP_NTZ) + INTERVAL 1 DAY"
     features = totals.selectExpr(
         quoted(customer),
-        f"timestampdiff(DAY, last_purchase_at, {snapshot}) AS recency",
+        f"({snapshot} - last_purchase_at) DIV INTERVAL 1 DAY AS recency",
         "frequency",
         "monetary",
     )
@@ -109,7 +109,7 @@ def marketing_actions(customers: DataFrame) -> DataFrame:
     """
     dated = drop_missing(customers, ["recency"])
     compared = {"recency": "recency", "frequency": "frequency", "monetary": two_places("monetary")}
-    medians = exact_quantiles(with_columns(dated, compared), FEATURES, [0.5])
+    medians = column_quantiles(with_columns(dated, compared), FEATURES, [0.5])
 
     def high(feature: str) -> Sql:
         return f"{compared[feature]} > {literal(medians[feature][0])}"

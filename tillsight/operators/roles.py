@@ -68,6 +68,7 @@ def role_report(df: DataFrame, bindings: Mapping[str, Binding]) -> DataFrame:
     ]
     bound = {name for binding in bindings.values() for name in binding.values()}
     counts = (f"count({value_of(df, name) if name in bound else 'NULL'})" for name in df.columns)
-    return df.selectExpr(f"array({', '.join(counts)}) AS filled").selectExpr(
-        stacked(rows, workflow="string", role_name="string", column_name="string", filled_rows="long")
+    report = stacked(
+        rows, workflow="string", role_name="string", column_name="string", filled_rows="long"
     )
+    return df.selectExpr(f"array({', '.join(counts)}) AS filled").selectExpr(report)

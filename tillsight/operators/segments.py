@@ -10,7 +10,6 @@ from tillsight.frames import aggregate, local_table, sort_small, with_columns
 from tillsight.functions.numbers import is_finite, two_places
 from tillsight.functions.sql import Sql, literal, quoted
 from tillsight.operators.columns import drop_missing
-from tillsight.operators.distribution import fit_bins
 from tillsight.operators.kmeans import RESTARTS, SEED, Clustering, fit_kmeans
 from tillsight.storage import checkpoint
 
@@ -67,11 +66,15 @@ class Segmentation:
         df: DataFrame,
         features: Sequence[str],
         cluster_counts: Collection[int],
+        elbow_counts: Collection[int] = (),
         restarts: int = RESTARTS,
         seed: int = SEED,
     ) -> "Segmentation":
-        """Fit all cluster counts together. The table is read several times, so store it first."""
-        if min(cluster_counts) < 1 or restarts < 1:
+        """Fit the counts to segment by together with those wanted only for the elbow curve.
+
+        The table is read several times, so store it first.
+        """
+        if min(*cluster_counts, *elbow_counts, restarts) < 1:
             raise ValueError("K-means needs at least one cluster and one start.")
         scaler = Scaler.fit(df, features)
         points = scaler.transform(df).selectExpr(*map(quoted, scaler.z_scores))
@@ -79,7 +82,7 @@ class Segmentation:
         tasks = min(scaler.row_count // _POINTS_PER_TASK, cores)
         if points.rdd.getNumPartitions() < tasks:
             points = checkpoint(points.repartition(tasks))
-        return cls(df, scaler, fit_kmeans(points, sorted(cluster_counts), restarts, seed))
+        return cls(df, scaler, fit_kmeans(points, cluster_counts, elbow_counts, restarts, seed))
 
     def segments(self, k: int) -> DataFrame:
         """The table with each row's ``cluster``, which is null if one of its features is."""
@@ -112,7 +115,7 @@ def kmeans_segments(
     seed: int = SEED,
 ) -> DataFrame:
     """Add each row's k-means ``cluster`` on the standardised features."""
-    return Segmentation.fit(df, features, [k], restarts, seed).segments(k)
+    return Segmentation.fit(df, features, [k], (), restarts, seed).segments(k)
 
 
 def elbow_curve(
@@ -123,7 +126,7 @@ def elbow_curve(
     seed: int = SEED,
 ) -> DataFrame:
     """The within-cluster sum of squares of the standardised features for each cluster count."""
-    return Segmentation.fit(df, features, cluster_counts, restarts, seed).elbow_curve()
+    return Segmentation.fit(df, features, (), cluster_counts, restarts, seed).elbow_curve()
 
 
 def cluster_profile(segments: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -145,13 +148,16 @@ def cluster_scatter(segments: DataFrame, x: str, y: str, bins: int = 50) -> Data
     mean position of its customers.
     """
     members = drop_missing(segments, ["cluster"])
+    extremes = (f"double({end}({quoted(axis)}))" for axis in (x, y) for end in ("min", "max"))
+    left, right, bottom, top = map(literal, members.selectExpr(*extremes).first())
+
+    def bin_of(axis: str, low: Sql, high: Sql) -> Sql:
+        bucket = f"width_bucket(double({quoted(axis)}), double({low}), double({high}), {bins})"
+        return f"int(least(coalesce({bucket}, 1), {bins}) - 1)"
+
     return aggregate(
         members,
-        [
-            "cluster",
-            f"{fit_bins(members, x, bins).number_of(quoted(x))} AS x_bin",
-            f"{fit_bins(members, y, bins).number_of(quoted(y))} AS y_bin",
-        ],
+        ["cluster", f"{bin_of(x, left, right)} AS x_bin", f"{bin_of(y, bottom, top)} AS y_bin"],
         "count(*) AS customers",
         f"avg({quoted(x)}) AS {quoted(x)}",
         f"avg({quoted(y)}) AS {quoted(y)}",

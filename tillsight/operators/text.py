@@ -45,7 +45,8 @@ def clean_documents(
 
     A document with no word left stays, with the empty string. Also works on a stream.
     """
-    tokenized = filter_tokens(normalize_text(spread(df), text), "normalized_text", stop_words)
+    plain = normalize_text(spread(df, key), text)
+    tokenized = filter_tokens(plain, "normalized_text", stop_words)
     lemmatized = lemmatize_tokens(tokenized.drop(text, "normalized_text"), key, "tokens", lexicon)
     return with_columns(lemmatized, {"clean_text": "array_join(tokens, ' ')"}).drop("tokens")
 
@@ -70,8 +71,9 @@ def label_top_words(df: DataFrame, label: str, text: str, top: int = TOP_WORDS)
 
     Spark applies the rank limit inside each task, so a class's words never meet in one task.
     """
-    words = df.selectExpr(quoted(label), f"explode(split({quoted(text)}, ' ')) AS word")
-    counts = aggregate(words.where("word != ''"), [quoted(label), "word"], "count(*) AS occurrences")
+    pieces = df.selectExpr(quoted(label), f"explode(split({quoted(text)}, ' ')) AS word")
+    words = pieces.where("word != ''")
+    counts = aggregate(words, [quoted(label), "word"], "count(*) AS occurrences")
     by_frequency = f"OVER (PARTITION BY {quoted(label)} ORDER BY occurrences DESC, word)"
     return (
         counts.selectExpr("*", f"row_number() {by_frequency} AS word_rank")

@@ -76,8 +76,9 @@ class Vectorizer:
         return max(len(self.terms), 1)
 
     def transform(self, df: DataFrame, text: str) -> DataFrame:
-        """Add ``features``: a sparse vector of count times IDF, of length 1 unless it is all zero."""
-        shared = df.sparkSession.sparkContext.broadcast((pa.array(self.terms, pa.string()), self.idf))
+        """Add ``features``: a sparse vector of count times IDF, of length 1 or all zero."""
+        terms = pa.array(self.terms, pa.string())
+        shared = df.sparkSession.sparkContext.broadcast((terms, self.idf))
         width = self.width
 
         @F.arrow_udf(VectorUDT())
@@ -95,7 +96,7 @@ def tfidf_weights(df: DataFrame, key: str, text: str, vectorizer: Vectorizer) ->
 
 
 def feature_entries(df: DataFrame, key: str) -> DataFrame:
-    """One row of ``key``, ``position`` and ``weight`` per stored entry of the sparse ``features``."""
+    """One row of ``key``, ``position`` and ``weight`` per entry of the sparse ``features``."""
     vectors = df.select(quoted(key), F.unwrap_udt("features").alias("_vector"))
     return vectors.selectExpr(
         quoted(key), "inline(arrays_zip(_vector.indices, _vector.values)) AS (position, weight)"

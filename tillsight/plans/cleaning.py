@@ -91,8 +91,9 @@ class Cleaning:
 
     def imputation_notes(self) -> DataFrame:
         """For each column that had gaps, how many and what filled them."""
-        treated = [name for name in self.repaired.columns if name in {*self.dates, *self.fills}]
-        return imputation.imputation_notes(self.repaired.selectExpr(*map(quoted, treated)), self.fills)
+        treated = (name for name in self.repaired.columns if name in {*self.dates, *self.fills})
+        data = self.repaired.selectExpr(*map(quoted, treated))
+        return imputation.imputation_notes(data, self.fills)
 
     def outlier_notes(self) -> DataFrame:
         """For each capped column, its fences and how many values lay beyond them."""

@@ -74,7 +74,7 @@ def robust_segments(
 
 
 def _divide(customers: DataFrame, clusters: int) -> Tables:
-    fitted = Segmentation.fit(customers, rfm.FEATURES, {*ELBOW_CLUSTER_COUNTS, clusters})
+    fitted = Segmentation.fit(customers, rfm.FEATURES, [clusters], ELBOW_CLUSTER_COUNTS)
     segments = checkpoint(fitted.segments(clusters))
     return {
         "customer_segments": segments,

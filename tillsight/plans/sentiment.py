@@ -133,8 +133,8 @@ def classify_sentiment(
 ) -> Tables:
     """Fit both models on 80% of the documents, test them on the rest and write the findings.
 
-    The stop list defaults to English; without a lexicon, words are not reduced to base forms. Beside
-    the written tables, ``documents`` gives each document's part in the split and its predictions.
+    The stop list defaults to English; without a lexicon, words are not reduced to base forms.
+    Beside the written tables, ``documents`` gives each one's part in the split and its predictions.
     """
     opened = read_labelled_text(spark, source, text_column, label_column, order=order, limit=limit)
     stop_words = english_stop_words() if stop_words is None else stop_words

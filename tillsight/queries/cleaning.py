@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.frames import conform, with_columns
+from tillsight.frames import conform, spread, with_columns
 from tillsight.functions.dates import parsed_timestamp
 from tillsight.functions.strings import stripped
 from tillsight.operators import duplicates, imputation, outliers, repair
 from tillsight.operators.columns import NUMERIC, TEXT, columns_of, select_by_type
+from tillsight.operators.order_statistics import RANK_ERROR
 from tillsight.operators.ordered_fill import fill_in_order
 from tillsight.plans import cleaning
 from tillsight.queries.files import shop_export
 from tillsight.sources.inputs import ROW_ORDER
 from tillsight.sources.tables import read_table
-from tillsight.storage import new_folder
+from tillsight.storage import checkpoint, new_folder, write_whole
 
 _ORDER = "row_ord"
 _DATES = ("signup_date", "last_visit_time")
@@ -55,7 +56,7 @@ def drop_duplicate_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def promote_dates(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the forms with their mostly-date columns as timestamps; returns those columns' cells."""
+    """Write the forms with mostly-date columns as timestamps; returns those columns' cells."""
     members = _members(spark, sf_dir)
     dates = repair.as_dates(members)
     return _deliver_promoted(members, dates, "time_value", "timestamp_ntz", output_dir)
@@ -83,9 +84,9 @@ def standardize_gender(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fill_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each form's sign-up and visit times, with gaps filled from the forms before it."""
-    typed = _members(spark, sf_dir).selectExpr(_ORDER, *_DATES)
+    typed = spread(_members(spark, sf_dir).selectExpr(_ORDER, *_DATES), _ORDER)
     dates = with_columns(typed, {name: parsed_timestamp(stripped(name)) for name in _DATES})
-    return fill_in_order(dates, _DATES, _ORDER)
+    return fill_in_order(checkpoint(dates), _DATES, _ORDER)
 
 
 def impute_median(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -109,16 +110,16 @@ def cap_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_outlier_fences(
     spark: SparkSession, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the invoice lines capped at fences from estimated quartiles; returns what was capped."""
+    """Write the invoice lines capped at fences from estimated quartiles; returns the effect."""
     lines = read_table(spark, sf_dir, "invoice_lines")
-    fences = outliers.fit_approx_fences(lines, ["quantity", "unit_price"])
+    fences = outliers.fit_fences(lines, ["quantity", "unit_price"], rank_error=RANK_ERROR)
     folder = output_dir or new_folder(spark, "capping")
-    outliers.clip(lines, fences).write.parquet(f"{folder}/capped_table", mode="overwrite")
+    write_whole(outliers.clip(lines, fences), f"{folder}/capped_table")
     return outliers.capping_report(lines, fences)
 
 
 def imputation_notes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each column that had gaps while the forms were cleaned: how many, and what filled them."""
+    """For each column with gaps while the forms were cleaned: how many, and what filled them."""
     return _fit_cleaning(spark, sf_dir).imputation_notes()
 
 
@@ -153,6 +154,6 @@ def _deliver_promoted(
     promotions = repair.find_promotions(members, reading)
     promoted = repair.promote(members, promotions)
     path = f"{output_dir or new_folder(members.sparkSession, 'promotion')}/promoted_table"
-    promoted.write.parquet(path, mode="overwrite")
+    write_whole(promoted, path)
     written = members.sparkSession.read.schema(promoted.schema).parquet(path)
     return repair.promoted_cells(written, _ORDER, promotions, value, value_type)

@@ -9,7 +9,7 @@ from tillsight.sources.csv_output import read_written_csv, write_csv, write_repo
 from tillsight.sources.tables import read_table
 from tillsight.storage import new_folder
 
-# Types are inferred from the data. Callers get these, with nulls for a column that turns out different.
+# Types are inferred from the data. Callers get these, with nulls for a column that has another.
 EXPORT_SCHEMA = (
     "record_id bigint, order_ref string, order_date string, client string, sex string, age bigint, "
     "item_name string, qty bigint, unit___price string, total_amount double, gift_wrap boolean, "
@@ -23,7 +23,7 @@ def shop_export(spark: SparkSession, sf_dir: str) -> CsvDelivery:
 
 
 def read_csv_lenient(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The web shop's export as a typed table with tidy names; writes the list of rejected records."""
+    """The web shop's export as a typed table with tidy names; writes a list of rejected records."""
     export = shop_export(spark, sf_dir).stored()
     folder = output_dir or new_folder(spark, "csv")
     table, _ = run_together(
@@ -50,5 +50,5 @@ def write_csv_round_trip(
     """Export the customer posts as CSV; returns the rows read back from the written files."""
     posts = read_table(spark, sf_dir, "feedback_posts")
     folder = f"{output_dir or new_folder(spark, 'csv')}/feedback_posts"
-    write_csv(spread(posts), folder)
+    write_csv(spread(posts, "post_id"), folder)
     return read_written_csv(spark, folder, posts.schema)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.sql import literal
 from tillsight.operators import duplicates, profile
+from tillsight.operators.order_statistics import RANK_ERROR
 from tillsight.operators.ranking import first_rows
 from tillsight.operators.rfm import line_amount
 from tillsight.operators.roles import (
@@ -48,6 +49,11 @@ def table_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.table_overview(read_as_stored(spark, sf_dir, "retail_orders"))
 
 
+def null_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The number of missing values in each column of the invoice lines."""
+    return profile.null_counts(read_as_stored(spark, sf_dir, "invoice_lines"))
+
+
 def preview_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first five shop order lines, in source order."""
     return first_rows(read_table(spark, sf_dir, "retail_orders"), "row_id")
@@ -84,10 +90,10 @@ def approx_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_describe_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Statistics of invoice quantities, prices and amounts, with quartiles estimated in one scan."""
+    """Statistics of invoice quantities, prices and amounts, with estimated quartiles."""
     lines = read_table(spark, sf_dir, "invoice_lines").selectExpr("quantity", "unit_price")
     priced = line_amount(lines, total=None, quantity="quantity", price="unit_price")
-    return profile.describe_numeric(priced, exact=False)
+    return profile.describe_numeric(priced, RANK_ERROR)
 
 
 def _order_data(spark: SparkSession, sf_dir: str) -> DataFrame:

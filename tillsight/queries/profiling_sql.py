@@ -4,7 +4,7 @@ from tillsight.queries.rules_sql import describe, present, quality, types_of, un
 from tillsight.sources.tables import SCHEMAS
 
 _ORDER_TYPES = types_of(SCHEMAS["retail_orders"])
-_ORDER_NUMBERS = ("age", "quantity", "unit_price", "discount_percentage", "tax_rate", "sales_amount")
+_ORDER_NUMBERS = [name for name, kind in _ORDER_TYPES.items() if kind != "string"][1:]
 _MEMBER_TYPES = types_of(SCHEMAS["member_records"].removeprefix("row_ord bigint, "))
 
 _FILLED_COLUMNS = union(
@@ -28,7 +28,8 @@ roles(workflow, role_name, keywords) AS (VALUES
     ('segmentation', 'total', ['total', 'sales', 'revenue', 'amount']),
     ('segmentation', 'quantity', ['quantity', 'qty']),
     ('segmentation', 'price', ['unitprice', 'unit price', 'price', 'amount'])),
-wanted AS (SELECT *, unnest((SELECT list(DISTINCT table_name) FROM filled)) AS table_name FROM roles),
+wanted AS (
+    SELECT *, unnest((SELECT list(DISTINCT table_name) FROM filled)) AS table_name FROM roles),
 tried AS (SELECT *, unnest(keywords) AS keyword FROM wanted)
 SELECT tried.table_name, workflow, role_name, column_name, coalesce(filled_rows, 0) AS filled_rows
 FROM tried LEFT JOIN filled
@@ -46,6 +47,13 @@ TABLE_OVERVIEW = union(
     for ordinal, (column, kind) in enumerate(_ORDER_TYPES.items(), start=1)
 )
 
+NULL_COUNTS = union(
+    f"""SELECT '{column}' AS column_name,
+        count(*) - count({without_nan(column, kind)}) AS null_count
+    FROM invoice_lines"""
+    for column, kind in types_of(SCHEMAS["invoice_lines"]).items()
+)
+
 PREVIEW_ROWS = "SELECT * FROM retail_orders ORDER BY row_id LIMIT 5"
 
 DESCRIBE_NUMERIC = describe("retail_orders", _ORDER_NUMBERS, "column_name")

@@ -1,5 +1,7 @@
 """DuckDB SQL for the rules that several queries share."""
 
+from collections.abc import Iterable
+
 SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 
@@ -65,12 +67,12 @@ def capped(value: str) -> str:
     return f"if({value} IS NULL, NULL, least(greatest({value}, {lower}), {upper}))"
 
 
-def union(selects) -> str:
+def union(selects: Iterable[str]) -> str:
     """The rows of several statements together."""
     return "\nUNION ALL\n".join(f"({select})" for select in selects)
 
 
-def describe(table: str, columns: tuple[str, ...], name: str) -> str:
+def describe(table: str, columns: Iterable[str], name: str) -> str:
     """Descriptive statistics of numeric columns."""
     return union(
         f"""SELECT '{column}' AS {name}, count(x) AS value_count, avg(x) AS mean,

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.frames import aggregate
 from tillsight.functions.dates import ISO_DATE
-from tillsight.operators import distribution, revenue
-from tillsight.operators.columns import coerce_timestamp
+from tillsight.operators import distribution, revenue, roles
+from tillsight.operators.columns import coerce_numeric, coerce_timestamp, detect_date_format
 from tillsight.operators.ordered_fill import fill_in_order
 from tillsight.operators.duplicates import drop_duplicate_rows
 from tillsight.operators.imputation import fill_gaps, fit_median_fills
@@ -43,6 +43,14 @@ def explore_sales_export(
     return exploration.sales_digest(spark, tables)
 
 
+def select_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The order lines as the exploration sees them: one typed column for each business role."""
+    orders = read_table(spark, sf_dir, "retail_orders")
+    lines = roles.select_roles(orders, roles.bind_roles(orders, roles.SALES_ROLES))
+    dated = coerce_timestamp(lines, "date", [detect_date_format(lines, "date")])
+    return coerce_numeric(dated, "sales")
+
+
 def age_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Order lines in ten equal-width bins of buyer age."""
     return distribution.histogram(read_table(spark, sf_dir, "retail_orders"), "age")
@@ -107,7 +115,9 @@ def monthly_category_pivot(
 def revenue_by_age_and_gender(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which age and gender groups bring the revenue, for aiming offers at them."""
     orders = read_table(spark, sf_dir, "retail_orders")
-    return revenue.revenue_by_age_and_gender(orders, "age", "gender", "customer_ref", "sales_amount")
+    return revenue.revenue_by_age_and_gender(
+        orders, "age", "gender", "customer_ref", "sales_amount"
+    )
 
 
 def monthly_sales_after_cleaning(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -115,7 +125,8 @@ def monthly_sales_after_cleaning(spark: SparkSession, sf_dir: str) -> DataFrame:
     distinct = drop_duplicate_rows(read_table(spark, sf_dir, "retail_orders"), "row_id")
     lines = checkpoint(with_order_time(distinct.selectExpr("row_id", "order_date", "sales_amount")))
     fill = fit_median_fills(lines, ["sales_amount"])["sales_amount"]
-    filled = fill_gaps(fill_in_order(lines, ["order_date"], "row_id"), {"sales_amount": fill.median})
+    dated = fill_in_order(lines, ["order_date"], "row_id")
+    filled = fill_gaps(dated, {"sales_amount": fill.median})
     cleaned = clip(filled, {"sales_amount": Fences.around(fill.q1, fill.q3)})
     after = aggregate(
         cleaned,

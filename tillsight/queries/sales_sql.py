@@ -75,6 +75,10 @@ GENDER_BREAKDOWN = f"{_SHOP} SELECT * FROM genders"
 AGE_HISTOGRAM = f"{_SHOP} SELECT * FROM ages"
 MONTHLY_CATEGORY_REVENUE = f"{_SHOP} SELECT * FROM cells"
 
+LINES_BY_ROLE = f"""{_SHOP}
+SELECT day AS date, amount AS sales, product_name AS product, category, gender, age FROM lines
+"""
+
 SHOP_DIGEST = f"""{_SHOP} {_SECTIONS}
 UNION ALL SELECT 'category', category, revenue FROM categories
 UNION ALL SELECT 'month_category', order_month || ' ' || category, revenue FROM cells
@@ -113,7 +117,8 @@ FROM months GROUP BY month_of_year
 TOP_PRODUCTS_PER_CATEGORY = f"""{_SHOP}
 SELECT category, product_name, {_REVENUE} AS revenue,
     row_number() OVER (
-        PARTITION BY category ORDER BY round({_REVENUE}, 2) DESC, product_name)::INT AS revenue_rank,
+        PARTITION BY category
+        ORDER BY round({_REVENUE}, 2) DESC, product_name)::INT AS revenue_rank,
     if(round(total, 2) = 0, NULL, {_REVENUE} / total) AS category_share
 FROM lines JOIN (SELECT category, revenue AS total FROM categories) USING (category)
 WHERE product_name IS NOT NULL

@@ -21,7 +21,7 @@ from tillsight.sources.csv_output import write_report
 from tillsight.sources.tables import read_table
 from tillsight.storage import checkpoint, new_folder
 
-# The reviews come divided by file. Posts are divided by time, so that the model is tested on later ones.
+# Reviews come divided by file. Posts are divided by time, so a model is tested on later ones.
 IS_TRAINING_REVIEW = "file_name = 'train.txt'"
 IS_TEST_REVIEW = "file_name = 'test.txt'"
 IS_TRAINING_POST = "coalesce(posted_at < TIMESTAMP_NTZ '2025-08-01', false)"
@@ -30,7 +30,7 @@ IS_TRAINING_POST = "coalesce(posted_at < TIMESTAMP_NTZ '2025-08-01', false)"
 def classify_review_lines(
     spark: SparkSession, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the whole sentiment study of the reviews; returns each review's part and predictions."""
+    """Write the whole sentiment study of the reviews; returns each one's part and predictions."""
     reviews = parse_labelled_lines(spark, sf_dir)
     return _classify(reviews, "line_id", "review_text", sf_dir, output_dir)
 
@@ -94,7 +94,8 @@ def predict_unlabelled_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
     posts = drop_missing(read_table(spark, sf_dir, "feedback_posts"), ["post_text"])
     texts = normalize_labels(posts, "sentiment").selectExpr("post_id", "post_text", "label")
     documents = checkpoint(cleaned(texts, "post_id", "post_text", sf_dir))
-    models = SentimentModels.fit(documents.where("label IS NOT NULL"), "label", [LOGISTIC_REGRESSION])
+    judged = documents.where("label IS NOT NULL")
+    models = SentimentModels.fit(judged, "label", [LOGISTIC_REGRESSION])
     predictions = models.predict(documents.where("label IS NULL"), LOGISTIC_REGRESSION)
     return predictions.selectExpr("post_id", "predicted", "probability")
 

@@ -16,7 +16,8 @@ def _naive_bayes_stages(documents: str) -> str:
         SELECT id, label, is_train, term, count(*) AS n
         FROM (
             SELECT id, label, is_train,
-                unnest(words || [words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))]) AS term
+                unnest(words || [words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])
+                    AS term
             FROM worded)
         GROUP BY ALL),
     classes AS (SELECT label, count(*) AS size FROM cleaned WHERE is_train GROUP BY label),
@@ -28,15 +29,19 @@ def _naive_bayes_stages(documents: str) -> str:
         SELECT id, label, is_train, term,
             n * idf / sqrt(sum(pow(n * idf, 2)) OVER (PARTITION BY id)) AS weight
         FROM counted JOIN vocabulary USING (term)),
-    seen AS (SELECT label AS guess, term, sum(weight) AS w FROM weights WHERE is_train GROUP BY ALL),
+    seen AS (
+        SELECT label AS guess, term, sum(weight) AS w FROM weights WHERE is_train GROUP BY ALL),
     priors AS (
         SELECT label AS guess, ln(size / sum(size) OVER ()) AS prior,
             (SELECT count(*) FROM vocabulary)
                 + (SELECT coalesce(sum(w), 0) FROM seen WHERE seen.guess = label) AS divisor
         FROM classes),
     scores AS (
-        SELECT id, guess, prior + coalesce(sum(weight * ln((coalesce(w, 0) + 1) / divisor)), 0) AS score
-        FROM (SELECT id, unnest((SELECT list(label) FROM classes)) AS guess FROM cleaned WHERE NOT is_train)
+        SELECT id, guess,
+            prior + coalesce(sum(weight * ln((coalesce(w, 0) + 1) / divisor)), 0) AS score
+        FROM (
+            SELECT id, unnest((SELECT list(label) FROM classes)) AS guess
+            FROM cleaned WHERE NOT is_train)
         JOIN priors USING (guess) LEFT JOIN weights USING (id) LEFT JOIN seen USING (guess, term)
         GROUP BY id, guess, prior),
     winners AS (
@@ -90,7 +95,7 @@ CLASSIFICATION_REPORT = f"""{_POSTS},
 tallies AS (
     SELECT class, count(*) FILTER (actual = class) AS support,
         count(*) FILTER (predicted = class) AS guesses, count(*) FILTER (actual = predicted) AS hits
-    FROM (SELECT actual, predicted, unnest(list_distinct([actual, predicted])) AS class FROM predictions)
+    FROM (SELECT *, unnest(list_distinct([actual, predicted])) AS class FROM predictions)
     GROUP BY class),
 per_class AS (
     SELECT class, coalesce(hits / nullif(guesses, 0), 0) AS p,

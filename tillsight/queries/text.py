@@ -45,7 +45,7 @@ def stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 def normalize_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each post in lower case, without links and ASCII punctuation."""
     posts = read_table(spark, sf_dir, "feedback_posts").selectExpr("post_id", "post_text")
-    written = spread(drop_missing(posts, ["post_text"]))
+    written = spread(drop_missing(posts, ["post_text"]), "post_id")
     return text.normalize_text(written, "post_text").drop("post_text")
 
 

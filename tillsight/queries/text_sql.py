@@ -9,13 +9,14 @@ def _normalized(text: str) -> str:
 
 
 def cleaning_stages(documents: str) -> str:
-    """From rows with an ``id`` and a ``text`` to ``cleaned``, with tokens, lemmas and clean text."""
+    """From rows with an ``id`` and a ``text`` to ``cleaned``: tokens, lemmas and clean text."""
     return rf"""
     source AS MATERIALIZED ({documents}),
-    pieces AS (SELECT id, regexp_extract_all({_normalized("text")}, '[^{SPACE}]+') AS parts FROM source),
+    pieces AS (
+        SELECT id, regexp_extract_all({_normalized("text")}, '[^{SPACE}]+') AS parts FROM source),
     kept AS MATERIALIZED (
-        SELECT * FROM (SELECT id, generate_subscripts(parts, 1) AS place, unnest(parts) AS token FROM pieces)
-        WHERE token NOT IN (SELECT word FROM stop_words) AND NOT regexp_full_match(token, '\p{{Nd}}+')),
+        FROM (SELECT id, generate_subscripts(parts, 1) AS place, unnest(parts) AS token FROM pieces)
+        WHERE token NOT IN (FROM stop_words) AND NOT regexp_full_match(token, '\p{{Nd}}+')),
     endings(plural, singular) AS (VALUES
         ('s', ''), ('ses', 's'), ('ves', 'f'), ('xes', 'x'), ('zes', 'z'),
         ('ches', 'ch'), ('shes', 'sh'), ('men', 'man'), ('ies', 'y')),
@@ -28,7 +29,8 @@ def cleaning_stages(documents: str) -> str:
         FROM spellings JOIN endings ON ends_with(token, plural)
         WHERE token NOT IN (SELECT token FROM irregular)),
     chosen AS (
-        SELECT token, first(candidate ORDER BY length(candidate), candidate != token, candidate) AS lemma
+        SELECT token,
+            first(candidate ORDER BY length(candidate), candidate != token, candidate) AS lemma
         FROM candidates WHERE candidate IN (SELECT form FROM noun_lexicon WHERE form = lemma)
         GROUP BY token),
     rebuilt AS (

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.frames import aggregate, local_table, spread, unpivot
+from tillsight.frames import aggregate, local_table, spread, unpivot, with_columns
 from tillsight.functions.numbers import NUMBER_PATTERN
 from tillsight.functions.sql import Sql, literal, literals, quoted
 from tillsight.functions.strings import valid_utf8_text
@@ -81,14 +81,14 @@ class CsvDelivery:
 
     @classmethod
     def from_records(cls, raw: DataFrame) -> "CsvDelivery":
-        """Read a table of whole records: ``record_id``, ``file_name``, ``record_no``, ``raw_bytes``.
+        """Read whole records: ``record_id``, ``file_name``, ``record_no`` and ``raw_bytes``.
 
         Headers are the records whose ``record_no`` is 0.
         """
         first = raw.where("record_no = 0").orderBy("record_id").first()
         header = [] if first is None else _split_header(first.raw_bytes)
         options = literals(part for option in _PARSER_OPTIONS.items() for part in option)
-        decoded = spread(raw).selectExpr("*", f"{valid_utf8_text('raw_bytes')} AS text")
+        decoded = with_columns(spread(raw, "record_id"), {"text": valid_utf8_text("raw_bytes")})
         # Filters are not pushed through a generator, so each record is decoded and parsed once.
         parsed = decoded.selectExpr(
             *_POSITION,

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillsight.frames import run_together
 from tillsight.sources.csv_input import DIALECT
+from tillsight.storage import replacing
 
 Tables = dict[str, DataFrame]
 
@@ -23,12 +24,15 @@ _FORMAT = {
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
-    """Write a table, replacing what the folder held. Null and empty text are both an empty field."""
-    df.write.options(**_FORMAT, emptyValue="").csv(folder, mode="overwrite")
+    """Write a table over an earlier one. Null and empty text are both an empty field."""
+    if df.columns:
+        replacing(df, folder).options(**_FORMAT, emptyValue="").csv(folder)
+    else:
+        replacing(df.limit(0).selectExpr("''"), folder).text(folder)
 
 
 def read_written_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read back what ``write_csv`` wrote. Nothing is lost, except that empty text returns as null."""
+    """Read back what ``write_csv`` wrote, with no loss but that empty text returns as null."""
     return spark.read.options(**_FORMAT, multiLine=True, mode="FAILFAST").csv(folder, schema)
 
 

@@ -12,17 +12,17 @@ from tillsight.sources.lines import read_lines
 LABEL_PREFIX = "__label__"
 POSITIVE_LABEL = "__label__2"
 
+_LABEL_THEN_TEXT = rf"(?U)^\s*+{LABEL_PREFIX}[^ ]*+ \s*+\S"
+
 
 def parse_labelled_lines(lines: DataFrame, line: str = "line_text") -> DataFrame:
     """Replace each line by its ``sentiment`` and ``review_text``, cut at the first space.
 
     Lines without a label or without a text are skipped.
     """
-    text = quoted(line)
+    text = stripped(quoted(line))
     is_positive = f"startswith({text}, {literal(POSITIVE_LABEL + ' ')})"
-    accepted = with_columns(lines, {line: stripped(text)}).where(
-        f"startswith({text}, {literal(LABEL_PREFIX)}) AND contains({text}, ' ')"
-    )
+    accepted = lines.where(f"{quoted(line)} RLIKE {literal(_LABEL_THEN_TEXT)}")
     return with_columns(
         accepted,
         {

@@ -9,10 +9,10 @@ from tillsight.storage import checkpoint, stage
 def read_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
     """The ``line_id``, ``file_name``, ``line_no`` and undecoded ``line`` of a file, folder or glob.
 
-    ``line_id`` counts from 1 through all files, taken by path; ``line_no`` counts from 0 at a file's
-    first line that is not blank. Spark reads splits in no particular order but each one front to
-    back. So a line's number is its place in its split plus the sizes of the splits before, and only
-    the table of splits is ever sorted, which is no longer than the list that Spark plans with.
+    ``line_id`` counts from 1 through all files, taken by path; ``line_no`` counts from 0 at a
+    file's first line that is not blank. Spark reads splits in no particular order but each one
+    front to back. So a line's number is its place in its split plus the sizes of the splits before.
+    Only the table of splits is sorted, and it is no longer than the list that Spark plans with.
     """
     lines = stage(
         spark.read.text(path, lineSep=separator).selectExpr(

@@ -1,13 +1,15 @@
-"""Intermediate results on storage that outlives any executor.
+"""Folders on any file system that Spark can reach.
 
-Everything is kept below the folder that the cluster names in ``spark.checkpoint.dir``.
+Intermediate results outlive any executor: they are kept below the folder that the cluster names
+in ``spark.checkpoint.dir``.
 """
 
+import re
 import tempfile
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,12 +47,6 @@ def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can reach."""
-    file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
-
-
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes in a file that ``DataFrame.inputFiles`` lists."""
     file_system, path = _resolve(spark, unquote(uri))
@@ -65,15 +61,27 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def replacing(df: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces an earlier table in a folder. Fails if anything else is in there."""
+    file_system, path = _resolve(df.sparkSession, folder)
+    if file_system.exists(path):
+        verbatim = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        _, table_files = _resolve(df.sparkSession, f"{verbatim}/{{part-*,_*}}")
+        if len(file_system.listStatus(path)) > len(file_system.globStatus(table_files)):
+            raise FileExistsError(f"{folder} holds more than an earlier result; not replacing it.")
+    return df.write.mode("overwrite")
+
+
 def write_whole(df: DataFrame, folder: str, **options: int | str) -> None:
-    """Write a Parquet table, over any unfinished attempt, so that ``is_whole`` vouches for it."""
+    """Write a Parquet table, over any earlier attempt, so that ``is_whole`` vouches for it."""
     marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    df.write.options(**marker, **options).parquet(folder, mode="overwrite")
+    replacing(df, folder).options(**marker, **options).parquet(folder)
 
 
 def is_whole(spark: SparkSession, folder: str) -> bool:
     """Whether ``write_whole`` finished writing a folder."""
-    return exists(spark, f"{folder}/_SUCCESS")
+    file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")
+    return file_system.exists(marker)
 
 
 def _resolve(spark: SparkSession, location: str):

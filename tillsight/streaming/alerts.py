@@ -7,7 +7,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.frames import collect_bounded, local_table, run_together, with_columns
+from tillsight.frames import collect_bounded, local_table, run_together
 from tillsight.functions.sql import literal
 from tillsight.operators.classifiers import LinearClassifier
 from tillsight.operators.feedback import NEGATIVE
@@ -91,7 +91,7 @@ class AlertModel:
         """
         documents = clean_documents(posts, key, text, self.stop_words, self.lexicon)
         scored = self.classifier.predict(self.vectorizer.transform(documents, "clean_text"))
-        negative = with_columns(
-            scored.where(f"predicted = {literal(NEGATIVE)}"), {"negative_probability": "probability"}
+        negative = scored.where(f"predicted = {literal(NEGATIVE)}").withColumnRenamed(
+            "probability", "negative_probability"
         )
-        return negative.drop("clean_text", "features", "probabilities", "predicted", "probability")
+        return negative.drop("clean_text", "features", "probabilities", "predicted")

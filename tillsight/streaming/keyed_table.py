@@ -63,7 +63,7 @@ class KeyedTable:
         return (self._newest(stored) if len(live) > 1 else stored).drop("_version")
 
     def upsert(self, rows: DataFrame, change_id: int) -> None:
-        """Insert or replace rows, at most one per key. A change that was applied before is skipped."""
+        """Insert or replace rows, at most one per key, unless the change was applied before."""
         if self.has_applied(change_id):
             return
         live = self._live_versions()

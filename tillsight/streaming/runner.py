@@ -54,7 +54,7 @@ def read_as_stream(
 
 
 def keep_current(totals: DataFrame, keys: list[str], work_dir: str) -> DataFrame:
-    """Run a streaming aggregate, storing each increment's changed rows; returns the stored table."""
+    """Run a streaming aggregate, storing each increment's changed rows; returns the whole table."""
     table = KeyedTable(totals.sparkSession, f"{work_dir}/result", totals.schema, keys)
 
     def store(changed: DataFrame, increment: int) -> None:
@@ -87,9 +87,12 @@ def _run(spark: SparkSession, writer: DataStreamWriter, work_dir: str) -> None:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    defaults = _STATE_SETTINGS | {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)
+    }
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -7,7 +7,12 @@ import pytest
 from tests import brute_force
 from tests.support import assert_same_rows, column, rows, run_sql, written_rows
 from tillsight.operators import metrics, tfidf
-from tillsight.plans.sentiment import LOGISTIC_REGRESSION, NAIVE_BAYES, SentimentModels
+from tillsight.plans.sentiment import (
+    LOGISTIC_REGRESSION,
+    NAIVE_BAYES,
+    SentimentModels,
+    classify_sentiment,
+)
 from tillsight.queries import sentiment, text_sql
 from tillsight.queries.rules_sql import strip
 
@@ -93,6 +98,12 @@ def test_with_one_class_only_naive_bayes_predicts(documents):
     assert rows(evaluation.error_examples()) == []
 
 
+def test_a_lone_document_is_tested_although_nothing_can_be_fitted(spark, documents, tmp_path):
+    columns = {"text_column": "clean_text", "label_column": "label"}
+    tables = classify_sentiment(spark, documents(("a", "text")), str(tmp_path), **columns)
+    assert rows(tables["documents"].drop("document_id")) == [("a", True, None, None, None)]
+
+
 def test_scores_of_a_worked_example(table):
     predictions = table("actual string, predicted string", zip("aaabc", "aabbb", strict=True))
     assert_same_rows(

@@ -57,13 +57,13 @@ def test_a_resumed_stream_takes_in_what_arrived_meanwhile(spark, odd_tables, tmp
     name, sql = STREAMS[query]
     tables, work_dir = tmp_path / "tables", str(tmp_path / "work")
     copy_other_tables(odd_tables, tables, name)
-    deliver_thirds(odd_tables, tables, name, 2, 0)
+    deliver_thirds(odd_tables, tables, name, 2)
     query(spark, str(tables), work_dir)
 
     # The reviews vanish, so alerts can only stay right if the saved model is used again.
     reviews = table_path(tables, "review_lines")
     pq.write_table(pq.read_schema(reviews).empty_table(), reviews)
-    deliver_thirds(odd_tables, tables, name, 1)
+    deliver_thirds(odd_tables, tables, name, 0, 1)
     assert_matches_sql(query(spark, str(tables), work_dir), sql, odd_tables)
 
 

@@ -44,6 +44,17 @@ def with_columns(df: DataFrame, expressions: Mapping[str, Sql]) -> DataFrame:
     return df.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def with_costly_columns(df: DataFrame, expressions: Mapping[str, Sql]) -> DataFrame:
+    """Append columns that are computed once per row even if they are filtered on afterwards.
+
+    Spark pushes a filter through a projection by repeating the expression at each mention, but it
+    does not push one through a generator.
+    """
+    fields = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in expressions.items())
+    others = map(quoted, df.drop(*expressions).columns)
+    return df.selectExpr(*others, f"inline(array(struct({fields})))")
+
+
 def aggregate(df: DataFrame, keys: Sequence[Sql], *measures: Sql) -> DataFrame:
     """Group by SQL expressions and compute SQL aggregates."""
     return df.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))

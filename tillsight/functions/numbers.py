@@ -8,8 +8,8 @@ NUMBER_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
 def is_finite(number: Sql) -> Sql:
-    """Whether a double is neither infinite nor NaN."""
-    return f"abs({number}) < double('inf')"
+    """Whether a number is neither infinite nor NaN."""
+    return f"abs(double({number})) < double('inf')"
 
 
 def parsed_number(text: Sql, ignore: str = "") -> Sql:

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -29,7 +29,7 @@ MAX_ITERATIONS = 1_000
 
 _TOLERANCE = 1e-6
 # Every iteration is a job, so tasks with fewer documents than this would be mostly overhead.
-_DOCUMENTS_PER_TASK = 25_000
+_DOCUMENTS_PER_TASK = 100_000
 # Scores closer than this differ only by rounding and count as a tie.
 _TIE = 1e-12
 
@@ -38,36 +38,40 @@ _TIE = 1e-12
 class LinearClassifier:
     """A weight per class and feature, and an intercept per class. Classes are in code point order.
 
-    A model without classes stands for one that could not be fitted, and predicts no rows.
+    A model without classes stands for one that could not be fitted.
     """
 
     labels: list[str]
     weights: np.ndarray
     intercepts: np.ndarray
 
-    def predict(self, df: DataFrame) -> DataFrame:
-        """Add all classes' ``probabilities``, the ``predicted`` class and its ``probability``.
-
-        The first class wins a tie. Also works on a stream.
-        """
-        shared = df.sparkSession.sparkContext.broadcast((self.weights, self.intercepts))
+    def probabilities(self, spark: SparkSession) -> Column:
+        """Each class's probability for a row's ``features``; null from a model without classes."""
+        if not self.labels:
+            return F.expr("cast(NULL AS ARRAY<DOUBLE>)")
+        shared = spark.sparkContext.broadcast((self.weights, self.intercepts))
 
         @F.arrow_udf(ArrayType(DoubleType()))
         def class_probabilities(features: pa.Array) -> pa.Array:
             return _softmax_scores(features, *shared.value)
 
         # Otherwise a later filter on the prediction is pushed down and scores every row twice.
-        score_once = class_probabilities.asNondeterministic()
-        scored = (df if self.labels else df.where("false")).withColumn(
-            "probabilities", score_once("features")
-        )
-        winner = "int(array_position(probabilities, array_max(probabilities)))"
+        return class_probabilities.asNondeterministic()("features")
+
+    def winner(self, probabilities: Sql) -> Sql:
+        """The most probable class; the first on a tie."""
+        place = f"int(array_position({probabilities}, array_max({probabilities})))"
+        return f"string(element_at(array({literals(self.labels)}), {place}))"
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        """Add all ``probabilities``, the ``predicted`` class and its ``probability``.
+
+        A model without classes predicts no rows. Also works on a stream.
+        """
+        rows = df if self.labels else df.where("false")
         return with_columns(
-            scored,
-            {
-                "predicted": f"string(element_at(array({literals(self.labels)}), {winner}))",
-                "probability": "array_max(probabilities)",
-            },
+            rows.withColumn("probabilities", self.probabilities(df.sparkSession)),
+            {"predicted": self.winner("probabilities"), "probability": "array_max(probabilities)"},
         )
 
     def probability_of(self, label: str) -> Sql:

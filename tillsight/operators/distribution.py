@@ -25,11 +25,11 @@ class Bins:
     whole_numbers: bool
 
     def number_of(self, value: Sql) -> Sql:
-        """The bin of a value, counted from 0; the last bin includes its upper edge."""
+        """The bin of a finite value, counted from 0; the last bin includes its upper edge."""
         if not self.edges:
             return "int(NULL)"
         passed = (f"int({value} >= {literal(self._first_at(edge))})" for edge in self.edges[:-1])
-        return f"if({is_finite(f'double({value})')}, {' + '.join(passed)} - 1, NULL)"
+        return f"{' + '.join(passed)} - 1"
 
     def _first_at(self, edge: Fraction) -> int | float:
         """The least value of the column's type that is not below an edge."""
@@ -99,4 +99,4 @@ def density_curve(
 
 def _finite_values(df: DataFrame, column: str) -> DataFrame:
     cast = "bigint" if is_kind(df, column, (IntegralType,)) else "double"
-    return df.selectExpr(f"{cast}({quoted(column)}) AS value").where(is_finite("double(value)"))
+    return df.selectExpr(f"{cast}({quoted(column)}) AS value").where(is_finite("value"))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.frames import aggregate, local_table, sort_small, stacked, value_of
+from tillsight.frames import aggregate, local_table, sort_small, stacked, value_of, with_columns
 from tillsight.functions.numbers import percent
 from tillsight.functions.sql import Sql, literal, quoted
 from tillsight.operators.columns import NUMERIC, columns_of, drop_missing, is_kind, number_in
@@ -19,6 +19,7 @@ from tillsight.operators.ranking import with_rank
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
+_MERGE_GROUPS = 256
 
 
 def table_overview(df: DataFrame) -> DataFrame:
@@ -58,19 +59,32 @@ def quality_report(df: DataFrame, copies: str | None = None) -> DataFrame:
 
 
 def approx_quality_report(df: DataFrame) -> DataFrame:
-    """The quality report with distinct values estimated by sketches, so no value is shuffled."""
-
-    def measures(name: str, data_type: str) -> Sql:
-        value = value_of(df, name)
-        fingerprint = f"if({value} IS NULL, NULL, xxhash64({value}))"
-        return f"""struct(
-            {literal(name)} AS column_name, {literal(data_type)} AS data_type,
-            count(*) AS row_count, count_if({value} IS NULL) AS null_count,
-            hll_sketch_estimate(hll_sketch_agg({fingerprint}, {_SKETCH_BITS})) AS unique_values)"""
-
-    columns = ", ".join(itertools.starmap(measures, df.dtypes))
-    measured = df.selectExpr(f"array({columns}) AS columns")
-    return _quality_rows(measured.selectExpr("inline(columns)"))
+    """The quality report with distinct values estimated by sketches, so no value is shuffled.
+
+    The sketches of all tasks would overwhelm one task, so they are merged in two steps.
+    """
+    hashes = {
+        f"hash_{n}": f"if({value_of(df, name)} IS NULL, NULL, xxhash64({quoted(name)}))"
+        for n, name in enumerate(df.columns)
+    }
+    tallies = ", ".join(
+        f"struct(count({name}) AS filled, hll_sketch_agg({name}, {_SKETCH_BITS}) AS sketch)"
+        for name in hashes
+    )
+    merged = aggregate(
+        with_columns(df, hashes | {"_group": f"spark_partition_id() % {_MERGE_GROUPS}"}),
+        ["_group"],
+        "count(*) AS rows",
+        f"array({tallies}) AS tallies",
+    )
+    measured = aggregate(
+        merged.selectExpr("rows", "posexplode(tallies) AS (position, tally)"),
+        ["position"],
+        "sum(rows) AS row_count",
+        "sum(rows - tally.filled) AS null_count",
+        "hll_sketch_estimate(hll_union_agg(tally.sketch)) AS unique_values",
+    )
+    return _quality_rows(_by_column(df, df.columns, measured))
 
 
 def column_modes(df: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tillsight.frames import aggregate, collect_bounded
 from tillsight.functions.dates import month_label
+from tillsight.functions.numbers import is_finite
 from tillsight.functions.sql import Sql, quoted
-from tillsight.functions.strings import standard_gender
+from tillsight.functions.strings import standard_gender, stripped
 from tillsight.operators.columns import drop_missing, number_in
 from tillsight.operators.distribution import fit_bins
 from tillsight.operators.ranking import top_rows, with_rank
@@ -149,8 +150,8 @@ def revenue_by_age_and_gender(
     df: DataFrame, age: str, gender: str, customer: str, sales: str
 ) -> DataFrame:
     """Rows, distinct customers and revenue per age bin and standardised gender."""
-    groups = aggregate(
-        df,
+    return aggregate(
+        df.where(f"{is_finite(quoted(age))} AND {stripped(quoted(gender))} != ''"),
         [
             f"{fit_bins(df, age).number_of(quoted(age))} AS age_bin",
             f"{standard_gender(quoted(gender))} AS gender",
@@ -159,7 +160,6 @@ def revenue_by_age_and_gender(
         f"count(DISTINCT {quoted(customer)}) AS customers",
         f"{revenue_of(df, sales)} AS revenue",
     )
-    return drop_missing(groups, ["age_bin", "gender"])
 
 
 def _period_sales(df: DataFrame, date: str, sales: str, period: str, months: int) -> DataFrame:

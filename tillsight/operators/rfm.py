@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillsight.frames import aggregate, with_columns
+from tillsight.frames import aggregate, with_columns, with_costly_columns
 from tillsight.functions.dates import STANDARD_FORMATS
 from tillsight.functions.numbers import two_places
 from tillsight.functions.sql import Sql, literal, quoted
-from tillsight.operators.columns import drop_missing, number_in, timestamp_in
+from tillsight.operators.columns import NUMERIC, drop_missing, is_kind, number_in, timestamp_in
 from tillsight.operators.order_statistics import column_quantiles
 from tillsight.operators.roles import Binding
 from tillsight.storage import checkpoint
@@ -21,13 +21,12 @@ def line_amount(
     df: DataFrame, total: str | None, quantity: str | None, price: str | None
 ) -> DataFrame:
     """Add ``total_amount``: the total column if the table has one, else quantity times price."""
-    if total is not None:
-        amount = number_in(df, total)
-    elif quantity is not None and price is not None:
-        amount = f"nanvl({number_in(df, quantity)} * {number_in(df, price)}, NULL)"
-    else:
+    factors = [quantity, price] if total is None else [total]
+    if None in factors:
         raise ValueError(f"Amounts need a total, or a quantity and a price, among {df.columns}.")
-    return with_columns(df, {"total_amount": amount})
+    amount = f"nanvl({' * '.join(number_in(df, name) for name in factors)}, NULL)"
+    needs_parsing = not all(is_kind(df, name, NUMERIC) for name in factors)
+    return (with_costly_columns if needs_parsing else with_columns)(df, {"total_amount": amount})
 
 
 def valid_purchases(

@@ -2,11 +2,11 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.frames import aggregate, require_columns, run_together
+from tillsight.frames import require_columns, run_together, stacked, with_columns
 from tillsight.functions.sql import literal, quoted
 from tillsight.operators import metrics, text
 from tillsight.operators.classifiers import (
@@ -56,39 +56,48 @@ class SentimentModels:
 
     def evaluate(self, test: DataFrame, key: str, label: str) -> "Evaluation":
         """Try every model on held-out documents, which ``key`` identifies and orders."""
-        trials = (
-            self.predict(test, name).selectExpr(
-                f"{literal(name)} AS model",
-                quoted(key),
-                "clean_text",
-                f"{quoted(label)} AS actual",
-                "predicted",
-            )
-            for name in self.classifiers
+        scored = self.vectorizer.transform(test, "clean_text").withColumns(
+            {name: fit.probabilities(test.sparkSession) for name, fit in self.classifiers.items()}
         )
-        predictions = checkpoint(reduce(DataFrame.union, trials))
-        comparison = checkpoint(metrics.rank_models(metrics.model_scores(predictions)))
-        best = comparison.where("model_rank = 1").first()
-        return Evaluation(key, predictions, comparison, None if best is None else best.model)
+        guesses = {name: fit.winner(quoted(name)) for name, fit in self.classifiers.items()}
+        tested = with_columns(scored, guesses).selectExpr(
+            quoted(key), "clean_text", f"{quoted(label)} AS actual", *map(quoted, guesses)
+        )
+        return Evaluation(checkpoint(tested), key, list(self.classifiers))
 
 
 @dataclass(frozen=True)
 class Evaluation:
-    """All models' predictions for the test documents, their ranked scores, and the winner."""
+    """Test documents with their ``actual`` class and a column of predictions for each model."""
 
+    tested: DataFrame
     key: str
-    predictions: DataFrame
-    comparison: DataFrame
-    best_model: str | None
-
-    def predictions_of(self, model: str | None) -> DataFrame:
-        """One model's predictions."""
-        return self.predictions.where(f"model = {literal(model)}")
+    models: list[str]
+
+    @cached_property
+    def comparison(self) -> DataFrame:
+        """The scores of the models that predicted anything, ranked."""
+        return checkpoint(metrics.rank_models(metrics.model_scores(self.predictions(self.models))))
+
+    @cached_property
+    def best_model(self) -> str | None:
+        """The model with the highest macro F1, if any predicted anything."""
+        best = self.comparison.where("model_rank = 1").first()
+        return None if best is None else best.model
+
+    def predictions(self, models: Sequence[str]) -> DataFrame:
+        """One row per document and model that predicted its class."""
+        guesses = [(literal(name), quoted(name)) for name in models]
+        rows = self.tested.selectExpr("*", stacked(guesses, model="string", predicted="string"))
+        return rows.where("predicted IS NOT NULL").selectExpr(
+            "model", quoted(self.key), "clean_text", "actual", "predicted"
+        )
 
     def error_examples(self) -> DataFrame:
         """The first few test documents that the best model gets wrong."""
-        errors = metrics.misclassified_examples(self.predictions_of(self.best_model), self.key)
-        return errors.selectExpr("example_no", *map(quoted, self.predictions.columns))
+        predictions = self.predictions([self.best_model] if self.best_model else [])
+        errors = metrics.misclassified_examples(predictions, self.key)
+        return errors.selectExpr("example_no", *map(quoted, predictions.columns))
 
 
 def read_labelled_text(
@@ -166,7 +175,7 @@ def _findings(evaluation: Evaluation, labels: Sequence[str]) -> Tables:
         "error_examples": evaluation.error_examples(),
     }
     for model in _TRAINERS:
-        predictions, prefix = evaluation.predictions_of(model), tidy_name(model)
+        predictions, prefix = evaluation.predictions([model]), tidy_name(model)
         tables[f"{prefix}_report"] = metrics.classification_report(predictions)
         tables[f"{prefix}_confusion"] = metrics.confusion_matrix(predictions, labels)
     return tables
@@ -175,12 +184,12 @@ def _findings(evaluation: Evaluation, labels: Sequence[str]) -> Tables:
 def _outcomes(split: DataFrame, evaluation: Evaluation) -> DataFrame:
     """One row per document, with both models' predictions if it was tested."""
     key = quoted(evaluation.key)
-    tested = aggregate(
-        evaluation.predictions,
-        [key, "actual"],
+    tested = evaluation.tested.selectExpr(
+        key,
+        "actual",
         "true AS is_test",
-        f"max(predicted) FILTER (WHERE model = {literal(NAIVE_BAYES)}) AS nb_predicted",
-        f"max(predicted) FILTER (WHERE model = {literal(LOGISTIC_REGRESSION)}) AS lr_predicted",
+        f"{quoted(NAIVE_BAYES)} AS nb_predicted",
+        f"{quoted(LOGISTIC_REGRESSION)} AS lr_predicted",
     )
     trained = split.where("NOT is_test").selectExpr(key, "label AS actual", "is_test")
     return tested.unionByName(trained, allowMissingColumns=True).selectExpr(

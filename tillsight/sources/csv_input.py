@@ -14,9 +14,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.frames import aggregate, local_table, spread, unpivot, with_columns
+from tillsight.frames import (
+    aggregate,
+    local_table,
+    spread,
+    unpivot,
+    with_columns,
+    with_costly_columns,
+)
 from tillsight.functions.numbers import NUMBER_PATTERN
-from tillsight.functions.sql import Sql, literal, literals, quoted
+from tillsight.functions.sql import Sql, literals, quoted
 from tillsight.functions.strings import valid_utf8_text
 from tillsight.operators.columns import require_distinct_names, tidy_name
 from tillsight.sources.csv_records import read_records
@@ -89,13 +96,13 @@ class CsvDelivery:
         header = [] if first is None else _split_header(first.raw_bytes)
         options = literals(part for option in _PARSER_OPTIONS.items() for part in option)
         decoded = with_columns(spread(raw, "record_id"), {"text": valid_utf8_text("raw_bytes")})
-        # Filters are not pushed through a generator, so each record is decoded and parsed once.
-        parsed = decoded.selectExpr(
-            *_POSITION,
-            f"""inline(array(struct(
-                from_csv(text, '{_text_schema(header)}', map({options})) AS fields,
-                {literal(bool(header))} AND record_no != 0 AND text != '' AS is_data,
-                octet_length(text) < octet_length(raw_bytes) AS invalid_utf8)))""",
+        parsed = with_costly_columns(
+            decoded,
+            {
+                "fields": f"from_csv(text, '{_text_schema(header)}', map({options}))",
+                "is_data": "record_no != 0 AND text != ''" if header else "false",
+                "invalid_utf8": "octet_length(text) < octet_length(raw_bytes)",
+            },
         )
         # The parser tells only that a record is ragged, so its commas outside quotes are counted.
         commas = """length(regexp_replace(fields.ragged, '"[^"]*"|[^,"]+', ''))"""
@@ -213,9 +220,9 @@ def _fitting_types(value: Sql) -> Sql:
         WHEN {value} IS NULL THEN NULL
         WHEN {value} >= ':' THEN
             if(octet_length({value}) <= 5 AND {value} RLIKE r'(?i)^(true|false)\z', {boolean}, 0)
-        WHEN {value} RLIKE r'^ *+[+-]?\d++ *+\z' THEN
-            if(try_cast({value} AS BIGINT) IS NULL, {double}, {bigint | double})
-        ELSE if({value} RLIKE r'^ *+{NUMBER_PATTERN} *+\z', {double}, 0) END"""
+        WHEN {value} NOT RLIKE r'^ *+{NUMBER_PATTERN} *+\z' THEN 0
+        WHEN contains({value}, '.') OR try_cast({value} AS BIGINT) IS NULL THEN {double}
+        ELSE {bigint | double} END"""
 
 
 def _preferred_type(bits: int | None) -> str:

@@ -10,7 +10,7 @@ into short stretches that are worked out independently.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.frames import aggregate
+from tillsight.frames import aggregate, with_costly_columns
 from tillsight.functions.sql import literal
 from tillsight.operators.ordered_fill import fill_in_order
 from tillsight.sources.lines import read_lines
@@ -19,6 +19,7 @@ from tillsight.storage import checkpoint
 # A quote that stays open for longer is a mistake, and would swallow the file into one record.
 MAX_LINES_PER_RECORD = 1_000_000
 
+_QUOTE = literal('"')
 # A quote opens a field only at the field's start; elsewhere it is an ordinary character.
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _ENDS_INSIDE_QUOTES = rf'^(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
@@ -48,13 +49,11 @@ def _turning_lines(lines: DataFrame) -> DataFrame:
     inside after beginning inside.
     """
     pattern = literal(_ENDS_INSIDE_QUOTES)
-    tested = lines.where("""contains(line, '"')""").selectExpr(
-        "file_name",
-        "line_id",
-        f"""inline(array(struct(
-            line RLIKE {pattern} AS opens, concat('"', line) RLIKE {pattern} AS stays)))""",
+    tested = with_costly_columns(
+        lines.where(f"contains(line, {_QUOTE})"),
+        {"opens": f"line RLIKE {pattern}", "stays": f"concat({_QUOTE}, line) RLIKE {pattern}"},
     )
-    return tested.where("opens OR NOT stays")
+    return tested.where("opens OR NOT stays").drop("line_no", "line")
 
 
 def _lines_of_long_records(turns: DataFrame) -> DataFrame:

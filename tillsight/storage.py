@@ -53,6 +53,12 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(path).getLen()
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether an existing path is a folder rather than a file."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getFileStatus(path).isDirectory()
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if it does not exist."""
     file_system, path = _resolve(spark, folder)

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillsight.storage import is_whole, write_whole
+from tillsight.storage import is_folder, is_whole, write_whole
 from tillsight.streaming.keyed_table import KeyedTable
 
 INCREMENTS = 3
 
 _MAX_ROWS_PER_PIECE = 100_000
+# Bounds the work that a failure can undo; a larger backlog simply takes more increments.
+_MAX_FILES_PER_CORE = 16
 
 # State that is never evicted belongs on disk, with only its changes uploaded after each increment.
 _STATE_SETTINGS = {
@@ -38,19 +40,20 @@ def read_as_stream(
 ) -> DataFrame:
     """A Parquet table as a stream that works through it in several increments.
 
-    A folder of several files is streamed where it lies, and files added later are picked up by the
-    next run. An increment is made of whole files, so a single file is first cut into pieces.
+    A folder is streamed where it lies, and files added later are picked up by the next run. An
+    increment is made of whole files, so a table that is a single file is first cut into pieces.
     """
-    pieces = f"{work_dir}/pieces"
-    table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) == 1:
+    reader = spark.read.schema(schema)
+    if not is_folder(spark, path):
+        pieces = f"{work_dir}/pieces"
         if not is_whole(spark, pieces):
-            rows = min(max(table.count() // increments, 1), _MAX_ROWS_PER_PIECE)
-            write_whole(table, pieces, maxRecordsPerFile=rows)
-        path, table = pieces, spark.read.schema(schema).parquet(pieces)
-    files_per_increment = max(math.ceil(len(table.inputFiles()) / increments), 1)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_increment)
-    return reader.parquet(path)
+            table = reader.parquet(path)
+            rows = min(table.count() // increments, _MAX_ROWS_PER_PIECE)
+            write_whole(table, pieces, maxRecordsPerFile=max(rows, 1))
+        path = pieces
+    files = math.ceil(len(reader.parquet(path).inputFiles()) / increments)
+    files = min(files, _MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max(files, 1)).parquet(path)
 
 
 def keep_current(totals: DataFrame, keys: list[str], work_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from tests import brute_force
 from tests.support import assert_same_rows, column, rows, run_sql, written_rows
 from tillsight.operators import metrics, tfidf
+from tillsight.operators.classifiers import fit_logistic_regression
 from tillsight.plans.sentiment import (
     LOGISTIC_REGRESSION,
     NAIVE_BAYES,
@@ -149,6 +150,21 @@ def test_the_multinomial_model_reaches_the_exact_minimiser(spark, request, table
     np.testing.assert_allclose(chosen, exact.max(axis=1), atol=0.006)
 
 
+@pytest.mark.parametrize("classes", ["ab", "abc"])
+def test_terms_seen_only_in_one_long_text_do_not_stall_the_fit(documents, caplog, classes):
+    pairs = [(label, f"{label}{n % 7} word{n % 5}") for n, label in enumerate(classes * 30)]
+    pairs.append(("a", " ".join(f"rare{int(n**0.6)}" for n in range(3000))))
+    df = documents(*pairs)
+    vectorizer = tfidf.Vectorizer.fit(df, "clean_text")
+    vectors = vectorizer.transform(df, "clean_text")
+    model = fit_logistic_regression(vectors, "label", vectorizer.width, max_iterations=80)
+    assert "did not converge" not in caplog.text
+    train = pd.DataFrame(pairs, columns=["label", "clean_text"])
+    exact = solve(brute_force.logistic_regression, train, train)
+    found = column(model.predict(vectors), "probabilities", "id")
+    np.testing.assert_allclose(found, exact, atol=0.001)
+
+
 def test_the_better_model_ranks_first_and_shows_its_errors(
     spark, medium_tables, review_trial, tmp_path
 ):

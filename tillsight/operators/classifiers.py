@@ -11,13 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from tillsight.frames import aggregate, collect_bounded, with_columns
-from tillsight.functions.sql import Sql, literals, quoted
+from tillsight.functions.sql import Sql, literal, literals, quoted
 from tillsight.operators.text import MAX_CLASSES
 from tillsight.operators.tfidf import feature_entries
 
@@ -28,6 +27,13 @@ INVERSE_PENALTY = 1.0
 MAX_ITERATIONS = 1_000
 
 _TOLERANCE = 1e-6
+# The least sum of squares a term is given, and the margin that the row which gives it may reach.
+# The multinomial loss overflows near a margin of 700, so its rows cannot be quite weightless: they
+# move probabilities by less than 0.001, no more than the solver's own error without them.
+_BINARY_FLOOR = (16.0, math.inf)
+_MULTINOMIAL_FLOOR = (0.5, 300.0)
+# A larger value would drown the real ones in the rounding error of MLlib's running variance.
+_MAX_FLOOR_VALUE = 1e6
 # Every iteration is a job, so tasks with fewer documents than this would be mostly overhead.
 _DOCUMENTS_PER_TASK = 100_000
 # Scores closer than this differ only by rounding and count as a tie.
@@ -61,7 +67,8 @@ class LinearClassifier:
     def winner(self, probabilities: Sql) -> Sql:
         """The most probable class; the first on a tie."""
         place = f"int(array_position({probabilities}, array_max({probabilities})))"
-        return f"string(element_at(array({literals(self.labels)}), {place}))"
+        chosen = f"element_at(array({literals(self.labels)}), {place})"
+        return chosen if self.labels else "string(NULL)"
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add all ``probabilities``, the ``predicted`` class and its ``probability``.
@@ -116,6 +123,7 @@ def fit_logistic_regression(
     labels, documents = list(sizes), sum(sizes.values())
     if len(labels) < 2:
         return LinearClassifier([], np.zeros((0, width)), np.zeros(0))
+    is_binary = len(labels) == 2
     estimator = LogisticRegression(
         regParam=1 / (inverse_penalty * documents),
         standardization=False,
@@ -124,13 +132,12 @@ def fit_logistic_regression(
         weightCol="weight",
     )
     examples = _numbered(train, label, labels).selectExpr("*", "1D AS weight")
-    if len(labels) == 2:
-        examples = _with_variance_floor(examples, width)
+    examples = examples.union(_variance_floor(examples, width, inverse_penalty, is_binary))
     model = estimator.fit(examples.coalesce(math.ceil(documents / _DOCUMENTS_PER_TASK)))
     if model.summary.totalIterations >= max_iterations:
         logger.warning("Logistic regression did not converge in %d iterations.", max_iterations)
     weights, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
-    if len(labels) == 2:
+    if is_binary:
         weights, intercepts = np.vstack([np.zeros(width), weights]), np.append(0.0, intercepts)
     return LinearClassifier(labels, weights, intercepts)
 
@@ -149,17 +156,27 @@ def _numbered(train: DataFrame, label: str, labels: list[str]) -> DataFrame:
     )
 
 
-def _with_variance_floor(examples: DataFrame, width: int) -> DataFrame:
-    """Add a row that is too light to move the optimum but keeps every feature's variance up.
+def _variance_floor(
+    examples: DataFrame, width: int, inverse_penalty: float, is_binary: bool
+) -> DataFrame:
+    """For each rare term, a row so light that it raises the term's variance but not the loss.
 
     MLlib always solves on features divided by their deviation. That blows up the penalty on rare
-    terms, and a fit that needs twenty iterations takes hundreds. Only the binary loss is computed
-    stably enough for the row's huge margin.
+    terms, and a fit that needs thirty iterations takes several hundred. A term's coefficient is at
+    most ``inverse_penalty`` times the sum of its values, which bounds the row's margin.
     """
-    floor = examples.sparkSession.range(1, numPartitions=1).select(
-        F.lit(0), array_to_vector(F.expr(f"array_repeat(4e12, {width})")), F.lit(1e-24)
+    floor, reach = _BINARY_FLOOR if is_binary else _MULTINOMIAL_FLOOR
+    sums = aggregate(
+        feature_entries(examples, "label"),
+        ["position"],
+        f"least({literal(reach / inverse_penalty)} / sum(weight), {_MAX_FLOOR_VALUE}D) AS value",
+        f"{literal(floor)} - sum(weight * weight) AS shortfall",
     )
-    return examples.union(floor)
+    vector = f"0 AS type, {width} AS size, array(position) AS indices, array(value) AS values"
+    row = f"struct(0 AS label, struct({vector}) AS features, shortfall / power(value, 2) AS weight)"
+    # JSON is the one way that SQL has to build a sparse vector.
+    parsed = F.from_json(F.expr(f"to_json({row})"), examples.schema)
+    return sums.where("shortfall > 0").select(parsed.alias("row")).select("row.*")
 
 
 def _softmax_scores(features: pa.Array, weights: np.ndarray, intercepts: np.ndarray) -> pa.Array:

@@ -117,6 +117,11 @@ def test_formats_are_tried_in_the_given_order(check):
     check(dates.parsed_timestamp("x", ["dd/MM/yyyy", "MM/dd/yyyy"]), cases | {"2024-01-01": None})
 
 
+def test_any_spark_pattern_can_be_given(check):
+    cases = {"5 Mar 24 at 1:05 PM": datetime(2024, 3, 5, 13, 5), "5 Mar 24": datetime(2024, 3, 5)}
+    check(dates.parsed_timestamp("x", ["d MMM yy[ 'at' h:mm a]"]), cases | {"5 Mur 24": None})
+
+
 def test_an_hour_that_the_session_zone_skips_still_parses(spark, check):
     cases = dict.fromkeys(["31.3.2024 2:30", "2024-03-31 02:30:00"], datetime(2024, 3, 31, 2, 30))
     with settings(spark, {"spark.sql.session.timeZone": "Europe/Oslo"}):

@@ -10,9 +10,9 @@ from tillsight.plans.cleaning import clean_table
 from tillsight.plans.exploration import explore_sales
 from tillsight.plans.segmentation import segment_customers
 from tillsight.plans.sentiment import classify_sentiment
-from tillsight.session import session_builder
+from tillsight.session import session_builder, size_shuffles
 from tillsight.sources.csv_output import Tables, read_written_csv
-from tillsight.sources.inputs import open_input
+from tillsight.sources.inputs import CATALOG_PREFIX, open_input
 from tillsight.sources.stop_words import stop_words_in
 
 # The small tables that are also printed when a job ends.
@@ -36,6 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     spark = session_builder().getOrCreate()
     job, source, output_dir = options.pop("job"), options.pop("input"), options.pop("output_dir")
+    if not source.startswith(CATALOG_PREFIX):
+        size_shuffles(spark, source)
     tables = job(spark, source, output_dir, **_job_options(spark, options))
     for name in filter(tables.__contains__, _PRINTED):
         print(name)

@@ -29,6 +29,16 @@ COMMON_FORMATS = (
 # The month label of rows without a readable date.
 UNDATED_MONTH = "NaT"
 
+_PATTERN_PIECE = re.compile(r"'[^']*'|([A-Za-z])\1*|.")
+# What the numeric fields and optional sections of a pattern match. There is no year 0.
+_SHAPES = {
+    "yyyy": r"(?!0000)\d\d\d\d",
+    **{letter: r"\d\d?" for letter in "MdHms"},
+    **{letter * 2: r"\d\d" for letter in "MdHms"},
+    "[": "(?:",
+    "]": ")?",
+}
+
 
 def parsed_timestamp(text: Sql, formats: Sequence[str] = STANDARD_FORMATS) -> Sql:
     """The time that the text spells exactly in the first fitting format, or null.
@@ -50,24 +60,34 @@ def month_label(timestamp: Sql) -> Sql:
 
 
 def _cast_standard(text: Sql, formats: Sequence[str]) -> Sql:
-    """Check the shape, then cast: several times faster than a pattern parser that throws."""
+    """Check the shape, then cast, which is several times faster than a pattern parser."""
     year, month, day = f"substr({text}, 7, 4)", f"substr({text}, 1, 2)", f"substr({text}, 4, 2)"
     reordered = f"concat({year}, '-', {month}, '-', {day}, substr({text}, 11))"
     as_iso = {(ISO_DATE, ISO_TIME): text, (MONTH_FIRST_DATE, MONTH_FIRST_TIME): reordered}
     branches = [f"WHEN {text} < '0' OR {text} >= ':' THEN NULL"]
     for family, iso_text in as_iso.items():
-        if shapes := "|".join(_shape(form) for form in formats if form in family):
-            exact_shape = literal(rf"^(?:{shapes})\z")
-            branches.append(f"WHEN {text} RLIKE {exact_shape} THEN {iso_text}")
+        if wanted := [form for form in formats if form in family]:
+            branches.append(f"WHEN {_has_shape(text, wanted)} THEN {iso_text}")
     return f"try_cast(CASE {' '.join(branches)} END AS TIMESTAMP_NTZ)"
 
 
-def _shape(form: str) -> str:
-    """A fixed-width format as a regular expression. There is no year 0."""
-    return re.sub("[yMdHms]", r"\\d", form.replace("yyyy", "(?!0000)yyyy"))
-
-
 def _parse_pattern(text: Sql, form: str) -> Sql:
-    """Parse at UTC, where daylight saving skips and repeats no hour, then drop the zone."""
-    instant = f"try_to_timestamp(concat({text}, ' Z'), {literal(form + ' X')})"
+    """Parse at UTC, where daylight saving skips and repeats no hour, then drop the zone.
+
+    Every failure costs the parser an exception, so it is given only text of the right shape.
+    """
+    zoned = f"if({_has_shape(text, [form])}, concat({text}, ' Z'), NULL)"
+    instant = f"try_to_timestamp({zoned}, {literal(form + ' X')})"
     return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"
+
+
+def _has_shape(text: Sql, formats: Sequence[str]) -> Sql:
+    """Whether the digits and separators of a text are laid out as in one of the formats."""
+
+    def shape(match: re.Match[str]) -> str:
+        piece = match.group()
+        return _SHAPES.get(piece, ".*" if piece.isalpha() or "'" in piece else re.escape(piece))
+
+    shapes = "|".join(_PATTERN_PIECE.sub(shape, form) for form in formats)
+    whole_text = literal(rf"^(?:{shapes})\z")
+    return f"{text} RLIKE {whole_text}"

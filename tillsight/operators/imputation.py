@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillsight.frames import stacked, value_of, with_columns
+from tillsight.frames import local_table, with_columns
 from tillsight.functions.sql import Sql, literal, quoted
 from tillsight.operators.columns import NUMERIC, TEMPORAL, TEXT, is_kind, number_in
 from tillsight.operators.order_statistics import (
@@ -14,7 +14,7 @@ from tillsight.operators.order_statistics import (
     interpolate,
     neighbour_ranks,
 )
-from tillsight.operators.profile import column_modes
+from tillsight.operators.profile import column_modes, null_counts
 
 # What fills a text column without any value, and the wording of the audit table.
 UNKNOWN_TEXT = "Unknown"
@@ -91,27 +91,27 @@ def fit_median_fills(df: DataFrame, columns: Sequence[str]) -> dict[str, MedianF
     return fills
 
 
-def imputation_notes(df: DataFrame, fills: Fills) -> DataFrame:
+def count_gaps(df: DataFrame) -> dict[str, int]:
+    """The columns that have missing values, and how many."""
+    return {name: gaps for name, gaps in null_counts(df).collect() if gaps}
+
+
+def imputation_notes(df: DataFrame, gaps: Mapping[str, int], fills: Fills) -> DataFrame:
     """The audit table of filling: for each column with gaps, how many and what fills them."""
 
-    def treatment(name: str) -> tuple[Sql, Sql, Sql]:
-        fill = literal(fills.get(name))
+    def note(name: str) -> tuple:
         if is_kind(df, name, NUMERIC):
-            return literal(MEDIAN_STRATEGY), fill, "NULL"
-        strategy = NEIGHBOUR_STRATEGY if is_kind(df, name, TEMPORAL) else MODE_STRATEGY
-        return literal(strategy), "NULL", fill
-
-    gaps = ", ".join(f"count_if({value_of(df, name)} IS NULL)" for name in df.columns)
-    rows = [(literal(name), f"gaps[{n}]", *treatment(name)) for n, name in enumerate(df.columns)]
-    notes = stacked(
-        rows,
-        column_name="string",
-        missing_before="long",
-        strategy="string",
-        fill_number="double",
-        fill_text="string",
+            return name, gaps[name], MEDIAN_STRATEGY, fills[name], None
+        if is_kind(df, name, TEMPORAL):
+            return name, gaps[name], NEIGHBOUR_STRATEGY, None, None
+        return name, gaps[name], MODE_STRATEGY, None, fills[name]
+
+    return local_table(
+        df.sparkSession,
+        map(note, gaps),
+        "column_name string, missing_before bigint, strategy string, fill_number double, "
+        "fill_text string",
     )
-    return df.selectExpr(f"array({gaps}) AS gaps").selectExpr(notes).where("missing_before > 0")
 
 
 def _quartile_origins(count: int, gaps: int) -> dict[int, int | None]:

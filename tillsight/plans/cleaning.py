@@ -14,11 +14,12 @@ from tillsight.operators.columns import (
     NUMERIC,
     TEMPORAL,
     columns_of,
+    is_kind,
     normalize_column_names,
     tidy_name,
 )
-from tillsight.operators.ordered_fill import fill_in_order
 from tillsight.operators.duplicates import drop_duplicate_rows
+from tillsight.operators.ordered_fill import fill_in_order
 from tillsight.operators.profile import quality_report
 from tillsight.sources.csv_output import Tables, write_report
 from tillsight.sources.inputs import ROW_ORDER, Location, open_input
@@ -40,7 +41,7 @@ class Cleaning:
     original_names: list[str]
     distinct: DataFrame
     repaired: DataFrame
-    dates: list[str]
+    gaps: dict[str, int]
     fills: imputation.Fills
     fences: dict[str, outliers.Fences]
 
@@ -65,19 +66,22 @@ class Cleaning:
         repaired = stage(repair.repair_text(distinct.drop(_COPIES), untouched, date_formats))
 
         data = repaired.drop(*untouched)
-        numeric, dates = columns_of(data, NUMERIC), columns_of(data, TEMPORAL)
+        numeric = columns_of(data, NUMERIC)
+        gaps = imputation.count_gaps(data)
+        categorical = [name for name in gaps if not is_kind(data, name, NUMERIC + TEMPORAL)]
         medians, modes = run_together(
             df.sparkSession,
             lambda: imputation.fit_median_fills(data, numeric),
-            lambda: imputation.fit_modes(data, data.drop(*numeric, *dates).columns),
+            lambda: imputation.fit_modes(data, categorical),
         )
         fills = {name: fill.median for name, fill in medians.items()} | modes
         fences = {name: outliers.Fences.around(fill.q1, fill.q3) for name, fill in medians.items()}
-        return cls(order, original_names, distinct, repaired, dates, fills, fences)
+        return cls(order, original_names, distinct, repaired, gaps, fills, fences)
 
     def cleaned(self) -> DataFrame:
         """The cleaned table, with its order column."""
-        dated = fill_in_order(self.repaired, self.dates, self.order)
+        dates = [name for name in self.gaps if is_kind(self.repaired, name, TEMPORAL)]
+        dated = fill_in_order(self.repaired, dates, self.order)
         return outliers.clip(imputation.fill_gaps(dated, self.fills), self.fences)
 
     def quality_before(self) -> DataFrame:
@@ -91,9 +95,7 @@ class Cleaning:
 
     def imputation_notes(self) -> DataFrame:
         """For each column that had gaps, how many and what filled them."""
-        treated = (name for name in self.repaired.columns if name in {*self.dates, *self.fills})
-        data = self.repaired.selectExpr(*map(quoted, treated))
-        return imputation.imputation_notes(data, self.fills)
+        return imputation.imputation_notes(self.repaired, self.gaps, self.fills)
 
     def outlier_notes(self) -> DataFrame:
         """For each capped column, its fences and how many values lay beyond them."""

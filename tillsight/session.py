@@ -7,11 +7,24 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Checkpoints are removed as soon as no table refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a longer method, so for very wide tables Spark should split its code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 256 * 2**20
+
 
 def session_builder(app_name: str = "tillsight") -> SparkSession.Builder:
-    """A builder with the library's settings. Master and sizing are left to ``spark-submit``."""
+    """A builder with the library's settings. Master and memory are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+def size_shuffles(spark: SparkSession, path: str) -> None:
+    """Fit the number of shuffle partitions to the input files, unless the session sets it."""
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        (size,) = spark.read.format("binaryFile").load(path).selectExpr("sum(length)").first()
+        partitions = (size or 0) // _INPUT_BYTES_PER_PARTITION
+        spark.conf.set(_SHUFFLE_PARTITIONS, max(partitions, spark.sparkContext.defaultParallelism))

@@ -20,7 +20,7 @@ def drop_duplicate_rows(df: DataFrame, order: str, copies: str | None = None) ->
 
     If ``copies`` is given, a column of that name tells how many rows each kept row stands for.
     """
-    data = [quoted(name) for name in df.columns if name != order]
+    data = [quoted(name) for name in df.columns if name != order] or ["true"]
     tally = [] if copies is None else [f"count(*) AS {quoted(copies)}"]
     firsts = aggregate(nan_to_null(df), data, f"min({quoted(order)}) AS {quoted(order)}", *tally)
     return firsts.selectExpr(*map(quoted, df.columns if copies is None else [*df.columns, copies]))

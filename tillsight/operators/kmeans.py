@@ -6,9 +6,9 @@ iteration, which adds up to thousands of passes. Here all runs share a handful:
 1. Spark groups the points into a bounded number of grid cells, each with its mean and size.
 2. Every restart is seeded by k-means++ and settled on those cells, which lands it next to where it
    would end on the points themselves. MLlib seeds from a weighted summary in much the same way.
-3. Lloyd's algorithm then runs on all points. One pass advances all runs: tasks return sums per run
-   and cluster, and Spark adds them up. After the first pass only the best start of each cluster
-   count goes on, until practically no point changes its cluster.
+3. Lloyd's algorithm then takes the best starts on over all points. One pass advances all of them:
+   tasks return sums per run and cluster, and Spark adds them up. After the first pass only the
+   winner of each cluster count goes on, until practically no point changes its cluster.
 
 The grid assumes a few standardised features. Every point takes part in every step.
 """
@@ -24,15 +24,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from tillsight.frames import aggregate, collect_bounded
-from tillsight.functions.sql import Sql, literal, quoted
+from tillsight.functions.sql import Sql, literal, literals, quoted
 
 RESTARTS = 10
 SEED = 42
 MAX_ITERATIONS = 300
 
 _MAX_CELLS = 4096
-# Cell widths are powers of two, from 2**-20 to 2**12 standard deviations.
-_FINEST_GRID, _COARSEST_GRID = -20, 12
+# The widths to choose from, in standard deviations.
+_CELL_WIDTHS = [2.0**exponent for exponent in range(-20, 13)]
+# A start has settled on the cells when a step lowers its cost by less than this share.
+_SETTLED_ON_CELLS = 1e-6
+# How many starts of each cluster count go on from the cells to the points.
+_FINALISTS = 3
 # A run has settled when at most this share of the points is nearer to another cluster's mean.
 _SETTLED_SHARE = 0.002
 # Inertia has settled when moving the centres to their means lowers it by at most this share.
@@ -94,7 +98,7 @@ def fit_kmeans(
     runs = [
         _Run(k, centres)
         for k in sorted({*cluster_counts, *inertia_only} if len(cells) else [])
-        for centres in _distinct_starts(cells, weights, k, restarts, seed)
+        for centres in _promising_starts(cells, weights, k, restarts, seed)
     ]
     best: dict[int, _Run] = {}
     for _ in range(MAX_ITERATIONS):
@@ -117,9 +121,8 @@ def _summarize(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def cell(width: Sql) -> list[Sql]:
         return [f"floor({feature} / {width} + 0.5D)" for feature in features]
 
-    widths = f"transform(sequence({_FINEST_GRID}, {_COARSEST_GRID}), n -> power(2, n))"
     occupied = aggregate(
-        points.selectExpr("*", f"explode({widths}) AS _width"),
+        points.selectExpr("*", f"explode(array({literals(_CELL_WIDTHS)})) AS _width"),
         ["_width"],
         f"approx_count_distinct(xxhash64({', '.join(cell('_width'))}), 0.1) AS cells",
     ).collect()
@@ -131,41 +134,43 @@ def _summarize(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return _matrix(table.select(points.columns)), table["_size"].to_numpy().astype(float)
 
 
-def _distinct_starts(
+def _promising_starts(
     cells: np.ndarray, weights: np.ndarray, k: int, restarts: int, seed: int
 ) -> list[np.ndarray]:
-    """The different sets of centres on which the restarts settle."""
+    """The few best of the different sets of centres on which the restarts settle."""
     seeds = (_seed(cells, weights, k, np.random.default_rng([seed, k, n])) for n in range(restarts))
-    settled = (np.unique(_settle(cells, weights, centres), axis=0) for centres in seeds)
-    return list({centres.tobytes(): centres for centres in settled}.values())
+    by_cost = dict(_settle(cells, weights, centres) for centres in seeds)
+    return [np.unique(by_cost[cost], axis=0) for cost in sorted(by_cost)[:_FINALISTS]]
 
 
 def _seed(cells: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     """Greedy k-means++: draw a few cells by squared distance and keep the one that helps most."""
     chosen = [rng.choice(len(cells), p=weights / weights.sum())]
-    gaps = _squared_distances(cells, cells[chosen])[0]
+    gaps = _squared_distances(cells, cells[chosen[0]])
     while len(chosen) < k and gaps.any():
         odds = weights * gaps
         drawn = rng.choice(len(cells), size=2 + int(math.log(k)), p=odds / odds.sum())
-        outcomes = np.minimum(gaps, _squared_distances(cells, cells[drawn]))
+        outcomes = np.minimum(gaps, [_squared_distances(cells, cell) for cell in cells[drawn]])
         best = (outcomes * weights).sum(axis=1).argmin()
         chosen.append(drawn[best])
         gaps = outcomes[best]
     return cells[chosen]
 
 
-def _settle(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Move the centres to the weighted means of their cells until they stay."""
-    moments = cells.T * weights
+def _settle(
+    cells: np.ndarray, weights: np.ndarray, centres: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """Move the centres to the weighted means of their cells until the cost stays; returns both."""
+    moments, cost = cells.T * weights, math.inf
     for _ in range(MAX_ITERATIONS):
-        labels, _ = _nearest(cells, centres)
+        labels, distances = _nearest(cells, centres)
+        before, cost = cost, float((weights * distances).sum())
+        if cost >= before * (1 - _SETTLED_ON_CELLS):
+            break
         sizes = np.bincount(labels, weights)
         sums = np.column_stack([np.bincount(labels, moment) for moment in moments])
-        means = sums[sizes > 0] / sizes[sizes > 0, None]
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return centres
+        centres = sums[sizes > 0] / sizes[sizes > 0, None]
+    return cost, centres
 
 
 def _lloyd_pass(points: DataFrame, runs: Sequence[_Run]) -> list[list[Row]]:
@@ -237,16 +242,18 @@ def _advance(run: _Run, sums: Sequence[Row], inertia_only: bool) -> _Run:
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest centre, and its squared distance from it."""
-    distances = _squared_distances(points, centres)
-    least = distances.min(axis=0)
-    return (distances == least).argmax(axis=0), least
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """A row per centre and a column per point."""
-    offsets = points.T[:, None, :] - centres.T[:, :, None]
-    return np.einsum("fcp,fcp->cp", offsets, offsets)
+    """Each point's nearest centre, the first on a tie, and its squared distance from it."""
+    labels, least = np.zeros(len(points), np.intp), np.full(len(points), np.inf)
+    for number, centre in enumerate(centres):
+        distances = _squared_distances(points, centre)
+        np.maximum(labels, number * (distances < least), out=labels)
+        np.minimum(least, distances, out=least)
+    return labels, least
+
+
+def _squared_distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    offsets = points.T - centre[:, None]
+    return np.einsum("fp,fp->p", offsets, offsets)
 
 
 def _matrix(table: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -53,12 +53,14 @@ def top_rows(df: DataFrame, order: Sequence[Column | str], n: int, name: str) ->
 def first_rows(df: DataFrame, order: str, n: int = 5) -> DataFrame:
     """The ``n`` rows with the lowest values of the unique integer column ``order``.
 
-    For a large ``n`` the last wanted key is looked up first, which leaves a plain filter.
+    The last wanted key is looked up first. That reads one column and leaves a plain filter, for
+    which Parquet skips most of an ordered table.
     """
+    keys = df.selectExpr("0 AS group", f"bigint({quoted(order)}) AS value")
     if n <= _MAX_MERGED_LIMIT:
-        return df.orderBy(quoted(order)).limit(n)
-    keys = OrderStatistics(df.selectExpr("0 AS group", f"bigint({quoted(order)}) AS value"))
-    if keys.counts.get(0, 0) <= n:
-        return df
-    last_key = keys.values_at({0: [n - 1]})[0][n - 1]
+        last_key = max((row.value for row in keys.orderBy("value").take(n)), default=None)
+    else:
+        statistics = OrderStatistics(keys)
+        last_rank = min(statistics.counts.get(0, 0), n) - 1
+        last_key = statistics.values_at({0: [last_rank]})[0][last_rank] if last_rank >= 0 else None
     return df.where(f"{quoted(order)} <= {literal(last_key)}")

@@ -40,7 +40,8 @@ class Input:
         """The first few rows."""
         if self.order is None:
             return self.rows.limit(PREVIEW_ROWS)
-        return first_rows(self.rows, self.order, PREVIEW_ROWS).drop(self.order)
+        first = first_rows(self.rows, self.order, PREVIEW_ROWS)
+        return first.orderBy(quoted(self.order)).limit(PREVIEW_ROWS).drop(self.order)
 
     def ordered(self) -> "Input":
         """This input with an order column: its own, or else the order in which it is stored."""

@@ -49,7 +49,9 @@ def test_planted_clusters_are_recovered(points):
     planted = np.repeat(np.arange(4), [500, 50, 5, 1])
     centres = np.array([[0, 0, 0], [10, 0, 20], [20, 20, 0], [30, 20, 20]])
     df = points(centres[planted] + RNG.normal(scale=0.01, size=(len(planted), 3)))
-    assert column(segments.kmeans_segments(df, FEATURES), "cluster", "id") == planted.tolist()
+    names = ["days.idle", "Visits `n`", "spend"]
+    clustered = segments.kmeans_segments(df.toDF("id", *names), names)
+    assert column(clustered, "cluster", "id") == planted.tolist()
 
 
 @pytest.mark.parametrize("name", CLOUDS)

@@ -7,12 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, assert_same_rows, rows
+from tillsight.operators.duplicates import distinct_rows
 from tillsight.queries import cleaning_sql, customers_sql, sales_sql, sentiment_sql, streams
 from tillsight.sources.tables import SCHEMAS, table_path
 from tillsight.streaming import keyed_table
 from tillsight.streaming.deliveries import CustomerTotals
 from tillsight.streaming.keyed_table import KeyedTable
+from tillsight.streaming.runner import append_once, read_as_stream
 
 STREAMS = {
     streams.stream_customer_rfm: ("invoice_lines", customers_sql.CUSTOMER_RFM),
@@ -77,6 +79,16 @@ def test_a_failed_increment_counts_once(spark, odd_tables, tmp_path, monkeypatch
     assert len(list((tmp_path / "result").iterdir())) == 3
 
 
+def test_copies_on_a_stream_are_combined_before_they_reach_the_state(spark, tmp_path):
+    values = "array(0D, -0D, double('nan'), NULL, 1D)"
+    copies = spark.range(50_000).selectExpr(f"{values}[int(id % 5)] AS `unit.price`", "'a' AS shop")
+    copies.write.parquet(str(tmp_path / "in"))
+    stream = read_as_stream(spark, str(tmp_path / "in"), copies.schema, str(tmp_path))
+    distinct = distinct_rows(stream)
+    assert "MapInArrow" in distinct._jdf.queryExecution().analyzed().toString()
+    assert_same_rows(append_once(distinct, str(tmp_path)), [(0.0, "a"), (1.0, "a"), (None, "a")])
+
+
 def test_merging_goes_on_from_the_last_complete_delivery(spark, odd_tables, tmp_path, monkeypatch):
     fail_on_second_write(monkeypatch, after_writing=True)
     with pytest.raises(OSError, match="storage went away"):
@@ -117,6 +129,6 @@ def test_a_half_written_change_is_ignored_and_then_redone(spark, table, tmp_path
     KeyedTable(spark, str(tmp_path), change.schema, ["key"]).upsert(change, 0)
     next(tmp_path.glob("*/_SUCCESS")).unlink()
     stored = KeyedTable(spark, str(tmp_path), change.schema, ["key"])
-    assert rows(stored.read()) == [] and not stored.has_applied(0)
+    assert rows(stored.read()) == [] and not stored.applied
     stored.upsert(change, 0)
     assert rows(stored.read()) == [("a", 1)]

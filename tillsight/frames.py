@@ -55,6 +55,11 @@ def with_costly_columns(df: DataFrame, expressions: Mapping[str, Sql]) -> DataFr
     return df.selectExpr(*others, f"inline(array(struct({fields})))")
 
 
+def with_plain_names(df: DataFrame) -> DataFrame:
+    """Name the columns by position, because ``mapInArrow`` cannot take a name with a dot."""
+    return df.toDF(*(f"column_{position}" for position in range(len(df.columns))))
+
+
 def aggregate(df: DataFrame, keys: Sequence[Sql], *measures: Sql) -> DataFrame:
     """Group by SQL expressions and compute SQL aggregates."""
     return df.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))

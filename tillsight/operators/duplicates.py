@@ -3,16 +3,28 @@
 Copies combine before the shuffle, so a row repeated a billion times costs one row per task.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, FloatType
 
-from tillsight.frames import aggregate
+from tillsight.frames import aggregate, with_columns, with_plain_names
 from tillsight.functions.sql import quoted
-from tillsight.operators.columns import nan_to_null
+from tillsight.operators.columns import columns_of, nan_to_null
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Each different row once. On a stream, a copy is recognised however late it arrives."""
-    return nan_to_null(df).dropDuplicates()
+    rows = nan_to_null(df)
+    if df.isStreaming:
+        # Unlike the batch operator, the streaming one combines nothing before its shuffle, and
+        # it tells -0.0 from 0.0.
+        doubles = columns_of(df, (DoubleType, FloatType))
+        rows = with_columns(rows, {name: f"{quoted(name)} + 0F" for name in doubles})
+        plain = with_plain_names(rows)
+        rows = plain.mapInArrow(_distinct_in_batches, plain.schema).toDF(*df.columns)
+    return rows.dropDuplicates()
 
 
 def drop_duplicate_rows(df: DataFrame, order: str, copies: str | None = None) -> DataFrame:
@@ -34,3 +46,9 @@ def duplicate_count(df: DataFrame) -> DataFrame:
         "count(*) AS distinct_rows",
         "coalesce(sum(_copies), 0) - count(*) AS duplicate_count",
     )
+
+
+def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()

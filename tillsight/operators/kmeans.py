@@ -23,8 +23,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
-from tillsight.frames import aggregate, collect_bounded
-from tillsight.functions.sql import Sql, literal, literals, quoted
+from tillsight.frames import aggregate, collect_bounded, with_plain_names
+from tillsight.functions.sql import Sql, literal, literals
 
 RESTARTS = 10
 SEED = 42
@@ -94,6 +94,7 @@ def fit_kmeans(
     The further counts in ``inertia_only`` stop as soon as their inertia has settled, although
     points may still drift between neighbouring clusters.
     """
+    points = with_plain_names(points)
     cells, weights = _summarize(points)
     runs = [
         _Run(k, centres)
@@ -116,7 +117,7 @@ def fit_kmeans(
 
 def _summarize(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The means and sizes of the occupied cells of the finest grid that has few enough of them."""
-    features = [quoted(name) for name in points.columns]
+    features = points.columns
 
     def cell(width: Sql) -> list[Sql]:
         return [f"floor({feature} / {width} + 0.5D)" for feature in features]

@@ -65,7 +65,7 @@ class Segmentation:
         cls,
         df: DataFrame,
         features: Sequence[str],
-        cluster_counts: Collection[int],
+        cluster_counts: Collection[int] = (),
         elbow_counts: Collection[int] = (),
         restarts: int = RESTARTS,
         seed: int = SEED,
@@ -115,7 +115,7 @@ def kmeans_segments(
     seed: int = SEED,
 ) -> DataFrame:
     """Add each row's k-means ``cluster`` on the standardised features."""
-    return Segmentation.fit(df, features, [k], (), restarts, seed).segments(k)
+    return Segmentation.fit(df, features, [k], restarts=restarts, seed=seed).segments(k)
 
 
 def elbow_curve(
@@ -126,7 +126,10 @@ def elbow_curve(
     seed: int = SEED,
 ) -> DataFrame:
     """The within-cluster sum of squares of the standardised features for each cluster count."""
-    return Segmentation.fit(df, features, (), cluster_counts, restarts, seed).elbow_curve()
+    fitted = Segmentation.fit(
+        df, features, elbow_counts=cluster_counts, restarts=restarts, seed=seed
+    )
+    return fitted.elbow_curve()
 
 
 def cluster_profile(segments: DataFrame, measures: Sequence[str]) -> DataFrame:

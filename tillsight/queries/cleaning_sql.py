@@ -4,6 +4,8 @@ SQL cannot let the data choose a column's type, so the statements about whole cl
 that each column ends with its usual type.
 """
 
+from collections.abc import Callable, Iterable
+
 from tillsight.queries import rules_sql as rules
 from tillsight.queries.cleaning import CLEAN_EXPORT_SCHEMA, CLEAN_MEMBERS_SCHEMA
 from tillsight.queries.files_sql import TYPED_EXPORT
@@ -19,7 +21,7 @@ _CATEGORIES = ("gender", "city", "delivery_time", "promo_code", "newsletter", "f
 _MEMBERS = f"SELECT * REPLACE ({rules.present('rating')} AS rating) FROM member_records"
 
 
-def _each(columns, rule) -> str:
+def _each(columns: Iterable[str], rule: Callable[[str], str]) -> str:
     return ", ".join(f"{rule(column)} AS {column}" for column in columns)
 
 
@@ -73,7 +75,7 @@ def _stages(source: str, order: str, types: dict[str, str]) -> str:
     """
 
 
-def _promoted(columns, rule, name: str, share: float) -> str:
+def _promoted(columns: Iterable[str], rule: Callable[[str], str], name: str, share: float) -> str:
     return rules.union(
         f"""SELECT *, count({name}) OVER () / count(*) OVER () AS parsed_share
         FROM (

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillsight.frames import aggregate
-from tillsight.functions.sql import literal, quoted
+from tillsight.functions.sql import literal, literals, quoted
 from tillsight.operators.rfm import purchase_totals, rfm_from_totals
 from tillsight.storage import stage
 from tillsight.streaming.keyed_table import KeyedTable
@@ -40,8 +39,10 @@ class CustomerTotals:
     def merge_all(self, purchases: DataFrame, batch: str) -> None:
         """Merge, in rising order, each delivery that the column ``batch`` numbers.
 
-        The lines are scanned once for all deliveries, and each merge reads only its own totals.
+        The lines are scanned once for all new deliveries, and each merge reads only its totals.
         """
+        if merged_before := sorted(self._table.applied):
+            purchases = purchases.where(f"{quoted(batch)} NOT IN ({literals(merged_before)})")
         totals = stage(purchase_totals(purchases, batch, self._customer), partition_by=batch)
         numbers = totals.selectExpr(quoted(batch)).distinct().orderBy(quoted(batch))
         for (batch_no,) in numbers.toLocalIterator():
@@ -49,14 +50,12 @@ class CustomerTotals:
             self._merge_totals(delivery, batch_no)
 
     def _merge_totals(self, totals: DataFrame, batch_no: int) -> None:
-        arriving = totals.selectExpr("*", f"int({batch_no}) AS last_batch_no", "true AS is_touched")
-        merged = aggregate(
-            arriving.unionByName(self.read().selectExpr("*", "false AS is_touched")),
-            [quoted(self._customer)],
-            "max(last_purchase_at) AS last_purchase_at",
-            "sum(frequency) AS frequency",
-            "sum(monetary) AS monetary",
-            "max(last_batch_no) AS last_batch_no",
-            "bool_or(is_touched) AS is_touched",
+        paired = totals.alias("new").join(self.read().alias("old"), self._customer, "left")
+        merged = paired.selectExpr(
+            quoted(self._customer),
+            "greatest(new.last_purchase_at, old.last_purchase_at) AS last_purchase_at",
+            "new.frequency + coalesce(old.frequency, 0) AS frequency",
+            "new.monetary + coalesce(old.monetary, 0) AS monetary",
+            f"greatest(int({literal(batch_no)}), old.last_batch_no) AS last_batch_no",
         )
-        self._table.upsert(merged.where("is_touched"), batch_no)
+        self._table.upsert(merged, batch_no)

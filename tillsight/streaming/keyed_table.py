@@ -52,9 +52,10 @@ class KeyedTable:
         found = (_Version(int(match[1]), match[2], int(match[3])) for match in matches)
         self._versions = [version for version in found if is_whole(spark, self._path(version))]
 
-    def has_applied(self, change_id: int) -> bool:
-        """Whether the change with this number is already in the table."""
-        return any(version.change_id == change_id for version in self._versions)
+    @property
+    def applied(self) -> set[int]:
+        """The numbers of the changes that are in the table."""
+        return {version.change_id for version in self._versions}
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -64,7 +65,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, change_id: int) -> None:
         """Insert or replace rows, at most one per key, unless the change was applied before."""
-        if self.has_applied(change_id):
+        if change_id in self.applied:
             return
         live = self._live_versions()
         is_snapshot = len(live) >= self._versions_per_snapshot

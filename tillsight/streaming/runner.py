@@ -61,7 +61,7 @@ def keep_current(totals: DataFrame, keys: list[str], work_dir: str) -> DataFrame
     table = KeyedTable(totals.sparkSession, f"{work_dir}/result", totals.schema, keys)
 
     def store(changed: DataFrame, increment: int) -> None:
-        if table.has_applied(increment):
+        if increment in table.applied:
             # Spark saves an increment's state only if its rows are computed, even on a replay.
             changed.write.format("noop").mode("overwrite").save()
         table.upsert(changed, increment)

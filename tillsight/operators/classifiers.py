@@ -28,12 +28,13 @@ MAX_ITERATIONS = 1_000
 
 _TOLERANCE = 1e-6
 # The least sum of squares a term is given, and the margin that the row which gives it may reach.
-# The multinomial loss overflows near a margin of 700, so its rows cannot be quite weightless: they
-# move probabilities by less than 0.001, no more than the solver's own error without them.
+# The multinomial loss overflows near a margin of 700, so its rows cannot be quite weightless.
 _BINARY_FLOOR = (16.0, math.inf)
 _MULTINOMIAL_FLOOR = (0.5, 300.0)
 # A larger value would drown the real ones in the rounding error of MLlib's running variance.
 _MAX_FLOOR_VALUE = 1e6
+# The most that such a row may move a coefficient.
+_MAX_FLOOR_PULL = 0.002
 # Every iteration is a job, so tasks with fewer documents than this would be mostly overhead.
 _DOCUMENTS_PER_TASK = 100_000
 # Scores closer than this differ only by rounding and count as a tie.
@@ -172,11 +173,12 @@ def _variance_floor(
         f"least({literal(reach / inverse_penalty)} / sum(weight), {_MAX_FLOOR_VALUE}D) AS value",
         f"{literal(floor)} - sum(weight * weight) AS shortfall",
     )
+    pull = f"least(shortfall / value, {literal(_MAX_FLOOR_PULL / inverse_penalty)})"
     vector = f"0 AS type, {width} AS size, array(position) AS indices, array(value) AS values"
-    row = f"struct(0 AS label, struct({vector}) AS features, shortfall / power(value, 2) AS weight)"
+    row = f"struct(0 AS label, struct({vector}) AS features, {pull} / value AS weight)"
     # JSON is the one way that SQL has to build a sparse vector.
     parsed = F.from_json(F.expr(f"to_json({row})"), examples.schema)
-    return sums.where("shortfall > 0").select(parsed.alias("row")).select("row.*")
+    return sums.where("shortfall > 0").select(parsed.alias("row")).select("row.*").coalesce(1)
 
 
 def _softmax_scores(features: pa.Array, weights: np.ndarray, intercepts: np.ndarray) -> pa.Array:

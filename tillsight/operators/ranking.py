@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.frames import aggregate, with_columns
+from tillsight.frames import aggregate, unpivot, with_columns
 from tillsight.functions.sql import literal, quoted
 from tillsight.operators.order_statistics import OrderStatistics
 from tillsight.storage import checkpoint
@@ -56,11 +56,12 @@ def first_rows(df: DataFrame, order: str, n: int = 5) -> DataFrame:
     The last wanted key is looked up first. That reads one column and leaves a plain filter, for
     which Parquet skips most of an ordered table.
     """
-    keys = df.selectExpr("0 AS group", f"bigint({quoted(order)}) AS value")
     if n <= _MAX_MERGED_LIMIT:
-        last_key = max((row.value for row in keys.orderBy("value").take(n)), default=None)
+        lowest = df.selectExpr(quoted(order)).orderBy(quoted(order)).take(n)
+        last_key = lowest[-1][0] if lowest else None
     else:
-        statistics = OrderStatistics(keys)
+        keys = unpivot(df, [quoted(order)], "bigint")
+        statistics = OrderStatistics(keys.withColumnRenamed("position", "group"))
         last_rank = min(statistics.counts.get(0, 0), n) - 1
         last_key = statistics.values_at({0: [last_rank]})[0][last_rank] if last_rank >= 0 else None
     return df.where(f"{quoted(order)} <= {literal(last_key)}")

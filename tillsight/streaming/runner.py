@@ -18,7 +18,7 @@ from tillsight.streaming.keyed_table import KeyedTable
 
 INCREMENTS = 3
 
-_MAX_ROWS_PER_PIECE = 100_000
+_MIN_ROWS_PER_PIECE = 20_000
 # Bounds the work that a failure can undo; a larger backlog simply takes more increments.
 _MAX_FILES_PER_CORE = 16
 
@@ -43,17 +43,18 @@ def read_as_stream(
     A folder is streamed where it lies, and files added later are picked up by the next run. An
     increment is made of whole files, so a table that is a single file is first cut into pieces.
     """
-    reader = spark.read.schema(schema)
+    cores = spark.sparkContext.defaultParallelism
     if not is_folder(spark, path):
         pieces = f"{work_dir}/pieces"
         if not is_whole(spark, pieces):
-            table = reader.parquet(path)
-            rows = min(table.count() // increments, _MAX_ROWS_PER_PIECE)
-            write_whole(table, pieces, maxRecordsPerFile=max(rows, 1))
+            table = spark.read.schema(schema).parquet(path)
+            per_increment = math.ceil(table.count() / increments)
+            per_piece = min(per_increment, max(per_increment // cores + 1, _MIN_ROWS_PER_PIECE))
+            write_whole(table, pieces, maxRecordsPerFile=per_piece)
         path = pieces
-    files = math.ceil(len(reader.parquet(path).inputFiles()) / increments)
-    files = min(files, _MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max(files, 1)).parquet(path)
+    backlog = len(spark.read.schema(schema).parquet(path).inputFiles())
+    files = min(max(round(backlog / increments), 1), _MAX_FILES_PER_CORE * cores)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(path)
 
 
 def keep_current(totals: DataFrame, keys: list[str], work_dir: str) -> DataFrame:

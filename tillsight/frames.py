@@ -65,6 +65,18 @@ def aggregate(df: DataFrame, keys: Sequence[Sql], *measures: Sql) -> DataFrame:
     return df.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
 
 
+def lookup_table(df: DataFrame, keys: Sequence[str], *measures: Sql) -> DataFrame:
+    """Aggregate by columns, for a join back to rows among which one key may be very frequent.
+
+    Adaptive execution splits a hot partition only if both sides of a join come straight from a
+    shuffle. Returning the keys as aggregates hides their partitioning, and so asks for one.
+    """
+    groups = [f"group_{position}" for position in range(len(keys))]
+    renamed = [f"{quoted(key)} AS {group}" for key, group in zip(keys, groups, strict=True)]
+    again = [f"min({quoted(key)}) AS {quoted(key)}" for key in keys]
+    return aggregate(df, renamed, *again, *measures).drop(*groups)
+
+
 def stacked(rows: Sequence[Sequence[Sql]], /, **types: str) -> Sql:
     """A generator that turns each input row into the given rows of the given typed columns."""
     if not rows:

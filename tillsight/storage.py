@@ -7,19 +7,29 @@ in ``spark.checkpoint.dir``.
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillsight-"))
+        if configured is None:
+            if not re.fullmatch(r"local(\[.*])?", context.master):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            configured = f"file://{tempfile.mkdtemp(prefix='tillsight-')}"
+            _remove_on_exit(spark, configured)
+        context.setCheckpointDir(configured)
     return context.getCheckpointDir()
 
 
@@ -37,14 +47,25 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a table once, as Parquet, for readers that each need a few columns or one partition.
 
-    The copy is removed when the application ends.
+    The shuffle files behind it are dropped at once, and the copy by ``release`` or when the
+    application ends.
     """
     spark = df.sparkSession
     folder = new_folder(spark, "stage")
-    df.write.parquet(folder, partitionBy=partition_by)
-    file_system, path = _resolve(spark, folder)
-    file_system.deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(folder)
+    with _dropping_shuffles(spark):
+        df.write.parquet(folder, partitionBy=partition_by)
+    _remove_on_exit(spark, folder)
+    staged = spark.read.schema(df.schema).parquet(folder)
+    _staged_folders[staged] = folder
+    return staged
+
+
+def release(*staged: DataFrame) -> None:
+    """Remove copies that ``stage`` returned and that nothing will read again."""
+    for df in staged:
+        if folder := _staged_folders.pop(df, None):
+            file_system, path = _resolve(df.sparkSession, folder)
+            file_system.delete(path, True)
 
 
 def file_size(spark: SparkSession, uri: str) -> int:
@@ -90,6 +111,47 @@ def is_whole(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def read_note(spark: SparkSession, location: str) -> str:
+    """The text of a small file."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_note(spark: SparkSession, location: str, text: str) -> None:
+    """Make a small file appear whole or not at all. Fails if it is there already."""
+    file_system, path = _resolve(spark, location)
+    _, draft = _resolve(spark, f"{location.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        file_system.delete(draft, False)
+        raise FileExistsError(f"Another writer has made {location}.")
+
+
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
+def _remove_on_exit(spark: SparkSession, folder: str) -> None:
+    file_system, path = _resolve(spark, folder)
+    file_system.deleteOnExit(path)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

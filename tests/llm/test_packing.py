@@ -83,6 +83,11 @@ def test_batches_hold_exactly_the_tokens_of_their_documents(table, encode):
         assert batches[row.batch_id].token_ids[row.slot] == (own + [-1] * 8)[: row.padded_length]
 
 
+def test_millions_of_blanks_are_counted(table):
+    docs = table(SCHEMA, [(1, " " * 2_000_000 + "x", None)])
+    assert rows(docs.select(Tokenizer.load().count())) == [(2_000_000,)]
+
+
 def test_an_empty_table_gives_no_batches(no_docs):
     assert rows(packing.pack(no_docs, Tokenizer.load())) == []
 

@@ -79,7 +79,7 @@ def fill_batches(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The batches that ``pack`` planned: ``batch_id``, and by slot ``lengths`` and ``token_ids``."""
+    """The planned batches, each with its ``batch_id`` and by slot ``lengths`` and ``token_ids``."""
     texts = keyed(docs, id_column, text_column).dropDuplicates(KEY)
     encoded = texts.select(
         F.expr(given_id("id", "own_id")), "tag", tokenizer.token_ids("text").alias("tokens")

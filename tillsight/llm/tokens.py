@@ -17,9 +17,11 @@ from tillsight.llm.documents import text_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# The split pattern of the 50k byte-level vocabularies. Grouping the alternatives that need no
-# look-ahead lets the regex engine try them in one step.
-SPLIT_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+# The split pattern of the 50k byte-level vocabularies. The regex engine tries the grouped
+# alternatives in one step, and would overflow its stack on an unbounded run of white space.
+SPLIT_PATTERN = (
+    r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s{1,65536}(?!\S)|\s"
+)
 
 
 @dataclass(frozen=True)

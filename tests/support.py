@@ -71,6 +71,21 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession):
+    """Gather the final plan of everything that Spark runs inside the block."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def latest() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    plans, before = [], latest()
+    yield plans
+    executions = map(store.execution, range(before + 1, latest() + 1))
+    plans += [found.get().physicalPlanDescription() for found in executions if found.isDefined()]
+
+
 def _in_fixed_order(table) -> list[tuple]:
     return rows(table) if isinstance(table, DataFrame) else sorted(table, key=_sort_key)
 

@@ -4,7 +4,8 @@ import itertools
 import re
 from collections.abc import Sequence
 
-from tillsight.functions.sql import Sql, literal
+from tillsight.functions.sql import Sql, literal, literals
+from tillsight.functions.strings import stripped
 
 ISO_DATE = "yyyy-MM-dd"
 ISO_TIME = "yyyy-MM-dd HH:mm:ss"
@@ -13,18 +14,22 @@ MONTH_FIRST_TIME = "MM/dd/yyyy HH:mm:ss"
 
 STANDARD_FORMATS = (ISO_DATE, ISO_TIME, MONTH_FIRST_DATE, MONTH_FIRST_TIME)
 
-# The formats tried when a column's format is not given. Month-first wins over day-first on a tie.
-COMMON_FORMATS = (
-    ISO_DATE,
-    ISO_TIME,
-    "yyyy-MM-dd[ ]['T']HH:mm[:ss[.SSSSSS]]",
-    "yyyy/M/d[ H:mm[:ss]]",
-    "M/d/yyyy[ H:mm[:ss]]",
-    "d/M/yyyy[ H:mm[:ss]]",
-    "M-d-yyyy[ H:mm[:ss]]",
-    "d-M-yyyy[ H:mm[:ss]]",
-    "d.M.yyyy[ H:mm[:ss]]",
+# The formats tried when a column's format is not given; the earlier wins a tie. Each also takes
+# padding and a time of day, and a two-digit year lies from 1969 to 2068.
+EVERYDAY_FORMATS = (
+    "yyyy-M-d",
+    "M/d/yyyy",
+    "d/M/yyyy",
+    "M/d/yy",
+    "d/M/yy",
+    "d.M.yyyy",
+    "d.M.yy",
+    "d-MMM-yyyy",
 )
+_LENIENT_FORMATS = (*EVERYDAY_FORMATS, "yyyy/M/d", "M-d-yyyy", "d-M-yyyy")
+KNOWN_FORMATS = (*_LENIENT_FORMATS, "yyyy-MM-dd[ ]['T']HH:mm[:ss[.SSSSSS]]['Z']")
+
+MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 # The month label of rows without a readable date.
 UNDATED_MONTH = "NaT"
@@ -38,19 +43,31 @@ _SHAPES = {
     "[": "(?:",
     "]": ")?",
 }
+_FIELDS = {
+    "yyyy": r"(?<year>(?!0000)\d{4})",
+    "yy": r"(?<year>\d\d)",
+    "M": r"(?<month>\d\d?)",
+    "MMM": "[A-Za-z]{3}",
+    "d": r"(?<day>\d\d?)",
+}
+_TIME_OF_DAY = r"(?:[ T](?<time>\d\d?:\d\d(?::\d\d)?)Z?)?"
 
 
 def parsed_timestamp(text: Sql, formats: Sequence[str] = STANDARD_FORMATS) -> Sql:
     """The time that the text spells exactly in the first fitting format, or null.
 
-    Formats are Spark datetime patterns without a zone. The session's time zone has no influence.
+    Formats are ``KNOWN_FORMATS`` or Spark datetime patterns without a zone. The session's time zone
+    has no influence.
     """
-    attempts = []
+    attempts = [] if formats else ["cast(NULL AS TIMESTAMP_NTZ)"]
     for is_standard, run in itertools.groupby(formats, STANDARD_FORMATS.__contains__):
         if is_standard:
             attempts.append(_cast_standard(text, list(run)))
         else:
-            attempts.extend(_parse_pattern(text, form) for form in run)
+            attempts.extend(
+                (_cast_lenient if form in _LENIENT_FORMATS else _parse_pattern)(text, form)
+                for form in run
+            )
     return f"coalesce({', '.join(attempts)})"
 
 
@@ -71,6 +88,21 @@ def _cast_standard(text: Sql, formats: Sequence[str]) -> Sql:
     return f"try_cast(CASE {' '.join(branches)} END AS TIMESTAMP_NTZ)"
 
 
+def _cast_lenient(text: Sql, form: str) -> Sql:
+    """Put the fields in ISO order and cast."""
+    text = stripped(text)
+    day = _PATTERN_PIECE.sub(lambda piece: _FIELDS.get(piece[0], re.escape(piece[0])), form)
+    shape = literal(rf"^{day}{_TIME_OF_DAY}\z")
+    month = literal("${month}")
+    if "MMM" in form:
+        month = f"array_position(array({literals(MONTH_NAMES)}), lower(split_part({text}, '-', 2)))"
+    layout = f"concat({literal('${year}-')}, {month}, {literal('-${day} ${time}')})"
+    iso_text = f"regexp_replace({text}, {shape}, {layout})"
+    if "yyyy" not in form:
+        iso_text = f"concat(if({iso_text} < '69', '20', '19'), {iso_text})"
+    return f"try_cast(if({text} RLIKE {shape}, {iso_text}, NULL) AS TIMESTAMP_NTZ)"
+
+
 def _parse_pattern(text: Sql, form: str) -> Sql:
     """Parse at UTC, where daylight saving skips and repeats no hour, then drop the zone.
 

@@ -12,6 +12,8 @@ WHITE_SPACE = (
 # Each standard gender value and the lower-case spellings that mean it.
 GENDER_SPELLINGS = {"Male": ("m", "male"), "Female": ("f", "female")}
 
+_CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+
 # The well-formed multi-byte sequences of UTF-8 (RFC 3629), one character per byte.
 _UTF8_SEQUENCE = (
     r"[\xC2-\xDF][\x80-\xBF]"
@@ -42,8 +44,10 @@ def tidied(text: Sql) -> Sql:
 
 def title_cased(text: Sql) -> Sql:
     """Text with each run of letters capitalised: ``non-binary`` gives ``Non-Binary``."""
-    pieces = rf"split({text}, r'(?<=\P{{L}})(?=\p{{L}})')"
-    capitalised = "piece -> concat(upper(left(piece, 1)), lower(substr(piece, 2)))"
+    pieces = f"split({text}, {literal(f'(?<!{_CASED})(?={_CASED})')})"
+    # The letter in front tells ``lower`` that a sigma right after the capital ends a word.
+    rest = "substr(lower(concat('a', substr(piece, 2))), 2)"
+    capitalised = f"piece -> concat(initcap(left(piece, 1)), {rest})"
     return f"array_join(transform({pieces}, {capitalised}), '')"
 
 

@@ -13,8 +13,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tillsight.frames import aggregate, require_columns, value_of, with_columns
-from tillsight.functions.dates import COMMON_FORMATS, STANDARD_FORMATS, parsed_timestamp
+from tillsight.frames import require_columns, value_of, with_columns
+from tillsight.functions.dates import STANDARD_FORMATS, parsed_timestamp
 from tillsight.functions.numbers import parsed_number
 from tillsight.functions.sql import Sql, quoted
 
@@ -64,6 +64,18 @@ def require_distinct_names(names: Sequence[str]) -> None:
         raise ValueError(f"Column names collide: {colliding}.")
 
 
+def distinct_names(names: Sequence[str]) -> list[str]:
+    """Number the names that repeat an earlier one but for case, which Spark would confuse."""
+    taken: dict[str, str] = {}
+    for name in names:
+        header, copy = name, 1
+        while header.lower() in taken:
+            copy += 1
+            header = f"{name} ({copy})"
+        taken[header.lower()] = header
+    return list(taken.values())
+
+
 def normalize_column_names(df: DataFrame) -> DataFrame:
     """Give every column its tidy name; fail if two end up the same."""
     names = [tidy_name(name) for name in df.columns]
@@ -95,20 +107,3 @@ def coerce_timestamp(
 ) -> DataFrame:
     """Make a column a timestamp without a zone. Text in none of the formats becomes null."""
     return with_columns(df, {column: timestamp_in(df, column, formats)})
-
-
-def detect_date_format(df: DataFrame, column: str) -> str:
-    """The common date format that reads the most values of a column; the earliest on a tie.
-
-    Each distinct value is tried once, so the answer does not depend on which rows come first.
-    """
-    if is_kind(df, column, TEMPORAL):
-        return COMMON_FORMATS[0]
-    values = aggregate(df, [f"string({quoted(column)}) AS text"], "count(*) AS rows")
-    readable = values.selectExpr(
-        *(
-            f"coalesce(sum(rows) FILTER (WHERE {parsed_timestamp('text', [form])} IS NOT NULL), 0)"
-            for form in COMMON_FORMATS
-        )
-    ).first()
-    return COMMON_FORMATS[readable.index(max(readable))]

@@ -1,6 +1,16 @@
 """The profiling queries in DuckDB SQL."""
 
-from tillsight.queries.rules_sql import describe, present, quality, types_of, union, without_nan
+from tillsight.queries.rules_sql import (
+    EVERYDAY,
+    describe,
+    everyday_timestamp,
+    present,
+    quality,
+    strip,
+    types_of,
+    union,
+    without_nan,
+)
 from tillsight.sources.tables import SCHEMAS
 
 _ORDER_TYPES = types_of(SCHEMAS["retail_orders"])
@@ -86,3 +96,31 @@ SELECT (SELECT count(*) FROM invoice_lines) AS row_count, count(*) AS distinct_r
     (SELECT count(*) FROM invoice_lines) - count(*) AS duplicate_count
 FROM (SELECT DISTINCT * REPLACE ({present("unit_price")} AS unit_price) FROM invoice_lines)
 """
+
+_DATE_TEXTS = union(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, {text} AS text {source}"
+    for table in ("branch_orders", "legacy_invoices")
+    for column, kind in types_of(SCHEMAS[table]).items()
+    if kind == "string" and ("date" in column or "time" in column)
+    for text, source in ((column, f"FROM {table}"), ("''", ""))
+)
+_DATE_TRIALS = union(
+    f"""SELECT *, {turn} AS turn, '{form}' AS form, {everyday_timestamp("text", form)} AS moment
+    FROM texts"""
+    for turn, form in enumerate(EVERYDAY)
+)
+
+DATE_FORMATS = f"""
+WITH texts AS ({_DATE_TEXTS}),
+tried AS (
+    SELECT table_name, column_name, turn, form, count(moment) AS read_count,
+        count(nullif({strip("text")}, '')) - count(moment) AS unread_count,
+        min(moment) AS earliest, max(moment) AS latest
+    FROM ({_DATE_TRIALS}) GROUP BY ALL)
+SELECT table_name, column_name, if(read_count > 0, form, NULL) AS date_format,
+    read_count > 0 AND read_count = lead(read_count) OVER best_first AS ambiguous,
+    read_count, unread_count, earliest, latest
+FROM tried
+WINDOW best_first AS (PARTITION BY table_name, column_name ORDER BY read_count DESC, turn)
+QUALIFY row_number() OVER best_first = 1
+"""

@@ -5,6 +5,18 @@ from collections.abc import Iterable
 SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 
+# Each everyday date format, with the shape of its day and its ``strptime`` spelling.
+EVERYDAY = {
+    "yyyy-M-d": (r"\d{4}-\d\d?-\d\d?", "%Y-%m-%d"),
+    "M/d/yyyy": (r"\d\d?/\d\d?/\d{4}", "%m/%d/%Y"),
+    "d/M/yyyy": (r"\d\d?/\d\d?/\d{4}", "%d/%m/%Y"),
+    "M/d/yy": (r"\d\d?/\d\d?/\d\d", "%m/%d/%y"),
+    "d/M/yy": (r"\d\d?/\d\d?/\d\d", "%d/%m/%y"),
+    "d.M.yyyy": (r"\d\d?\.\d\d?\.\d{4}", "%d.%m.%Y"),
+    "d.M.yy": (r"\d\d?\.\d\d?\.\d\d", "%d.%m.%y"),
+    "d-MMM-yyyy": (r"\d\d?-[A-Za-z]{3}-\d{4}", "%d-%b-%Y"),
+}
+
 
 def strip(text: str) -> str:
     """Text without outer Unicode white space."""
@@ -39,6 +51,15 @@ def typed_timestamp(text: str) -> str:
     return f"coalesce({', '.join(timestamp(strip(text), form) for form in forms)})"
 
 
+def everyday_timestamp(text: str, form: str) -> str:
+    """A padded date in an everyday format, with or without a time."""
+    shape, day = EVERYDAY[form]
+    spellings = [day + time for time in ("", " %H:%M", " %H:%M:%S", "T%H:%M", "T%H:%M:%S")]
+    value = f"try_strptime(rtrim({strip(text)}, 'Z'), {spellings})"
+    fits = rf"regexp_full_match({strip(text)}, '{shape}([ T]\d\d?:\d\d(:\d\d)?Z?)?')"
+    return f"if({fits} AND year({value}) > 0, {value}, NULL)"
+
+
 def gender(text: str) -> str:
     """A gender in its standard spelling."""
     runs = rf"regexp_extract_all({strip(text)}, '\pL+|\PL+')"

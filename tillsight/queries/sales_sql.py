@@ -1,7 +1,14 @@
 """The sales queries in DuckDB SQL."""
 
 from tillsight.queries.files_sql import TYPED_EXPORT
-from tillsight.queries.rules_sql import capped, filled_in_order, gender, present, timestamp
+from tillsight.queries.rules_sql import (
+    capped,
+    everyday_timestamp,
+    filled_in_order,
+    gender,
+    present,
+    timestamp,
+)
 
 _DAY = timestamp("order_date", "%Y-%m-%d")
 _REVENUE = "coalesce(sum(amount), 0)"
@@ -75,8 +82,10 @@ GENDER_BREAKDOWN = f"{_SHOP} SELECT * FROM genders"
 AGE_HISTOGRAM = f"{_SHOP} SELECT * FROM ages"
 MONTHLY_CATEGORY_REVENUE = f"{_SHOP} SELECT * FROM cells"
 
-LINES_BY_ROLE = f"""{_SHOP}
-SELECT day AS date, amount AS sales, product_name AS product, category, gender, age FROM lines
+LINES_BY_ROLE = f"""
+SELECT {everyday_timestamp("order_date", "yyyy-M-d")} AS date, {present("sales_amount")} AS sales,
+    product_name AS product, category, gender, age
+FROM retail_orders
 """
 
 SHOP_DIGEST = f"""{_SHOP} {_SECTIONS}

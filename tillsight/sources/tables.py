@@ -29,6 +29,16 @@ SCHEMAS = {
         "post_id bigint, posted_at timestamp_ntz, channel string, customer_id bigint, "
         "product_name string, post_text string, sentiment string"
     ),
+    "branch_orders": (
+        "row_id bigint, order_ref string, order_date string, ship_date string, "
+        "billing_date string, updated_time string, delivery_time string, lead_time bigint, "
+        "customer_ref string, joined_date string, gender string, age bigint, product_name string, "
+        "category string, sales_amount double"
+    ),
+    "legacy_invoices": (
+        "invoice_no string, stock_code string, quantity bigint, invoice_date string, "
+        "unit_price double, customer_id bigint, paid_date string, void_date string"
+    ),
     "stop_words": "word string",
     "noun_lexicon": "form string, lemma string",
 }

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
@@ -17,6 +18,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_interim_tables: ContextVar[list[DataFrame]] = ContextVar("interim_tables")
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None:
-            if not re.fullmatch(r"local(\[.*])?", context.master):
+            if not is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             configured = f"file://{tempfile.mkdtemp(prefix='tillsight-')}"
             _remove_on_exit(spark, configured)
@@ -57,6 +64,7 @@ def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     _remove_on_exit(spark, folder)
     staged = spark.read.schema(df.schema).parquet(folder)
     _staged_folders[staged] = folder
+    _interim_tables.get([]).append(staged)
     return staged
 
 
@@ -68,6 +76,29 @@ def release(*staged: DataFrame) -> None:
             file_system.delete(path, True)
 
 
+@contextmanager
+def interim_tables() -> Iterator[list[DataFrame]]:
+    """List the tables that this thread stages inside the block, for a later ``release``."""
+    staged: list[DataFrame] = []
+    token = _interim_tables.set(staged)
+    try:
+        yield staged
+    finally:
+        _interim_tables.reset(token)
+
+
+def file_head(spark: SparkSession, uri: str, size: int) -> bytes:
+    """The first bytes, after decompression, of a file that ``DataFrame.inputFiles`` lists."""
+    file_system, path = _resolve(spark, unquote(uri))
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    codec, stream = codecs.getCodec(path), file_system.open(path)
+    try:
+        stream = stream if codec is None else codec.createInputStream(stream)
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes in a file that ``DataFrame.inputFiles`` lists."""
     file_system, path = _resolve(spark, unquote(uri))

@@ -4,11 +4,12 @@ import csv
 import gzip
 import io
 import random
+import re
 from datetime import datetime
 
 import pytest
 
-from tests.support import column, rows, settings, written_rows
+from tests.support import column, executed_plans, rows, settings, written_rows
 from tillsight.frames import conform
 from tillsight.sources.csv_input import NULL_MARKERS, CsvDelivery, read_csv, read_csv_lenient
 from tillsight.sources.csv_output import read_written_csv, write_csv
@@ -101,12 +102,48 @@ def test_a_quote_inside_a_bare_field_is_ordinary(delivery):
     assert in_order(read) == [('ruler 12"', "x"), ("y", "two\nlines"), ('3" nail', "z")]
 
 
-def test_header_names_must_differ(delivery):
-    with pytest.raises(ValueError, match="collide"):
-        delivery([b"Age,age", b"1,2"]).table("record_id")
+def test_repeated_header_names_are_numbered(delivery):
+    read = delivery([b"id,ID,name,name,name.1,name", b"1,2,3,4,5,6"])
+    assert read.names == ["id", "ID", "name", "name.2", "name.1", "name.3"]
+    assert read.table("record_id").columns[1:3] == ["id", "ID (2)"]
+    assert in_order(read.table("record_id")) == [(1, 2, 3, 4, 5, 6)]
 
 
-@pytest.mark.parametrize("line_end", [b"\n", b"\r\n"])
+def test_no_character_ends_a_record_early(delivery):
+    field = "x\uffffy\ufffe1\ufffe"
+    read = delivery([b"a,b,c", f"1,{field},3".encode(), f"1,{field},3,4,5".encode()])
+    assert in_order(read.table("record_id")) == [(1, field, 3)]
+    assert column(read.rejected(), "record_no", "record_id") == [2]
+
+
+def test_a_differing_header_stops_the_strict_reader_and_is_reported(spark, tmp_path, caplog):
+    headers = ["qty,price", '\ufeff"qty",price', "price,qty"]
+    for number, header in enumerate(headers):
+        (tmp_path / f"{number}.csv").write_text(f"{header}\n1,2\n", encoding="utf-8")
+    with pytest.raises(ValueError, match="header of .*2.csv"):
+        read_csv(spark, str(tmp_path))
+    assert read_csv_lenient(spark, str(tmp_path)).count() == 3
+    assert "1 files, such as" in caplog.text
+
+
+def test_line_ends_that_cannot_be_read_together_are_an_error(spark, tmp_path):
+    (tmp_path / "0.csv").write_bytes(b"a,b\n1,2\n")
+    (tmp_path / "1.csv").write_bytes(b"a,b\r3,4\r")
+    with pytest.raises(Exception, match="Lines end otherwise .*1.csv"):
+        read_csv_lenient(spark, str(tmp_path))
+
+
+def test_fields_that_all_end_in_a_line_break_are_joined_in_blocks(spark, tmp_path):
+    records = "".join(f'{number},"hello\n",1\n' for number in range(6_000))
+    (tmp_path / "all.csv").write_text(f"a,b,c\n{records}")
+    with executed_plans(spark) as plans:
+        read = read_csv(spark, str(tmp_path))
+    assert in_order(read) == [(number, "hello\n", 1) for number in range(6_000)]
+    carried = r"last\((?:setting|ending)#\w+, true\) windowspecdefinition\((\w+)"
+    assert set(re.findall(carried, "".join(plans))) == {"_block"}
+
+
+@pytest.mark.parametrize("line_end", [b"\n", b"\r\n", b"\r"])
 def test_one_large_file_is_split_without_cutting_a_record(spark, tmp_path, line_end):
     records = random_fields(4000)
     (tmp_path / "all.csv").write_bytes(line_end.join([b"a,b,c", *map(encoded, records), b""]))

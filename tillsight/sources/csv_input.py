@@ -23,11 +23,11 @@ from tillsight.frames import (
     with_costly_columns,
 )
 from tillsight.functions.numbers import NUMBER_PATTERN
-from tillsight.functions.sql import Sql, literals, quoted
+from tillsight.functions.sql import Sql, literal, literals
 from tillsight.functions.strings import valid_utf8_text
-from tillsight.operators.columns import require_distinct_names, tidy_name
+from tillsight.operators.columns import distinct_names, tidy_name
 from tillsight.sources.csv_records import read_records
-from tillsight.storage import stage
+from tillsight.storage import interim_tables, release, stage
 
 logger = logging.getLogger(__name__)
 
@@ -62,6 +62,8 @@ _POSITION = ("record_id", "file_name", "record_no")
 # One bit for each type that a value can have, in order of preference.
 _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# Spark's parser takes U+FFFF for the end of its input, so it gets these stand-ins instead.
+_STAND_INS = [("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1")]
 
 
 class CsvColumn(NamedTuple):
@@ -79,12 +81,13 @@ class CsvDelivery:
     Empty records are skipped, short ones are padded with nulls, and those with more fields than the
     header are rejected. Bytes that are not valid UTF-8 are dropped.
 
-    ``records`` has each record's position, the flags ``is_data``, ``invalid_utf8`` and
-    ``extra_fields``, and a text column ``value_<n>`` for each header field.
+    ``records`` has each record's position, the flags ``is_data``, ``invalid_utf8``,
+    ``extra_fields`` and ``other_header``, and a text column ``value_<n>`` for each header field.
     """
 
     header: list[str]
     records: DataFrame
+    is_stored: bool = False
 
     @classmethod
     def from_records(cls, raw: DataFrame) -> "CsvDelivery":
@@ -96,10 +99,14 @@ class CsvDelivery:
         header = [] if first is None else _split_header(first.raw_bytes)
         options = literals(part for option in _PARSER_OPTIONS.items() for part in option)
         decoded = with_columns(spread(raw, "record_id"), {"text": valid_utf8_text("raw_bytes")})
+        text = f"if(record_no = 0, trim(LEADING {literal(_BYTE_ORDER_MARK)} FROM text), text)"
+        text = _replaced(text, _STAND_INS)
+        originals = [pair[::-1] for pair in reversed(_STAND_INS)]
+        fields = [_replaced(f"fields.field_{n}", originals) for n in range(len(header))]
         parsed = with_costly_columns(
             decoded,
             {
-                "fields": f"from_csv(text, '{_text_schema(header)}', map({options}))",
+                "fields": f"from_csv({text}, '{_text_schema(header)}', map({options}))",
                 "is_data": "record_no != 0 AND text != ''" if header else "false",
                 "invalid_utf8": "octet_length(text) < octet_length(raw_bytes)",
             },
@@ -107,23 +114,42 @@ class CsvDelivery:
         # The parser tells only that a record is ragged, so its commas outside quotes are counted.
         commas = """length(regexp_replace(fields.ragged, '"[^"]*"|[^,"]+', ''))"""
         too_long = f"coalesce({commas} >= {len(header)}, false)" if header else "false"
+        names = ", ".join(f"coalesce({field}, '')" for field in fields)
+        renamed = f"fields.ragged IS NOT NULL OR array({names}) != array({literals(header)})"
         records = parsed.selectExpr(
             *_POSITION,
             "is_data",
             "invalid_utf8",
             f"{too_long} AS extra_fields",
-            *(f"{_unless_marker(f'fields.field_{n}')} AS value_{n}" for n in range(len(header))),
+            f"record_no = 0 AND ({renamed}) AS other_header",
+            *(f"{_unless_marker(field)} AS value_{n}" for n, field in enumerate(fields)),
         )
         return cls([name or f"Unnamed: {n}" for n, name in enumerate(header)], records)
 
     @classmethod
     def from_files(cls, spark: SparkSession, path: str) -> "CsvDelivery":
-        """Read a file, folder or glob of files that each start with a header."""
-        return cls.from_records(read_records(spark, path))
+        """Read and store a file, folder or glob of files that each start with a header."""
+        with interim_tables() as lines:
+            raw = read_records(spark, path)
+        delivery = cls.from_records(raw).stored()
+        release(*lines)
+        return delivery
 
     def stored(self) -> "CsvDelivery":
         """This delivery with its records parsed once, for callers that scan it several times."""
-        return CsvDelivery(self.header, stage(self.records))
+        return self if self.is_stored else CsvDelivery(self.header, stage(self.records), True)
+
+    @cached_property
+    def names(self) -> list[str]:
+        """The header, with ``.1``, ``.2`` and so on appended to each later use of a name."""
+        names: dict[str, None] = {}
+        for given in self.header:
+            name, use = given, 0
+            while name in names or use and name in self.header:
+                use += 1
+                name = f"{given}.{use}"
+            names[name] = None
+        return list(names)
 
     @cached_property
     def columns(self) -> list[CsvColumn]:
@@ -139,18 +165,19 @@ class CsvDelivery:
             "count_if(value IS NULL) AS nulls",
         )
         found = {n: (_preferred_type(bits), nulls) for n, bits, nulls in measured.collect()}
-        return [CsvColumn(name, *found.get(n, ("double", 0))) for n, name in enumerate(self.header)]
-
-    def table(self, order: str) -> DataFrame:
-        """The accepted records: their position as ``order``, then their typed, named fields."""
-        require_distinct_names([order, *self.header])
-        return self._accepted().selectExpr(
-            f"record_id AS {quoted(order)}",
-            *(
-                f"try_cast(value_{n} AS {column.data_type}) AS {quoted(column.header_name)}"
-                for n, column in enumerate(self.columns)
-            ),
-        )
+        return [CsvColumn(name, *found.get(n, ("double", 0))) for n, name in enumerate(self.names)]
+
+    def table(self, order: str, infer_types: bool = True) -> DataFrame:
+        """The accepted records: their position as ``order``, then their fields under ``names``.
+
+        Spark cannot tell ``ID`` from ``id``, so the later of them is called ``ID (2)`` here.
+        """
+        values = [f"value_{n}" for n in range(len(self.header))]
+        if infer_types:
+            typed = zip(values, self.columns, strict=True)
+            values = [f"try_cast({value} AS {column.data_type})" for value, column in typed]
+        fields = self._accepted().selectExpr("record_id", *values)
+        return fields.toDF(*distinct_names([order, *self.names]))
 
     def schema_report(self) -> DataFrame:
         """One row per header field, with its tidy name, inferred type and number of nulls."""
@@ -178,13 +205,19 @@ class CsvDelivery:
         """Where to find the records that ``table`` leaves out for having too many fields."""
         return self.records.where("is_data AND extra_fields").selectExpr(*_POSITION)
 
+    def differing_headers(self) -> DataFrame:
+        """The files whose header is not the first file's. Their fields are taken by position."""
+        return self.records.where("other_header").select("file_name")
+
     def _accepted(self) -> DataFrame:
         return self.records.where("is_data AND NOT extra_fields")
 
 
 def read_csv(spark: SparkSession, path: str, order: str = "record_id") -> DataFrame:
-    """A typed table from CSV files; fails if any record has invalid bytes or too many fields."""
-    delivery = CsvDelivery.from_files(spark, path).stored()
+    """A typed table from CSV files; fails on invalid bytes, extra fields or differing headers."""
+    delivery = CsvDelivery.from_files(spark, path)
+    if other := delivery.differing_headers().first():
+        raise ValueError(f"The header of {other.file_name} is not {delivery.header}.")
     first = delivery.problems().orderBy("record_id").first()
     if first is not None:
         raise ValueError(f"Record {first.record_no} of {first.file_name}: {first.problem}.")
@@ -193,9 +226,12 @@ def read_csv(spark: SparkSession, path: str, order: str = "record_id") -> DataFr
 
 def read_csv_lenient(spark: SparkSession, path: str, order: str = "record_id") -> DataFrame:
     """A typed table from CSV files, without invalid bytes and records with too many fields."""
-    delivery = CsvDelivery.from_files(spark, path).stored()
+    delivery = CsvDelivery.from_files(spark, path)
     if rejected := delivery.rejected().count():
         logger.warning("%d records of %s have more fields than the header.", rejected, path)
+    if differing := delivery.differing_headers().count():
+        example = delivery.differing_headers().first().file_name
+        logger.warning("%d files, such as %s, have another header.", differing, example)
     return delivery.table(order)
 
 
@@ -209,6 +245,12 @@ def _text_schema(header: Sequence[str]) -> str:
     return "".join(f"field_{n} string, " for n in range(max(len(header), 1))) + "ragged string"
 
 
+def _replaced(text: Sql, pairs: Sequence[tuple[str, str]]) -> Sql:
+    for pair in pairs:
+        text = f"replace({text}, {literals(pair)})"
+    return text
+
+
 def _unless_marker(field: Sql) -> Sql:
     return f"if({field} IN ({literals(NULL_MARKERS)}), NULL, {field})"
 

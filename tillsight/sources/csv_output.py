@@ -10,7 +10,8 @@ from tillsight.frames import run_together
 from tillsight.sources.csv_input import DIALECT
 from tillsight.storage import replacing
 
-Tables = dict[str, DataFrame]
+# A list is a table too wide for one file, in blocks of columns.
+Tables = dict[str, DataFrame | list[DataFrame]]
 
 _FORMAT = {
     **DIALECT,
@@ -31,6 +32,15 @@ def write_csv(df: DataFrame, folder: str) -> None:
         replacing(df.limit(0).selectExpr("''"), folder).text(folder)
 
 
+def write_column_blocks(blocks: list[DataFrame], folder: str) -> None:
+    """Write blocks of columns over an earlier table, as ``part-1``, ``part-2`` and so on."""
+    nothing = blocks[0].sparkSession.range(0).selectExpr("id", "'' AS line")
+    emptying = replacing(nothing, folder).option("partitionOverwriteMode", "static")
+    emptying.partitionBy("id").text(folder)
+    for number, block in enumerate(blocks, start=1):
+        write_csv(block, f"{folder}/part-{number}")
+
+
 def read_written_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read back what ``write_csv`` wrote, with no loss but that empty text returns as null."""
     return spark.read.options(**_FORMAT, multiLine=True, mode="FAILFAST").csv(folder, schema)
@@ -38,9 +48,12 @@ def read_written_csv(spark: SparkSession, folder: str, schema: StructType | str)
 
 def write_report(spark: SparkSession, tables: Tables, output_dir: str) -> Tables:
     """Write each table to the folder of its name, replacing an earlier run's, and return them."""
-    run_together(
-        spark, *(partial(write_csv, df, f"{output_dir}/{name}") for name, df in tables.items())
-    )
+
+    def write(name: str) -> None:
+        writer = write_column_blocks if isinstance(tables[name], list) else write_csv
+        writer(tables[name], f"{output_dir}/{name}")
+
+    run_together(spark, *(partial(write, name) for name in tables))
     return tables
 
 

@@ -3,18 +3,20 @@
 Spark's reader gives each file to one task as soon as a field may hold a line break. Here files are
 read as plain lines, and only the lines that belong to one record are brought together.
 
-Whether a line ends inside quotes depends on whether it began inside them. But most lines with a
-quote end outside either way, and after such a line nothing earlier matters. These lines cut a file
-into short stretches that are worked out independently.
+Whether a line ends inside quotes depends on whether it began inside them. That state is worked out
+within fixed blocks of lines and carried from block to block, so no task's share grows with a file.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.frames import aggregate, with_costly_columns
-from tillsight.functions.sql import literal
+from tillsight.functions.sql import Sql, literal
 from tillsight.operators.ordered_fill import fill_in_order
+from tillsight.operators.ranking import with_rank
 from tillsight.sources.lines import read_lines
-from tillsight.storage import checkpoint
+from tillsight.storage import checkpoint, file_head
 
 # A quote that stays open for longer is a mistake, and would swallow the file into one record.
 MAX_LINES_PER_RECORD = 1_000_000
@@ -24,36 +26,57 @@ _QUOTE = literal('"')
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _ENDS_INSIDE_QUOTES = rf'^(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 
-_IN_STRETCH = "OVER (PARTITION BY file_name, stretch ORDER BY line_id)"
+_HEADER = rf'^[\r\n]*+(?:(?:{_OPEN_FIELD}")?[^,\r\n]*+,)*+(?:{_OPEN_FIELD}")?[^,\r\n]*+'
+_HEAD_BYTES = 2**20
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The ``record_id``, ``file_name``, ``record_no`` and ``raw_bytes`` of each record.
 
-    Lines end with LF or CRLF. A record is numbered like its first line, so each header has 0.
+    A record is numbered like its first line, so each header has 0. Lines end with LF or CRLF, or
+    with CR alone if the first header does; files of both kinds in one input are an error.
     """
-    lines = read_lines(spark, path, separator="\n").where("line_no >= 0")
+    separator = _line_separator(spark, path)
+    lines = read_lines(spark, path, separator).where("line_no >= 0")
     turns = checkpoint(_turning_lines(lines))
     if not turns.where("opens").isEmpty():
-        lines = _join_lines(lines, checkpoint(_lines_of_long_records(turns)))
+        lines = _join_lines(lines, checkpoint(_lines_of_long_records(turns)), separator)
     content = r"substr(binary(line), 1, octet_length(line) - int(endswith(line, '\r')))"
+    mixed = "raise_error(concat('Lines end otherwise than in the first file in ', file_name))"
     return lines.selectExpr(
-        "line_id AS record_id", "file_name", "line_no AS record_no", f"{content} AS raw_bytes"
+        "line_id AS record_id",
+        "file_name",
+        "line_no AS record_no",
+        f"if({_has_other_line_ends(separator)}, {mixed}, {content}) AS raw_bytes",
     )
 
 
+def _line_separator(spark: SparkSession, path: str) -> str:
+    for file in sorted(spark.read.text(path).inputFiles()):
+        head = file_head(spark, file, _HEAD_BYTES).decode("utf-8-sig", errors="ignore")
+        if found := re.match(rf"{_HEADER}(\r\n|\r|\n)", head):
+            return found[1][-1]
+    return "\n"
+
+
+def _has_other_line_ends(separator: str) -> Sql:
+    header_goes_on = literal(rf"(?s){_HEADER}[\r\n]++.")
+    in_header = f"line_no = 0 AND line RLIKE {header_goes_on}"
+    return in_header if separator == "\n" else rf"{in_header} OR startswith(line, '\n')"
+
+
 def _turning_lines(lines: DataFrame) -> DataFrame:
-    """The lines that can end in another state than they began in.
+    """Each file's first line, and the lines that can end in another state than they began in.
 
     A line ``opens`` if it ends inside quotes after beginning outside, and ``stays`` if it ends
     inside after beginning inside.
     """
     pattern = literal(_ENDS_INSIDE_QUOTES)
     tested = with_costly_columns(
-        lines.where(f"contains(line, {_QUOTE})"),
+        lines.where(f"line_no = 0 OR contains(line, {_QUOTE})"),
         {"opens": f"line RLIKE {pattern}", "stays": f"concat({_QUOTE}, line) RLIKE {pattern}"},
     )
-    return tested.where("opens OR NOT stays").drop("line_no", "line")
+    return tested.where("line_no = 0 OR opens OR NOT stays").drop("line")
 
 
 def _lines_of_long_records(turns: DataFrame) -> DataFrame:
@@ -62,27 +85,27 @@ def _lines_of_long_records(turns: DataFrame) -> DataFrame:
     A turning line either sets the state outright or flips it. So the state after it is the last
     one that was set, changed by the number of flips since.
     """
-    cuts = turns.selectExpr("*", "if(opens, NULL, line_id) AS stretch", "-line_id AS backwards")
-    last_set = f"last(if(opens = stays, int(opens) - flips, NULL), true) {_IN_STRETCH}"
-    states = (
-        fill_in_order(cuts, ["stretch"], "backwards")
-        .selectExpr("*", f"count_if(opens != stays) {_IN_STRETCH} AS flips")
-        .selectExpr("*", f"(coalesce({last_set}, 0) + flips) % 2 = 1 AS ends_inside")
-        .selectExpr("*", f"lag(ends_inside, 1, false) {_IN_STRETCH} AS begins_inside")
-        .selectExpr("*", f"max(if(begins_inside, NULL, line_id)) {_IN_STRETCH} AS first_line")
+    setting = "if(line_no = 0 OR opens = stays, int(opens) + turn, NULL) AS setting"
+    numbered = with_rank(turns, ["line_id"], "turn").selectExpr("*", setting)
+    ending = "if((setting + turn) % 2 = 0, struct(file_name, line_id), NULL) AS ending"
+    states = fill_in_order(numbered, ["setting"], "turn").selectExpr(
+        "file_name", "line_id", ending, "-turn AS backwards"
     )
-    too_long = "raise_error(concat('A quote is not closed in time in ', file_name))"
-    last_line = f"if(line_id - first_line < {MAX_LINES_PER_RECORD}, line_id, {too_long})"
-    return states.where("begins_inside AND NOT ends_inside").selectExpr(
-        "first_line", f"explode(sequence(first_line, {last_line})) AS line_id"
+    inside = fill_in_order(checkpoint(states), ["ending"], "backwards").where(
+        "ending.file_name = file_name AND ending.line_id > line_id"
     )
+    keys = ["file_name", "ending.line_id AS closing"]
+    records = aggregate(inside, keys, "min(line_id) AS first_line")
+    too_long = "raise_error(concat('A quote is not closed in time in ', file_name))"
+    last_line = f"if(closing - first_line < {MAX_LINES_PER_RECORD}, closing, {too_long})"
+    return records.selectExpr("first_line", f"explode(sequence(first_line, {last_line})) line_id")
 
 
-def _join_lines(lines: DataFrame, long_records: DataFrame) -> DataFrame:
+def _join_lines(lines: DataFrame, long_records: DataFrame, separator: str) -> DataFrame:
     joined = aggregate(
         lines.join(long_records, "line_id"),
         ["first_line", "file_name"],
         "min(line_no)",
-        r"array_join(sort_array(collect_list(struct(line_id, line))).line, '\n')",
+        f"array_join(sort_array(collect_list(struct(line_id, line))).line, {literal(separator)})",
     )
     return lines.join(long_records, "line_id", "anti").union(joined)

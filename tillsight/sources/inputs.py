@@ -1,6 +1,7 @@
 """The input of a job, whether it is CSV, Parquet, a catalog table or a DataFrame."""
 
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
@@ -10,7 +11,7 @@ from tillsight.functions.sql import quoted
 from tillsight.operators.columns import is_kind
 from tillsight.operators.ranking import first_rows, with_rank
 from tillsight.sources.csv_input import CsvDelivery
-from tillsight.storage import stage
+from tillsight.storage import checkpoint, release, stage
 
 CATALOG_PREFIX = "table:"
 PREVIEW_ROWS = 5
@@ -24,12 +25,17 @@ Location = str | DataFrame | CsvDelivery
 
 @dataclass(frozen=True)
 class Input:
-    """A table, the unique integer column that orders its rows if it has one, and reading notes."""
+    """A table, the unique integer column that orders its rows if it has one, and reading notes.
+
+    CSV also has its ``header`` as written, and the ``copy`` in which it was parsed.
+    """
 
     rows: DataFrame
     order: str | None = None
     notes: dict[str, DataFrame] = field(default_factory=dict)
     is_parquet_scan: bool = False
+    header: Sequence[str] = ()
+    copy: DataFrame | None = None
 
     @property
     def data(self) -> DataFrame:
@@ -50,31 +56,40 @@ class Input:
         if self.is_parquet_scan:
             return Input(_in_file_order(self.rows), ROW_ORDER)
         numbered = self.rows.selectExpr(f"monotonically_increasing_id() AS {ROW_ORDER}", "*")
-        return Input(stage(numbered), ROW_ORDER)
+        stored = stage(numbered)
+        return Input(stored, ROW_ORDER, copy=stored)
+
+    def close(self) -> dict[str, DataFrame]:
+        """Give up the rows, and with them any copy made for this input; returns the notes."""
+        if self.copy is None:
+            return self.notes
+        notes = {name: checkpoint(note) for name, note in self.notes.items()}
+        release(self.copy)
+        return notes
 
 
 def open_input(spark: SparkSession, source: Location, order: str | None = None) -> Input:
     """Open a DataFrame, a CSV delivery, ``table:NAME``, or a path to Parquet or CSV files.
 
-    CSV is read leniently, in file order unless ``order`` names a column; its notes hold the table
-    ``rejected_records``.
+    CSV is read leniently, in file order unless ``order`` names a column; its notes hold the tables
+    ``rejected_records`` and ``differing_headers``.
     """
     if isinstance(source, DataFrame):
         opened = Input(source)
     elif isinstance(source, CsvDelivery):
-        opened = _open_csv(source)
+        opened = _open_csv(source.stored(), is_own=not source.is_stored)
     elif source.startswith(CATALOG_PREFIX):
         opened = Input(spark.table(source.removeprefix(CATALOG_PREFIX)))
     elif has_extension(spark, source, "parquet"):
         opened = Input(spark.read.parquet(source), is_parquet_scan=True)
     else:
-        opened = _open_csv(CsvDelivery.from_files(spark, source))
+        opened = _open_csv(CsvDelivery.from_files(spark, source), is_own=True)
     if order is None:
         return opened
     require_columns(opened.data, [order])
     if not is_kind(opened.data, order, (IntegralType,)):
         raise ValueError(f"The order column {order!r} must hold integers.")
-    return Input(opened.data, order, opened.notes)
+    return replace(opened, rows=opened.data, order=order)
 
 
 def has_extension(spark: SparkSession, path: str, extension: str) -> bool:
@@ -85,9 +100,10 @@ def has_extension(spark: SparkSession, path: str, extension: str) -> bool:
     return bool(names) and all(extension in name.split(".")[1:][-2:] for name in names)
 
 
-def _open_csv(delivery: CsvDelivery) -> Input:
-    stored = delivery.stored()
-    return Input(stored.table(ROW_ORDER), ROW_ORDER, {"rejected_records": stored.rejected()})
+def _open_csv(stored: CsvDelivery, is_own: bool) -> Input:
+    notes = {"rejected_records": stored.rejected(), "differing_headers": stored.differing_headers()}
+    copy = stored.records if is_own else None
+    return Input(stored.table(ROW_ORDER), ROW_ORDER, notes, header=stored.header, copy=copy)
 
 
 def _in_file_order(scan: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, column, rows, run_sql
 from tillsight.operators import columns, distribution, profile, roles
+from tillsight.operators.correlation import correlation_matrix
 from tillsight.queries import profiling
 
 
@@ -66,21 +68,6 @@ def test_typed_columns_are_coerced_without_parsing(table):
     assert rows(coerced) == [(datetime(2024, 1, 5), 1.5)]
 
 
-@pytest.mark.parametrize(
-    ("texts", "first"),
-    [
-        (["08/11/2017", "15/04/2018", "junk"], datetime(2017, 11, 8)),
-        (["12/1/2010 8:26", "1/4/2011 10:00"], datetime(2010, 12, 1, 8, 26)),
-        (["2024-01-05T10:00:00.5", "2024-01-05 10:00"], datetime(2024, 1, 5, 10, 0, 0, 500000)),
-        (["2024-01-05 10:00:00", "2024-01-05", "2024-01-05"], None),
-    ],
-)
-def test_the_date_format_of_most_values_is_detected(series, texts, first):
-    df = series("string", texts)
-    parsed = columns.coerce_timestamp(df, "x", [columns.detect_date_format(df, "x")])
-    assert column(parsed, "x", "n")[0] == first
-
-
 def test_nan_is_missing_and_blank_text_is_a_value(table):
     df = table("`a.b` double, t string", [(math.nan, ""), (None, " "), (0.0, ""), (-0.0, None)])
     assert rows(profile.null_counts(df)) == [("a.b", 2), ("t", 1)]
@@ -107,7 +94,7 @@ def test_correlations_use_the_rows_that_each_pair_has(spark):
     rng = np.random.default_rng(4)
     frame = pd.DataFrame(rng.normal(size=(300, 3)) + [0, 1e4, 0], columns=list("abc")).assign(k=0.1)
     frame = frame.mask(rng.random(frame.shape) < 0.2)
-    matrix = profile.correlation_matrix(spark.createDataFrame(frame).repartition(7))
+    matrix = correlation_matrix(spark.createDataFrame(frame).repartition(7))
     expected = [
         (a, b, len(frame[[a, b]].dropna()), None if "k" in (a, b) else frame[a].corr(frame[b]))
         for a in frame
@@ -118,7 +105,7 @@ def test_correlations_use_the_rows_that_each_pair_has(spark):
 
 def test_a_table_without_numbers_has_empty_statistics(table):
     df = table("t string", [("a",)])
-    assert rows(profile.describe_numeric(df)) == rows(profile.correlation_matrix(df)) == []
+    assert rows(profile.describe_numeric(df)) == rows(correlation_matrix(df)) == []
 
 
 def test_a_wide_table_is_profiled_whole(spark):
@@ -167,3 +154,14 @@ def test_estimated_quartiles_are_within_their_rank_error(spark, medium_tables):
         assert found == pytest.approx(exact)
         for p, estimate in {0.25: row.q1, 0.5: row.median, 0.75: row.q3}.items():
             assert (values < estimate).mean() - 0.001 <= p <= (values <= estimate).mean() + 0.001
+
+
+def test_many_columns_far_from_zero_are_correlated_over_several_batches(spark):
+    rng = np.random.default_rng(4)
+    values = 1e6 + rng.normal(size=(50_000, 40)) + rng.normal(size=(50_000, 1))
+    values[:, :5][rng.random((50_000, 5)) < 0.2] = np.nan
+    values[0, :2] = np.nan, 1e15
+    frame = pd.DataFrame(values, columns=[f"c{n:02}" for n in range(40)])
+    df = spark.createDataFrame(pa.Table.from_pandas(frame)).repartition(2)
+    found = correlation_matrix(df).toPandas().correlation.to_numpy().reshape(40, 40)
+    np.testing.assert_allclose(found, frame.corr(), atol=1e-8)

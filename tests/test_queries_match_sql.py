@@ -25,6 +25,7 @@ from tillsight.queries import (
 
 STATEMENTS = {
     profiling.bind_column_roles: profiling_sql.COLUMN_ROLES,
+    profiling.detect_date_format: profiling_sql.DATE_FORMATS,
     profiling.table_overview: profiling_sql.TABLE_OVERVIEW,
     profiling.null_counts: profiling_sql.NULL_COUNTS,
     profiling.preview_rows: profiling_sql.PREVIEW_ROWS,

@@ -1,10 +1,9 @@
-"""Profiles of whole tables: gaps, distinct values, modes, statistics and correlations.
+"""Profiles of whole tables: gaps, distinct values, modes and statistics.
 
 All columns share each scan. Exact tallies unpivot the table and group by column and value, so they
 combine before the shuffle and no task ever holds all the values of a column.
 """
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from tillsight.frames import aggregate, local_table, sort_small, stacked, value_of, with_columns
 from tillsight.functions.numbers import percent
 from tillsight.functions.sql import Sql, literal, quoted
-from tillsight.operators.columns import NUMERIC, columns_of, drop_missing, is_kind, number_in
+from tillsight.operators.columns import NUMERIC, columns_of, drop_missing, is_kind
 from tillsight.operators.order_statistics import QUARTILES, column_statistics
 from tillsight.operators.ranking import with_rank
 
@@ -134,36 +133,6 @@ def describe_numeric(df: DataFrame, rank_error: float = 0.0) -> DataFrame:
     )
 
 
-def correlation_matrix(df: DataFrame) -> DataFrame:
-    """Pearson's coefficient for each ordered pair of numeric columns.
-
-    A pair uses the rows in which both of its values are present. The coefficient is null if either
-    column is constant over those rows.
-    """
-    columns = columns_of(df, NUMERIC)
-    pairs = list(itertools.combinations_with_replacement(columns, 2))
-    rows = [(str(n), number_in(df, a), number_in(df, b)) for n, (a, b) in enumerate(pairs)]
-    complete = df.selectExpr(stacked(rows, pair="int", x="double", y="double")).where(
-        "x IS NOT NULL AND y IS NOT NULL"
-    )
-    coefficient = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    measured = aggregate(
-        complete,
-        ["pair"],
-        "count(*) AS pair_count",
-        f"if(min(x) < max(x) AND min(y) < max(y), nanvl({coefficient}, NULL), NULL) AS r",
-    )
-    cells = {(number, *cell) for number, (a, b) in enumerate(pairs) for cell in [(a, b), (b, a)]}
-    grid = local_table(df.sparkSession, sorted(cells), "pair int, column_a string, column_b string")
-    matrix = sort_small(grid.join(F.broadcast(measured), "pair", "left"), "column_a", "column_b")
-    return matrix.selectExpr(
-        "column_a",
-        "column_b",
-        "coalesce(pair_count, 0) AS pair_count",
-        "if(column_a = column_b OR abs(r) > 1, signum(r), r) AS correlation",
-    )
-
-
 def _value_tallies(
     df: DataFrame, columns: Sequence[str], weight: Sql
 ) -> tuple[DataFrame, dict[str, bool]]:

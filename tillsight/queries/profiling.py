@@ -5,10 +5,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.functions.dates import EVERYDAY_FORMATS
 from tillsight.functions.sql import literal
-from tillsight.operators import duplicates, profile
+from tillsight.operators import correlation, duplicates, profile
+from tillsight.operators.date_formats import date_report, detect_date_formats
 from tillsight.operators.order_statistics import RANK_ERROR
 from tillsight.operators.ranking import first_rows
+from tillsight.operators.repair import date_columns
 from tillsight.operators.rfm import line_amount
 from tillsight.operators.roles import (
     SALES_ROLES,
@@ -44,6 +47,17 @@ def bind_column_roles(
     return reduce(DataFrame.union, map(report, _SALES_TABLES))
 
 
+def detect_date_format(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each date column's format in the branch and the old billing system, and what it reads."""
+    reports = []
+    for name in ("branch_orders", "legacy_invoices"):
+        table = read_table(spark, sf_dir, name)
+        readings = detect_date_formats(table, date_columns(table), EVERYDAY_FORMATS)
+        report = date_report(spark, readings).drop("missing_count")
+        reports.append(report.selectExpr(f"{literal(name)} AS table_name", "*"))
+    return reduce(DataFrame.union, reports)
+
+
 def table_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shape of the shop orders, and each column's type and missing values."""
     return profile.table_overview(read_as_stored(spark, sf_dir, "retail_orders"))
@@ -71,7 +85,7 @@ def column_modes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Pearson correlation of every pair of the shop orders' numbers."""
-    return profile.correlation_matrix(_order_data(spark, sf_dir))
+    return correlation.correlation_matrix(_order_data(spark, sf_dir))
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def test_quartiles_after_filling_are_found_without_filling(table):
     df = table(", ".join(f"{name} double" for name in frame), values.tolist())
     for name, fill in imputation.fit_median_fills(df, df.columns).items():
         filled = frame[name].fillna(frame[name].median())
-        assert fill == pytest.approx(filled.quantile([0.5, 0.25, 0.75]).tolist())
+        assert fill[:3] == pytest.approx(filled.quantile([0.5, 0.25, 0.75]).tolist())
+        assert fill.gaps == frame[name].isna().sum()
 
 
 @pytest.mark.parametrize(

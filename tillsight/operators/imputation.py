@@ -27,11 +27,12 @@ Fills = Mapping[str, float | str | None]
 
 
 class MedianFill(NamedTuple):
-    """A column's median, and the quartiles it will have once its gaps hold that median."""
+    """A column's median, and the quartiles it will have once its ``gaps`` hold that median."""
 
     median: float | None = None
     q1: float | None = None
     q3: float | None = None
+    gaps: int = 0
 
 
 def fill_gaps(df: DataFrame, fills: Fills) -> DataFrame:
@@ -73,8 +74,8 @@ def fit_median_fills(df: DataFrame, columns: Sequence[str]) -> dict[str, MedianF
     Filling inserts a run of medians into the middle of the sorted column. So every rank of the
     filled column either lies in that run or is a known rank of the column as it is.
     """
-    fills = dict.fromkeys(columns, MedianFill())
     statistics = column_statistics(df, columns)
+    fills = {name: MedianFill(gaps=statistics.missing.get(n, 0)) for n, name in enumerate(columns)}
     sizes = {n: (count, statistics.missing[n]) for n, count in statistics.counts.items() if count}
     origins = {n: _quartile_origins(count, gaps) for n, (count, gaps) in sizes.items()}
     values = statistics.values_at(
@@ -87,7 +88,7 @@ def fit_median_fills(df: DataFrame, columns: Sequence[str]) -> dict[str, MedianF
         median = interpolate(values[n], count, 0.5)
         filled = {rank: values[n].get(origin, median) for rank, origin in origins[n].items()}
         q1, q3 = (interpolate(filled, count + gaps, p) for p in (0.25, 0.75))
-        fills[columns[n]] = MedianFill(median, q1, q3)
+        fills[columns[n]] = MedianFill(median, q1, q3, gaps)
     return fills
 
 

@@ -6,12 +6,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillsight.frames import aggregate, stacked, unpivot, with_columns
+from tillsight.frames import aggregate, run_together, stacked, unpivot, with_columns
 from tillsight.functions.dates import STANDARD_FORMATS, parsed_timestamp
 from tillsight.functions.numbers import parsed_number
 from tillsight.functions.sql import Sql, literal, literals, quoted
 from tillsight.functions.strings import standard_gender, stripped, tidied, unless_blank
 from tillsight.operators.columns import TEXT, columns_of
+from tillsight.operators.date_formats import DateReading, detect_date_formats, try_date_formats
 
 # Words in a column's name that mark it as a date or as a gender.
 DATE_WORDS = ("date", "time")
@@ -43,6 +44,11 @@ def gender_columns(df: DataFrame) -> list[str]:
     return _text_columns_named(df, GENDER_WORDS)
 
 
+def date_columns(df: DataFrame) -> list[str]:
+    """The text columns that are named like a date or time."""
+    return _text_columns_named(df, DATE_WORDS)
+
+
 def blank_to_null(df: DataFrame) -> DataFrame:
     """Turn empty and all-white-space text into null; other text stays as written."""
     return with_columns(df, {name: unless_blank(quoted(name)) for name in columns_of(df, TEXT)})
@@ -62,11 +68,8 @@ def as_dates(
     df: DataFrame, formats: Sequence[str] = STANDARD_FORMATS, min_share: float = MIN_DATE_SHARE
 ) -> Reading:
     """Read the text columns that are named like a date or time as timestamps, ignoring padding."""
-    return Reading(
-        lambda text: parsed_timestamp(stripped(text), formats),
-        _text_columns_named(df, DATE_WORDS),
-        min_share,
-    )
+    columns = date_columns(df)
+    return Reading(lambda text: parsed_timestamp(stripped(text), formats), columns, min_share)
 
 
 def as_numbers(df: DataFrame, min_share: float = MIN_NUMBER_SHARE) -> Reading:
@@ -114,15 +117,31 @@ def promote_numbers(df: DataFrame, min_share: float = MIN_NUMBER_SHARE) -> DataF
 
 
 def repair_text(
-    df: DataFrame, exclude: Collection[str] = (), date_formats: Sequence[str] = STANDARD_FORMATS
-) -> DataFrame:
-    """Promote dates and then numbers, standardise the genders and trim all other text."""
+    df: DataFrame,
+    exclude: Collection[str] = (),
+    date_formats: Sequence[str] | None = STANDARD_FORMATS,
+) -> tuple[DataFrame, list[DateReading]]:
+    """Promote dates and then numbers, standardise the genders and trim all other text.
+
+    Without ``date_formats``, each date column gets the one format that reads most of it. Also
+    returns how each candidate for a date was read.
+    """
     data = df.drop(*exclude)
-    promotions = find_promotions(data, as_dates(data, date_formats), as_numbers(data))
+    names = date_columns(data)
+    bare = with_columns(data, {name: stripped(quoted(name)) for name in names})
+    read = partial(try_date_formats, formats=date_formats) if date_formats else detect_date_formats
+    readings, promotions = run_together(
+        df.sparkSession, lambda: read(bare, names), lambda: find_promotions(data, as_numbers(data))
+    )
+    for reading in readings:
+        share = reading.read_count / max(reading.read_count + reading.gaps, 1)
+        if share >= MIN_DATE_SHARE:
+            parsed = parsed_timestamp(stripped(quoted(reading.column_name)), reading.formats)
+            promotions[reading.column_name] = Promotion(parsed, share)
     remaining = data.drop(*promotions)
     genders = gender_columns(remaining)
     repaired = standardize_gender(promote(df, promotions), genders)
-    return trim_text(repaired, columns_of(remaining, TEXT, exclude=genders))
+    return trim_text(repaired, columns_of(remaining, TEXT, exclude=genders)), readings
 
 
 def promoted_cells(

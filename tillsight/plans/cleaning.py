@@ -16,14 +16,16 @@ from tillsight.operators.columns import (
     columns_of,
     is_kind,
     normalize_column_names,
+    require_distinct_names,
     tidy_name,
 )
+from tillsight.operators.date_formats import DateReading, date_report
 from tillsight.operators.duplicates import drop_duplicate_rows
 from tillsight.operators.ordered_fill import fill_in_order
 from tillsight.operators.profile import quality_report
 from tillsight.sources.csv_output import Tables, write_report
 from tillsight.sources.inputs import ROW_ORDER, Location, open_input
-from tillsight.storage import checkpoint, stage
+from tillsight.storage import stage
 
 _COPIES = "_copies"
 
@@ -35,12 +37,16 @@ class Cleaning:
     The stages run in a fixed order, each on the output of the one before: tidy the names, keep the
     first of equal rows, retype dates and numbers held as text, tidy the other text, fill the gaps,
     and cap the outliers. Rows that cleaning makes equal all stay.
+
+    Only the distinct rows are stored. Repair is a projection of them, so each scan reads and parses
+    just the columns that it measures.
     """
 
     order: str
     original_names: list[str]
     distinct: DataFrame
     repaired: DataFrame
+    dates: list[DateReading]
     gaps: dict[str, int]
     fills: imputation.Fills
     fences: dict[str, outliers.Fences]
@@ -52,31 +58,33 @@ class Cleaning:
         order: str,
         *,
         exclude: Collection[str] = (),
-        date_formats: Sequence[str] = STANDARD_FORMATS,
+        date_formats: Sequence[str] | None = STANDARD_FORMATS,
     ) -> "Cleaning":
         """Measure a table whose rows are ordered by the unique integer column ``order``.
 
         The columns in ``exclude``, such as identifiers, count when rows are compared, but their
-        values are left as they are.
+        values are left as they are. Without ``date_formats`` they are detected, column by column.
         """
         require_columns(df, [order, *exclude])
         original_names = [name for name in df.columns if name != order]
         order, untouched = tidy_name(order), [tidy_name(name) for name in (order, *exclude)]
-        distinct = checkpoint(drop_duplicate_rows(normalize_column_names(df), order, _COPIES))
-        repaired = stage(repair.repair_text(distinct.drop(_COPIES), untouched, date_formats))
+        distinct = stage(drop_duplicate_rows(normalize_column_names(df), order, _COPIES))
+        repaired, dates = repair.repair_text(distinct.drop(_COPIES), untouched, date_formats)
 
         data = repaired.drop(*untouched)
         numeric = columns_of(data, NUMERIC)
-        gaps = imputation.count_gaps(data)
-        categorical = [name for name in gaps if not is_kind(data, name, NUMERIC + TEMPORAL)]
-        medians, modes = run_together(
+        promoted = [reading for reading in dates if is_kind(data, reading.column_name, TEMPORAL)]
+        counted = {reading.column_name: reading.gaps for reading in promoted}
+        medians, (other_gaps, modes) = run_together(
             df.sparkSession,
             lambda: imputation.fit_median_fills(data, numeric),
-            lambda: imputation.fit_modes(data, categorical),
+            lambda: _gaps_and_modes(data.drop(*numeric, *counted)),
         )
+        counted |= other_gaps | {name: fill.gaps for name, fill in medians.items()}
+        gaps = {name: counted[name] for name in data.columns if counted.get(name)}
         fills = {name: fill.median for name, fill in medians.items()} | modes
         fences = {name: outliers.Fences.around(fill.q1, fill.q3) for name, fill in medians.items()}
-        return cls(order, original_names, distinct, repaired, gaps, fills, fences)
+        return cls(order, original_names, distinct, repaired, dates, gaps, fills, fences)
 
     def cleaned(self) -> DataFrame:
         """The cleaned table, with its order column."""
@@ -117,15 +125,20 @@ def clean_table(
     order: str | None = None,
     exclude: Collection[str] = (),
     date_formats: Sequence[str] = STANDARD_FORMATS,
+    detect_dates: bool = False,
 ) -> Tables:
     """Clean any flat table, and write it together with five audit tables.
 
     Rows are ordered by the unique integer column ``order``. Without one they are taken as they are
-    stored, and written in that order again.
+    stored, and written in that order again. ``detect_dates`` finds each date column's own format
+    instead of using ``date_formats``; either way the table of that name tells what was read.
     """
     opened = open_input(spark, source, order).ordered()
-    cleaning = Cleaning.fit(opened.rows, opened.order, exclude=exclude, date_formats=date_formats)
-    cleaned = checkpoint(cleaning.cleaned())
+    require_distinct_names([tidy_name(name) for name in opened.header])
+    formats = None if detect_dates else date_formats
+    cleaning = Cleaning.fit(opened.rows, opened.order, exclude=exclude, date_formats=formats)
+    notes = opened.close()
+    cleaned = stage(cleaning.cleaned())
     tables = {
         "cleaned_table": cleaned if order else cleaned.orderBy(ROW_ORDER).drop(ROW_ORDER),
         "cleaning_summary": cleaning.summary(cleaned),
@@ -133,8 +146,16 @@ def clean_table(
         "quality_after": cleaning.quality_after(cleaned),
         "imputation_notes": cleaning.imputation_notes(),
         "outlier_notes": cleaning.outlier_notes(),
+        "date_formats": date_report(spark, cleaning.dates),
     }
-    return write_report(spark, tables | opened.notes, output_dir) | {"cleaned_table": cleaned}
+    return write_report(spark, tables | notes, output_dir) | {"cleaned_table": cleaned}
+
+
+def _gaps_and_modes(df: DataFrame) -> tuple[dict[str, int], imputation.Fills]:
+    """Gaps are counted first, so that the values of a column without any are never shuffled."""
+    gaps = imputation.count_gaps(df) if df.columns else {}
+    categorical = [name for name in gaps if not is_kind(df, name, TEMPORAL)]
+    return gaps, imputation.fit_modes(df, categorical)
 
 
 def _health(counted: DataFrame, data: Sequence[str], name: str) -> DataFrame:

@@ -31,6 +31,12 @@ CLEAN_EXPORT_SCHEMA = (
     "age double, item_name string, qty double, unit___price double, total_amount double, "
     "gift_wrap boolean, remarks string"
 )
+CLEAN_BRANCH_SCHEMA = (
+    "row_id bigint, order_ref string, order_date timestamp_ntz, ship_date timestamp_ntz, "
+    "billing_date timestamp_ntz, updated_time timestamp_ntz, delivery_time string, "
+    "lead_time double, customer_ref string, joined_date timestamp_ntz, gender string, age double, "
+    "product_name string, category string, sales_amount double"
+)
 
 
 def clean_table(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,6 +56,20 @@ def clean_csv_export(spark: SparkSession, sf_dir: str, output_dir: str | None =
     return conform(cleaned, CLEAN_EXPORT_SCHEMA)
 
 
+def clean_table_local_dates(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the cleaned branch orders, each date column read in its own format; returns them."""
+    tables = cleaning.clean_table(
+        spark,
+        read_table(spark, sf_dir, "branch_orders"),
+        output_dir or new_folder(spark, "cleaning"),
+        order="row_id",
+        detect_dates=True,
+    )
+    return conform(tables["cleaned_table"], CLEAN_BRANCH_SCHEMA)
+
+
 def drop_duplicate_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The loyalty forms without those that repeat an earlier one in every field."""
     return duplicates.drop_duplicate_rows(_members(spark, sf_dir), _ORDER)

@@ -5,11 +5,12 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import column, rows
+from tests.support import column, rows, written_rows
 from tillsight.operators import feedback, revenue, rfm
 from tillsight.operators.columns import coerce_timestamp
 from tillsight.plans import exploration
 from tillsight.plans.segmentation import customer_features
+from tillsight.sources.csv_output import write_report
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +82,7 @@ def test_a_share_of_nothing_is_null(table):
 
 def test_the_cross_table_tells_no_rows_from_no_amounts(sales):
     cells = revenue.monthly_category_revenue(sales, "day", "kind", "amount")
-    wide = revenue.monthly_category_pivot(cells, "kind")
+    (wide,) = revenue.monthly_category_pivot(cells, "kind")
     assert wide.columns == ["order_month", "home", "office"]
     assert rows(wide) == [
         ("2024-01", None, 15),
@@ -93,15 +94,25 @@ def test_the_cross_table_tells_no_rows_from_no_amounts(sales):
 
 def test_categories_that_differ_only_in_case_get_their_own_columns(table):
     cells = table("order_month string, kind string, revenue double", [("m", "a", 1), ("m", "A", 2)])
-    wide = revenue.monthly_category_pivot(cells, "kind")
+    (wide,) = revenue.monthly_category_pivot(cells, "kind")
     assert wide.first().asDict() == {"order_month": "m", "A": 2, "a (2)": 1}
 
 
-def test_too_many_categories_leave_out_only_the_wide_table(spark):
-    categories = spark.range(revenue.MAX_PIVOT_COLUMNS + 1)
-    cells = categories.selectExpr("'m' AS order_month", "id", "1 AS revenue")
-    assert exploration.cross_table(cells, "id") == {}
-    assert revenue.monthly_category_grid(cells, "id").count() == cells.count()
+def test_all_categories_are_written_wide_and_a_rerun_leaves_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(revenue, "PIVOT_COLUMNS", 10)
+    folder = tmp_path / "monthly_category_pivot"
+    for count, files in ((3, 1), (21, 3), (11, 2), (10, 1)):
+        cells = spark.range(count).selectExpr("id % 2 AS order_month", "id", "id AS revenue")
+        write_report(spark, exploration.cross_table(cells, "id"), str(tmp_path))
+        blocks = [written_rows(file.parent) for file in folder.rglob("*.csv")]
+        assert [row.pop("order_month") for block in blocks for row in block] == ["0", "1"] * files
+        filled = [cell for block in blocks for row in block for cell in row.items() if cell[1]]
+        assert sorted(filled) == sorted((str(n), str(n)) for n in range(count))
+
+
+def test_a_total_below_a_cent_still_has_a_seasonal_index(table):
+    monthly = table("month_end date, revenue double", [(date(2024, 1, 31), 0.004)])
+    assert column(revenue.seasonal_peaks(monthly), "seasonal_index", "peak_rank") == [1]
 
 
 def test_recency_counts_elapsed_days_and_returns_are_dropped(invoices):

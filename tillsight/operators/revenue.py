@@ -5,23 +5,24 @@ group without any has revenue 0. Rankings compare revenue to the cent, which kee
 of the order in which doubles were added, and break ties by name.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.frames import aggregate, collect_bounded
+from tillsight.frames import aggregate, sort_small
 from tillsight.functions.dates import month_label
 from tillsight.functions.numbers import is_finite
 from tillsight.functions.sql import Sql, quoted
 from tillsight.functions.strings import standard_gender, stripped
-from tillsight.operators.columns import drop_missing, number_in
+from tillsight.operators.columns import distinct_names, drop_missing, number_in
 from tillsight.operators.distribution import fit_bins
 from tillsight.operators.ranking import top_rows, with_rank
 from tillsight.storage import checkpoint
 
 TOP_PRODUCTS = 10
-MAX_PIVOT_COLUMNS = 10_000
+PIVOT_COLUMNS = 10_000
+
+# A total below this is what rounding leaves of amounts that cancel.
+_ROUNDING_RESIDUE = 1e-9
 
 
 def revenue_of(df: DataFrame, sales: str) -> Sql:
@@ -51,13 +52,14 @@ def seasonal_peaks(monthly: DataFrame) -> DataFrame:
         "sum(revenue) AS total",
     )
     grand_total = "sum(total) OVER ()"
-    overall_mean = f"if({_cents(grand_total)} = 0, NULL, {grand_total} / sum(years) OVER ())"
+    is_zero = f"abs({grand_total}) < {_ROUNDING_RESIDUE}"
+    overall_mean = f"if({is_zero}, NULL, {grand_total} / sum(years) OVER ())"
     return by_month.selectExpr(
         "month_of_year",
         "years",
         "total / years AS mean_revenue",
         f"total / years / {overall_mean} AS seasonal_index",
-        "row_number() OVER (ORDER BY round(total / years, 6) DESC, month_of_year) AS peak_rank",
+        "row_number() OVER (ORDER BY total / years DESC, month_of_year) AS peak_rank",
     )
 
 
@@ -134,22 +136,30 @@ def monthly_category_grid(cells: DataFrame, category: str) -> DataFrame:
     return grid.join(cells.drop("row_count"), ["order_month", category], "left")
 
 
-def monthly_category_pivot(cells: DataFrame, category: str) -> DataFrame:
+def monthly_category_pivot(cells: DataFrame, category: str) -> list[DataFrame]:
     """Widen ``monthly_category_revenue`` to a row per month and a column per category.
 
-    Raises ``TooManyRowsError`` if there are too many categories for the columns of one table.
+    That is one table, unless the categories fill more than ``PIVOT_COLUMNS``. They then go on in
+    further tables, each with all months.
     """
     named = cells.selectExpr("order_month", f"string({quoted(category)}) AS name", "revenue")
-    found = collect_bounded(named.selectExpr("name").distinct(), MAX_PIVOT_COLUMNS, "categories")
-    names = sorted(found["name"].to_pylist())
-    wide = named.groupBy("order_month").pivot("name", names).sum("revenue")
-    return wide.toDF(*_distinct_headers(["order_month", *names])).orderBy("order_month")
+    blocks, remaining = [], named.select("name").distinct()
+    while True:
+        names = remaining.orderBy("name").limit(PIVOT_COLUMNS + 1).toArrow()["name"].to_pylist()
+        names, further = names[:PIVOT_COLUMNS], names[PIVOT_COLUMNS:]
+        wide = named.groupBy("order_month").pivot("name", names).sum("revenue")
+        wide = wide.toDF(*distinct_names(["order_month", *names]))
+        blocks.append(sort_small(wide, "order_month"))
+        if not further:
+            return blocks
+        remaining = remaining.where(F.col("name") > names[-1])
 
 
 def revenue_by_age_and_gender(
-    df: DataFrame, age: str, gender: str, customer: str, sales: str
+    df: DataFrame, age: str, gender: str, customer: str | None, sales: str
 ) -> DataFrame:
     """Rows, distinct customers and revenue per age bin and standardised gender."""
+    customers = "bigint(NULL)" if customer is None else f"count(DISTINCT {quoted(customer)})"
     return aggregate(
         df.where(f"{is_finite(quoted(age))} AND {stripped(quoted(gender))} != ''"),
         [
@@ -157,7 +167,7 @@ def revenue_by_age_and_gender(
             f"{standard_gender(quoted(gender))} AS gender",
         ],
         "count(*) AS row_count",
-        f"count(DISTINCT {quoted(customer)}) AS customers",
+        f"{customers} AS customers",
         f"{revenue_of(df, sales)} AS revenue",
     )
 
@@ -185,15 +195,3 @@ def _cents(amount: Sql) -> Sql:
 
 def _best_first(name: str) -> list[Column | str]:
     return [F.expr(f"-{_cents('revenue')}"), quoted(name)]
-
-
-def _distinct_headers(names: Sequence[str]) -> list[str]:
-    """Number the names that repeat an earlier one but for case, which Spark would confuse."""
-    taken: dict[str, str] = {}
-    for name in names:
-        header, copy = name, 1
-        while header.lower() in taken:
-            copy += 1
-            header = f"{name} ({copy})"
-        taken[header.lower()] = header
-    return list(taken.values())

@@ -6,18 +6,25 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.frames import TooManyRowsError, aggregate, local_table
+from tillsight.frames import aggregate, local_table, with_columns
 from tillsight.functions.sql import literal
-from tillsight.operators import distribution, profile, revenue
+from tillsight.operators import correlation, distribution, profile, revenue
 from tillsight.operators.columns import (
     NUMERIC,
     coerce_numeric,
-    detect_date_format,
     is_kind,
     select_by_type,
     timestamp_in,
 )
-from tillsight.operators.roles import SALES_ROLES, Binding, bind_roles, role_report, select_roles
+from tillsight.operators.date_formats import date_report, read_dates
+from tillsight.operators.roles import (
+    SALES_ROLES,
+    SEGMENTATION_ROLES,
+    Binding,
+    bind_roles,
+    role_report,
+    select_roles,
+)
 from tillsight.sources.csv_output import Tables, deliver, write_report
 from tillsight.sources.inputs import Input, Location, open_input
 from tillsight.storage import checkpoint, list_folder
@@ -35,6 +42,22 @@ REQUIRED_ROLES = {
     "gender_breakdown": ("gender",),
     "age_histogram": ("age",),
     "age_density": ("age",),
+    "revenue_by_age_and_gender": ("age", "gender", "sales"),
+}
+
+# What is left of an earlier run's table when its analysis is skipped.
+HEADERS = {
+    "monthly_sales": "month_end revenue",
+    "quarterly_sales": "quarter_end revenue",
+    "seasonal_peaks": "month_of_year years mean_revenue seasonal_index peak_rank",
+    "category_revenue": "category revenue revenue_rank",
+    "monthly_category_revenue": "order_month category revenue",
+    "monthly_category_pivot": "order_month",
+    "top_products": "product revenue revenue_rank",
+    "gender_breakdown": "gender row_count count_rank",
+    "age_histogram": "bin lower_edge upper_edge row_count",
+    "age_density": "point_no age density scaled_count",
+    "revenue_by_age_and_gender": "age_bin gender row_count customers revenue",
 }
 
 # For each section of the digest: the table it comes from, its label and its amount.
@@ -47,6 +70,14 @@ _DIGEST_SECTIONS = {
     "gender": ("gender_breakdown", "gender", "row_count"),
     "age": ("age_histogram", "bin", "row_count"),
 }
+_DATE_COUNTS = "stack(3, 'read', read_count, 'missing', missing_count, 'unread', unread_count)"
+_ADVICE_SECTIONS = {
+    "product": ("top_products", "product", "revenue"),
+    "category": ("category_revenue", "category", "revenue"),
+    "season": ("seasonal_peaks", "lpad(month_of_year, 2, '0')", "mean_revenue"),
+    "buyers": ("revenue_by_age_and_gender", "age_bin || ' ' || gender", "revenue"),
+    "dates": ("date_formats", _DATE_COUNTS),
+}
 
 
 def explore_sales(
@@ -61,15 +92,19 @@ def explore_sales(
     """Run every analysis whose roles the table fills, and write the table behind each chart.
 
     Columns are matched to roles by name unless ``roles`` names them. Without ``date_formats`` the
-    date column's format is detected. ``skipped_analyses`` tells what was left out and why.
+    date column's format is detected. The table ``date_formats`` counts the dates that stay unread,
+    and ``skipped_analyses`` tells what was left out and why.
     """
     opened = open_input(spark, source, order)
     binding = bind_roles(opened.data, SALES_ROLES, roles)
     sales = select_roles(opened.data, binding)
+    dates = [read_dates(opened.data, binding["date"], date_formats)] if binding["date"] else []
     tables = deliver(
         spark,
         output_dir,
-        lambda: _revenue_breakdown(sales, date_formats),
+        lambda: _revenue_breakdown(sales, dates[0].formats if dates else ()),
+        lambda: {"date_formats": date_report(spark, dates)},
+        lambda: _buyers(opened.data, binding),
         lambda: {"numeric_statistics": profile.describe_numeric(opened.data)},
         lambda: _profile(opened, binding),
         lambda: _best_sellers(sales),
@@ -90,13 +125,26 @@ def sales_digest(spark: SparkSession, tables: Tables) -> DataFrame:
     return reduce(DataFrame.union, sections, empty)
 
 
+def sales_advice(spark: SparkSession, tables: Tables) -> DataFrame:
+    """What to stock, when sales peak, whom to target and how many dates that rests on.
+
+    Each section of an exploration's findings is ranked by its amount.
+    """
+    sections = []
+    for section, (name, *label_and_amount) in _ADVICE_SECTIONS.items():
+        if name in tables:
+            amounts = tables[name].selectExpr(*label_and_amount).toDF("label", "amount")
+            ranked = revenue.category_revenue(amounts, "label", "amount")
+            columns = (literal(section), "string(label)", "revenue", "revenue_rank")
+            sections.append(ranked.selectExpr(*columns))
+    empty = local_table(spark, [], "section string, label string, amount double, advice_rank int")
+    return reduce(DataFrame.union, sections, empty)
+
+
 def cross_table(cells: DataFrame, category: str) -> Tables:
-    """The wide table of months and categories, unless there are too many categories for one."""
-    try:
-        return {"monthly_category_pivot": revenue.monthly_category_pivot(cells, category)}
-    except TooManyRowsError as error:
-        logger.warning("%s Their monthly revenue is delivered in long form only.", error)
-        return {}
+    """The wide table of months and categories, in blocks of columns if one cannot hold them."""
+    blocks = revenue.monthly_category_pivot(cells, category)
+    return {"monthly_category_pivot": blocks if len(blocks) > 1 else blocks[0]}
 
 
 def _profile(opened: Input, binding: Binding) -> Tables:
@@ -106,15 +154,15 @@ def _profile(opened: Input, binding: Binding) -> Tables:
         "preview": opened.preview(),
         "column_roles": role_report(opened.data, {"sales": binding}),
         "numeric_modes": profile.column_modes(numbers).drop("mode_text"),
-        "correlations": profile.correlation_matrix(numbers),
+        "correlations": correlation.correlation_matrix(numbers),
     }
 
 
-def _revenue_breakdown(sales: DataFrame, date_formats: Sequence[str] | None) -> Tables:
+def _revenue_breakdown(sales: DataFrame, date_formats: Sequence[str]) -> Tables:
     """Sum by month and category in one scan; every trend and category table follows from that."""
     keys = ["category"] if _can_run("category_revenue", sales) else []
     if _can_run("monthly_sales", sales):
-        date = timestamp_in(sales, "date", date_formats or [detect_date_format(sales, "date")])
+        date = timestamp_in(sales, "date", date_formats)
         keys.append(f"trunc(date({date}), 'month') AS date")
     if not keys:
         return {}
@@ -148,25 +196,42 @@ def _genders(sales: DataFrame) -> Tables:
 def _ages(sales: DataFrame) -> Tables:
     if not _can_run("age_histogram", sales):
         return {}
-    ages = sales if is_kind(sales, "age", NUMERIC) else coerce_numeric(sales, "age")
+    ages = _with_numeric_age(sales)
     return {
         "age_histogram": checkpoint(distribution.histogram(ages, "age")),
         "age_density": distribution.density_curve(ages, "age"),
     }
 
 
+def _buyers(lines: DataFrame, binding: Binding) -> Tables:
+    customer = bind_roles(lines, SEGMENTATION_ROLES)["customer"]
+    sales = select_roles(lines, binding | {"customer": customer})
+    if not _can_run("revenue_by_age_and_gender", sales):
+        return {}
+    typed = with_columns(_with_numeric_age(sales), {"gender": "string(gender)"})
+    columns = ("age", "gender", customer and "customer", "sales")
+    return {"revenue_by_age_and_gender": revenue.revenue_by_age_and_gender(typed, *columns)}
+
+
+def _with_numeric_age(sales: DataFrame) -> DataFrame:
+    return sales if is_kind(sales, "age", NUMERIC) else coerce_numeric(sales, "age")
+
+
 def _can_run(analysis: str, sales: DataFrame) -> bool:
     return all(role in sales.columns for role in REQUIRED_ROLES[analysis])
 
 
 def _report_skipped(spark: SparkSession, done: Tables, binding: Binding, output_dir: str) -> Tables:
-    """List what was left out. The list also replaces what an earlier run wrote for those tables."""
+    """List what was left out, and empty the tables that an earlier run wrote for it."""
     reasons = {}
     for analysis in sorted(REQUIRED_ROLES.keys() - done.keys()):
         absent = [role for role in REQUIRED_ROLES[analysis] if binding[role] is None]
-        reasons[analysis] = f"no {' or '.join(absent)} column" if absent else "too many categories"
+        reasons[analysis] = f"no {' or '.join(absent)} column"
         logger.warning("Skipped %s: %s.", analysis, reasons[analysis])
     skipped = local_table(spark, reasons.items(), "analysis string, reason string").coalesce(1)
-    stale = reasons.keys() & list_folder(spark, output_dir)
-    write_report(spark, dict.fromkeys(["skipped_analyses", *stale], skipped), output_dir)
+    emptied = {
+        stale: local_table(spark, [], ", ".join(f"{n} string" for n in HEADERS[stale].split()))
+        for stale in reasons.keys() & list_folder(spark, output_dir)
+    }
+    write_report(spark, {"skipped_analyses": skipped} | emptied, output_dir)
     return {"skipped_analyses": skipped}

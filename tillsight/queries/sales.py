@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.frames import aggregate
 from tillsight.functions.dates import ISO_DATE
 from tillsight.operators import distribution, revenue, roles
-from tillsight.operators.columns import coerce_numeric, coerce_timestamp, detect_date_format
+from tillsight.operators.columns import coerce_numeric, coerce_timestamp
+from tillsight.operators.date_formats import read_dates
 from tillsight.operators.duplicates import drop_duplicate_rows
 from tillsight.operators.imputation import fill_gaps, fit_median_fills
 from tillsight.operators.ordered_fill import fill_in_order
@@ -43,11 +44,24 @@ def explore_sales_export(
     return exploration.sales_digest(spark, tables)
 
 
+def sales_advice_report(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the exploration of a branch whose date format is not known; returns its advice."""
+    tables = exploration.explore_sales(
+        spark,
+        read_table(spark, sf_dir, "branch_orders"),
+        output_dir or new_folder(spark, "sales"),
+        order="row_id",
+    )
+    return exploration.sales_advice(spark, tables)
+
+
 def select_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The order lines as the exploration sees them: one typed column for each business role."""
     orders = read_table(spark, sf_dir, "retail_orders")
     lines = roles.select_roles(orders, roles.bind_roles(orders, roles.SALES_ROLES))
-    dated = coerce_timestamp(lines, "date", [detect_date_format(lines, "date")])
+    dated = coerce_timestamp(lines, "date", read_dates(lines, "date").formats)
     return coerce_numeric(dated, "sales")
 
 

@@ -8,6 +8,7 @@ import pytest
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, column, rows, run_sql
 from tillsight.operators import segments
+from tillsight.operators.kmeans import best_of_starts
 from tillsight.operators.rfm import FEATURES, MEASURES
 from tillsight.queries import customers, customers_sql
 
@@ -65,6 +66,17 @@ def test_the_division_does_not_depend_on_partitioning(points):
     assert rows(one) == rows(many)
 
 
+def test_a_start_that_is_behind_after_one_pass_can_still_win(table):
+    line = table("x double", zip([0.0, 1.0, 10.0, 11.0, 20.0, 21.0]))
+    stuck, slow = np.array([[0.0], [1.0], [15.0]]), np.array([[-9.0], [10.0], [31.0]])
+
+    def inertia(*starts: np.ndarray, passes: int) -> float:
+        return best_of_starts(line, {3: starts}, max_iterations=passes)[3].inertia
+
+    assert inertia(stuck, passes=1) < inertia(slow, passes=1)
+    assert inertia(stuck, slow, passes=20) == pytest.approx(1.5)
+
+
 def test_fewer_distinct_points_than_clusters_each_get_their_own(points):
     df = points([(1, 1, 0.1)] * 3 + [(2, 1, 0.7)] * 2 + [(None, 0, 5)])
     assert column(segments.kmeans_segments(df, FEATURES), "cluster", "id") == [0, 0, 0, 1, 1, None]
@@ -72,7 +84,7 @@ def test_fewer_distinct_points_than_clusters_each_get_their_own(points):
     assert curve == pytest.approx([10, 0, 0, 0, 0])
 
 
-def test_points_too_close_for_the_grid_are_still_told_apart(points):
+def test_points_next_to_a_far_outlier_are_still_told_apart(points):
     df = points([(0, 0, 0), (0, 0, 0), (0, 0, 1), (0, 0, 3), (0, 0, 1e8)])
     clusters = column(segments.kmeans_segments(df, FEATURES), "cluster", "id")
     assert clusters[0] == clusters[1] and sorted(clusters[1:]) == [0, 1, 2, 3]

@@ -1,21 +1,19 @@
 """K-means for many cluster counts and restarts at once.
 
 An elbow curve needs a hundred runs. MLlib fits one run at a time with a pass over the points per
-iteration, which adds up to thousands of passes. Here all runs share a handful:
-
-1. Spark groups the points into a bounded number of grid cells, each with its mean and size.
-2. Every restart is seeded by k-means++ and settled on those cells, which lands it next to where it
-   would end on the points themselves. MLlib seeds from a weighted summary in much the same way.
-3. Lloyd's algorithm then takes the best starts on over all points. One pass advances all of them:
-   tasks return sums per run and cluster, and Spark adds them up. After the first pass only the
-   winner of each cluster count goes on, until practically no point changes its cluster.
-
-The grid assumes a few standardised features. Every point takes part in every step.
+iteration, which adds up to thousands of passes. Here all runs share theirs:
+
+1. K-means|| (Bahmani et al., 2012) draws a bounded set of candidates from all points, favouring
+   those far from the ones it has, and weighs each by the points that are nearest to it.
+2. Every start picks its first centres among the weighted candidates, as MLlib does.
+3. Lloyd's algorithm takes every start on over all points until it has converged. One pass advances
+   all of them: tasks return sums per run and cluster, and Spark adds them up.
+4. Only then is the start with the lowest inertia chosen for each cluster count.
 """
 
 import itertools
 import math
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -23,24 +21,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
-from tillsight.frames import aggregate, collect_bounded, with_plain_names
-from tillsight.functions.sql import Sql, literal, literals
+from tillsight.frames import aggregate, with_plain_names
+from tillsight.functions.sql import literal
+from tillsight.operators.ranking import top_rows
 
 RESTARTS = 10
 SEED = 42
 MAX_ITERATIONS = 300
 
-_MAX_CELLS = 4096
-# The widths to choose from, in standard deviations.
-_CELL_WIDTHS = [2.0**exponent for exponent in range(-20, 13)]
-# A start has settled on the cells when a step lowers its cost by less than this share.
-_SETTLED_ON_CELLS = 1e-6
-# How many starts of each cluster count go on from the cells to the points.
-_FINALISTS = 3
+_DRAWS = 2
+_CANDIDATES_PER_DRAW = 1_000
+# Centres have settled on the candidates when a step lowers their cost by less than this share.
+_SETTLED_ON_CANDIDATES = 1e-6
 # A run has settled when at most this share of the points is nearer to another cluster's mean.
 _SETTLED_SHARE = 0.002
-# Inertia has settled when moving the centres to their means lowers it by at most this share.
-_SETTLED_GAIN = 1e-4
+# Inertia has settled when the centres together move by at most this squared distance, the usual
+# tolerance for standardised features, and that lowers it by at most this share.
+_SETTLED_SHIFT = 1e-4
+_SETTLED_GAIN = 1e-3
 # Points nearer than this squared distance differ only by rounding.
 _SAME_POINT = 1e-18
 
@@ -61,15 +59,6 @@ class Clustering:
     centres: np.ndarray
     inertia: float
 
-    def cluster_of(self, features: Sequence[Sql]) -> Sql:
-        """The number of the centre that is nearest to a point."""
-        choices = []
-        for number, centre in enumerate(self.centres.tolist()):
-            axes = zip(features, centre, strict=True)
-            squares = (f"power({x} - {literal(c)}, 2)" for x, c in axes)
-            choices.append(f"struct({' + '.join(squares)} AS distance, {number} AS cluster)")
-        return f"array_min(array({', '.join(choices)})).cluster"
-
 
 @dataclass(frozen=True)
 class _Run:
@@ -95,83 +84,108 @@ def fit_kmeans(
     points may still drift between neighbouring clusters.
     """
     points = with_plain_names(points)
-    cells, weights = _summarize(points)
-    runs = [
-        _Run(k, centres)
-        for k in sorted({*cluster_counts, *inertia_only} if len(cells) else [])
-        for centres in _promising_starts(cells, weights, k, restarts, seed)
-    ]
-    best: dict[int, _Run] = {}
-    for _ in range(MAX_ITERATIONS):
-        if not runs:
+    counts = sorted({*cluster_counts, *inertia_only})
+    candidates, weights = _draw_candidates(points, max(_CANDIDATES_PER_DRAW, *counts), seed)
+    starts = {}
+    for k in counts if len(candidates) else []:
+        generators = (np.random.default_rng([seed, k, start]) for start in range(restarts))
+        seeds = (_seed(candidates, weights, k, generator) for generator in generators)
+        starts[k] = [_settle(candidates, weights, centres) for centres in seeds]
+    return best_of_starts(points, starts, inertia_only={*inertia_only} - {*cluster_counts})
+
+
+def best_of_starts(
+    points: DataFrame,
+    starts: Mapping[int, Sequence[np.ndarray]],
+    inertia_only: Collection[int] = (),
+    max_iterations: int = MAX_ITERATIONS,
+) -> dict[int, Clustering]:
+    """Take every start to convergence on all points, and keep the best for each cluster count.
+
+    Starts with the very same centres would take the same steps, so they share one run.
+    """
+    distinct = {(k, centres.tobytes()): _Run(k, centres) for k in starts for centres in starts[k]}
+    runs = list(distinct.values())
+    for _ in range(max_iterations):
+        moving = [number for number, run in enumerate(runs) if not run.is_done]
+        if not moving:
             break
-        stepped = [
-            _advance(run, sums, run.k not in cluster_counts)
-            for run, sums in zip(runs, _lloyd_pass(points, runs), strict=True)
-        ]
-        for k, rivals in itertools.groupby(stepped, key=lambda run: run.k):
-            best[k] = min(rivals, key=lambda run: run.division.inertia)
-        runs = [run for run in best.values() if not run.is_done]
-    return {k: run.division for k, run in best.items()}
-
-
-def _summarize(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The means and sizes of the occupied cells of the finest grid that has few enough of them."""
+        found = _lloyd_pass(points, [runs[number] for number in moving])
+        for number, sums in zip(moving, found, strict=True):
+            runs[number] = _advance(runs[number], sums, runs[number].k in inertia_only)
+    # Starts that reach one division differ in the last digits, by the order of Spark's sums.
+    ranked = sorted(runs, key=lambda run: float(f"{run.division.inertia:.9e}"))
+    return {k: next(run.division for run in ranked if run.k == k) for k in starts}
+
+
+def _draw_candidates(points: DataFrame, per_draw: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the number of the points that are nearest to each drawn point.
+
+    A draw takes the points whose hash-seeded waiting time, divided by their squared distance from
+    the earlier draws, is least. So it does not depend on how the points are partitioned.
+    """
     features = points.columns
+    drawn = np.empty((0, len(features)))
+    for draw in range(_DRAWS):
+        lot = f"xxhash64({literal(seed)}, {draw}, {', '.join(f'float({x})' for x in features)})"
+        chance = f"(shiftrightunsigned({lot}, 11) + 1) / pow(2, 53)"
+        timed = points.selectExpr("*", f"-ln({chance}) AS wait")
+        soonest = timed.mapInArrow(partial(_soonest, drawn, per_draw), timed.schema).distinct()
+        fetched = top_rows(soonest, ["wait", *features], per_draw, "turn").toArrow()
+        drawn = np.vstack([drawn, _matrix(fetched.sort_by("turn").select(features))])
+        if len(fetched) < per_draw:
+            break
+    if not len(drawn):
+        return drawn, np.empty(0)
+    (sums,) = _lloyd_pass(points, [_Run(len(drawn), drawn)])
+    means = [drawn[row.cluster] + np.divide(row.pull, row.size) for row in sums]
+    return np.round(means, 10), np.array([row.size for row in sums], float)
 
-    def cell(width: Sql) -> list[Sql]:
-        return [f"floor({feature} / {width} + 0.5D)" for feature in features]
 
-    occupied = aggregate(
-        points.selectExpr("*", f"explode(array({literals(_CELL_WIDTHS)})) AS _width"),
-        ["_width"],
-        f"approx_count_distinct(xxhash64({', '.join(cell('_width'))}), 0.1) AS cells",
-    ).collect()
-    width = min((width for width, cells in occupied if cells <= _MAX_CELLS), default=1.0)
-    means = (f"round(avg({feature}), 10) AS {feature}" for feature in features)
-    summary = aggregate(points, cell(literal(width)), *means, "count(*) AS _size")
-    table = collect_bounded(summary.selectExpr(*features, "_size"), 2 * _MAX_CELLS, "grid cells")
-    table = table.sort_by([(name, "ascending") for name in points.columns])
-    return _matrix(table.select(points.columns)), table["_size"].to_numpy().astype(float)
-
-
-def _promising_starts(
-    cells: np.ndarray, weights: np.ndarray, k: int, restarts: int, seed: int
-) -> list[np.ndarray]:
-    """The few best of the different sets of centres on which the restarts settle."""
-    seeds = (_seed(cells, weights, k, np.random.default_rng([seed, k, n])) for n in range(restarts))
-    by_cost = dict(_settle(cells, weights, centres) for centres in seeds)
-    return [np.unique(by_cost[cost], axis=0) for cost in sorted(by_cost)[:_FINALISTS]]
-
-
-def _seed(cells: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: draw a few cells by squared distance and keep the one that helps most."""
-    chosen = [rng.choice(len(cells), p=weights / weights.sum())]
-    gaps = _squared_distances(cells, cells[chosen[0]])
+def _soonest(
+    drawn: np.ndarray, count: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A task's different points with the least weighted waiting times."""
+    best = None
+    for batch in filter(len, batches):
+        rows = _matrix(batch)
+        if len(drawn):
+            gaps = _nearest(rows[:, :-1], drawn)[1]
+            rows = rows[gaps > 0]
+            rows[:, -1] /= gaps[gaps > 0]
+        rows = rows if best is None else np.vstack([best, rows])
+        rows = rows[np.lexsort(rows.T)]
+        best = rows[np.diff(rows, axis=0, prepend=np.nan).any(axis=1)][:count]
+    if best is not None:
+        yield pa.record_batch(list(best.T), names=batch.schema.names)
+
+
+def _seed(sites: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: draw a few candidates by squared distance and keep the most helpful."""
+    chosen = [rng.choice(len(sites), p=weights / weights.sum())]
+    gaps = _squared_distances(sites, sites[chosen[0]])
     while len(chosen) < k and gaps.any():
         odds = weights * gaps
-        drawn = rng.choice(len(cells), size=2 + int(math.log(k)), p=odds / odds.sum())
-        outcomes = np.minimum(gaps, [_squared_distances(cells, cell) for cell in cells[drawn]])
+        drawn = rng.choice(len(sites), size=2 + int(math.log(k)), p=odds / odds.sum())
+        outcomes = np.minimum(gaps, [_squared_distances(sites, site) for site in sites[drawn]])
         best = (outcomes * weights).sum(axis=1).argmin()
         chosen.append(drawn[best])
         gaps = outcomes[best]
-    return cells[chosen]
+    return sites[chosen]
 
 
-def _settle(
-    cells: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """Move the centres to the weighted means of their cells until the cost stays; returns both."""
-    moments, cost = cells.T * weights, math.inf
+def _settle(sites: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Move the centres to the weighted means of their candidates until the cost stays."""
+    moments, cost = sites.T * weights, math.inf
     for _ in range(MAX_ITERATIONS):
-        labels, distances = _nearest(cells, centres)
+        labels, distances = _nearest(sites, centres)
         before, cost = cost, float((weights * distances).sum())
-        if cost >= before * (1 - _SETTLED_ON_CELLS):
+        if cost >= before * (1 - _SETTLED_ON_CANDIDATES):
             break
         sizes = np.bincount(labels, weights)
         sums = np.column_stack([np.bincount(labels, moment) for moment in moments])
         centres = sums[sizes > 0] / sizes[sizes > 0, None]
-    return cost, centres
+    return np.unique(centres, axis=0)
 
 
 def _lloyd_pass(points: DataFrame, runs: Sequence[_Run]) -> list[list[Row]]:
@@ -198,24 +212,27 @@ def _cluster_sums(
     cluster far from the origin is not lost to rounding.
     """
     for batch in filter(len, batches):
-        points = _matrix(batch)
+        points, parts = _matrix(batch), []
         for number, run in enumerate(runs):
             k = len(run.centres)
             labels, costs = _nearest(points, run.centres)
             before = labels if run.division is None else _nearest(points, run.division.centres)[0]
-            offsets = points - run.centres[labels]
-            sizes = np.bincount(labels, minlength=k)
-            sums = {
-                "run": np.full(k, number, np.int32),
-                "cluster": np.arange(k, dtype=np.int32),
-                "size": sizes,
-                "moved": np.bincount(labels[labels != before], minlength=k),
-                "cost": np.bincount(labels, costs, k),
-                "pull": np.transpose([np.bincount(labels, axis, k) for axis in offsets.T]).tolist(),
-                "reach": np.full(k, costs.max()),
-                "farthest": [points[costs.argmax()].tolist()] * k,
-            }
-            yield pa.record_batch(sums).filter(sizes > 0)
+            offsets = points.T - run.centres.T.take(labels, axis=1)
+            parts.append(
+                {
+                    "run": np.full(k, number, np.int32),
+                    "cluster": np.arange(k, dtype=np.int32),
+                    "size": np.bincount(labels, minlength=k),
+                    "moved": np.bincount(labels[labels != before], minlength=k),
+                    "cost": np.bincount(labels, costs, k),
+                    "pull": np.transpose([np.bincount(labels, axis, k) for axis in offsets]),
+                    "reach": np.full(k, costs.max()),
+                    "farthest": np.tile(points[costs.argmax()], (k, 1)),
+                }
+            )
+        sums = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+        columns = {name: list(part) if part.ndim > 1 else part for name, part in sums.items()}
+        yield pa.record_batch(columns).filter(sums["size"] > 0)
 
 
 def _advance(run: _Run, sums: Sequence[Row], inertia_only: bool) -> _Run:
@@ -239,7 +256,8 @@ def _advance(run: _Run, sums: Sequence[Row], inertia_only: bool) -> _Run:
     division = Clustering(centres, max(cost - gain, 0.0))
     if is_short:
         return _Run(run.k, np.vstack([centres + shifts, farthest]), division)
-    return _Run(run.k, centres + shifts, division, inertia_only and gain <= _SETTLED_GAIN * cost)
+    has_settled = (shifts**2).sum() <= _SETTLED_SHIFT and gain <= _SETTLED_GAIN * cost
+    return _Run(run.k, centres + shifts, division, inertia_only and has_settled)
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -4,9 +4,17 @@ import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from tillsight.frames import aggregate, local_table, sort_small, with_columns
+from tillsight.frames import (
+    aggregate,
+    collect_bounded,
+    local_table,
+    sort_small,
+    stacked,
+    with_columns,
+)
 from tillsight.functions.numbers import is_finite, two_places
 from tillsight.functions.sql import Sql, literal, quoted
 from tillsight.operators.columns import drop_missing
@@ -17,9 +25,10 @@ CLUSTERS = 4
 ELBOW_CLUSTER_COUNTS = range(1, 11)
 
 # Points are few bytes but much work, so Spark's own sizing would leave most cores idle.
-_POINTS_PER_TASK = 10_000
+_POINTS_PER_TASK = 3_000
 # A feature whose spread is this small a share of its mean varies only by rounding.
 _ROUNDING_NOISE = 1e-14
+_MAX_MODEL_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -29,23 +38,35 @@ class Scaler:
     A constant feature scores 0. MLlib's scaler divides by the sample deviation instead.
     """
 
-    is_complete: Sql
     row_count: int
-    z_scores: dict[str, Sql]
+    moments: dict[str, tuple[float, float]]
 
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str]) -> "Scaler":
-        """Measure the features in one pass."""
-        values = {name: f"double({quoted(name)})" for name in features}
-        is_complete = " AND ".join(map(is_finite, values.values()))
-        moments = (f"array(avg({value}), stddev_pop({value}))" for value in values.values())
-        row_count, *measured = df.where(is_complete).selectExpr("count(*)", *moments).first()
-        z_scores = {}
-        for (name, value), (mean, deviation) in zip(values.items(), measured, strict=True):
+        """Measure each feature's mean and deviation in one pass."""
+        values = [f"double({quoted(name)})" for name in features]
+        complete = df.where(" AND ".join(map(is_finite, values)))
+        measures = (f"array(avg({value}), stddev_pop({value}))" for value in values)
+        row_count, *measured = complete.selectExpr("count(*)", *measures).first()
+        moments = {}
+        for name, (mean, deviation) in zip(features, measured, strict=True):
             varies = row_count and math.inf > deviation > _ROUNDING_NOISE * abs(mean)
-            scaled = f"({value} - {literal(mean)}) / {literal(deviation)}"
-            z_scores[f"{name}_z"] = scaled if varies else "0D"
-        return cls(is_complete, row_count, z_scores)
+            moments[name] = (mean, deviation if varies else 0.0)
+        return cls(row_count, moments)
+
+    @property
+    def is_complete(self) -> Sql:
+        """Whether all of a row's features are finite."""
+        return " AND ".join(is_finite(f"double({quoted(name)})") for name in self.moments)
+
+    @property
+    def z_scores(self) -> dict[str, Sql]:
+        """Each feature's z-score, named ``<feature>_z``."""
+        scores = {}
+        for name, (mean, deviation) in self.moments.items():
+            scaled = f"(double({quoted(name)}) - {literal(mean)}) / {literal(deviation)}"
+            scores[f"{name}_z"] = scaled if deviation else "0D"
+        return scores
 
     def transform(self, df: DataFrame) -> DataFrame:
         """The complete rows, with a ``<feature>_z`` column for each feature."""
@@ -88,10 +109,20 @@ class Segmentation:
         """The table with each row's ``cluster``, which is null if one of its features is."""
         cluster = "int(NULL)"
         if self.clusterings:
-            nearest = self.clusterings[k].cluster_of(list(self.scaler.z_scores.values()))
-            cluster = f"if({self.scaler.is_complete}, {nearest}, NULL)"
+            cluster = f"{_nearest(self.scaler, self.clusterings[k].centres)}.cluster"
         return with_columns(self.table, {"cluster": cluster})
 
+    def model(self, k: int) -> DataFrame:
+        """What ``place`` needs: for each cluster and feature, the scaling and the mean z-score."""
+        means = (f"avg({quoted(name)}) AS {quoted(name)}" for name in self.scaler.z_scores)
+        centres = aggregate(self.scaler.transform(self.segments(k)), ["cluster"], *means)
+        rows = [
+            (*map(literal, (name, *moments)), quoted(f"{name}_z"))
+            for name, moments in self.scaler.moments.items()
+        ]
+        cells = stacked(rows, feature="string", mean="double", deviation="double", centre="double")
+        return centres.selectExpr("cluster", cells)
+
     def elbow_curve(self) -> DataFrame:
         """The inertia for each fitted cluster count that does not exceed the number of points."""
         curve = [
@@ -132,6 +163,18 @@ def elbow_curve(
     return fitted.elbow_curve()
 
 
+def place(df: DataFrame, model: DataFrame) -> DataFrame:
+    """Add each row's nearest ``cluster`` in a saved model, and its ``distance`` in z-scores."""
+    saved = collect_bounded(model, _MAX_MODEL_ROWS, "rows in the model").to_pandas()
+    if saved.empty:
+        return with_columns(df, {"cluster": "int(NULL)", "distance": "double(NULL)"})
+    scaler = Scaler(0, {row.feature: (row.mean, row.deviation) for row in saved.itertuples()})
+    centres = saved.pivot(index="cluster", columns="feature", values="centre")
+    nearest = _nearest(scaler, centres[list(scaler.moments)].to_numpy())
+    found = {"cluster": f"{nearest}.cluster", "distance": f"sqrt({nearest}.squares)"}
+    return with_columns(df, found)
+
+
 def cluster_profile(segments: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Each cluster's number of customers and its means of the measures, to two places."""
     means = (f"{two_places(f'avg({quoted(name)})')} AS {quoted(name)}" for name in measures)
@@ -165,3 +208,13 @@ def cluster_scatter(segments: DataFrame, x: str, y: str, bins: int = 50) -> Data
         f"avg({quoted(x)}) AS {quoted(x)}",
         f"avg({quoted(y)}) AS {quoted(y)}",
     )
+
+
+def _nearest(scaler: Scaler, centres: np.ndarray) -> Sql:
+    """The ``squares`` of the distance to the nearest centre, and its ``cluster`` number."""
+    choices = []
+    for number, centre in enumerate(centres.tolist()):
+        axes = zip(scaler.z_scores.values(), centre, strict=True)
+        squares = " + ".join(f"power({x} - {literal(c)}, 2)" for x, c in axes)
+        choices.append(f"struct({squares} AS squares, {number} AS cluster)")
+    return f"if({scaler.is_complete}, array_min(array({', '.join(choices)})), NULL)"

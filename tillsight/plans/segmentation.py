@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.functions.sql import quoted
 from tillsight.operators import rfm
-from tillsight.operators.columns import detect_date_format, drop_missing
+from tillsight.operators.columns import drop_missing
+from tillsight.operators.date_formats import date_report, read_dates
 from tillsight.operators.duplicates import distinct_rows
 from tillsight.operators.outliers import cap_outliers
 from tillsight.operators.profile import describe_numeric, table_overview
@@ -18,10 +20,11 @@ from tillsight.operators.segments import (
     cluster_scatter,
     cluster_sizes,
     kmeans_segments,
+    place,
 )
-from tillsight.sources.csv_output import Tables, deliver
+from tillsight.sources.csv_output import Tables, deliver, write_report
 from tillsight.sources.inputs import Location, open_input
-from tillsight.storage import checkpoint
+from tillsight.storage import checkpoint, write_whole
 
 
 def customer_features(
@@ -33,10 +36,9 @@ def customer_features(
     quantity times price, and a date is optional. Without ``date_formats`` its format is detected.
     """
     binding = bind_roles(lines, SEGMENTATION_ROLES, roles)
-    if binding["date"] is None:
-        return checkpoint(rfm.rfm_undated(rfm.valid_purchases(lines, binding), binding["customer"]))
-    formats = date_formats or [detect_date_format(lines, binding["date"])]
-    return rfm.rfm(rfm.valid_purchases(lines, binding, formats), binding["customer"])
+    if binding["date"] and not date_formats:
+        date_formats = read_dates(lines, binding["date"]).formats
+    return _features(lines, binding, date_formats or ())
 
 
 def segment_customers(
@@ -48,16 +50,22 @@ def segment_customers(
     date_formats: Sequence[str] | None = None,
     clusters: int = CLUSTERS,
 ) -> Tables:
-    """Divide the buyers into clusters, and write the segments with the tables that explain them."""
+    """Divide the buyers into clusters, and write the segments with the tables that explain them.
+
+    Each dated buyer also gets a marketing action, and ``date_formats`` counts the unread dates.
+    """
     opened = open_input(spark, source)
-    customers = customer_features(opened.data, roles, date_formats)
+    binding = bind_roles(opened.data, SEGMENTATION_ROLES, roles)
+    dates = [read_dates(opened.data, binding["date"], date_formats)] if binding["date"] else []
+    customers = _features(opened.data, binding, dates[0].formats if dates else ())
     return deliver(
         spark,
         output_dir,
         lambda: _divide(customers, clusters),
         lambda: {"rfm_summary": describe_numeric(customers.selectExpr(*rfm.MEASURES))},
         lambda: {"overview": table_overview(opened.data), "preview": opened.preview()},
-        lambda: opened.notes,
+        lambda: {"marketing_actions": rfm.marketing_actions(customers)},
+        lambda: opened.notes | {"date_formats": date_report(spark, dates)},
     )
 
 
@@ -73,6 +81,39 @@ def robust_segments(
     return kmeans_segments(cap_outliers(customers, rfm.FEATURES), rfm.FEATURES, clusters)
 
 
+def segment_migration(
+    earlier: DataFrame, later: DataFrame, customer: str, output_dir: str, clusters: int = CLUSTERS
+) -> DataFrame:
+    """Learn segments from one period's ``customer_features`` and place the next period's in them.
+
+    The model is saved as ``segment_model``, and the later customers are placed with that copy. Each
+    customer with a dated purchase in either period is new, has lapsed, stayed or moved.
+    """
+    spark, folder = earlier.sparkSession, f"{output_dir}/segment_model"
+    fitted = Segmentation.fit(drop_missing(earlier, ["recency"]), rfm.FEATURES, [clusters])
+    write_whole(fitted.model(clusters), folder)
+    before = fitted.segments(clusters).selectExpr(quoted(customer), "cluster AS cluster_before")
+    after = place(drop_missing(later, ["recency"]), spark.read.parquet(folder))
+    movement = """CASE WHEN cluster_before IS NULL THEN 'new' WHEN cluster IS NULL THEN 'lapsed'
+        WHEN cluster = cluster_before THEN 'stayed' ELSE 'moved' END"""
+    moves = before.join(after, customer, "full" if fitted.clusterings else "inner").selectExpr(
+        quoted(customer),
+        "cluster_before",
+        *rfm.FEATURES,
+        "cluster AS cluster_after",
+        "distance",
+        f"{movement} AS movement",
+    )
+    return write_report(spark, {"migration": checkpoint(moves)}, output_dir)["migration"]
+
+
+def _features(lines: DataFrame, binding: Binding, date_formats: Sequence[str]) -> DataFrame:
+    purchases = rfm.valid_purchases(lines, binding, date_formats)
+    if binding["date"] is None:
+        return checkpoint(rfm.rfm_undated(purchases, binding["customer"]))
+    return rfm.rfm(purchases, binding["customer"])
+
+
 def _divide(customers: DataFrame, clusters: int) -> Tables:
     fitted = Segmentation.fit(customers, rfm.FEATURES, [clusters], ELBOW_CLUSTER_COUNTS)
     segments = checkpoint(fitted.segments(clusters))

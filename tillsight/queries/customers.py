@@ -10,6 +10,9 @@ from tillsight.plans import segmentation
 from tillsight.sources.tables import read_table
 from tillsight.storage import new_folder
 
+# Invoice lines come in quarterly deliveries.
+_IS_FIRST_YEAR = "batch_no <= 4"
+
 
 def invoice_purchases(lines: DataFrame) -> DataFrame:
     """The real purchases among invoice lines, whether a table or a stream."""
@@ -72,6 +75,11 @@ def cluster_scatter(spark: SparkSession, sf_dir: str) -> DataFrame:
     return segments.cluster_scatter(_online_segments(spark, sf_dir), "recency", "monetary")
 
 
+def frequency_spend_scatter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The dots of a frequency-against-spend plot of the segments, binned to stay drawable."""
+    return segments.cluster_scatter(_online_segments(spark, sf_dir), "frequency", "monetary")
+
+
 def segment_customers(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the whole segmentation of the online customers; returns each one's cluster."""
     tables = segmentation.segment_customers(
@@ -101,5 +109,31 @@ def segment_customers_after_cleaning(spark: SparkSession, sf_dir: str) -> DataFr
     return segmentation.robust_segments(lines, date_formats=[ISO_TIME])
 
 
+def plan_customer_campaigns(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the segmentation of the old billing system's customers, whose date format is not known;
+    returns each one's cluster and marketing action."""
+    tables = segmentation.segment_customers(
+        spark,
+        read_table(spark, sf_dir, "legacy_invoices"),
+        output_dir or new_folder(spark, "segments"),
+    )
+    actions = tables["marketing_actions"].select("customer_id", "action")
+    members = tables["customer_segments"].drop("average_purchase_value")
+    return members.join(actions, "customer_id", "left")
+
+
+def segment_migration(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Who is new, has lapsed, stayed or moved, against the segments of the first year."""
+    lines = read_table(spark, sf_dir, "invoice_lines")
+    earlier, later = (
+        segmentation.customer_features(lines.where(period), date_formats=[ISO_TIME])
+        for period in (_IS_FIRST_YEAR, f"NOT ({_IS_FIRST_YEAR})")
+    )
+    folder = output_dir or new_folder(spark, "migration")
+    return segmentation.segment_migration(earlier, later, "customer_id", folder)
+
+
 def _online_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     return segments.kmeans_segments(customer_rfm(spark, sf_dir), rfm.FEATURES)

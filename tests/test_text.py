@@ -104,3 +104,11 @@ def test_every_judged_post_is_in_the_split(spark, odd_tables):
     judged = f"SELECT post_id, label FROM ({text_sql.JUDGED_POSTS})"
     assert_matches_sql(split.drop("is_test"), judged, odd_tables)
     assert split.where("is_test").count() == math.ceil(split.count() / 5)
+
+
+def test_thousands_of_labels_and_a_huge_one_are_split_in_proportion(spark):
+    df = spark.range(300_001).selectExpr("id", "if(id % 3 = 0, -1, id % 8000) AS label")
+    split = stratified_split(df, "id", "label").selectExpr("label", "1 AS one", "int(is_test) test")
+    counts = [row[1:] for row in rows(split.groupBy("label").sum("one", "test"))]
+    assert sum(tested for _, tested in counts) == 60_001
+    assert all(abs(tested - size * 60_001 / 300_001) < 1 for size, tested in counts)

@@ -6,6 +6,9 @@ notes each bucket's least and greatest value. That tells which bucket holds a wa
 further scan splits only those buckets. A rank is settled as soon as it is the first or last of its
 bucket or the bucket holds a single value, which takes one or two scans for counts and prices and
 never more than six. No rows are shuffled, only counters, so a frequent value costs nothing extra.
+
+The range of a double bounds a column's first histogram, however many rows there are. Of the later
+ones, Spark returns only the bucket that holds each wanted rank.
 """
 
 import math
@@ -18,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.frames import aggregate, collect_bounded, local_table, unpivot
+from tillsight.frames import aggregate, local_table, unpivot
 from tillsight.operators.columns import number_in
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -31,7 +34,8 @@ _BUCKETS_PER_E = 128
 _PARTS_PER_BUCKET = 4096
 # Lifts the logarithm of even the smallest double above 0, so only a sign makes a key negative.
 _LOG_OFFSET = 746
-_MAX_BUCKETS = 5_000_000
+
+_EXTENT = ("count(*) AS rows", "min(value) AS low", "max(value) AS high")
 
 Number = int | float
 
@@ -60,13 +64,13 @@ class Moments(NamedTuple):
 
 
 class _Histogram:
-    """Sorted, disjoint buckets that cover consecutive ranks of one group."""
+    """Sorted, disjoint buckets that cover all ranks of one group."""
 
-    def __init__(self, group: Hashable, buckets: pa.Table, first_rank: int = 0):
+    def __init__(self, group: Hashable, buckets: pa.Table):
         self._group = group
         self._buckets = buckets
-        self._starts = first_rank + np.concatenate([[0], np.cumsum(buckets["rows"].to_numpy())])
-        self.size = int(self._starts[-1]) - first_rank
+        self._starts = np.concatenate([[0], np.cumsum(buckets["rows"].to_numpy())])
+        self.size = int(self._starts[-1])
 
     def bucket_of(self, rank: int) -> _Bucket:
         index = int(np.searchsorted(self._starts, rank, side="right")) - 1
@@ -98,7 +102,7 @@ class OrderStatistics:
         self.missing: dict[Hashable, int] = {}
         magnitude = f"(ln(abs(double(value))) + {_LOG_OFFSET}) * {_BUCKETS_PER_E}"
         bucket = f"if(value = 0, 0, floor(signum(value) * {magnitude}))"
-        for group, buckets in _count_buckets(values, "group", bucket).items():
+        for group, buckets in _first_histograms(values, bucket).items():
             histogram = _Histogram(group, buckets.drop_null())
             self._histograms[group] = histogram
             self.missing[group] = pc.sum(buckets["rows"]).as_py() - histogram.size
@@ -120,8 +124,7 @@ class OrderStatistics:
             pending = [(rank, at) for rank, at in pending if found[at.group][rank] is None]
             if not pending:
                 return found
-            parts = self._split(sorted({at for _, at in pending}))
-            pending = [(rank, parts[at].bucket_of(rank)) for rank, at in pending]
+            pending = self._narrow(pending)
 
     def quantiles(
         self, groups: Iterable[Hashable], probabilities: Sequence[float], rank_error: float = 0.0
@@ -138,39 +141,45 @@ class OrderStatistics:
             for group, count in counts.items()
         ]
 
-    def _split(self, buckets: Sequence[_Bucket]) -> dict[_Bucket, _Histogram]:
+    def _narrow(self, pending: Sequence[tuple[int, _Bucket]]) -> list[tuple[int, _Bucket]]:
+        """Split the buckets in one scan, and pair each rank with the part that holds it."""
+        wanted: dict[_Bucket, list[int]] = {}
+        for rank, bucket in pending:
+            wanted.setdefault(bucket, []).append(rank)
         types = dict(self._values.dtypes)
-        ranges = local_table(
+        parents = local_table(
             self._values.sparkSession,
-            [(number, *bucket[:3]) for number, bucket in enumerate(buckets)],
-            f"parent int, group {types['group']}, start {types['value']}, stop {types['value']}",
+            [(number, *bucket[:4], wanted[bucket]) for number, bucket in enumerate(wanted)],
+            f"parent int, group {types['group']}, start {types['value']}, stop {types['value']}, "
+            "first_rank bigint, ranks array<bigint>",
         )
-        inside = self._values.join(F.broadcast(ranges), "group").where(
+        inside = self._values.join(F.broadcast(parents), "group").where(
             "value >= start AND value <= stop"
         )
-        part = f"floor((value - start) / (stop - start) * {_PARTS_PER_BUCKET})"
-        parts = _count_buckets(inside, "parent", part)
-        return {
-            bucket: _Histogram(bucket.group, parts[number], bucket.first_rank)
-            for number, bucket in enumerate(buckets)
-        }
+        part = f"floor((value - start) / (stop - start) * {_PARTS_PER_BUCKET}) AS part"
+        parts = aggregate(inside, ["parent", part], *_EXTENT).join(F.broadcast(parents), "parent")
+        following = "first_rank + sum(rows) OVER (PARTITION BY parent ORDER BY part)"
+        holders = (
+            parts.withColumn("following", F.expr(following))
+            .selectExpr("*", "explode(ranks) AS rank")
+            .where("rank >= following - rows AND rank < following")
+            .selectExpr("rank", "group", "low", "high", "following - rows", "following - 1")
+        )
+        return [(rank, _Bucket(*bucket)) for rank, *bucket in holders.collect()]
 
 
-def _count_buckets(values: DataFrame, owner: str, bucket: str) -> dict[Hashable, pa.Table]:
-    """Each owner's buckets in rising order, with their sizes and extremes."""
+def _first_histograms(values: DataFrame, bucket: str) -> dict[Hashable, pa.Table]:
+    """Each group's buckets in rising order, with their sizes, extremes and moments."""
     counted = aggregate(
         values,
-        [owner, f"{bucket} AS bucket"],
-        "count(*) AS rows",
-        "min(value) AS low",
-        "max(value) AS high",
+        ["group", f"{bucket} AS bucket"],
+        *_EXTENT,
         "avg(value) AS mean",
         "if(min(value) = max(value), 0, var_pop(value)) AS var",
     )
-    table = collect_bounded(counted.drop("bucket"), _MAX_BUCKETS, "histogram buckets")
-    table = table.sort_by([(owner, "ascending"), ("low", "ascending")])
+    table = counted.drop("bucket").toArrow().sort_by([("group", "ascending"), ("low", "ascending")])
     tables, start = {}, 0
-    for run in pc.value_counts(table[owner]).to_pylist():
+    for run in pc.value_counts(table["group"]).to_pylist():
         tables[run["values"]] = table.slice(start, run["counts"])
         start += run["counts"]
     return tables

@@ -1,19 +1,21 @@
 """A repeatable division of labelled rows into training and test sets."""
 
 import math
-from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.frames import local_table, with_columns
+from tillsight.frames import MAX_BROADCAST_ROWS, aggregate, with_columns
 from tillsight.functions.sql import literal, quoted
-from tillsight.operators.order_statistics import OrderStatistics
+from tillsight.operators.ranking import with_rank
+from tillsight.storage import checkpoint
 
 TEST_SHARE = 0.2
 SEED = 42
 
+_SLICE_BITS = 14
+
 
 def stratified_split(
     df: DataFrame, key: str, label: str, test_share: float = TEST_SHARE, seed: int = SEED
@@ -21,33 +23,44 @@ def stratified_split(
     """Add ``is_test``, true for exactly ``ceil(test_share * n)`` rows in class proportions.
 
     Each row draws a seeded hash of its unique integer ``key``; different keys never draw the same.
-    A class's test rows are those with its lowest draws. Only the highest such draw is looked up,
-    so no row is sorted or shuffled, and the result does not depend on how the rows are stored.
+    A class's test rows are those with its lowest draws. Counting draws in slices of their range
+    shows which slice holds the highest of them, and only that slice is sorted. Everything per class
+    stays a table, and the result does not depend on how the rows are stored.
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"The test share must be between 0 and 1, not {test_share}.")
     group = f"string({quoted(label)})"
     draw = f"xxhash64({literal(seed)}, bigint({quoted(key)}))"
-    draws = OrderStatistics(df.selectExpr(f"{group} AS group", f"{draw} AS value"))
-    places = _test_places(draws.counts, Fraction(str(test_share)))
-    last_ranks = {name: count - 1 for name, count in places.items() if count}
-    found = draws.values_at({name: [rank] for name, rank in last_ranks.items()})
-    cutoffs = local_table(
-        df.sparkSession,
-        [(name, found[name][rank]) for name, rank in last_ranks.items()],
-        "_class string, _cutoff bigint",
+    draws = df.selectExpr(
+        f"{group} AS _class", f"{draw} AS draw", f"shiftright({draw}, {64 - _SLICE_BITS}) AS slice"
+    )
+    counts = aggregate(draws, ["_class", "slice"], "count(*) AS rows")
+    before = "sum(rows) OVER (PARTITION BY _class ORDER BY slice) - rows"
+    slices = checkpoint(counts.selectExpr("*", f"{before} AS before"))
+    total, classes = slices.selectExpr("coalesce(sum(rows), 0)", "count_if(before = 0)").first()
+    strategy = "broadcast" if classes <= MAX_BROADCAST_ROWS else "merge"
+
+    places = _test_places(slices, total, math.ceil(total * Fraction(str(test_share))))
+    edges = slices.join(places.hint(strategy), "_class")
+    edges = edges.where("before < places AND places <= before + rows")
+    cutoffs = checkpoint(
+        draws.join(edges.hint(strategy), ["_class", "slice"])
+        .selectExpr("*", "row_number() OVER (PARTITION BY _class ORDER BY draw) AS place")
+        .where("before + place = places")
+        .selectExpr("_class", "draw AS _cutoff")
     )
-    joined = df.join(F.broadcast(cutoffs), F.expr(f"{group} = _class"), "left")
+    joined = df.join(cutoffs.hint(strategy), F.expr(f"{group} = _class"), "left")
     split = with_columns(joined, {"is_test": f"coalesce({draw} <= _cutoff, false)"})
     return split.drop("_class", "_cutoff")
 
 
-def _test_places(sizes: Mapping[str, int], share: Fraction) -> dict[str, int]:
+def _test_places(slices: DataFrame, total: int, wanted: int) -> DataFrame:
     """Share the test places among the classes by largest remainder, ties by label."""
-    total = sum(sizes.values())
-    wanted = math.ceil(total * share)
-    places = {name: size * wanted // total for name, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda name: (-(sizes[name] * wanted % total), name))
-    for name in by_remainder[: wanted - sum(places.values())]:
-        places[name] += 1
-    return places
+    claim, divisor = f"cast(sum(rows) AS DECIMAL(18)) * {literal(wanted)}", literal(max(total, 1))
+    shares = aggregate(
+        slices, ["_class"], f"{claim} DIV {divisor} AS whole", f"{claim} % {divisor} AS remainder"
+    )
+    ranked = with_rank(shares, [F.desc("remainder"), "_class"], "turn")
+    spare = ranked.selectExpr(f"{literal(wanted)} - sum(whole)").scalar()
+    places = F.col("whole") + (F.col("turn") <= spare).cast("int")
+    return ranked.select("_class", places.alias("places"))

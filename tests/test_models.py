@@ -5,8 +5,8 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, column, rows, run_sql, written_rows
-from tillsight.operators import metrics, tfidf
+from tests.support import assert_same_rows, column, executed_plans, rows, run_sql, written_rows
+from tillsight.operators import classifiers, metrics, tfidf
 from tillsight.operators.classifiers import fit_logistic_regression
 from tillsight.plans.sentiment import (
     LOGISTIC_REGRESSION,
@@ -16,6 +16,7 @@ from tillsight.plans.sentiment import (
 )
 from tillsight.queries import sentiment, text_sql
 from tillsight.queries.rules_sql import strip
+from tillsight.storage import checkpoint
 
 REVIEWS = f"""
     SELECT line_id AS id, review_text AS text, sentiment AS label, file_name
@@ -161,8 +162,40 @@ def test_terms_seen_only_in_one_long_text_do_not_stall_the_fit(documents, caplog
     assert "did not converge" not in caplog.text
     train = pd.DataFrame(pairs, columns=["label", "clean_text"])
     exact = solve(brute_force.logistic_regression, train, train)
-    found = column(model.predict(vectors), "probabilities", "id")
-    np.testing.assert_allclose(found, exact, atol=0.001)
+    found = [column(model.predict(vectors, label), "watched_probability", "id") for label in exact]
+    np.testing.assert_allclose(np.transpose(found), exact, atol=0.001)
+
+
+def test_logistic_regression_is_the_same_over_many_tasks(documents, monkeypatch):
+    monkeypatch.setattr(classifiers, "_DOCUMENTS_PER_TASK", 20)
+    pairs = [(label, f"{label}{n % 3} word{n % 7} once{n}") for n, label in enumerate("aab" * 40)]
+    df = documents(*pairs).repartitionByRange(6, "label", "id")
+    vectorizer = tfidf.Vectorizer.fit(df, "clean_text")
+    vectors = checkpoint(vectorizer.transform(df, "clean_text"))
+    model = fit_logistic_regression(vectors, "label", vectorizer.width)
+    train = pd.DataFrame(pairs, columns=["label", "clean_text"])
+    exact = solve(brute_force.logistic_regression, train, train)
+    found = column(model.predict(vectors, "b"), "watched_probability", "id")
+    np.testing.assert_allclose(found, exact.b, atol=1e-4)
+
+
+def test_naive_bayes_on_thousands_of_classes_is_the_same_in_blocks(documents):
+    df = documents(*((f"c{n:04}", f"word{n} shared{n % 3}") for n in range(2_001)), ("c0900", ""))
+    whole = SentimentModels.fit(df, "label", [NAIVE_BAYES])
+    blocks = SentimentModels.fit(df, "label", [NAIVE_BAYES], max_model_bytes=25 * 2**20)
+    assert isinstance(blocks.classifiers[NAIVE_BAYES], classifiers.StoredNaiveBayes)
+    predictions = blocks.predict(df, NAIVE_BAYES).withColumnRenamed("label", "actual")
+    assert_same_rows(predictions, whole.predict(df, NAIVE_BAYES))
+    assert metrics.classification_report(predictions).count() == 2_003
+    cells = metrics.confusion_matrix(predictions, blocks.classifiers[NAIVE_BAYES].labels)
+    assert rows(cells.selectExpr("count(*)", "sum(documents)")) == [(2_001**2, 2_002)]
+
+
+def test_a_model_without_room_is_refused_before_any_cleaning(spark, documents, tmp_path):
+    options = {"text_column": "clean_text", "label_column": "label", "max_model_bytes": 1_000}
+    with executed_plans(spark) as plans, pytest.raises(ValueError, match="--max-model-bytes"):
+        classify_sentiment(spark, documents(("a", "text")), str(tmp_path), order="id", **options)
+    assert len(plans) == 1
 
 
 def test_the_better_model_ranks_first_and_shows_its_errors(

@@ -19,6 +19,7 @@ from tillsight.sources.stop_words import stop_words_in
 _PRINTED = (
     "overview",
     "numeric_statistics",
+    "date_formats",
     "skipped_analyses",
     "rfm_summary",
     "cluster_profile",
@@ -84,11 +85,13 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("--order", metavar="COLUMN", help="unique integer column that orders rows")
     segment.add_argument("--clusters", type=int, help=f"number of segments (default {CLUSTERS})")
     clean.add_argument("--exclude", nargs="+", metavar="COLUMN", help="columns to leave unchanged")
+    clean.add_argument("--detect-dates", action="store_true", help="find each column's date format")
     classify.add_argument("--text-column", help="not needed for .txt files of labelled lines")
     classify.add_argument("--label-column", help="not needed for .txt files of labelled lines")
     classify.add_argument("--limit", type=int, help="use only the first documents, for a trial")
     classify.add_argument("--stop-words", metavar="TABLE", help="table with a column 'word'")
     classify.add_argument("--lexicon", metavar="TABLE", help="table with 'form' and 'lemma'")
+    classify.add_argument("--max-model-bytes", type=int, help="room for a model's weights")
     return parser
 
 

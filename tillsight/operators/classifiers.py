@@ -5,26 +5,30 @@ Both are linear in the features, so both fit to the same kind of model and share
 
 import logging
 import math
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
-from tillsight.frames import aggregate, collect_bounded, with_columns
-from tillsight.functions.sql import Sql, literal, literals, quoted
-from tillsight.operators.text import MAX_CLASSES
+from tillsight.frames import aggregate, local_table, with_columns
+from tillsight.functions.sql import literal, quoted
+from tillsight.operators.text import class_sizes
 from tillsight.operators.tfidf import feature_entries
+from tillsight.storage import checkpoint, stage
 
 logger = logging.getLogger(__name__)
 
 SMOOTHING = 1.0
 INVERSE_PENALTY = 1.0
 MAX_ITERATIONS = 1_000
+# The most that the weights held at once by one process may take.
+MAX_MODEL_BYTES = 128 * 2**20
 
 _TOLERANCE = 1e-6
 # The least sum of squares a term is given, and the margin that the row which gives it may reach.
@@ -39,73 +43,118 @@ _MAX_FLOOR_PULL = 0.002
 _DOCUMENTS_PER_TASK = 100_000
 # Scores closer than this differ only by rounding and count as a tie.
 _TIE = 1e-12
+# The best class so far, its score, the odds of all classes against it, and a watched class's score.
+_VERDICT = "struct<predicted: string, score: double, odds: double, watched: double>"
 
 
-@dataclass(frozen=True)
-class LinearClassifier:
-    """A weight per class and feature, and an intercept per class. Classes are in code point order.
+class Classifier(ABC):
+    """A fitted model. Its ``labels`` are in code point order; none if it could not be fitted."""
 
-    A model without classes stands for one that could not be fitted.
-    """
+    labels: list[str]
+
+    def judge(self, df: DataFrame, watched: str | None = None) -> DataFrame:
+        """Add the likeliest class as ``predicted``, the first on a tie, and its ``probability``.
+
+        Both are null from a model without classes. A ``watched`` class adds its own probability,
+        ``watched_probability``.
+        """
+        fresh = with_columns(df, {"_verdict": f"cast(NULL AS {_VERDICT})"})
+        found = {"predicted": "_verdict.predicted", "probability": "1 / _verdict.odds"}
+        if watched is not None:
+            found["watched_probability"] = "exp(_verdict.watched - _verdict.score) / _verdict.odds"
+        judged = self.challenge(fresh, watched) if self.labels else fresh
+        return with_columns(judged, found).drop("_verdict")
+
+    def predict(self, df: DataFrame, watched: str | None = None) -> DataFrame:
+        """Like ``judge``, except that a model without classes predicts no rows."""
+        return self.judge(df if self.labels else df.where("false"), watched)
+
+    @abstractmethod
+    def challenge(self, df: DataFrame, watched: str | None) -> DataFrame:
+        """Let this model's classes compete with each row's ``_verdict`` so far."""
+
+
+@dataclass(frozen=True)
+class LinearClassifier(Classifier):
+    """A weight per class and feature, and an intercept per class. Also works on a stream."""
 
     labels: list[str]
     weights: np.ndarray
     intercepts: np.ndarray
 
-    def probabilities(self, spark: SparkSession) -> Column:
-        """Each class's probability for a row's ``features``; null from a model without classes."""
-        if not self.labels:
-            return F.expr("cast(NULL AS ARRAY<DOUBLE>)")
-        shared = spark.sparkContext.broadcast((self.weights, self.intercepts))
+    def challenge(self, df: DataFrame, watched: str | None) -> DataFrame:
+        context = df.sparkSession.sparkContext
+        shared = context.broadcast((self.labels, self.weights, self.intercepts))
 
-        @F.arrow_udf(ArrayType(DoubleType()))
-        def class_probabilities(features: pa.Array) -> pa.Array:
-            return _softmax_scores(features, *shared.value)
+        @F.arrow_udf(_VERDICT)
+        def verdict(features: pa.Array, so_far: pa.Array) -> pa.Array:
+            return _best_classes(features, so_far, *shared.value, watched)
 
         # Otherwise a later filter on the prediction is pushed down and scores every row twice.
-        return class_probabilities.asNondeterministic()("features")
-
-    def winner(self, probabilities: Sql) -> Sql:
-        """The most probable class; the first on a tie."""
-        place = f"int(array_position({probabilities}, array_max({probabilities})))"
-        chosen = f"element_at(array({literals(self.labels)}), {place})"
-        return chosen if self.labels else "string(NULL)"
+        return df.withColumn("_verdict", verdict.asNondeterministic()("features", "_verdict"))
 
-    def predict(self, df: DataFrame) -> DataFrame:
-        """Add all ``probabilities``, the ``predicted`` class and its ``probability``.
 
-        A model without classes predicts no rows. Also works on a stream.
-        """
-        rows = df if self.labels else df.where("false")
-        return with_columns(
-            rows.withColumn("probabilities", self.probabilities(df.sparkSession)),
-            {"predicted": self.winner("probabilities"), "probability": "array_max(probabilities)"},
-        )
+@dataclass(frozen=True)
+class StoredNaiveBayes(Classifier):
+    """Naive Bayes as a table of summed weights, of which one block of classes is held at a time."""
 
-    def probability_of(self, label: str) -> Sql:
-        """One class's probability in the rows of ``predict``; 0 for a class never seen."""
-        return f"probabilities[{self.labels.index(label)}]" if label in self.labels else "0D"
+    labels: list[str]
+    log_priors: np.ndarray
+    totals: DataFrame
+    width: int
+    smoothing: float
+    block_classes: int
+
+    def block(self, first: int) -> LinearClassifier:
+        """The classes from the given index on, as many as a block holds."""
+        own = slice(first, first + self.block_classes)
+        totals = self.totals.where(f"label >= {own.start} AND label < {own.stop}").toArrow()
+        label, position, total = map(np.asarray, totals.select(["label", "position", "total"]))
+        counts = np.full((len(self.labels[own]), self.width), float(self.smoothing))
+        counts[label - first, position] += total
+        likelihoods = counts / counts.sum(axis=1, keepdims=True)
+        return LinearClassifier(self.labels[own], np.log(likelihoods), self.log_priors[own])
+
+    def challenge(self, df: DataFrame, watched: str | None) -> DataFrame:
+        for first in range(0, len(self.labels), self.block_classes):
+            df = checkpoint(self.block(first).challenge(df, watched))
+        return df
 
 
 def fit_naive_bayes(
-    train: DataFrame, label: str, width: int, smoothing: float = SMOOTHING
-) -> LinearClassifier:
+    train: DataFrame,
+    label: str,
+    width: int,
+    smoothing: float = SMOOTHING,
+    sizes: Mapping[str, int] | None = None,
+    max_model_bytes: int = MAX_MODEL_BYTES,
+) -> Classifier:
     """Fit on vectors of length ``width`` with one grouped sum.
 
-    Likelihoods are smoothed but priors are not, whereas MLlib's ``NaiveBayes`` smooths both.
+    Likelihoods are smoothed but priors are not, whereas MLlib's ``NaiveBayes`` smooths both. A
+    model beyond ``max_model_bytes`` stays a table. Known ``class_sizes`` save a scan.
     """
-    sizes = _class_sizes(train, label)
-    labels = list(sizes)
+    sizes = class_sizes(train, label) if sizes is None else sizes
+    labels, documents = list(sizes), np.array(list(sizes.values()), dtype=float)
     totals = aggregate(
         feature_entries(_numbered(train, label, labels), "label"),
         ["label", "position"],
         "sum(weight) AS total",
-    ).toArrow()
-    counts = np.full((len(labels), width), float(smoothing))
-    counts[totals["label"].to_numpy(), totals["position"].to_numpy()] += totals["total"].to_numpy()
-    documents = np.array(list(sizes.values()), dtype=float)
-    likelihoods = counts / counts.sum(axis=1, keepdims=True)
-    return LinearClassifier(labels, np.log(likelihoods), np.log(documents / documents.sum()))
+    )
+    block_classes = max(1, max_model_bytes // (8 * width))
+    fits = len(labels) <= block_classes
+    priors, totals = np.log(documents / documents.sum()), totals if fits else stage(totals)
+    model = StoredNaiveBayes(labels, priors, totals, width, smoothing, block_classes)
+    return model.block(0) if fits else model
+
+
+def require_room(classes: int, width: int, max_model_bytes: int) -> None:
+    """Fail if logistic regression, whose solver holds all weights at once, has too many."""
+    if 8 * classes * width > max_model_bytes:
+        raise ValueError(
+            f"Logistic regression on {classes:,} classes needs {8 * classes * width:,} bytes of "
+            "weights. Merge stray labels, or raise --max-model-bytes and the application's memory."
+        )
 
 
 def fit_logistic_regression(
@@ -114,14 +163,17 @@ def fit_logistic_regression(
     width: int,
     inverse_penalty: float = INVERSE_PENALTY,
     max_iterations: int = MAX_ITERATIONS,
+    sizes: Mapping[str, int] | None = None,
+    max_model_bytes: int = MAX_MODEL_BYTES,
 ) -> LinearClassifier:
     """Minimise ``inverse_penalty`` times the summed log loss plus half the squared weights.
 
     Intercepts are not penalised. The model is binary for two classes, multinomial for more, and
-    cannot be fitted for fewer.
+    cannot be fitted for fewer. Known ``class_sizes`` save a scan.
     """
-    sizes = _class_sizes(train, label)
+    sizes = class_sizes(train, label) if sizes is None else sizes
     labels, documents = list(sizes), sum(sizes.values())
+    require_room(len(labels), width, max_model_bytes)
     if len(labels) < 2:
         return LinearClassifier([], np.zeros((0, width)), np.zeros(0))
     is_binary = len(labels) == 2
@@ -143,18 +195,11 @@ def fit_logistic_regression(
     return LinearClassifier(labels, weights, intercepts)
 
 
-def _class_sizes(train: DataFrame, label: str) -> dict[str, int]:
-    counts = aggregate(train, [f"{quoted(label)} AS label"], "count(*) AS documents")
-    table = collect_bounded(counts, MAX_CLASSES, "classes").sort_by("label")
-    return dict(zip(table["label"].to_pylist(), table["documents"].to_pylist(), strict=True))
-
-
 def _numbered(train: DataFrame, label: str, labels: list[str]) -> DataFrame:
     """The features with each class as its index."""
-    classes = f"cast(array({literals(labels)}) AS ARRAY<STRING>)"
-    return train.selectExpr(
-        f"int(array_position({classes}, {quoted(label)})) - 1 AS label", "features"
-    )
+    classes = local_table(train.sparkSession, enumerate(labels), "label int, name string")
+    named = train.selectExpr(f"{quoted(label)} AS name", "features")
+    return named.join(F.broadcast(classes), "name").select("label", "features")
 
 
 def _variance_floor(
@@ -181,13 +226,31 @@ def _variance_floor(
     return sums.where("shortfall > 0").select(parsed.alias("row")).select("row.*").coalesce(1)
 
 
-def _softmax_scores(features: pa.Array, weights: np.ndarray, intercepts: np.ndarray) -> pa.Array:
+def _best_classes(
+    features: pa.Array,
+    so_far: pa.Array,
+    labels: list[str],
+    weights: np.ndarray,
+    intercepts: np.ndarray,
+    watched: str | None,
+) -> pa.Array:
+    """Score one class at a time, so that memory does not grow with their number."""
     indices = features.field("indices")
     documents, positions = pc.list_parent_indices(indices).to_numpy(), indices.flatten().to_numpy()
     values = features.field("values").flatten().to_numpy()
-    products = [np.bincount(documents, row[positions] * values, len(features)) for row in weights]
-    scores = np.column_stack(products) + intercepts
-    behind = scores - scores.max(axis=1, keepdims=True)
-    odds = np.exp(np.where(behind > -_TIE, 0.0, behind))
-    offsets = np.arange(len(features) + 1, dtype=np.int32) * len(intercepts)
-    return pa.ListArray.from_arrays(offsets, (odds / odds.sum(axis=1, keepdims=True)).ravel())
+    earlier, *numbers = so_far.flatten()
+    best, odds, watched_score = (
+        field.fill_null(initial).to_numpy()
+        for field, initial in zip(numbers, (-math.inf, 0.0, -math.inf), strict=True)
+    )
+    winner = np.full(len(features), -1)
+    for number, label in enumerate(labels):
+        score = np.bincount(documents, weights[number, positions] * values, len(features))
+        score = score + intercepts[number]
+        lead = np.where(np.abs(score - best) > _TIE, score - best, 0)
+        odds = odds * np.exp(-lead.clip(min=0)) + np.exp(lead.clip(max=0))
+        best, winner = np.where(lead > 0, score, best), np.where(lead > 0, number, winner)
+        watched_score = score if label == watched else watched_score
+    predicted = pa.array(labels, earlier.type).take(pa.array(winner, mask=winner < 0))
+    fields = [pc.coalesce(predicted, earlier), best, odds, watched_score]
+    return pa.StructArray.from_arrays(fields, fields=list(so_far.type))

@@ -13,6 +13,7 @@ from tillsight.operators.ranking import top_rows
 
 ERROR_EXAMPLES = 5
 
+_CELLS_PER_TASK = 100_000
 _SCORES = ("precision", "recall", "f1")
 
 
@@ -23,6 +24,8 @@ def confusion_matrix(predictions: DataFrame, labels: Sequence[str]) -> DataFrame
     )
     counts = aggregate(predictions, ["actual", "predicted"], "count(*) AS documents")
     cells = grid.join(counts, ["actual", "predicted"], "left").fillna(0)
+    if len(labels) ** 2 > _CELLS_PER_TASK:
+        return cells.orderBy("actual", "predicted")
     return sort_small(cells, "actual", "predicted")
 
 

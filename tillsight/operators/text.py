@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.frames import aggregate, collect_bounded, spread, with_columns
+from tillsight.frames import MAX_BROADCAST_ROWS, aggregate, collect_bounded, spread, with_columns
 from tillsight.functions.sql import quoted
 from tillsight.functions.strings import standard_label
 from tillsight.functions.words import content_tokens, normalized
@@ -14,8 +14,6 @@ from tillsight.operators.lemmas import lemmatize_tokens
 from tillsight.operators.ranking import with_rank
 
 TOP_WORDS = 200
-# A model holds a weight per class and term on every executor, so the classes have to be few.
-MAX_CLASSES = 2_000
 
 
 def normalize_labels(df: DataFrame, label: str) -> DataFrame:
@@ -51,10 +49,16 @@ def clean_documents(
     return with_columns(lemmatized, {"clean_text": "array_join(tokens, ' ')"}).drop("tokens")
 
 
+def class_sizes(df: DataFrame, label: str) -> dict[str, int]:
+    """The documents per class in code point order, which is the order of models and reports."""
+    counts = aggregate(df, [f"{quoted(label)} AS label"], "count(*) AS documents")
+    table = collect_bounded(counts, MAX_BROADCAST_ROWS, "classes").sort_by("label")
+    return dict(zip(table["label"].to_pylist(), table["documents"].to_pylist(), strict=True))
+
+
 def distinct_labels(df: DataFrame, label: str) -> list[str]:
-    """The classes in code point order, which is the order that models and reports use."""
-    labels = df.selectExpr(f"{quoted(label)} AS label").distinct()
-    return sorted(collect_bounded(labels, MAX_CLASSES, "classes")["label"].to_pylist())
+    """The classes in code point order."""
+    return list(class_sizes(df, label))
 
 
 def label_distribution(df: DataFrame, label: str) -> DataFrame:

@@ -6,23 +6,25 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.frames import require_columns, run_together, stacked, with_columns
+from tillsight.frames import require_columns, run_together, stacked
 from tillsight.functions.sql import literal, quoted
 from tillsight.operators import metrics, text
 from tillsight.operators.classifiers import (
-    LinearClassifier,
+    MAX_MODEL_BYTES,
+    Classifier,
     fit_logistic_regression,
     fit_naive_bayes,
+    require_room,
 )
 from tillsight.operators.columns import tidy_name
 from tillsight.operators.ranking import first_rows
 from tillsight.operators.split import stratified_split
-from tillsight.operators.tfidf import Vectorizer
+from tillsight.operators.tfidf import MAX_TERMS, Vectorizer
 from tillsight.sources.csv_output import Tables, write_report
 from tillsight.sources.inputs import Input, Location, has_extension, open_input
 from tillsight.sources.labelled_lines import read_labelled_lines
 from tillsight.sources.stop_words import english_stop_words
-from tillsight.storage import checkpoint
+from tillsight.storage import checkpoint, stage
 
 NAIVE_BAYES = "Naive Bayes"
 LOGISTIC_REGRESSION = "Logistic Regression"
@@ -35,35 +37,42 @@ class SentimentModels:
     """Named classifiers over one vocabulary, for documents with a ``clean_text``."""
 
     vectorizer: Vectorizer
-    classifiers: dict[str, LinearClassifier]
+    classifiers: dict[str, Classifier]
 
     @classmethod
     def fit(
-        cls, train: DataFrame, label: str, models: Sequence[str] = tuple(_TRAINERS)
+        cls,
+        train: DataFrame,
+        label: str,
+        models: Sequence[str] = tuple(_TRAINERS),
+        max_model_bytes: int = MAX_MODEL_BYTES,
     ) -> "SentimentModels":
         """Fit the vocabulary and the models. ``train`` is read several times, so store it first."""
-        vectorizer = Vectorizer.fit(train, "clean_text")
+        vectorizer, sizes = run_together(
+            train.sparkSession,
+            lambda: Vectorizer.fit(train, "clean_text"),
+            lambda: text.class_sizes(train, label),
+        )
         vectors = vectorizer.transform(train, "clean_text")
         examples = checkpoint(vectors.selectExpr(quoted(label), "features"))
-        fits = (partial(_TRAINERS[name], examples, label, vectorizer.width) for name in models)
+        shape = {"width": vectorizer.width, "sizes": sizes, "max_model_bytes": max_model_bytes}
+        fits = (partial(_TRAINERS[name], examples, label, **shape) for name in models)
         fitted = run_together(train.sparkSession, *fits)
         return cls(vectorizer, dict(zip(models, fitted, strict=True)))
 
-    def predict(self, documents: DataFrame, model: str) -> DataFrame:
-        """Add one model's ``predicted`` class, its ``probability`` and all ``probabilities``."""
+    def predict(self, documents: DataFrame, model: str, watched: str | None = None) -> DataFrame:
+        """Add one model's ``predicted`` class, its ``probability`` and that of a watched class."""
         vectors = self.vectorizer.transform(documents, "clean_text")
-        return self.classifiers[model].predict(vectors).drop("features")
+        return self.classifiers[model].predict(vectors, watched).drop("features")
 
     def evaluate(self, test: DataFrame, key: str, label: str) -> "Evaluation":
         """Try every model on held-out documents, which ``key`` identifies and orders."""
-        scored = self.vectorizer.transform(test, "clean_text").withColumns(
-            {name: fit.probabilities(test.sparkSession) for name, fit in self.classifiers.items()}
-        )
-        guesses = {name: fit.winner(quoted(name)) for name, fit in self.classifiers.items()}
-        tested = with_columns(scored, guesses).selectExpr(
-            quoted(key), "clean_text", f"{quoted(label)} AS actual", *map(quoted, guesses)
-        )
-        return Evaluation(checkpoint(tested), key, list(self.classifiers))
+        documents = test.selectExpr(quoted(key), "clean_text", f"{quoted(label)} AS actual")
+        tested = self.vectorizer.transform(documents, "clean_text")
+        for name, classifier in self.classifiers.items():
+            tested = classifier.judge(tested).withColumnRenamed("predicted", name)
+        tested = checkpoint(tested.drop("features", "probability"))
+        return Evaluation(tested, key, list(self.classifiers))
 
 
 @dataclass(frozen=True)
@@ -139,21 +148,25 @@ def classify_sentiment(
     limit: int | None = None,
     stop_words: Collection[str] | None = None,
     lexicon: DataFrame | None = None,
+    max_model_bytes: int = MAX_MODEL_BYTES,
 ) -> Tables:
     """Fit both models on 80% of the documents, test them on the rest and write the findings.
 
     The stop list defaults to English; without a lexicon, words are not reduced to base forms.
     Beside the written tables, ``documents`` gives each one's part in the split and its predictions.
+    If logistic regression would exceed ``max_model_bytes``, the job fails before any cleaning.
     """
     opened = read_labelled_text(spark, source, text_column, label_column, order=order, limit=limit)
     stop_words = english_stop_words() if stop_words is None else stop_words
     key = opened.order
-    documents = checkpoint(text.clean_documents(opened.rows, key, "text", stop_words, lexicon))
-    split = stratified_split(documents, key, "label")
+    labels = text.distinct_labels(opened.rows, "label")
+    require_room(len(labels), MAX_TERMS, max_model_bytes)
+    documents = stage(text.clean_documents(opened.rows, key, "text", stop_words, lexicon))
 
     def compare() -> Tables:
-        labels = text.distinct_labels(documents, "label")
-        models = SentimentModels.fit(split.where("NOT is_test"), "label")
+        split = stratified_split(documents, key, "label")
+        train = split.where("NOT is_test")
+        models = SentimentModels.fit(train, "label", max_model_bytes=max_model_bytes)
         evaluation = models.evaluate(split.where("is_test"), key, "label")
         written = write_report(spark, _findings(evaluation, labels), output_dir)
         return written | {"documents": _outcomes(split, evaluation)}

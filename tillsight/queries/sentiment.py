@@ -19,7 +19,7 @@ from tillsight.queries.customers import customer_rfm
 from tillsight.queries.text import cleaned, judged_posts, parse_labelled_lines, stop_words
 from tillsight.sources.csv_output import write_report
 from tillsight.sources.tables import read_table
-from tillsight.storage import checkpoint, new_folder
+from tillsight.storage import new_folder, stage
 
 # Reviews come divided by file. Posts are divided by time, so a model is tested on later ones.
 IS_TRAINING_REVIEW = "file_name = 'train.txt'"
@@ -51,7 +51,7 @@ def tfidf_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every review as TF-IDF weights of unit length over the training vocabulary."""
-    reviews = checkpoint(_cleaned_reviews(spark, sf_dir))
+    reviews = stage(_cleaned_reviews(spark, sf_dir))
     vectorizer = tfidf.Vectorizer.fit(reviews.where(IS_TRAINING_REVIEW), "clean_text")
     return tfidf.tfidf_weights(reviews, "line_id", "clean_text", vectorizer)
 
@@ -67,9 +67,8 @@ def naive_bayes_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def logistic_regression_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What logistic regression, fitted on the training reviews, makes of each test review."""
     models, test = _fit_on_reviews(spark, sf_dir, [LOGISTIC_REGRESSION])
-    positive = models.classifiers[LOGISTIC_REGRESSION].probability_of(feedback.POSITIVE)
-    return models.predict(test, LOGISTIC_REGRESSION).selectExpr(
-        "line_id", "sentiment AS actual", "predicted", f"{positive} AS positive_probability"
+    return models.predict(test, LOGISTIC_REGRESSION, watched=feedback.POSITIVE).selectExpr(
+        "line_id", "sentiment AS actual", "predicted", "watched_probability AS positive_probability"
     )
 
 
@@ -93,7 +92,7 @@ def predict_unlabelled_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A sentiment for each post that nobody judged, learned from those that somebody did."""
     posts = drop_missing(read_table(spark, sf_dir, "feedback_posts"), ["post_text"])
     texts = normalize_labels(posts, "sentiment").selectExpr("post_id", "post_text", "label")
-    documents = checkpoint(cleaned(texts, "post_id", "post_text", sf_dir))
+    documents = stage(cleaned(texts, "post_id", "post_text", sf_dir))
     judged = documents.where("label IS NOT NULL")
     models = SentimentModels.fit(judged, "label", [LOGISTIC_REGRESSION])
     predictions = models.predict(documents.where("label IS NULL"), LOGISTIC_REGRESSION)
@@ -152,7 +151,7 @@ def _fit_on_reviews(
     spark: SparkSession, sf_dir: str, names: Sequence[str]
 ) -> tuple[SentimentModels, DataFrame]:
     """The named models fitted on the training reviews, and the cleaned test reviews."""
-    reviews = checkpoint(_cleaned_reviews(spark, sf_dir))
+    reviews = stage(_cleaned_reviews(spark, sf_dir))
     models = SentimentModels.fit(reviews.where(IS_TRAINING_REVIEW), "sentiment", names)
     return models, reviews.where(IS_TEST_REVIEW)
 
@@ -167,7 +166,7 @@ def _fit_on_earlier_posts(spark: SparkSession, sf_dir: str) -> tuple[SentimentMo
     judged = judged_posts(spark, sf_dir).selectExpr(
         "post_id", "posted_at", "post_text", "label AS actual"
     )
-    posts = checkpoint(cleaned(judged, "post_id", "post_text", sf_dir))
+    posts = stage(cleaned(judged, "post_id", "post_text", sf_dir))
     return SentimentModels.fit(posts.where(IS_TRAINING_POST), "actual", [NAIVE_BAYES]), posts
 
 

@@ -2,16 +2,18 @@
 
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, assert_same_rows, rows
+from tillsight.operators import lemmas
 from tillsight.operators.duplicates import distinct_rows
 from tillsight.queries import cleaning_sql, customers_sql, sales_sql, sentiment_sql, streams
 from tillsight.sources.tables import SCHEMAS, table_path
-from tillsight.streaming import keyed_table
+from tillsight.streaming import keyed_table, runner
 from tillsight.streaming.deliveries import CustomerTotals
 from tillsight.streaming.keyed_table import KeyedTable
 from tillsight.streaming.runner import append_once, read_as_stream
@@ -41,17 +43,17 @@ def deliver_thirds(source: str, folder: Path, name: str, *thirds: int) -> None:
         pq.write_table(part, f"{table_path(folder, name)}/{third}.parquet")
 
 
-def fail_on_second_write(monkeypatch, *, after_writing: bool) -> None:
-    write_whole, calls = keyed_table.write_whole, []
+def fail_on_second_write(monkeypatch, *, after_writing: bool, module=keyed_table) -> None:
+    write_whole, calls = module.write_whole, []
 
-    def unreliable(df, folder):
+    def unreliable(df, folder, **options):
         calls.append(folder)
         if len(calls) != 2 or after_writing:
-            write_whole(df, folder)
+            write_whole(df, folder, **options)
         if len(calls) == 2:
             raise OSError("storage went away")
 
-    monkeypatch.setattr(keyed_table, "write_whole", unreliable)
+    monkeypatch.setattr(module, "write_whole", unreliable)
 
 
 @pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
@@ -79,6 +81,20 @@ def test_a_failed_increment_counts_once(spark, odd_tables, tmp_path, monkeypatch
     assert len(list((tmp_path / "result").iterdir())) == 3
 
 
+def test_alerts_from_a_joined_lexicon_survive_a_restart(spark, odd_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(lemmas, "MAX_BROADCAST_FORMS", 1)
+    fail_on_second_write(monkeypatch, after_writing=True, module=runner)
+    with pytest.raises(StreamingQueryException, match="storage went away"):
+        streams.stream_negative_feedback_alerts(spark, odd_tables, str(tmp_path))
+    resumed = streams.stream_negative_feedback_alerts(spark, odd_tables, str(tmp_path))
+    assert_matches_sql(resumed, sentiment_sql.NEGATIVE_FEEDBACK_ALERTS, odd_tables)
+
+
+def test_a_cluster_that_starts_small_still_gets_many_state_partitions():
+    context = SimpleNamespace(master="yarn", defaultParallelism=2)
+    assert runner.default_state_partitions(SimpleNamespace(sparkContext=context, conf={})) == 200
+
+
 def test_copies_on_a_stream_are_combined_before_they_reach_the_state(spark, tmp_path):
     values = "array(0D, -0D, double('nan'), NULL, 1D)"
     copies = spark.range(50_000).selectExpr(f"{values}[int(id % 5)] AS `unit.price`", "'a' AS shop")

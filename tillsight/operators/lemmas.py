@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from tillsight.frames import TooManyRowsError, aggregate, collect_bounded, with_columns
 from tillsight.functions.sql import literal, quoted
+from tillsight.storage import stage
 
 # The endings of regular English plurals, each with the ending of its singular.
 PLURAL_ENDINGS = {
@@ -66,7 +67,7 @@ def lemmatize_tokens(
     key: str,
     tokens: str,
     lexicon: DataFrame | None,
-    max_broadcast_forms: int = MAX_BROADCAST_FORMS,
+    max_broadcast_forms: int | None = None,
 ) -> DataFrame:
     """Replace each token in an array column by its lemma; without a lexicon nothing changes.
 
@@ -77,9 +78,9 @@ def lemmatize_tokens(
         return df
     lemmas = lemma_table(lexicon)
     try:
-        fetched = collect_bounded(lemmas, max_broadcast_forms, "word forms")
+        fetched = collect_bounded(lemmas, max_broadcast_forms or MAX_BROADCAST_FORMS, "word forms")
     except TooManyRowsError:
-        return _lemmatize_by_join(df, key, tokens, lemmas)
+        return _lemmatize_by_join(df, key, tokens, stage(lemmas))
     return _lemmatize_by_lookup(df, tokens, fetched)
 
 
@@ -100,7 +101,11 @@ def _lemmatize_by_lookup(df: DataFrame, tokens: str, lemmas: pa.Table) -> DataFr
 
 
 def _lemmatize_by_join(df: DataFrame, key: str, tokens: str, lemmas: DataFrame) -> DataFrame:
-    """Join on the token. Adaptive execution splits the partitions of very frequent words."""
+    """Join on the token.
+
+    The lemmas are a stored table, so both sides come straight from a shuffle. Only then does
+    adaptive execution split the partitions of very frequent words.
+    """
     words = df.selectExpr(
         f"{quoted(key)} AS _key", f"posexplode({quoted(tokens)}) AS (place, token)"
     )

@@ -1,5 +1,7 @@
 """Results kept current while rows arrive. Give the same ``work_dir`` again to resume a run."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators.columns import drop_missing
@@ -16,7 +18,7 @@ from tillsight.sources.tables import read_table, table_path
 from tillsight.storage import new_folder
 from tillsight.streaming.alerts import AlertModel
 from tillsight.streaming.deliveries import CustomerTotals
-from tillsight.streaming.runner import append_once, keep_current, read_as_stream
+from tillsight.streaming.runner import append_once, append_results, keep_current, read_as_stream
 
 
 def upsert_customer_rfm(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -84,8 +86,8 @@ def stream_negative_feedback_alerts(
         ).save(model_dir)
     columns = ("post_id", "posted_at", "product_name", "post_text")
     posts = drop_missing(_stream(spark, sf_dir, "feedback_posts", columns, work_dir), ["post_text"])
-    alerts = AlertModel.load(spark, model_dir).alerts(posts, "post_id", "post_text")
-    return append_once(alerts, work_dir)
+    judge = partial(AlertModel.load(spark, model_dir).alerts, key="post_id", text="post_text")
+    return append_results(posts, judge, work_dir)
 
 
 def _stream(

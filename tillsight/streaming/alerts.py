@@ -14,7 +14,7 @@ from tillsight.operators.feedback import NEGATIVE
 from tillsight.operators.text import clean_documents
 from tillsight.operators.tfidf import Vectorizer
 from tillsight.plans.sentiment import NAIVE_BAYES, SentimentModels
-from tillsight.storage import checkpoint, is_whole, write_whole
+from tillsight.storage import is_whole, stage, write_whole
 
 _PARAMETERS_SCHEMA = (
     "stop_words array<string>, terms array<string>, idf array<double>, "
@@ -43,7 +43,7 @@ class AlertModel:
         lexicon: DataFrame,
     ) -> "AlertModel":
         """Fit Naive Bayes on raw labelled texts."""
-        documents = checkpoint(clean_documents(train, key, text, stop_words, lexicon))
+        documents = stage(clean_documents(train, key, text, stop_words, lexicon))
         models = SentimentModels.fit(documents, label, [NAIVE_BAYES])
         return cls(stop_words, lexicon, models.vectorizer, models.classifiers[NAIVE_BAYES])
 
@@ -87,11 +87,11 @@ class AlertModel:
     def alerts(self, posts: DataFrame, key: str, text: str) -> DataFrame:
         """The posts judged negative, their text replaced by ``negative_probability``.
 
-        Needs no state, and works on a table and on a stream alike.
+        Needs no state, so a stream can be judged one increment at a time.
         """
         documents = clean_documents(posts, key, text, self.stop_words, self.lexicon)
         scored = self.classifier.predict(self.vectorizer.transform(documents, "clean_text"))
         negative = scored.where(f"predicted = {literal(NEGATIVE)}").withColumnRenamed(
             "probability", "negative_probability"
         )
-        return negative.drop("clean_text", "features", "probabilities", "predicted")
+        return negative.drop("clean_text", "features", "predicted")

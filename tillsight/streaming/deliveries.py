@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from tillsight.functions.sql import literal, literals, quoted
 from tillsight.operators.rfm import purchase_totals, rfm_from_totals
-from tillsight.storage import stage
+from tillsight.storage import release, stage
 from tillsight.streaming.keyed_table import KeyedTable
 
 
@@ -34,7 +34,10 @@ class CustomerTotals:
 
     def merge(self, purchases: DataFrame, batch_no: int) -> None:
         """Merge one delivery's valid purchases."""
-        self._merge_totals(purchase_totals(purchases, self._customer), batch_no)
+        if batch_no not in self._table.applied:
+            totals = stage(purchase_totals(purchases, self._customer))
+            self._merge_totals(totals, batch_no)
+            release(totals)
 
     def merge_all(self, purchases: DataFrame, batch: str) -> None:
         """Merge, in rising order, each delivery that the column ``batch`` numbers.
@@ -48,9 +51,11 @@ class CustomerTotals:
         for (batch_no,) in numbers.toLocalIterator():
             delivery = totals.where(f"{quoted(batch)} = {literal(batch_no)}").drop(batch)
             self._merge_totals(delivery, batch_no)
+        release(totals)
 
     def _merge_totals(self, totals: DataFrame, batch_no: int) -> None:
-        paired = totals.alias("new").join(self.read().alias("old"), self._customer, "left")
+        known = self._table.read(only=totals)
+        paired = totals.alias("new").join(known.alias("old"), self._customer, "left")
         merged = paired.selectExpr(
             quoted(self._customer),
             "greatest(new.last_purchase_at, old.last_purchase_at) AS last_purchase_at",

@@ -1,13 +1,14 @@
 """A stored table whose rows are inserted or replaced by key, on plain Parquet."""
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillsight.frames import aggregate
+from tillsight.frames import aggregate, broadcast_if_small
 from tillsight.functions.sql import literal, quoted
 from tillsight.storage import is_whole, list_folder, write_whole
 
@@ -49,18 +50,28 @@ class KeyedTable:
         self._keys = list(keys)
         self._versions_per_snapshot = versions_per_snapshot
         matches = filter(None, map(_FOLDER_NAME.fullmatch, list_folder(spark, folder)))
-        found = (_Version(int(match[1]), match[2], int(match[3])) for match in matches)
-        self._versions = [version for version in found if is_whole(spark, self._path(version))]
+        found = [_Version(int(match[1]), match[2], int(match[3])) for match in matches]
+        # A number is left behind only once it is whole, so a lone earlier attempt needs no check.
+        attempts = Counter(version.number for version in found)
+        settled = {n for n, count in attempts.items() if count == 1 and n + 1 in attempts}
+        self._versions = [
+            version
+            for version in found
+            if version.number in settled or is_whole(spark, self._path(version))
+        ]
 
     @property
     def applied(self) -> set[int]:
         """The numbers of the changes that are in the table."""
         return {version.change_id for version in self._versions}
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or just those with the keys of a stored table, picked out first."""
         live = self._live_versions()
         stored = self._stored_rows(live)
+        if only is not None:
+            wanted = broadcast_if_small(only.selectExpr(*map(quoted, self._keys)))
+            stored = stored.join(wanted, self._keys, "left_semi")
         return (self._newest(stored) if len(live) > 1 else stored).drop("_version")
 
     def upsert(self, rows: DataFrame, change_id: int) -> None:

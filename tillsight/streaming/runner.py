@@ -6,18 +6,21 @@ watermark is set anywhere, so no row is ever too late.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillsight.storage import is_folder, is_whole, write_whole
+from tillsight.storage import is_folder, is_local, is_whole, list_folder, write_whole
 from tillsight.streaming.keyed_table import KeyedTable
 
 INCREMENTS = 3
+# A checkpoint keeps its state partitions for life, while a cluster may start out with two cores.
+MIN_STATE_PARTITIONS = 200
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MIN_ROWS_PER_PIECE = 20_000
 # Bounds the work that a failure can undo; a larger backlog simply takes more increments.
 _MAX_FILES_PER_CORE = 16
@@ -57,7 +60,9 @@ def read_as_stream(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(path)
 
 
-def keep_current(totals: DataFrame, keys: list[str], work_dir: str) -> DataFrame:
+def keep_current(
+    totals: DataFrame, keys: list[str], work_dir: str, state_partitions: int | None = None
+) -> DataFrame:
     """Run a streaming aggregate, storing each increment's changed rows; returns the whole table."""
     table = KeyedTable(totals.sparkSession, f"{work_dir}/result", totals.schema, keys)
 
@@ -67,20 +72,49 @@ def keep_current(totals: DataFrame, keys: list[str], work_dir: str) -> DataFrame
             changed.write.format("noop").mode("overwrite").save()
         table.upsert(changed, increment)
 
-    _run(totals.sparkSession, totals.writeStream.outputMode("update").foreachBatch(store), work_dir)
+    writer = totals.writeStream.outputMode("update").foreachBatch(store)
+    _run(totals.sparkSession, writer, work_dir, state_partitions)
     return table.read()
 
 
-def append_once(rows: DataFrame, work_dir: str) -> DataFrame:
+def append_once(rows: DataFrame, work_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Run a stream, appending each of its rows exactly once; returns all rows appended so far."""
     result = f"{work_dir}/result"
-    _run(rows.sparkSession, rows.writeStream.format("parquet").option("path", result), work_dir)
+    writer = rows.writeStream.format("parquet").option("path", result)
+    _run(rows.sparkSession, writer, work_dir, state_partitions)
     return rows.sparkSession.read.schema(rows.schema).parquet(result)
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter, work_dir: str) -> None:
+def append_results(
+    rows: DataFrame, compute: Callable[[DataFrame], DataFrame], work_dir: str
+) -> DataFrame:
+    """Run any batch computation on each increment of a stream; returns all results so far.
+
+    Each increment has a folder of its own, which a replay overwrites, so no row appears twice.
+    """
+    spark, result = rows.sparkSession, f"{work_dir}/result"
+
+    def store(arrived: DataFrame, increment: int) -> None:
+        write_whole(compute(arrived), f"{result}/increment={increment}")
+
+    _run(spark, rows.writeStream.foreachBatch(store), work_dir)
+    if not list_folder(spark, result):
+        return compute(spark.read.schema(rows.schema).parquet())
+    return spark.read.option("recursiveFileLookup", True).parquet(result)
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """What the session sets, else one per core, and on a cluster no fewer than the floor."""
+    floor = 1 if is_local(spark) else MIN_STATE_PARTITIONS
+    chosen = spark.conf.get(_SHUFFLE_PARTITIONS, None)
+    return int(chosen or max(spark.sparkContext.defaultParallelism, floor))
+
+
+def _run(
+    spark: SparkSession, writer: DataStreamWriter, work_dir: str, partitions: int | None = None
+) -> None:
     writer = writer.option("checkpointLocation", f"{work_dir}/checkpoint")
-    with _state_defaults(spark):
+    with _state_settings(spark, partitions or default_state_partitions(spark)):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -89,16 +123,17 @@ def _run(spark: SparkSession, writer: DataStreamWriter, work_dir: str) -> None:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A query copies them as it starts."""
-    defaults = _STATE_SETTINGS | {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)
-    }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _state_settings(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Set the partitions and what else the session leaves open. A query copies it as it starts."""
+    before = {key: spark.conf.get(key, None) for key in (*_STATE_SETTINGS, _SHUFFLE_PARTITIONS)}
+    for key, default in _STATE_SETTINGS.items():
+        spark.conf.set(key, before[key] or default)
+    spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -4,6 +4,8 @@ import pytest
 
 from tests.support import written_rows
 from tillsight.cli import main
+from tillsight.plans.exploration import HEADERS
+from tillsight.storage import list_folder, shared_folder
 
 SALES = """Order Date,Sales,Product,Category,Gender,Years
 05/01/2024,10,pen,office,F,20
@@ -35,7 +37,7 @@ def run(spark, tmp_path):
     return run_job
 
 
-def test_exploration_skips_missing_roles_and_replaces_earlier_output(run, capsys):
+def test_exploration_skips_missing_roles_and_replaces_earlier_output(run, capsys, tmp_path):
     read = run("explore-sales", "sales.csv", SALES, "--role", "age=Years")
     assert read("monthly_sales") == [
         ["2024-01-31", "15.0"],
@@ -49,11 +51,45 @@ def test_exploration_skips_missing_roles_and_replaces_earlier_output(run, capsys
     assert [row[0] for row in read("numeric_statistics")] == ["Sales", "Years"]
     assert read("skipped_analyses") == []
     assert "numeric_statistics" in capsys.readouterr().out
+    assert read("date_formats")[0][:5] == ["Order Date", "d/M/yyyy", "false", "3", "1"]
+    assert ["0", "Female", "1", "", "10.0"] in read("revenue_by_age_and_gender")
 
+    def header(table: str) -> str:
+        return next((tmp_path / "out" / table).glob("*.csv")).read_text().splitlines()[0]
+
+    headers = {table: header(table) for table in HEADERS}
+    headers["monthly_category_pivot"] = "order_month"
     read = run("explore-sales", "sales.csv", "Item,Total\nmug,3\n")
     assert read("top_products") == [["mug", "3.0", "1"]]
     assert ["monthly_sales", "no date column"] in read("skipped_analyses")
-    assert read("monthly_sales") == read("skipped_analyses")
+    assert all(read(table) == [] for table, _ in read("skipped_analyses"))
+    assert {table: header(table) for table in HEADERS} == headers
+
+
+@pytest.mark.parametrize("job", ["explore-sales", "segment-customers"])
+def test_a_date_column_that_cannot_be_read_stops_the_job(run, job):
+    with pytest.raises(ValueError, match="'Sale Date'.*--date-format"):
+        run(job, "lines.csv", "Customer,Sale Date,Total,id,ID,id\n1,5th of May,2,,,\n")
+
+
+def test_cleaning_detects_dates_when_asked(run):
+    content = "Paid Date,n\n12/1/10 8:26,1\nnever,2\n12/24/10,3\n"
+    read = run("clean-table", "paid.csv", content, "--detect-dates")
+    times = [row[0][:16] for row in read("cleaned_table")]
+    assert times == ["2010-12-01 08:26", "2010-12-01 08:26", "2010-12-24 00:00"]
+    assert read("date_formats")[0][:5] == ["paid_date", "M/d/yy", "false", "2", "1"]
+
+
+def test_only_cleaning_refuses_repeated_names(run):
+    with pytest.raises(ValueError, match="collide"):
+        run("clean-table", "twice.csv", "Age,age\n1,2\n")
+
+
+def test_cleaning_a_file_leaves_two_stored_copies(spark, run):
+    before = set(list_folder(spark, shared_folder(spark)))
+    run("clean-table", "dirty.csv", DIRTY)
+    made = set(list_folder(spark, shared_folder(spark))) - before
+    assert sum(name.startswith("stage") for name in made) == 2
 
 
 def test_segmentation_writes_segments_profile_and_elbow_curve(run):

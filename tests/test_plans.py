@@ -1,15 +1,19 @@
 """Properties of the physical plans and of storage that matter on a large cluster."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import executed_plans, physical_plan, settings
 from tillsight import storage
 from tillsight.frames import TooManyRowsError, collect_bounded, spread
+from tillsight.operators.lemmas import lemmatize_tokens
+from tillsight.operators.split import stratified_split
 from tillsight.queries import cleaning, customers, profiling, sales, sentiment, text
 
-UNSCALABLE = ("Cartesian", "NestedLoop", "BatchEvalPython", "percentile(", "mode(", "Window")
+UNSCALABLE = ("Cartesian", "NestedLoop", "BatchEvalPython", "percentile(", "mode(")
+WINDOW_OVER_ALL_ROWS = re.compile(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))")
 
 
 @pytest.mark.parametrize(
@@ -30,9 +34,36 @@ UNSCALABLE = ("Cartesian", "NestedLoop", "BatchEvalPython", "percentile(", "mode
     ids=lambda query: query.__name__,
 )
 def test_plans_avoid_what_does_not_scale(spark, small_tables, query):
-    plan = physical_plan(query(spark, small_tables))
-    for operator in UNSCALABLE:
-        assert operator not in plan
+    with executed_plans(spark) as plans:
+        result = query(spark, small_tables)
+        result.collect()
+    assert any("Scan parquet" in plan for plan in plans)
+    assert "Window" not in physical_plan(result) or query is profiling.correlation_matrix
+    for plan in plans:
+        assert not [operator for operator in UNSCALABLE if operator in plan]
+        assert not WINDOW_OVER_ALL_ROWS.search(plan)
+
+
+def test_a_hot_token_is_split_in_the_lemma_join(spark, table):
+    words = "array('boxes', 'boxes', concat('word', id)) AS tokens"
+    docs = spark.range(0, 30_000, numPartitions=8).selectExpr("id", words)
+    lexicon = table("form string, lemma string", [("box", "box"), ("cat", "cat")])
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with settings(spark, small_limits), executed_plans(spark) as plans:
+        lemmatize_tokens(docs, "id", "tokens", lexicon, max_broadcast_forms=1).toArrow()
+    assert any("skew=true" in plan for plan in plans)
+
+
+def test_splitting_stored_documents_reads_no_text(spark):
+    stored = storage.stage(spark.range(50).selectExpr("id", "id % 2 AS label", "'x' AS clean_text"))
+    with executed_plans(spark) as plans:
+        stratified_split(stored, "id", "label")
+    scans = re.findall("ReadSchema: .*", "".join(plans))
+    assert scans and not any("clean_text" in scan for scan in scans)
 
 
 def test_purchases_are_filtered_and_pruned_in_the_scan(spark, small_tables):
@@ -68,6 +99,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in storage.stage(spark.range(3)).inputFiles())
 
 
+def test_only_staged_tables_are_ever_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    own, staged = spark.read.parquet(str(tmp_path / "own")), storage.stage(spark.range(3))
+    folder = staged.inputFiles()[0].rpartition("/")[0]
+    storage.release(own, staged)
+    assert own.count() == 3 and storage.list_folder(spark, folder) == []
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

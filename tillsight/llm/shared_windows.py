@@ -80,7 +80,8 @@ def remove_repeats(
         raise ValueError("A window needs a length of at least 1.")
     rows = keyed(docs, id_column, text_column, f"{bundle(docs.drop(text_column))} AS document")
     rows = rows.withColumn("text", F.col("text").cast("binary"))
-    texts = rows.selectExpr(*KEY, "text", "1L AS copies", "id AS earliest")
+    age = "id" if keep_first else "0L"
+    texts = rows.selectExpr(*KEY, "text", "1L AS copies", f"{age} AS earliest")
     length = windows.length
     repeats = _find_repeats(texts, windows, sorted({-(-length // 4), length - length // 8, length}))
     doomed = aggregate(
@@ -112,7 +113,9 @@ def _find_repeats(texts: DataFrame, windows: Windows, anchor_lengths: Sequence[i
     if not pieces.where("crowded").isEmpty():
         distinct = aggregate(pieces.where("crowded"), columns, *totals)
         if longer:
-            found.append(_find_repeats(stage(distinct.drop("shard")), windows, longer))
+            again = stage(distinct.drop("shard"))
+            found.append(stage(_merge_runs(_find_repeats(again, windows, longer))))
+            release(again)
         else:
             dealt = dealt.unionByName(distinct)
     shards = aggregate(dealt.repartition("shard"), columns, *totals).sortWithinPartitions("shard")
@@ -125,6 +128,17 @@ def _find_repeats(texts: DataFrame, windows: Windows, anchor_lengths: Sequence[i
     )
 
 
+def _merge_runs(repeats: DataFrame) -> DataFrame:
+    """Join the runs that longer anchors cut apart, before they are handed to every copy."""
+    edges = ["collect_list(start) AS starts", "collect_list(start + size) AS ends"]
+    starts = "sort_array(array_except(starts, ends))"
+    ends = "sort_array(array_except(ends, starts))"
+    merged = aggregate(repeats, [*KEY, "earliest"], *edges).selectExpr(
+        *KEY, "earliest", f"inline(arrays_zip({starts}, {ends})) AS (start, end)"
+    )
+    return merged.selectExpr(*KEY, "start", "end - start AS size", "earliest")
+
+
 def _pieces_that_may_repeat(texts: DataFrame, windows: Windows, anchor_length: int) -> DataFrame:
     find_runs = partial(_anchor_texts, windows=windows, anchor_length=anchor_length)
     runs = stage(texts.mapInArrow(find_runs, _RUNS))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight import storage
-from tillsight.frames import aggregate, broadcast_if_small, local_table, require_columns
+from tillsight.frames import aggregate, local_table, require_columns
 from tillsight.functions.sql import quoted
 from tillsight.llm.tokens import Tokenizer
 
@@ -140,7 +140,7 @@ def _reversals(on_record: DataFrame, inserted: DataFrame, deleted: DataFrame | N
     if deleted is not None:
         touched = touched.union(deleted.selectExpr("cast(doc_id AS bigint)", "NULL", "true"))
     is_touched = F.expr("doc_id = id AND (is_deleted OR tokenizer <=> version)")
-    outdated = on_record.join(broadcast_if_small(touched.distinct()), is_touched, "left_semi")
+    outdated = on_record.join(touched.distinct(), is_touched, "left_semi")
     return outdated.selectExpr("doc_id", *_GROUP, "-documents AS documents", "-tokens AS tokens")
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_same_rows, column, rows, run_sql, written_rows
 from tillsight.operators.columns import coerce_timestamp
-from tillsight.operators.date_formats import read_dates
+from tillsight.operators.date_formats import DateColumn, read_dates
 from tillsight.queries import cleaning, customers, sales
 from tillsight.queries.rules_sql import everyday_timestamp, filled_in_order, present
 
@@ -107,3 +107,15 @@ def test_later_customers_go_to_the_nearest_earlier_mean(spark, medium_tables, tm
 
 def test_nobody_migrates_without_an_earlier_period(spark, empty_tables):
     assert rows(customers.segment_migration(spark, empty_tables)) == []
+
+
+def test_given_formats_are_known_without_a_scan(series):
+    failing = series("string", ["2024-01-05"]).selectExpr("string(raise_error(x)) AS x")
+    assert DateColumn(failing, "x", ["yyyy-MM-dd"]).formats() == ["yyyy-MM-dd"]
+    assert rows(DateColumn(failing, None).report()) == []
+
+
+@pytest.mark.parametrize("given", [None, ["yyyy-MM-dd"]])
+def test_the_report_counts_every_repeat_of_a_value(series, given):
+    dates = DateColumn(series("string", ["2024-01-05"] * 3 + ["soon"] * 2 + [None]), "x", given)
+    assert rows(dates.report().select("read_count", "unread_count", "missing_count")) == [(3, 2, 1)]

@@ -2,7 +2,9 @@
 
 import logging
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,31 @@ class DateReading(NamedTuple):
         return self.unread_count + self.missing_count
 
 
+@dataclass(frozen=True)
+class DateColumn:
+    """A job's date column, if it has one. It is scanned at most once, and only when needed.
+
+    Given formats are known without that scan, so the report can be made beside the job's real work.
+    """
+
+    table: DataFrame
+    name: str | None
+    given: Sequence[str] | None = None
+
+    @cached_property
+    def readings(self) -> list[DateReading]:
+        """The column's reading; none if there is no column."""
+        return [read_dates(self.table, self.name, self.given)] if self.name else []
+
+    def formats(self) -> Sequence[str]:
+        """The given formats, or else the detected one."""
+        return self.given or [form for reading in self.readings for form in reading.formats]
+
+    def report(self) -> DataFrame:
+        """The formats that were used and the number of values that they leave unread."""
+        return date_report(self.table.sparkSession, self.readings)
+
+
 def detect_date_formats(
     df: DataFrame, columns: Sequence[str], candidates: Sequence[str] = KNOWN_FORMATS
 ) -> list[DateReading]:
@@ -86,9 +113,13 @@ def date_report(spark: SparkSession, readings: Iterable[DateReading]) -> DataFra
 def _best_readings(
     df: DataFrame, columns: Sequence[str], choices: Sequence[Sequence[str]]
 ) -> list[DateReading]:
-    """Try every choice on each distinct value, in one scan for all columns."""
-    cells = unpivot(df, map(quoted, columns), "string")
-    values = aggregate(cells, ["position", "value"], "count(*) AS rows")
+    """Try every choice on every value, in one scan for all columns.
+
+    Several choices are tried on the distinct values only. A single one is not worth that shuffle.
+    """
+    values = unpivot(df, map(quoted, columns), "string").selectExpr("*", "1L AS rows")
+    if len(choices) > 1:
+        values = aggregate(values, ["position", "value"], "count(*) AS rows")
     times = ", ".join(parsed_timestamp("value", formats) for formats in choices)
     measured = aggregate(
         values.selectExpr("*", f"posexplode(array({times})) AS (choice, time)"),

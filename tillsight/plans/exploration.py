@@ -16,7 +16,7 @@ from tillsight.operators.columns import (
     select_by_type,
     timestamp_in,
 )
-from tillsight.operators.date_formats import date_report, read_dates
+from tillsight.operators.date_formats import DateColumn
 from tillsight.operators.roles import (
     SALES_ROLES,
     SEGMENTATION_ROLES,
@@ -98,12 +98,13 @@ def explore_sales(
     opened = open_input(spark, source, order)
     binding = bind_roles(opened.data, SALES_ROLES, roles)
     sales = select_roles(opened.data, binding)
-    dates = [read_dates(opened.data, binding["date"], date_formats)] if binding["date"] else []
+    dates = DateColumn(opened.data, binding["date"], date_formats)
+    formats = dates.formats()
     tables = deliver(
         spark,
         output_dir,
-        lambda: _revenue_breakdown(sales, dates[0].formats if dates else ()),
-        lambda: {"date_formats": date_report(spark, dates)},
+        lambda: _revenue_breakdown(sales, formats),
+        lambda: {"date_formats": dates.report()},
         lambda: _buyers(opened.data, binding),
         lambda: {"numeric_statistics": profile.describe_numeric(opened.data)},
         lambda: _profile(opened, binding),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.functions.sql import quoted
 from tillsight.operators import rfm
 from tillsight.operators.columns import drop_missing
-from tillsight.operators.date_formats import date_report, read_dates
+from tillsight.operators.date_formats import DateColumn
 from tillsight.operators.duplicates import distinct_rows
 from tillsight.operators.outliers import cap_outliers
 from tillsight.operators.profile import describe_numeric, table_overview
@@ -36,9 +36,7 @@ def customer_features(
     quantity times price, and a date is optional. Without ``date_formats`` its format is detected.
     """
     binding = bind_roles(lines, SEGMENTATION_ROLES, roles)
-    if binding["date"] and not date_formats:
-        date_formats = read_dates(lines, binding["date"]).formats
-    return _features(lines, binding, date_formats or ())
+    return _features(lines, binding, DateColumn(lines, binding["date"], date_formats).formats())
 
 
 def segment_customers(
@@ -56,8 +54,8 @@ def segment_customers(
     """
     opened = open_input(spark, source)
     binding = bind_roles(opened.data, SEGMENTATION_ROLES, roles)
-    dates = [read_dates(opened.data, binding["date"], date_formats)] if binding["date"] else []
-    customers = _features(opened.data, binding, dates[0].formats if dates else ())
+    dates = DateColumn(opened.data, binding["date"], date_formats)
+    customers = _features(opened.data, binding, dates.formats())
     return deliver(
         spark,
         output_dir,
@@ -65,7 +63,7 @@ def segment_customers(
         lambda: {"rfm_summary": describe_numeric(customers.selectExpr(*rfm.MEASURES))},
         lambda: {"overview": table_overview(opened.data), "preview": opened.preview()},
         lambda: {"marketing_actions": rfm.marketing_actions(customers)},
-        lambda: opened.notes | {"date_formats": date_report(spark, dates)},
+        lambda: opened.notes | {"date_formats": dates.report()},
     )
 
 

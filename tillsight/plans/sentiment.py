@@ -159,9 +159,13 @@ def classify_sentiment(
     opened = read_labelled_text(spark, source, text_column, label_column, order=order, limit=limit)
     stop_words = english_stop_words() if stop_words is None else stop_words
     key = opened.order
-    labels = text.distinct_labels(opened.rows, "label")
+    labels, cleaned = run_together(
+        spark,
+        lambda: text.distinct_labels(opened.rows, "label"),
+        lambda: text.clean_documents(opened.rows, key, "text", stop_words, lexicon),
+    )
     require_room(len(labels), MAX_TERMS, max_model_bytes)
-    documents = stage(text.clean_documents(opened.rows, key, "text", stop_words, lexicon))
+    documents = stage(cleaned)
 
     def compare() -> Tables:
         split = stratified_split(documents, key, "label")

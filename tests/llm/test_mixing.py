@@ -43,6 +43,30 @@ def test_odd_rows_get_one_order_whatever_the_partitioning(spark, odd_docs, odd_r
         assert queries.tempered_mix(odd_docs.repartition(5)).collect() == found
 
 
+def test_a_crowd_of_identical_rows_keeps_its_share_in_every_partition(spark, table):
+    ids = "if(id % 3 = 0, NULL, id) AS doc_id"
+    docs = spark.range(30_000).selectExpr(ids, "'text' AS text", "'web' AS source")
+    mixed = mixing.mix(docs, table(RATES, [("web", 0.8)]))
+    crowd = mixed.selectExpr("doc_id", "shuffle_key", "spark_partition_id() AS part").collect()
+    crowd = [row for row in crowd if row.doc_id is None]
+    assert len({row.shuffle_key for row in crowd}) == len(crowd)
+    assert list(Counter(row.part for row in crowd).values()) == pytest.approx([1_000] * 8, abs=130)
+
+
+def test_rows_that_differ_only_in_a_further_column_are_all_drawn(spark, table):
+    further = ["timestamp_micros(id) AS seen", "map('key', 1) AS notes"]
+    docs = spark.range(3).selectExpr("1 AS doc_id", "'text' AS text", "'web' AS source", *further)
+    mixed = mixing.mix(docs, table(RATES, [("web", 400.0)]))
+    assert [row[1] for row in rows(mixed.groupBy("seen").count())] == pytest.approx([400] * 3, 0.2)
+
+
+def test_a_repeated_row_leaves_the_copies_of_the_others_as_they_are(spark, table):
+    docs = spark.range(200).selectExpr("id AS doc_id", "'text' AS text", "'web' AS source")
+    rates = table(RATES, [("web", 1.5)])
+    plain, repeated = mixing.mix(docs, rates), mixing.mix(docs.union(docs.limit(1)), rates)
+    assert repeated.where("doc_id > 0").collect() == plain.where("doc_id > 0").collect()
+
+
 def test_an_empty_table_gives_an_empty_mix(no_docs):
     assert rows(queries.tempered_mix(no_docs)) == []
 

@@ -41,6 +41,14 @@ def bundle(docs: DataFrame) -> Sql:
     return f"struct({', '.join(map(quoted, docs.columns))})"
 
 
+def spelled_out(docs: DataFrame) -> Sql:
+    """All columns as one text, by which rows can be told apart and ordered even if they hold maps.
+
+    JSON alone would cut times to milliseconds, and a cast alone would blur where a field ends.
+    """
+    return f"concat(to_json({bundle(docs)}), string({bundle(docs)}))"
+
+
 def unbundle(df: DataFrame, name: str, **results: Column) -> DataFrame:
     """The fields of a ``bundle``, followed by results that replace any field of their name."""
     fields = [field for field in df.schema[name].dataType.names if field.lower() not in results]
@@ -52,7 +60,7 @@ def unbundle(df: DataFrame, name: str, **results: Column) -> DataFrame:
 
 def keep_rows(docs: DataFrame, kept: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """One row of ``docs`` for each of the distinct keys in ``kept``. Texts are shuffled once."""
-    order = f"to_json({bundle(docs.drop(text_column))}) AS others"
+    order = f"{spelled_out(docs.drop(text_column))} AS others"
     rows = keyed(docs, id_column, text_column, f"{bundle(docs)} AS document", order)
     numbered = rows.selectExpr(
         *KEY, "document", "row_number() OVER (PARTITION BY id, tag ORDER BY others) AS copy"

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tillsight.frames import aggregate, broadcast_if_small, local_table, require_columns
 from tillsight.functions.sql import literal, quoted
-from tillsight.llm.documents import bundle, keyed, text_of, unbundle
+from tillsight.llm.documents import KEY, bundle, keyed, spelled_out, text_of, unbundle
 from tillsight.storage import stage
 
+_IDENTITY = [*KEY, "others"]
+
 # A larger mean is drawn as a sum of smaller ones, because exp(-mean) would vanish.
 _MAX_MEAN = 256
 
@@ -85,21 +87,36 @@ def mix(
 
     Rows keep their columns, and ``with_key`` adds the ``shuffle_key`` that they are sorted by. Null
     sources and null or empty texts are mixed like any other, and a source without a rate is left
-    out. Rows that repeat both id and text draw the same count.
+    out. Repeated rows are drawn independently, and their copies are spread like all others. The
+    texts are shuffled once if a scan of the ids shows that none repeats.
     """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     source = f"cast({quoted(source_column)} AS string) AS own_source"
-    rows = keyed(docs, id_column, text_column, f"{bundle(docs)} AS document", source)
-    rates = rates.selectExpr("source", "rate", f"ceil(rate / {_MAX_MEAN}) AS draws")
-    rated = rows.join(broadcast_if_small(rates.where("rate > 0")), F.expr("own_source <=> source"))
-    draws = rated.selectExpr("*", "explode(sequence(1, draws)) AS draw").selectExpr(
-        "document", "rate / draws AS mean", f"xxhash64({literal(seed)}, id, tag, draw) AS lot"
-    )
+    others = f"{spelled_out(docs.drop(text_column))} AS others"
+    rows = keyed(docs, id_column, text_column, f"{bundle(docs)} AS document", source, others)
+    rates = broadcast_if_small(rates.select("source", "rate").where("rate > 0"))
+    rated = rows.join(rates, F.expr("own_source <=> source"))
+    if aggregate(rows, ["id"], "count(*) AS rows").where("rows > 1").isEmpty():
+        draws = _draws(rated, seed)
+    else:
+        # No hash tells identical rows apart, but their counts add up to one with the summed mean.
+        totals = ["first(document) AS document", "count(*) * max(rate) AS rate"]
+        draws = _draws(aggregate(rated, _IDENTITY, *totals), seed).repartition(parts, "lot")
     counted = draws.selectExpr("*", "shiftrightunsigned(lot, 11) * pow(2, -53) AS chance")
     counted = counted.selectExpr("document", "lot", f"{_POISSON_QUANTILE} AS copies")
     copies = counted.selectExpr("document", "lot", "posexplode(array_repeat(0, copies))")
     copies = copies.selectExpr("document", "shiftrightunsigned(xxhash64(lot, pos), 1) AS turn")
     # The keys are uniform, so their leading bits give even ranges without a sampling pass.
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part = F.expr(f"int(shiftright(shiftright(turn, 31) * {parts}, 32))")
     shuffled = copies.repartitionById(parts, part).sortWithinPartitions("turn")
     return unbundle(shuffled, "document", **({"shuffle_key": F.col("turn")} if with_key else {}))
+
+
+def _draws(rated: DataFrame, seed: int) -> DataFrame:
+    """Divide each document's ``rate`` among draws, each with its ``mean`` and a seeded ``lot``."""
+    draws = f"ceil(rate / {_MAX_MEAN})"
+    return rated.selectExpr("*", f"explode(sequence(1, {draws})) AS draw").selectExpr(
+        "document",
+        f"rate / {draws} AS mean",
+        f"xxhash64({literal(seed)}, {', '.join(_IDENTITY)}, draw) AS lot",
+    )

@@ -10,7 +10,7 @@ import pytest
 from tests.llm.support import SCHEMA, corpus_sql, precedence
 from tests.support import assert_same_rows, rows
 from tillsight.llm import exact_dedup, queries, queries_sql
-from tillsight.llm.exact_dedup import build_index, drop_copies, find_copies
+from tillsight.llm.exact_dedup import build_index, drop_copies, extend_index, find_copies
 from tillsight.llm.perfect_hash import PerfectHash
 
 
@@ -65,6 +65,19 @@ def test_a_saved_index_decides_for_a_later_delivery(spark, table, tmp_path):
     ]
 
 
+def test_an_extended_index_keeps_its_winners_and_adds_new_texts(table, no_docs, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "SHARD_DIGESTS", 2)
+    first = table(SCHEMA, [(10, "old  news", None), (11, None, None), (None, "lost", None)])
+    second = table(SCHEMA, [(1, "old news", None), (3, "fresh", None), (2, "fresh", None)])
+    index = build_index(no_docs)
+    for delivery in (first, second, no_docs, second):
+        index = extend_index(index, delivery)
+    texts = ["old news", "", "lost", "fresh", "unseen"]
+    third = table(SCHEMA, [(*row, None) for row in enumerate(texts, start=20)])
+    found = find_copies(third, index, first.union(second)).select("doc_id", "keep_id")
+    assert dict(rows(found)) == {20: 10, 21: 11, 22: None, 23: 2, 24: 24}
+
+
 def test_colliding_digests_remove_only_equal_texts(table, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_DIGEST", "unhex(sha2(string(length(text)), 256))")
     docs = table(SCHEMA, [(*row, None) for row in enumerate(["cat", "dog", "cat", "dog", "owl"])])

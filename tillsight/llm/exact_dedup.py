@@ -6,6 +6,9 @@ holds the full digest and the key of its winner, the row that stays. A digest on
 repeat: no row goes before its bytes have been compared with its winner's.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +31,7 @@ _FIRST = "min(struct(id, tag)) AS first"
 
 _SLOT = np.dtype([("digest", "<u8", 4), ("id", "<i8"), ("tag", "<i8")])
 _SHARD = "shard bigint, level_sizes binary, bits binary, slots binary"
+_WINNER = "digest binary, id bigint, tag bigint"
 _GROUP = "digest binary, copies bigint, id bigint, tag bigint, winner_id bigint, winner_tag bigint"
 
 
@@ -36,13 +40,21 @@ def build_index(
 ) -> DataFrame:
     """Index the distinct texts, each won by its smallest id. Save the result like any table."""
     digests = _digested(keyed(history, id_column, text_column))
-    winners = stage(aggregate(digests, ["digest"], _FIRST))
-    shards = max(1, -(-winners.count() // SHARD_DIGESTS))
-    dealt = winners.selectExpr("digest", "first.*", f"pmod(xxhash64(digest), {shards}) AS shard")
-    built = dealt.groupBy("shard").applyInArrow(_build_shard, _SHARD)
-    index = stage(built.withColumn("shards", F.lit(shards)))
-    release(winners)
-    return index
+    return _index_of(aggregate(digests, ["digest"], _FIRST))
+
+
+def extend_index(
+    index: DataFrame, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """A new index that also holds the texts of ``docs``, made without reading any earlier text.
+
+    Recorded winners stay, and a new text is won by its smallest id. So adding no rows, or the same
+    rows again, changes nothing.
+    """
+    recorded = index.select("slots").mapInArrow(_unpack_slots, _WINNER)
+    arriving = _digested(keyed(docs, id_column, text_column)).select(recorded.columns)
+    entries = recorded.selectExpr("*", "false AS is_new").union(arriving.selectExpr("*", "true"))
+    return _index_of(aggregate(entries, ["digest"], "min(struct(is_new, id, tag)) AS first"))
 
 
 def find_copies(
@@ -80,6 +92,16 @@ def drop_copies(
     return keep_rows(docs, kept, id_column, text_column)
 
 
+def _index_of(firsts: DataFrame) -> DataFrame:
+    winners = stage(firsts.select("digest", "first.id", "first.tag"))
+    shards = max(1, -(-winners.count() // SHARD_DIGESTS))
+    dealt = winners.selectExpr("*", f"pmod(xxhash64(digest), {shards}) AS shard")
+    built = dealt.groupBy("shard").applyInArrow(_build_shard, _SHARD)
+    index = stage(built.withColumn("shards", F.lit(shards)))
+    release(winners)
+    return index
+
+
 def _verdicts(
     docs: DataFrame, index: DataFrame, history: DataFrame | None, id_column: str, text_column: str
 ) -> DataFrame:
@@ -124,6 +146,13 @@ def _build_shard(winners: pa.Table) -> pa.Table:
     return pa.table({"shard": winners["shard"][:1], **stored})
 
 
+def _unpack_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for stored in chain.from_iterable(batch["slots"] for batch in batches):
+        slots = np.frombuffer(stored.as_py(), _SLOT)
+        digests = pa.array([digest.tobytes() for digest in slots["digest"]], pa.binary())
+        yield pa.record_batch({"digest": digests, **{name: slots[name].copy() for name in KEY}})
+
+
 def _ask(asking: pa.Table, shard: pa.Table) -> pa.Table:
     winners = {name: asking[name].to_numpy().copy() for name in KEY}
     for stored in shard.to_pylist() if len(asking) else []:

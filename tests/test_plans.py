@@ -9,7 +9,9 @@ from tests.support import executed_plans, physical_plan, settings
 from tillsight import storage
 from tillsight.frames import TooManyRowsError, collect_bounded, spread
 from tillsight.operators.lemmas import lemmatize_tokens
+from tillsight.operators.metrics import model_scores
 from tillsight.operators.split import stratified_split
+from tillsight.plans.sentiment import SentimentModels
 from tillsight.queries import cleaning, customers, profiling, sales, sentiment, text
 
 UNSCALABLE = ("Cartesian", "NestedLoop", "BatchEvalPython", "percentile(", "mode(")
@@ -66,6 +68,17 @@ def test_splitting_stored_documents_reads_no_text(spark):
     assert scans and not any("clean_text" in scan for scan in scans)
 
 
+def test_models_are_tested_in_one_step_and_scored_without_the_texts(spark, table):
+    reviews = [(number, ("good kettle", "poor lid")[number % 2]) for number in range(20)]
+    docs = table("id bigint, clean_text string", reviews).selectExpr("*", "string(id % 2) AS label")
+    models = SentimentModels.fit(docs, "label")
+    with executed_plans(spark) as plans:
+        evaluation = models.evaluate(docs, "id", "label")
+    assert len(re.findall(r"\(\d+\) ArrowEvalPython", "".join(plans))) == 2
+    scores = physical_plan(model_scores(evaluation.predictions(evaluation.models)))
+    assert "FileScan parquet" in scores and "clean_text" not in scores
+
+
 def test_purchases_are_filtered_and_pruned_in_the_scan(spark, small_tables):
     plan = physical_plan(customers.valid_purchases(spark, small_tables))
     assert "PushedFilters: [IsNotNull(customer_id)" in plan

@@ -6,14 +6,14 @@ Both are linear in the features, so both fit to the same kind of model and share
 import logging
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.frames import aggregate, local_table, with_columns
@@ -45,6 +45,7 @@ _DOCUMENTS_PER_TASK = 100_000
 _TIE = 1e-12
 # The best class so far, its score, the odds of all classes against it, and a watched class's score.
 _VERDICT = "struct<predicted: string, score: double, odds: double, watched: double>"
+_NO_VERDICT = f"cast(NULL AS {_VERDICT})"
 
 
 class Classifier(ABC):
@@ -58,7 +59,7 @@ class Classifier(ABC):
         Both are null from a model without classes. A ``watched`` class adds its own probability,
         ``watched_probability``.
         """
-        fresh = with_columns(df, {"_verdict": f"cast(NULL AS {_VERDICT})"})
+        fresh = with_columns(df, {"_verdict": _NO_VERDICT})
         found = {"predicted": "_verdict.predicted", "probability": "1 / _verdict.odds"}
         if watched is not None:
             found["watched_probability"] = "exp(_verdict.watched - _verdict.score) / _verdict.odds"
@@ -69,6 +70,10 @@ class Classifier(ABC):
         """Like ``judge``, except that a model without classes predicts no rows."""
         return self.judge(df if self.labels else df.where("false"), watched)
 
+    def guess(self, df: DataFrame, name: str) -> DataFrame:
+        """Add just the likeliest class under the given name, for a table that is then stored."""
+        return self.judge(df).withColumnRenamed("predicted", name).drop("probability")
+
     @abstractmethod
     def challenge(self, df: DataFrame, watched: str | None) -> DataFrame:
         """Let this model's classes compete with each row's ``_verdict`` so far."""
@@ -82,7 +87,17 @@ class LinearClassifier(Classifier):
     weights: np.ndarray
     intercepts: np.ndarray
 
+    def guess(self, df: DataFrame, name: str) -> DataFrame:
+        # Left deterministic, so that Spark sends the features to Python once for all models.
+        verdict = self._scorer(df, None)("features", F.expr(_NO_VERDICT))
+        return df.withColumn(name, verdict["predicted"])
+
     def challenge(self, df: DataFrame, watched: str | None) -> DataFrame:
+        # Otherwise a later filter on the prediction is pushed down and scores every row twice.
+        verdict = self._scorer(df, watched).asNondeterministic()
+        return df.withColumn("_verdict", verdict("features", "_verdict"))
+
+    def _scorer(self, df: DataFrame, watched: str | None) -> Callable[..., Column]:
         context = df.sparkSession.sparkContext
         shared = context.broadcast((self.labels, self.weights, self.intercepts))
 
@@ -90,8 +105,7 @@ class LinearClassifier(Classifier):
         def verdict(features: pa.Array, so_far: pa.Array) -> pa.Array:
             return _best_classes(features, so_far, *shared.value, watched)
 
-        # Otherwise a later filter on the prediction is pushed down and scores every row twice.
-        return df.withColumn("_verdict", verdict.asNondeterministic()("features", "_verdict"))
+        return verdict
 
 
 @dataclass(frozen=True)
@@ -185,8 +199,10 @@ def fit_logistic_regression(
         weightCol="weight",
     )
     examples = _numbered(train, label, labels).selectExpr("*", "1D AS weight")
-    examples = examples.union(_variance_floor(examples, width, inverse_penalty, is_binary))
-    model = estimator.fit(examples.coalesce(math.ceil(documents / _DOCUMENTS_PER_TASK)))
+    # MLlib plans its input twice, and would sum up all features for these few rows each time.
+    floor = checkpoint(_variance_floor(examples, width, inverse_penalty, is_binary))
+    tasks = math.ceil(documents / _DOCUMENTS_PER_TASK)
+    model = estimator.fit(examples.union(floor).coalesce(tasks))
     if model.summary.totalIterations >= max_iterations:
         logger.warning("Logistic regression did not converge in %d iterations.", max_iterations)
     weights, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()

@@ -1,13 +1,14 @@
 """A repeatable division of labelled rows into training and test sets."""
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.frames import MAX_BROADCAST_ROWS, aggregate, with_columns
-from tillsight.functions.sql import literal, quoted
+from tillsight.functions.sql import Sql, literal, quoted
 from tillsight.operators.ranking import with_rank
 from tillsight.storage import checkpoint
 
@@ -17,41 +18,65 @@ SEED = 42
 _SLICE_BITS = 14
 
 
+@dataclass(frozen=True)
+class Split:
+    """A row's class and draw, and for each class the highest draw among its test rows.
+
+    Each row draws a seeded hash of its unique integer key; different keys never draw the same. A
+    class's test rows are those with its lowest draws.
+    """
+
+    group: Sql
+    draw: Sql
+    cutoffs: DataFrame
+
+    @classmethod
+    def fit(
+        cls, df: DataFrame, key: str, label: str, test_share: float = TEST_SHARE, seed: int = SEED
+    ) -> "Split":
+        """Find the cutoffs from the keys and labels alone.
+
+        Counting draws in slices of their range shows which slice holds a class's cutoff, and only
+        that slice is sorted. Everything per class stays a table.
+        """
+        if not 0 <= test_share <= 1:
+            raise ValueError(f"The test share must be between 0 and 1, not {test_share}.")
+        group = f"string({quoted(label)})"
+        draw = f"xxhash64({literal(seed)}, bigint({quoted(key)}))"
+        draws = df.selectExpr(f"{group} AS _class", f"{draw} AS draw")
+        draws = draws.selectExpr("*", f"shiftright(draw, {64 - _SLICE_BITS}) AS slice")
+        counts = aggregate(draws, ["_class", "slice"], "count(*) AS rows")
+        before = "sum(rows) OVER (PARTITION BY _class ORDER BY slice) - rows"
+        slices = checkpoint(counts.selectExpr("*", f"{before} AS before"))
+        total, classes = slices.selectExpr("coalesce(sum(rows), 0)", "count_if(before = 0)").first()
+        strategy = "broadcast" if classes <= MAX_BROADCAST_ROWS else "merge"
+
+        places = _test_places(slices, total, math.ceil(total * Fraction(str(test_share))))
+        edges = slices.join(places.hint(strategy), "_class")
+        edges = edges.where("before < places AND places <= before + rows")
+        cutoffs = checkpoint(
+            draws.join(edges.hint(strategy), ["_class", "slice"])
+            .selectExpr("*", "row_number() OVER (PARTITION BY _class ORDER BY draw) AS place")
+            .where("before + place = places")
+            .selectExpr("_class", "draw AS _cutoff")
+        )
+        return cls(group, draw, cutoffs.hint(strategy))
+
+    def mark(self, df: DataFrame) -> DataFrame:
+        """Add ``is_test`` to any table that has the same keys and labels."""
+        joined = df.join(self.cutoffs, F.expr(f"{self.group} = _class"), "left")
+        split = with_columns(joined, {"is_test": f"coalesce({self.draw} <= _cutoff, false)"})
+        return split.drop("_class", "_cutoff")
+
+
 def stratified_split(
     df: DataFrame, key: str, label: str, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add ``is_test``, true for exactly ``ceil(test_share * n)`` rows in class proportions.
 
-    Each row draws a seeded hash of its unique integer ``key``; different keys never draw the same.
-    A class's test rows are those with its lowest draws. Counting draws in slices of their range
-    shows which slice holds the highest of them, and only that slice is sorted. Everything per class
-    stays a table, and the result does not depend on how the rows are stored.
+    ``key`` is a unique integer column. The result does not depend on how the rows are stored.
     """
-    if not 0 <= test_share <= 1:
-        raise ValueError(f"The test share must be between 0 and 1, not {test_share}.")
-    group = f"string({quoted(label)})"
-    draw = f"xxhash64({literal(seed)}, bigint({quoted(key)}))"
-    draws = df.selectExpr(
-        f"{group} AS _class", f"{draw} AS draw", f"shiftright({draw}, {64 - _SLICE_BITS}) AS slice"
-    )
-    counts = aggregate(draws, ["_class", "slice"], "count(*) AS rows")
-    before = "sum(rows) OVER (PARTITION BY _class ORDER BY slice) - rows"
-    slices = checkpoint(counts.selectExpr("*", f"{before} AS before"))
-    total, classes = slices.selectExpr("coalesce(sum(rows), 0)", "count_if(before = 0)").first()
-    strategy = "broadcast" if classes <= MAX_BROADCAST_ROWS else "merge"
-
-    places = _test_places(slices, total, math.ceil(total * Fraction(str(test_share))))
-    edges = slices.join(places.hint(strategy), "_class")
-    edges = edges.where("before < places AND places <= before + rows")
-    cutoffs = checkpoint(
-        draws.join(edges.hint(strategy), ["_class", "slice"])
-        .selectExpr("*", "row_number() OVER (PARTITION BY _class ORDER BY draw) AS place")
-        .where("before + place = places")
-        .selectExpr("_class", "draw AS _cutoff")
-    )
-    joined = df.join(cutoffs.hint(strategy), F.expr(f"{group} = _class"), "left")
-    split = with_columns(joined, {"is_test": f"coalesce({draw} <= _cutoff, false)"})
-    return split.drop("_class", "_cutoff")
+    return Split.fit(df, key, label, test_share, seed).mark(df)
 
 
 def _test_places(slices: DataFrame, total: int, wanted: int) -> DataFrame:

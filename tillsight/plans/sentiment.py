@@ -18,13 +18,13 @@ from tillsight.operators.classifiers import (
 )
 from tillsight.operators.columns import tidy_name
 from tillsight.operators.ranking import first_rows
-from tillsight.operators.split import stratified_split
+from tillsight.operators.split import Split
 from tillsight.operators.tfidf import MAX_TERMS, Vectorizer
-from tillsight.sources.csv_output import Tables, write_report
+from tillsight.sources.csv_output import Tables, deliver, write_report
 from tillsight.sources.inputs import Input, Location, has_extension, open_input
 from tillsight.sources.labelled_lines import read_labelled_lines
 from tillsight.sources.stop_words import english_stop_words
-from tillsight.storage import checkpoint, stage
+from tillsight.storage import checkpoint, release, stage
 
 NAIVE_BAYES = "Naive Bayes"
 LOGISTIC_REGRESSION = "Logistic Regression"
@@ -70,9 +70,8 @@ class SentimentModels:
         documents = test.selectExpr(quoted(key), "clean_text", f"{quoted(label)} AS actual")
         tested = self.vectorizer.transform(documents, "clean_text")
         for name, classifier in self.classifiers.items():
-            tested = classifier.judge(tested).withColumnRenamed("predicted", name)
-        tested = checkpoint(tested.drop("features", "probability"))
-        return Evaluation(tested, key, list(self.classifiers))
+            tested = classifier.guess(tested, name)
+        return Evaluation(stage(tested.drop("features")), key, list(self.classifiers))
 
 
 @dataclass(frozen=True)
@@ -159,20 +158,29 @@ def classify_sentiment(
     opened = read_labelled_text(spark, source, text_column, label_column, order=order, limit=limit)
     stop_words = english_stop_words() if stop_words is None else stop_words
     key = opened.order
-    labels, cleaned = run_together(
+
+    def store_labels() -> tuple[DataFrame, list[str]]:
+        stored = stage(opened.rows.selectExpr(quoted(key), "label"))
+        return stored, text.distinct_labels(stored, "label")
+
+    (labelled, labels), cleaned = run_together(
         spark,
-        lambda: text.distinct_labels(opened.rows, "label"),
+        store_labels,
         lambda: text.clean_documents(opened.rows, key, "text", stop_words, lexicon),
     )
     require_room(len(labels), MAX_TERMS, max_model_bytes)
-    documents = stage(cleaned)
+    division, documents = run_together(
+        spark, lambda: Split.fit(labelled, key, "label"), lambda: stage(cleaned)
+    )
+    release(labelled)
 
     def compare() -> Tables:
-        split = stratified_split(documents, key, "label")
+        split = division.mark(documents)
         train = split.where("NOT is_test")
         models = SentimentModels.fit(train, "label", max_model_bytes=max_model_bytes)
         evaluation = models.evaluate(split.where("is_test"), key, "label")
-        written = write_report(spark, _findings(evaluation, labels), output_dir)
+        reports = (partial(_model_reports, evaluation, model, labels) for model in _TRAINERS)
+        written = deliver(spark, output_dir, partial(_standings, evaluation), *reports)
         return written | {"documents": _outcomes(split, evaluation)}
 
     def describe() -> Tables:
@@ -186,16 +194,19 @@ def classify_sentiment(
     return description | findings
 
 
-def _findings(evaluation: Evaluation, labels: Sequence[str]) -> Tables:
-    tables = {
+def _standings(evaluation: Evaluation) -> Tables:
+    return {
         "model_comparison": evaluation.comparison,
         "error_examples": evaluation.error_examples(),
     }
-    for model in _TRAINERS:
-        predictions, prefix = evaluation.predictions([model]), tidy_name(model)
-        tables[f"{prefix}_report"] = metrics.classification_report(predictions)
-        tables[f"{prefix}_confusion"] = metrics.confusion_matrix(predictions, labels)
-    return tables
+
+
+def _model_reports(evaluation: Evaluation, model: str, labels: Sequence[str]) -> Tables:
+    predictions, prefix = evaluation.predictions([model]), tidy_name(model)
+    return {
+        f"{prefix}_report": metrics.classification_report(predictions),
+        f"{prefix}_confusion": metrics.confusion_matrix(predictions, labels),
+    }
 
 
 def _outcomes(split: DataFrame, evaluation: Evaluation) -> DataFrame:

@@ -1,6 +1,7 @@
 """The quality and toxicity classifiers."""
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -64,6 +65,24 @@ def test_scores_are_the_softmax_of_averaged_embeddings(insult_model):
     assert model.log_odds(texts) == pytest.approx(logits[:, 1] - logits[:, 0], rel=1e-4)
 
 
+def test_scores_do_not_depend_on_the_size_of_a_portion(insult_model, monkeypatch):
+    texts = pa.array(["bade snorkle fi", None, "é" * 30 + "snorklewit" * 9, "..."])
+    expected = insult_model.log_odds(texts)
+    for size in (1, 7):
+        monkeypatch.setattr(toxicity, "_CHARACTERS_AT_ONCE", size)
+        assert insult_model.log_odds(texts) == pytest.approx(expected)
+
+
+def test_a_text_of_one_huge_word_is_scored_in_little_memory(insult_model):
+    word = "bade" * 2**20
+    tracemalloc.start()
+    try:
+        insult_model.log_odds(pa.array([word]))
+        assert tracemalloc.get_traced_memory()[1] < 20 * len(word)
+    finally:
+        tracemalloc.stop()
+
+
 def test_one_update_follows_the_regularised_leader():
     ftrl = quality.Ftrl(alpha=2, beta=1, l1=0.1, l2=0.25, min_updates=1)
     model = quality.train(pa.array(["word"]), np.array([1]), quality.WordNgrams(), ftrl, 0)

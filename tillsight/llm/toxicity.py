@@ -4,6 +4,7 @@ A word is the bag of its character n-grams (Bojanowski et al., 2017), so an unse
 shares most of its vectors with the word it imitates. A text is the average of its words.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ from tillsight.llm.training import THRESHOLD, Classifier, Sample, sigmoid
 
 _WORD_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _TRAINING_BLOCK_BYTES = 2**18
+_CHARACTERS_AT_ONCE = 2**15
 
 # The decay rates of the Adam optimiser's two moving averages.
 _MOMENTUM_DECAY = 0.9
@@ -33,44 +35,42 @@ class Subwords:
     longest: int = 6
     bits: int = 22
 
-    def split(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The bounds of the texts' words and each word's number among the distinct ones; then the
-        bounds of the distinct words' characters and the buckets that start at each, by length.
-
-        An n-gram that would leave its word gets the spare bucket ``2 ** bits``.
-        """
-        words = Words.of(texts, _WORD_BYTES)
-        encoded = words.as_arrow().dictionary_encode()
-        count = len(encoded.dictionary)
-        line = join(encoded.dictionary, np.array([0, count]), b"><")[0].as_py()
-        line = f"<{line.decode(errors='replace').lower()}>" if count else ""
-        padded = (line + "<" * self.longest).encode("utf-32-le")
-        characters = np.frombuffer(padded, np.uint32).astype(np.uint64)
-        bounds = np.flatnonzero(characters == ord("<"))[: count + 1]
-        room = arrays.room_left(bounds)
-        hashes, buckets = np.zeros(len(room), np.uint64), []
-        for size in range(1, self.longest + 1):
-            hashes = (hashes ^ characters[size - 1 : size - 1 + len(room)]) * arrays.GOLDEN
-            if size >= self.shortest:
-                bucket = (hashes >> 64 - self.bits).view(np.int64)
-                buckets.append(np.where(room >= size, bucket, 2**self.bits))
-        placed = arrays.scramble(characters[: len(room)] ^ room.view(np.uint64) << 32)
-        whole = np.full(len(room), 2**self.bits)
-        whole[bounds[:-1]] = np.add.reduceat(placed, bounds[:-1]) >> 64 - self.bits
-        return words.bounds, encoded.indices.to_numpy(), bounds, np.stack([*buckets, whole])
+    def split(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each subword's word and bucket, in portions that stay small however long a word is."""
+        line = join(words, np.array([0, len(words)]), b"><")[0].as_py()
+        line = f"<{line.decode(errors='replace').lower()}>" if len(words) else ""
+        characters = np.frombuffer((line + "<" * self.longest).encode("utf-32-le"), np.uint32)
+        bounds = np.flatnonzero(characters == ord("<"))[: len(words) + 1]
+        wholes = np.zeros(len(words), np.uint64)
+        for first in range(0, bounds[-1], _CHARACTERS_AT_ONCE):
+            last = min(first + _CHARACTERS_AT_ONCE, bounds[-1])
+            low, high = np.searchsorted(bounds, [first, last], "right")
+            word = low - 1 + arrays.owners(bounds[low - 1 : high + 1].clip(first, last))
+            room = bounds[word + 1] - np.arange(first, last)
+            codes = characters[first : last + self.longest].astype(np.uint64)
+            hashes = np.zeros(len(room), np.uint64)
+            for size in range(1, self.longest + 1):
+                hashes = (hashes ^ codes[size - 1 : size - 1 + len(room)]) * arrays.GOLDEN
+                if size >= self.shortest:
+                    fitting = np.flatnonzero(room >= size)
+                    yield word[fitting], (hashes[fitting] >> 64 - self.bits).view(np.int64)
+            placed = arrays.scramble(codes[: len(room)] ^ room.view(np.uint64) << 32)
+            np.add.at(wholes, word, placed)
+        yield np.arange(len(words)), (wholes >> 64 - self.bits).view(np.int64)
 
     def bags(
         self, texts: pa.Array, wanted: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sparse vectors over the flagged buckets, as text, bucket and occurrences per word."""
-        text_bounds, word, word_bounds, buckets = self.split(texts)
-        character, size = np.nonzero(wanted[buckets].T)
-        word_bounds = np.searchsorted(character, word_bounds)
+        text_bounds, word, distinct = _numbered_words(texts)
+        portions = [(own << self.bits | part)[wanted[part]] for own, part in self.split(distinct)]
+        subwords = np.sort(np.concatenate(portions))
+        word_bounds = np.searchsorted(subwords, np.arange(len(distinct) + 1) << self.bits)
         counts = np.diff(word_bounds)[word]
         cell_type = np.min_scalar_type(len(texts) << self.bits)
         text = np.repeat(arrays.owners(text_bounds).astype(cell_type), counts)
-        found = buckets[size, character].astype(cell_type)[arrays.ranges(word_bounds[word], counts)]
-        cells = np.sort(text << self.bits | found)
+        buckets = (subwords & 2**self.bits - 1).astype(cell_type)
+        cells = np.sort(text << self.bits | buckets[arrays.ranges(word_bounds[word], counts)])
         bounds = arrays.run_bounds(cells)
         cells = cells[bounds[:-1]].astype(np.int64)
         text, bucket = cells >> self.bits, cells & 2**self.bits - 1
@@ -102,10 +102,12 @@ class ToxicityModel(Classifier):
 
     def log_odds(self, texts: pa.Array) -> np.ndarray:
         # All layers are linear, so vectors can be projected before they are averaged.
-        odds_of = np.zeros(2**self.subwords.bits + 1, np.float32)
+        odds_of = np.zeros(2**self.subwords.bits, np.float32)
         odds_of[self.buckets] = self.embeddings @ np.diff(self.output)[:, 0]
-        text_bounds, word, word_bounds, buckets = self.subwords.split(texts)
-        word_odds = np.bincount(arrays.owners(word_bounds), odds_of[buckets].sum(axis=0))
+        text_bounds, word, distinct = _numbered_words(texts)
+        word_odds = np.zeros(len(distinct))
+        for owner, bucket in self.subwords.split(distinct):
+            np.add.at(word_odds, owner, odds_of[bucket].astype(float))
         totals = np.bincount(arrays.owners(text_bounds), word_odds[word], len(texts))
         return np.diff(self.bias) + totals / np.maximum(np.diff(text_bounds), 1)
 
@@ -170,14 +172,21 @@ def train(
     return ToxicityModel(subwords, buckets, embeddings, output, bias)
 
 
+def _numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The bounds of the texts' words, each word's number among the distinct ones, and those."""
+    words = Words.of(texts, _WORD_BYTES)
+    encoded = words.as_arrow().dictionary_encode()
+    return words.bounds, encoded.indices.to_numpy(), encoded.dictionary
+
+
 def _evidence(texts: pa.Array, targets: np.ndarray, subwords: Subwords) -> np.ndarray:
     """For each bucket, from 0 to 1, how exclusively it occurs in toxic texts.
 
     The more toxic texts there are, the less a mixed record is trusted. Harmless subwords get no
     evidence, so padding a text with them cannot outweigh a toxic one.
     """
-    present = np.zeros((2, 2**subwords.bits + 1), np.int32)
-    wanted = np.arange(present.shape[1]) < 2**subwords.bits
+    present = np.zeros((2, 2**subwords.bits), np.int32)
+    wanted = np.ones(2**subwords.bits, bool)
     for label in (1, 0):
         labelled = texts.filter(targets == label)
         for block in blocks(labelled, _TRAINING_BLOCK_BYTES):
@@ -195,7 +204,7 @@ def _bags_within(
     texts: pa.Array, subwords: Subwords, buckets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts' sparse vectors over the given buckets, which are numbered by position."""
-    row_of = np.full(2**subwords.bits + 1, -1, np.int32)
+    row_of = np.full(2**subwords.bits, -1, np.int32)
     row_of[buckets] = np.arange(len(buckets))
     wanted = row_of >= 0
     parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]

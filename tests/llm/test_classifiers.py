@@ -99,6 +99,13 @@ def test_the_sample_keeps_to_its_bounds_however_the_rows_lie(table):
     assert Sample(bytes_per_label=59).draw(docs.repartition(7), *arguments)[0] == texts
 
 
+def test_huge_texts_do_not_use_up_the_sample(table):
+    docs = table(SCHEMA, [(number, "x" * (5, 95)[number % 2], None) for number in range(20)])
+    labels = table(LABELS, [(number, 1, None) for number in range(20)])
+    sample = Sample(bytes_per_label=100, bytes_per_text=10)
+    assert sample.draw(docs, labels, "quality", "doc_id", "text")[0].to_pylist() == [b"xxxxx"] * 10
+
+
 @pytest.mark.parametrize("fit", FITS)
 def test_each_odd_row_is_scored_by_its_text_alone(table, odd_docs, odd_rows, fit):
     marks = [(row[0], mark, mark) for row, mark in zip(odd_rows, [0, 1, None, 7] * 99)]

@@ -22,10 +22,12 @@ class Sample:
     """The bounds, for each of the two labels, on the whole texts that a classifier is fitted on.
 
     Rows are drawn in the order of a seeded hash of their ids, so partitioning has no effect.
+    A text beyond ``bytes_per_text`` would crowd out the others, so it is not learned from.
     """
 
     rows_per_label: int = 2_500
     bytes_per_label: int = 10 * 2**20
+    bytes_per_text: int = 2**20
     seed: int = 42
 
     def draw(
@@ -53,7 +55,7 @@ class Sample:
         drawn = rows.join(F.broadcast(zeros.union(ones)), "id")
         drawn = aggregate(drawn, ["turn", "label"], "cast(min(text) AS binary) AS text")
         drawn = stage(drawn.withColumn("size", F.octet_length("text")))
-        fitting = drawn.where(f"size <= {self.bytes_per_label}")
+        fitting = drawn.where(f"size <= {min(self.bytes_per_text, self.bytes_per_label)}")
         sizes = fitting.drop("text").toArrow().to_pandas().sort_values("turn")
         within = sizes[sizes.groupby("label")["size"].cumsum() <= self.bytes_per_label]
         last_turns = within.groupby("label")["turn"].max().items()

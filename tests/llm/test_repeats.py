@@ -120,6 +120,46 @@ def test_a_passage_in_every_document_fills_no_shard(table, monkeypatch):
     assert_same_rows(cut.select("doc_id", "n"), [(row[0], row[2]) for row in expected])
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_a_refrain_is_one_piece_of_its_text_however_often_it_recurs(table, monkeypatch, keep_first):
+    # Made-up texts, in which two words alternate for a long time.
+    draw = random.Random(2)
+    texts = [
+        (number, f"{prose(draw, 20)} {'tick tock ' * (60 + number)}{prose(draw, 20)}")
+        for number in range(30)
+    ]
+    cut_pieces, most_rows = shared_windows._pieces_that_may_repeat, []
+
+    def count_pieces(*arguments):
+        pieces = cut_pieces(*arguments)
+        places = pieces.groupBy("id", "tag", "text_id", "text_tag").count()
+        most_rows.append(places.selectExpr("max(count)").first()[0])
+        return pieces
+
+    monkeypatch.setattr(shared_windows, "MAX_ANCHOR_RUNS", 2)
+    monkeypatch.setattr(shared_windows, "_pieces_that_may_repeat", count_pieces)
+    cut = remove_repeated_passages(table(SCHEMA, [(*row, None) for row in texts]), 50, keep_first)
+    words = [(number, words_of(text)) for number, text in texts]
+    expected = [(*row, " ".join(kept)) for *row, kept in without_repeats(words, 50, keep_first)]
+    assert_same_rows(results(cut, "n_words", "kept_text"), expected)
+    assert most_rows == [1, 1, 1]
+
+
+def test_all_repeats_of_a_piece_come_back_in_one_row():
+    pieces = pa.record_batch(
+        {
+            "id": [1, 2, 3, 4],
+            "tag": [0, 0, 0, 0],
+            "text": [b"a b", b"d e", b"a b c d e", b"x y"],
+            "copies": [1, 1, 1, 1],
+            "earliest": [10, 20, 30, 40],
+        }
+    )
+    found = shared_windows._repeats_among(pieces, shared_windows.Windows(2, Words, equal_windows))
+    assert found["id"].to_pylist() == [1, 2, 3]
+    assert [tuple(run.values()) for run in found["runs"][2].as_py()] == [(0, 1, 10), (3, 4, 20)]
+
+
 def test_an_empty_table_has_no_repeats(no_docs):
     assert rows(remove_repeated_bytes(no_docs)) == rows(remove_repeated_passages(no_docs)) == []
 

@@ -11,6 +11,8 @@ the method that finds the equal windows of a shard.
 3. An anchor that occurs very often would overload its shard. Its pieces are reduced to the distinct
    ones, which are dealt anew by longer anchors. The last anchors are whole windows, whose pieces
    are all alike, so no shard grows with the number of copies.
+4. What a shard finds returns as one row for each text and distinct piece of it, however often the
+   piece recurs in that text and however many runs of repeated windows it has.
 
 Anchors only route. Windows are matched on their content, and identical pieces by a 128-bit digest.
 """
@@ -41,9 +43,9 @@ _MATCH_BYTES = 2**19
 _RUNS = "id bigint, tag bigint, anchor bigint, start bigint, size bigint, repeats boolean"
 _PIECES = (
     "id bigint, tag bigint, text binary, copies bigint, earliest bigint, shard bigint, "
-    "crowded boolean, text_id bigint, text_tag bigint, text_start bigint"
+    "crowded boolean, text_id bigint, text_tag bigint, text_starts array<bigint>"
 )
-_REPEATS = "id bigint, tag bigint, start bigint, size bigint, earliest bigint"
+_REPEATS = "id bigint, tag bigint, runs array<struct<start: bigint, end: bigint, earliest: bigint>>"
 _REMAINS = (
     "size bigint, removed bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 )
@@ -84,11 +86,9 @@ def remove_repeats(
     texts = rows.selectExpr(*KEY, "text", "1L AS copies", f"{age} AS earliest")
     length = windows.length
     repeats = _find_repeats(texts, windows, sorted({-(-length // 4), length - length // 8, length}))
-    doomed = aggregate(
-        repeats.where("earliest < id") if keep_first else repeats,
-        KEY,
-        f"sort_array(collect_set(struct(start, start + size + {length - 1} AS end))) AS spans",
-    )
+    runs = "filter(runs, run -> run.earliest < id)" if keep_first else "runs"
+    spans = f"transform({runs}, run -> struct(run.start AS start, run.end + {length - 1} AS end))"
+    doomed = aggregate(repeats, KEY, f"sort_array(flatten(collect_set({spans}))) AS spans")
 
     @F.arrow_udf(_REMAINS)
     def cut_out(text: pa.Array, spans: pa.Array) -> pa.Array:
@@ -103,6 +103,7 @@ def _find_repeats(texts: DataFrame, windows: Windows, anchor_lengths: Sequence[i
     """The runs of repeated windows in each text, with the earliest document that has them.
 
     A text stands for ``copies`` occurrences, of which the first is in the document ``earliest``.
+    It gets one row of ``runs`` for each distinct piece of it that has any.
     """
     anchor_length, *longer = anchor_lengths
     pieces = _pieces_that_may_repeat(texts, windows, anchor_length)
@@ -122,21 +123,23 @@ def _find_repeats(texts: DataFrame, windows: Windows, anchor_lengths: Sequence[i
     repeats = shards.mapInArrow(partial(_match_shards, windows=windows), _REPEATS)
     for deeper in found:
         repeats = repeats.unionByName(deeper)
-    places = pieces.select(*KEY, "text_id", "text_tag", "text_start")
+    places = pieces.select(*KEY, "text_id", "text_tag", "text_starts")
+    run = "struct(at + run.start AS start, at + run.end AS end, run.earliest AS earliest)"
     return places.join(repeats, KEY).selectExpr(
-        "text_id AS id", "text_tag AS tag", "text_start + start AS start", "size", "earliest"
+        "text_id AS id",
+        "text_tag AS tag",
+        f"flatten(transform(text_starts, at -> transform(runs, run -> {run}))) AS runs",
     )
 
 
 def _merge_runs(repeats: DataFrame) -> DataFrame:
     """Join the runs that longer anchors cut apart, before they are handed to every copy."""
-    edges = ["collect_list(start) AS starts", "collect_list(start + size) AS ends"]
-    starts = "sort_array(array_except(starts, ends))"
-    ends = "sort_array(array_except(ends, starts))"
-    merged = aggregate(repeats, [*KEY, "earliest"], *edges).selectExpr(
-        *KEY, "earliest", f"inline(arrays_zip({starts}, {ends})) AS (start, end)"
-    )
-    return merged.selectExpr(*KEY, "start", "end - start AS size", "earliest")
+    meet = "{0}.end <=> {1}.start AND {0}.earliest <=> {1}.earliest"
+    firsts = f"filter(runs, (run, i) -> NOT ({meet.format('get(runs, i - 1)', 'run')}))"
+    lasts = f"filter(runs, (run, i) -> NOT ({meet.format('run', 'get(runs, i + 1)')}))"
+    run = "struct(head.start AS start, tail.end AS end, head.earliest AS earliest)"
+    texts = aggregate(repeats, KEY, "sort_array(flatten(collect_list(runs))) AS runs")
+    return texts.selectExpr(*KEY, f"zip_with({firsts}, {lasts}, (head, tail) -> {run}) AS runs")
 
 
 def _pieces_that_may_repeat(texts: DataFrame, windows: Windows, anchor_length: int) -> DataFrame:
@@ -213,7 +216,7 @@ def _doubling_steps(length: int) -> list[int]:
 
 def _cut_pieces(batches: Iterable[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
     """Cut out the wanted runs. Neighbours bound for the same shard form one piece, unless they are
-    crowded: short pieces are more often identical."""
+    crowded: short pieces are more often identical. Identical pieces of a text share one row."""
     for rows in _in_blocks(batches):
         text = arrays.owners(arrays.bounds_of(rows["runs"].value_lengths().to_numpy()))
         start, size, shard, crowded = map(np.asarray, rows["runs"].flatten().flatten())
@@ -224,19 +227,23 @@ def _cut_pieces(batches: Iterable[pa.RecordBatch], windows: Windows) -> Iterator
         sizes = start[tail] + size[tail] - start[head] + windows.length - 1
         pieces = units.excerpts(units.bounds[text] + start[head], sizes)
         digests = b"".join(hashlib.blake2b(piece, digest_size=16).digest() for piece in pieces)
-        halves = np.frombuffer(digests, np.int64)
+        ids, tags = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        order = np.lexsort((tags, ids, text))
+        alike = arrays.run_bounds(text[order], ids[order], tags[order])
+        first = order[alike[:-1]]
+        text = text[first]
         yield pa.record_batch(
             {
-                "id": halves[::2],
-                "tag": halves[1::2],
-                "text": pa.array(pieces, pa.binary()),
-                "copies": rows["copies"].take(text),
+                "id": ids[first],
+                "tag": tags[first],
+                "text": pa.array([pieces[piece] for piece in first.tolist()], pa.binary()),
+                "copies": rows["copies"].to_numpy()[text] * np.diff(alike),
                 "earliest": rows["earliest"].take(text),
-                "shard": shard[head],
-                "crowded": crowded[head],
+                "shard": shard[head[first]],
+                "crowded": crowded[head[first]],
                 "text_id": rows["id"].take(text),
                 "text_tag": rows["tag"].take(text),
-                "text_start": start[head],
+                "text_starts": pa.ListArray.from_arrays(alike.astype(np.int32), start[head[order]]),
             }
         )
 
@@ -261,14 +268,18 @@ def _repeats_among(pieces: pa.RecordBatch, windows: Windows) -> pa.RecordBatch:
     repeated[starts] = True
     bounds = arrays.run_bounds(piece, repeated, earliest)
     is_repeat = repeated[bounds[:-1]]
-    start = bounds[:-1][is_repeat]
+    start, end = bounds[:-1][is_repeat], bounds[1:][is_repeat]
+    offset = units.bounds[piece[start]]
+    runs = pa.StructArray.from_arrays(
+        [start - offset, end - offset, earliest[start]], ["start", "end", "earliest"]
+    )
+    per_piece = arrays.run_bounds(piece[start])
+    owner = piece[start[per_piece[:-1]]]
     return pa.record_batch(
         {
-            "id": pieces["id"].take(piece[start]),
-            "tag": pieces["tag"].take(piece[start]),
-            "start": start - units.bounds[piece[start]],
-            "size": np.diff(bounds)[is_repeat],
-            "earliest": earliest[start],
+            "id": pieces["id"].take(owner),
+            "tag": pieces["tag"].take(owner),
+            "runs": pa.ListArray.from_arrays(per_piece.astype(np.int32), runs),
         }
     )
 

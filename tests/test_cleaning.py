@@ -2,13 +2,14 @@
 
 import math
 import random
+import re
 from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import column, rows, run_sql
+from tests.support import assert_same_rows, column, physical_plan, rows, run_sql
 from tillsight.operators import duplicates, imputation, outliers, repair
 from tillsight.operators.ordered_fill import fill_in_order
 from tillsight.plans.cleaning import Cleaning
@@ -28,6 +29,55 @@ def test_the_first_of_equal_rows_is_kept_and_nan_equals_null(table):
     assert rows(duplicates.duplicate_count(df.drop("n"))) == [(5, 3, 2)]
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        duplicates.duplicate_count,
+        duplicates.distinct_rows,
+        lambda df: duplicates.drop_duplicate_rows(df, "id"),
+    ],
+)
+def test_a_large_table_is_dealt_by_its_size_before_rows_are_grouped(spark, operator):
+    def tasks(count: int) -> int:
+        df = spark.range(count).selectExpr("id", "id / 2 AS x", "repeat('ab', 5000) || id AS t")
+        plan = physical_plan(operator(df))
+        (partitions,) = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan)
+        assert "Aggregate" not in plan.partition("Exchange hashpartitioning")[2]
+        return int(partitions)
+
+    cores = spark.sparkContext.defaultParallelism
+    assert [tasks(100_000), tasks(400_000)] == [max(15, cores), max(60, cores)]
+
+
+@pytest.mark.parametrize("hot_copies", [1, 5_000])
+def test_dealt_rows_are_compared_in_full_and_frequent_ones_combined_first(
+    table, monkeypatch, hot_copies
+):
+    odd = [("a", None, None), ("a", None, math.nan), (None, "a", None), (None, None, None)]
+    zeros = [("z", "", 0.0), ("z", "", -0.0), ("z ", "", 0.0)]
+    plain = [(str(number % 900), "b", 1.0) for number in range(1_000)]
+    values = [*odd, *zeros, *plain, *[("hot", None, 2.0)] * hot_copies]
+    df = table(
+        "n bigint, `t.u` string, v string, x double", [(n, *row) for n, row in enumerate(values)]
+    )
+    firsts = rows(duplicates.drop_duplicate_rows(df, "n", "copies"))
+    monkeypatch.setattr(duplicates, "_TASK_BYTES", 2**13)
+    counts = duplicates.duplicate_count(df.drop("n"))
+    assert ("Union" in physical_plan(counts)) == (hot_copies > 1)
+    assert rows(counts) == [(len(values), 906, len(values) - 906)]
+    assert rows(duplicates.drop_duplicate_rows(df, "n", "copies")) == firsts
+    assert_same_rows(duplicates.distinct_rows(df.drop("n")), [row[1:4] for row in firsts])
+
+
+def test_rows_with_maps_and_collated_texts_are_dealt_with_their_copies(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "_TASK_BYTES", 2**10)
+    df = spark.range(600).selectExpr(
+        "id % 100 AS x", "map('k', id % 3) AS m", "if(id < 300, 'a', 'A') COLLATE UTF8_LCASE AS t"
+    )
+    assert rows(duplicates.duplicate_count(df)) == [(600, 300, 300)]
+    assert rows(duplicates.duplicate_count(df.drop("x"))) == [(600, 3, 597)]
+
+
 @pytest.mark.parametrize(("nulls", "data_type"), [(1, "timestamp_ntz"), (2, "string")])
 def test_dates_are_promoted_from_exactly_half_of_all_rows(table, nulls, data_type):
     texts = ["2024-01-01", " 01/02/2024", "x", *[None] * nulls]

@@ -1,18 +1,27 @@
 """Rows that repeat each other in every column. Nulls are equal, and NaN counts as null.
 
-Copies combine before the shuffle, so a row repeated a billion times costs one row per task.
+A large table is dealt into tasks of a bounded size before its rows are compared. Only very frequent
+rows combine before the shuffle, so a row repeated a billion times costs one row per task.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import BinaryType, DoubleType, FloatType, StringType
 
 from tillsight.frames import aggregate, with_columns, with_plain_names
-from tillsight.functions.sql import quoted
+from tillsight.functions.sql import literal, literals, quoted
 from tillsight.operators.columns import columns_of, nan_to_null
 
+# The bytes of rows that a task should compare, and the most that it is given.
+_TASK_BYTES = 64 * 2**20
+_MAX_TASK_BYTES = 384 * 2**20
+# Up to this many partitions, Spark writes a shuffle without first gathering its rows in memory.
+_UNBUFFERED_PARTITIONS = 200
+_TRACKED_ROWS = 10_000
+
 
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Each different row once. On a stream, a copy is recognised however late it arrives."""
@@ -24,7 +33,8 @@ def distinct_rows(df: DataFrame) -> DataFrame:
         rows = with_columns(rows, {name: f"{quoted(name)} + 0F" for name in doubles})
         plain = with_plain_names(rows)
         rows = plain.mapInArrow(_distinct_in_batches, plain.schema).toDF(*df.columns)
-    return rows.dropDuplicates()
+        return rows.dropDuplicates()
+    return _combine_copies(rows, df.columns, lambda part: part.dropDuplicates())
 
 
 def drop_duplicate_rows(df: DataFrame, order: str, copies: str | None = None) -> DataFrame:
@@ -32,15 +42,22 @@ def drop_duplicate_rows(df: DataFrame, order: str, copies: str | None = None) ->
 
     If ``copies`` is given, a column of that name tells how many rows each kept row stands for.
     """
-    data = [quoted(name) for name in df.columns if name != order] or ["true"]
+    data = [name for name in df.columns if name != order]
+    keys = list(map(quoted, data)) or ["true"]
+    first = f"min({quoted(order)}) AS {quoted(order)}"
     tally = [] if copies is None else [f"count(*) AS {quoted(copies)}"]
-    firsts = aggregate(nan_to_null(df), data, f"min({quoted(order)}) AS {quoted(order)}", *tally)
+    firsts = _combine_copies(
+        nan_to_null(df), data, lambda part: aggregate(part, keys, first, *tally)
+    )
     return firsts.selectExpr(*map(quoted, df.columns if copies is None else [*df.columns, copies]))
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:
     """One row with the numbers of all rows, of different rows and of repeats."""
-    groups = aggregate(nan_to_null(df), list(map(quoted, df.columns)), "count(*) AS _copies")
+    keys = list(map(quoted, df.columns))
+    groups = _combine_copies(
+        nan_to_null(df), df.columns, lambda part: aggregate(part, keys, "count(*) AS _copies")
+    )
     return groups.selectExpr(
         "coalesce(sum(_copies), 0) AS row_count",
         "count(*) AS distinct_rows",
@@ -48,6 +65,45 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     )
 
 
+def _combine_copies(
+    rows: DataFrame, columns: list[str], combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``combine``, a grouping by the given columns, without any task holding many rows.
+
+    Most rows have no copy, so grouping before the shuffle would hold a whole split, unpacked, to
+    save next to nothing. One scan measures the table and sketches its frequent rows. That only
+    routes: equal rows always go the same way, and are compared in full.
+    """
+    # Maps have no hash, and texts that a collation takes as equal may have different ones.
+    hashed = [
+        quoted(name)
+        for name, kind in rows.dtypes
+        if name in columns and "map<" not in kind and "collate" not in kind
+    ]
+    if not hashed:
+        return combine(rows)
+    digest = f"xxhash64({', '.join(hashed)})"
+    texts = [name for name in columns_of(rows, (StringType, BinaryType)) if name in columns]
+    lengths = [f"coalesce(octet_length({quoted(name)}), 0)" for name in texts]
+    width = " + ".join([literal(8 * (len(columns) + 1)), *lengths])
+    measured = rows.selectExpr(f"{digest} AS digest", f"{width} AS width")
+    sketch = f"approx_top_k(digest, {_TRACKED_ROWS}, {_TRACKED_ROWS})"
+    count, size, commonest = measured.selectExpr("count(*)", "nvl(sum(width), 0)", sketch).first()
+    if size <= _TASK_BYTES:
+        return combine(rows)
+    tasks = max(
+        min(math.ceil(size / _TASK_BYTES), _UNBUFFERED_PARTITIONS),
+        math.ceil(size / _MAX_TASK_BYTES),
+        rows.sparkSession.sparkContext.defaultParallelism,
+    )
+    frequent = [item for item, copies in commonest if 2 * copies * tasks > count]
+    if not frequent:
+        return combine(rows.repartition(tasks, *hashed))
+    is_frequent = f"{digest} IN ({literals(frequent)})"
+    others = rows.where(f"NOT ({is_frequent})").repartition(tasks, *hashed)
+    return combine(others).union(combine(rows.where(is_frequent)))
+
+
 def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)

@@ -1,5 +1,6 @@
 """Stored results under late rows, repeats, restarts and failures half way."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_same_rows, rows
+from tests.support import assert_matches_sql, assert_same_rows, executed_plans, rows
 from tillsight.operators import lemmas
 from tillsight.operators.duplicates import distinct_rows
 from tillsight.queries import cleaning_sql, customers_sql, sales_sql, sentiment_sql, streams
 from tillsight.sources.tables import SCHEMAS, table_path
+from tillsight.storage import list_folder, shared_folder, stage
 from tillsight.streaming import keyed_table, runner
 from tillsight.streaming.deliveries import CustomerTotals
 from tillsight.streaming.keyed_table import KeyedTable
@@ -90,6 +92,23 @@ def test_alerts_from_a_joined_lexicon_survive_a_restart(spark, odd_tables, tmp_p
     assert_matches_sql(resumed, sentiment_sql.NEGATIVE_FEEDBACK_ALERTS, odd_tables)
 
 
+def test_alerts_need_one_python_worker_a_task(spark, small_tables, tmp_path):
+    with executed_plans(spark) as plans:
+        streams.stream_negative_feedback_alerts(spark, small_tables, str(tmp_path))
+    scoring = [plan for plan in plans if "verdict(" in plan]
+    assert len(scoring) > 1
+    assert {len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) for plan in scoring} == {1}
+    assert {plan.count("tfidf(") for plan in scoring} == {1}
+
+
+def test_tables_staged_for_an_increment_go_with_it(spark, tmp_path):
+    spark.range(9, numPartitions=3).write.parquet(str(tmp_path / "in"))
+    stream = read_as_stream(spark, str(tmp_path / "in"), "id bigint", str(tmp_path))
+    before = set(list_folder(spark, shared_folder(spark)))
+    assert_same_rows(runner.append_results(stream, stage, str(tmp_path)), spark.range(9))
+    assert set(list_folder(spark, shared_folder(spark))) <= before
+
+
 def test_a_cluster_that_starts_small_still_gets_many_state_partitions():
     context = SimpleNamespace(master="yarn", defaultParallelism=2)
     assert runner.default_state_partitions(SimpleNamespace(sparkContext=context, conf={})) == 200

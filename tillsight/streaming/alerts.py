@@ -90,6 +90,8 @@ class AlertModel:
         Needs no state, so a stream can be judged one increment at a time.
         """
         documents = clean_documents(posts, key, text, self.stop_words, self.lexicon)
+        # A task that both cleans and scores would hold a Python worker for each of the two.
+        documents = documents if posts.isStreaming else stage(documents)
         scored = self.classifier.predict(self.vectorizer.transform(documents, "clean_text"))
         negative = scored.where(f"predicted = {literal(NEGATIVE)}").withColumnRenamed(
             "probability", "negative_probability"

@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillsight.storage import is_folder, is_local, is_whole, list_folder, write_whole
+from tillsight.storage import (
+    interim_tables,
+    is_folder,
+    is_local,
+    is_whole,
+    list_folder,
+    release,
+    write_whole,
+)
 from tillsight.streaming.keyed_table import KeyedTable
 
 INCREMENTS = 3
@@ -91,11 +99,14 @@ def append_results(
     """Run any batch computation on each increment of a stream; returns all results so far.
 
     Each increment has a folder of its own, which a replay overwrites, so no row appears twice.
+    Tables that the computation stages last only as long as their increment.
     """
     spark, result = rows.sparkSession, f"{work_dir}/result"
 
     def store(arrived: DataFrame, increment: int) -> None:
-        write_whole(compute(arrived), f"{result}/increment={increment}")
+        with interim_tables() as staged:
+            write_whole(compute(arrived), f"{result}/increment={increment}")
+        release(*staged)
 
     _run(spark, rows.writeStream.foreachBatch(store), work_dir)
     if not list_folder(spark, result):
